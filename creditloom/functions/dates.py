@@ -1,52 +1,34 @@
 """Strict date parsing and calendar features. Nothing here depends on time zone or locale."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import flag
-
 # Length of the average month in which loan durations are stated.
 DAYS_PER_MONTH = 30.41
 
 # A cast alone would also accept "2018-7-4", "2018" or trailing text.
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# Calendar features by name: `date` is the day of the month, `day` runs from Monday 1 to Sunday 7.
-CALENDAR_PARTS: dict[str, Callable[[Column], Column]] = {
-    "date": F.dayofmonth,
-    "day": lambda day: F.weekday(day) + 1,
-    "month": F.month,
-    "year": F.year,
-    "quarter": F.quarter,
-    "is_weekday": lambda day: flag(F.weekday(day) < 5),
+# Calendar features as SQL on a date column. `date` is the day of the month, and `day` runs from
+# Monday 1 to Sunday 7. A null date gives 0 for the flags and null for all else.
+CALENDAR_PARTS = {
+    "date": "dayofmonth({0})",
+    "day": "weekday({0}) + 1",
+    "month": "month({0})",
+    "year": "year({0})",
+    "quarter": "quarter({0})",
+    "is_weekday": "IF(weekday({0}) < 5, 1, 0)",
+}
+QUARTER_EDGES = {
+    "date_str": "string({0})",
+    "is_quarter_start": "IF({0} = trunc({0}, 'quarter'), 1, 0)",
+    "is_quarter_end": "IF({0} + 1 = trunc({0} + 1, 'quarter'), 1, 0)",
 }
-
-
-def parse_date(text: Column) -> Column:
-    """The date that `text` spells exactly as yyyy-MM-dd, else null."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def is_unreadable_date(text: Column) -> Column:
-    """Whether `text` is present but is no real date. Never null."""
-    return text.isNotNull() & parse_date(text).isNull()
-
-
-def calendar_parts(day: Column, prefix: str) -> dict[str, Column]:
-    """The six calendar features of a date. Null gives `is_weekday` 0 and five nulls."""
-    return {f"{prefix}_{name}": part(day) for name, part in CALENDAR_PARTS.items()}
-
-
-def quarter_edges(day: Column, prefix: str) -> dict[str, Column]:
-    """A date as text, and 0/1 flags for the first and the last day of a quarter."""
-    next_day = F.date_add(day, 1)
-    return {
-        f"{prefix}_date_str": day.cast("string"),
-        f"{prefix}_is_quarter_start": flag(day == F.trunc(day, "quarter")),
-        f"{prefix}_is_quarter_end": flag(next_day == F.trunc(next_day, "quarter")),
-    }
+    """Whether `text` is present but is no real date spelled yyyy-MM-dd. Never null."""
+    return text.isNotNull() & (~text.rlike(_ISO_DATE) | text.try_cast("date").isNull())
 
 
 def duration_in_months(start: Column, end: Column) -> Column:

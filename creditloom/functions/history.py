@@ -10,9 +10,14 @@ DIGITS_PER_MONTH = 3
 _ON_TIME_STRETCH_OR_ONE_MONTH = "(?:000)++|.{1,3}"
 
 
+def _is_spotless(text: Column) -> Column:
+    """Whether `text` is all zeros. Most histories are, and then need no regex at all."""
+    return text == F.repeat(F.lit("0"), F.octet_length(text))
+
+
 def is_unreadable_history(text: Column) -> Column:
     """Whether `text` holds anything but ASCII digits. Never null."""
-    return text.isNotNull() & text.rlike("[^0-9]")
+    return text.isNotNull() & ~_is_spotless(text) & text.rlike("[^0-9]")
 
 
 def history_months(text: Column) -> Column:
@@ -23,22 +28,30 @@ def history_months(text: Column) -> Column:
 
 def decode_history(text: Column) -> Column:
     """The delays as an array: '00001402' gives [0, 14, 2]. Null and '' give []."""
-    stretches = F.regexp_extract_all(
-        F.coalesce(text, F.lit("")), F.lit(_ON_TIME_STRETCH_OR_ONE_MONTH), 0
-    )
-    return F.flatten(
-        F.transform(stretches, lambda run: F.array_repeat(run.try_cast("int"), history_months(run)))
+    stretches = F.regexp_extract_all(text, F.lit(_ON_TIME_STRETCH_OR_ONE_MONTH), 0)
+    delays = F.transform(
+        stretches, lambda stretch: F.array_repeat(stretch.try_cast("int"), history_months(stretch))
     )
+    zeros = F.array_repeat(F.lit(0), history_months(text))
+    return F.when(~_is_spotless(text), F.flatten(delays)).otherwise(zeros)
+
+
+def _spotless_text(months: Column) -> Column:
+    return F.concat(F.lit("[0"), F.repeat(F.lit(", 0"), months - 1), F.lit("]"))
 
 
 def history_to_text(delays: Column) -> Column:
-    """The delays as list text, such as '[0, 14, 2]', for formats that have no arrays."""
-    return delays.cast("string")
+    """The delays as list text, such as '[0, 14, 2]', which is how they are staged."""
+    is_spotless = F.array_max(delays) == 0
+    return F.when(is_spotless, _spotless_text(F.size(delays))).otherwise(delays.cast("string"))
 
 
 def history_from_text(text: Column) -> Column:
     """The inverse of `history_to_text`. The text is parsed as data; anything else gives null."""
-    return F.from_json(text, "array<int>")
+    # List text that holds only zeros also takes three characters per month.
+    months = history_months(text)
+    zeros = F.when(text == _spotless_text(months), F.array_repeat(F.lit(0), months))
+    return zeros.otherwise(F.from_json(text, "array<int>"))
 
 
 def max_delay(delays: Column) -> Column:
@@ -49,4 +62,4 @@ def max_delay(delays: Column) -> Column:
 def avg_delay(delays: Column) -> Column:
     """The mean delay, on-time months included, 0 for an empty history."""
     total = F.aggregate(delays, F.lit(0).cast("long"), lambda so_far, delay: so_far + delay)
-    return total / F.greatest(F.size(delays), F.lit(1))
+    return F.when(F.array_max(delays) > 0, total / F.size(delays)).otherwise(0.0)

@@ -1,7 +1,7 @@
 """Numeric helpers and repeatable pseudo-random numbers."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,25 +23,25 @@ def round_to(number: Column, decimals: int) -> Column:
     return F.rint(number * scale) / scale + 0.0
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A list as one constant. `lit` would make a call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
 def one_two_five_floor(amount: Column) -> Column:
-    """The largest of 1, 2, 5, 10, 20, 50, ... up to `amount`; 0 below 1, and -1 below 0."""
-    exponent = F.floor(F.log10(amount))
-    # Just below a power of ten, the logarithm rounds up to a whole number.
-    decade = F.pow(10.0, exponent - flag(F.pow(10.0, exponent) > amount))
+    """The largest of 1, 2, 5, 10, 20, 50, ... up to a finite `amount`; 0 below 1, -1 below 0."""
+    series = (float(f"{digit}e{power}") for power in range(309) for digit in (1, 2, 5))
+    edges = constant_array(series, "double")
+    # The series is almost even on a logarithmic scale, so the answer is the nearest edge or the
+    # one before it.
+    nearest = F.rint(F.log10(amount) * 3).cast("int")
     return (
         F.when(amount < 0, -1.0)
         .when(amount < 1, 0.0)
-        .when(amount >= decade * 5, decade * 5)
-        .when(amount >= decade * 2, decade * 2)
-        .otherwise(decade)
+        .otherwise(edges[nearest - flag(edges[nearest] > amount)])
     )
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
-    """A list as one constant. `lit` would make a call into the JVM for every element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
 def seeded_hash(seed: int, purpose: str, *identity: Column | str) -> Column:
     """64 pseudo-random bits that depend on the seed, the purpose and the row's identity alone.
 

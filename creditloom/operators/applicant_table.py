@@ -27,8 +27,9 @@ class ApplicantTable:
     splits: Sequence[str]
 
     @classmethod
-    def build(cls, cleaned: CreditData, splits: Sequence[str]) -> "ApplicantTable":
-        census = TypeCensus.take(cleaned.histories)
+    def build(
+        cls, cleaned: CreditData, census: TypeCensus, splits: Sequence[str]
+    ) -> "ApplicantTable":
         vocabulary = census.vocabulary()
         return cls(materialize(merge_sources(cleaned, census, vocabulary)), vocabulary, splits)
 

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom import schemas
-from creditloom.functions.dates import is_unreadable_date, parse_date
+from creditloom.functions.dates import is_unreadable_date
 from creditloom.functions.history import decode_history, history_months, is_unreadable_history
 from creditloom.functions.numbers import finite
 from creditloom.kinds import ACCOUNTS, ENQUIRIES, HistoryKind
+from creditloom.sources.tables import CreditData
 
 # The columns that can make a record unreadable, each with its test.
 _CHECKS = {
@@ -47,8 +48,8 @@ def type_accounts(raw: DataFrame, run_date: date) -> DataFrame:
     An account without a close date ended with its payment history if nothing is overdue.
     Otherwise, also if the overdue amount is negative or unknown, it runs until `run_date`.
     """
-    opened, history = parse_date(F.col("open_date")), F.col("payment_hist_string")
-    overdue = finite(F.col("amount_overdue"))
+    opened, closed = F.col("open_date").try_cast("date"), F.col("closed_date").try_cast("date")
+    history, overdue = F.col("payment_hist_string"), finite(F.col("amount_overdue"))
     presumed_end = F.when(overdue == 0, F.add_months(opened, history_months(history))).otherwise(
         F.lit(run_date.isoformat()).cast("date")
     )
@@ -59,7 +60,7 @@ def type_accounts(raw: DataFrame, run_date: date) -> DataFrame:
         finite(F.col("loan_amount")).alias("loan_amount"),
         overdue.alias("amount_overdue"),
         opened.alias("open_date"),
-        F.coalesce(parse_date(F.col("closed_date")), presumed_end).alias("closed_date"),
+        F.coalesce(closed, presumed_end).alias("closed_date"),
         decode_history(history).alias("payment_hist"),
     )
 
@@ -72,4 +73,10 @@ def accept_accounts(raw: DataFrame, run_date: date) -> DataFrame:
 def accept_enquiries(raw: DataFrame) -> DataFrame:
     """The readable enquiries, with their dates parsed."""
     readable = raw.where(~is_rejected(ENQUIRIES))
-    return readable.withColumn("enquiry_date", parse_date(F.col("enquiry_date")))
+    return readable.withColumn("enquiry_date", F.col("enquiry_date").try_cast("date"))
+
+
+def accept_all(raw: CreditData, run_date: date) -> CreditData:
+    """The three sources, typed and without their unreadable records."""
+    accounts, enquiries = accept_accounts(raw.accounts, run_date), accept_enquiries(raw.enquiries)
+    return CreditData(accounts, enquiries, raw.flags)

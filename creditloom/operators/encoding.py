@@ -1,6 +1,6 @@
 """Credit and enquiry types as 0/1 indicators that line up between splits."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import constant_array
 from creditloom.kinds import KINDS, NUMERIC_FEATURES, HistoryKind
+from creditloom.operators.cleaning import is_rejected
 from creditloom.settings import TRAIN
 from creditloom.sources.tables import stack
 
@@ -52,13 +53,14 @@ class Vocabulary:
 
 
 def typed_records(histories: Mapping[HistoryKind, DataFrame]) -> DataFrame:
-    """Split, kind, `type_name` and indicator name `pattern` of every record that has a type."""
+    """Every record that has a type, with its `kind`, `type_name` and indicator name `pattern`."""
     return stack(
-        records.where(F.col(kind.type_column).isNotNull()).select(
+        records.where(f"{kind.type_column} IS NOT NULL").selectExpr(
             "split",
-            F.lit(kind.name).alias("kind"),
-            F.col(kind.type_column).alias("type_name"),
-            F.lit(indicator_pattern(kind)).alias("pattern"),
+            f"'{kind.name}' AS kind",
+            f"{kind.type_column} AS type_name",
+            f"'{indicator_pattern(kind)}' AS pattern",
+            "row_id",
         )
         for kind, records in histories.items()
     )
@@ -66,18 +68,40 @@ def typed_records(histories: Mapping[HistoryKind, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TypeCensus:
-    """Which (split, kind, type) combinations occur, found in one pass over the type columns."""
+    """Which types occur in which split."""
 
-    entries: Sequence[tuple[str, str, str]]
+    # By (split, kind name, type): the smallest and the largest row_id that has it.
+    witnesses: dict[tuple[str, str, str], tuple[int, int]]
     is_complete: bool
 
     @classmethod
     def take(
         cls, histories: Mapping[HistoryKind, DataFrame], max_types: int = MAX_TYPES
     ) -> "TypeCensus":
-        distinct = typed_records(histories).select("split", "kind", "type_name").distinct()
-        entries = distinct.limit(max_types + 1).collect()
-        return cls(entries, is_complete=len(entries) <= max_types)
+        """The types of all given records. Beyond `max_types`, the census is incomplete."""
+        by_type = typed_records(histories).groupBy("split", "kind", "type_name")
+        found = by_type.agg(F.min("row_id"), F.max("row_id")).limit(max_types + 1).collect()
+        return cls({row[:3]: row[3:] for row in found}, is_complete=len(found) <= max_types)
+
+    @classmethod
+    def of_readable(cls, raw: Mapping[HistoryKind, DataFrame]) -> "TypeCensus":
+        """The types of those raw records that cleaning accepts, without checking every record.
+
+        One readable record proves a type. So only two witnesses per type are checked, and the
+        other records of a type only if both of them turn out to be unreadable.
+        """
+
+        def among(chosen: Callable[[HistoryKind], Column]) -> "TypeCensus":
+            return cls.take({k: rows.where(chosen(k) & ~is_rejected(k)) for k, rows in raw.items()})
+
+        claimed = cls.take(raw)
+        if not claimed.is_complete:
+            return among(lambda kind: F.lit(True))
+        row_ids = ", ".join(str(row_id) for pair in claimed.witnesses.values() for row_id in pair)
+        proven = among(lambda kind: F.expr(f"row_id IN ({row_ids or 'NULL'})")).witnesses
+        if doubtful := {type_name for *_, type_name in claimed.witnesses.keys() - proven.keys()}:
+            proven |= among(lambda kind: F.col(kind.type_column).isin(doubtful)).witnesses
+        return cls(proven, is_complete=True)
 
     def types(self, kind: HistoryKind, split: str | None = None) -> list[str]:
         """The types of one split, or of all splits, in code-point order."""
@@ -86,7 +110,7 @@ class TypeCensus:
         return sorted(
             {
                 type_name
-                for its_split, its_kind, type_name in self.entries
+                for its_split, its_kind, type_name in self.witnesses
                 if its_kind == kind.name and split in (None, its_split)
             }
         )

@@ -7,11 +7,12 @@ decides only how the work is divided, never the result, and small groups are rar
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.numbers import constant_array
+from creditloom.schemas import INT, schema
 from creditloom.settings import SEED
 from creditloom.sources.small import small_table
 
@@ -21,51 +22,47 @@ ROWS_PER_SLICE = 50_000
 MAX_SPLITTERS = 100_000
 
 
-@dataclass(frozen=True)
 class Slicer:
-    """Where to cut each large group, as a sorted array of splitters per group."""
+    """Cuts large groups at about one sampled row per `rows_per_slice`, found without a shuffle."""
 
-    keys: Sequence[str]
-    order: Sequence[str]
-    splitters: DataFrame
-    most_per_group: int
-
-    @classmethod
-    def fit(
-        cls,
+    def __init__(
+        self,
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
         rows_per_slice: int | None = None,
-    ) -> "Slicer":
-        """Pick about one splitter per `rows_per_slice` rows, in one pass without a shuffle."""
-        chosen = (
-            rows.select(*keys, *order)
+    ):
+        self._keys, self._place = list(keys), F.struct(*order)
+        sample = (
+            rows.select(*keys, self._place.alias("_place"))
             .sample(1 / (rows_per_slice or ROWS_PER_SLICE), SEED)
             .orderBy(F.rand(SEED + 1))
             .limit(MAX_SPLITTERS)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_splitters"))
         )
-        groups = chosen.collect()
-        most_per_group = max((len(group["_splitters"]) for group in groups), default=0)
-        splitters = small_table(rows.sparkSession, groups, chosen.schema)
-        return cls(keys, order, splitters, most_per_group)
-
-    def assign(self, rows: DataFrame) -> DataFrame:
+        # All splitters in one list, and for each group that is cut, its stretch of that list.
+        splitters, stretches = [], []
+        for *key, own in sample.groupBy(*keys).agg(F.sort_array(F.collect_set("_place"))).collect():
+            stretches.append((*key, len(splitters), len(splitters) + len(own)))
+            splitters += [place.asDict() for place in own]
+        self.n_splitters = len(splitters)
+        self._splitters = constant_array(splitters, sample.schema["_place"].dataType.simpleString())
+        layout = schema(sample.schema[:-1], _from=INT, _to=INT)
+        self._stretches = F.broadcast(small_table(rows.sparkSession, stretches, layout))
+
+    def assign(self, rows: DataFrame, cut_groups_only: bool = False) -> DataFrame:
         """Add `SLICE`, which rises with the order. It is null in a group that is not cut."""
-        if not self.most_per_group:
+        if not self.n_splitters and not cut_groups_only:
             return rows.withColumn(SLICE, F.lit(None).cast("int"))
-        sliced = rows.join(F.broadcast(self.splitters), list(self.keys), "left").withColumn(
-            SLICE, F.when(F.col("_splitters").isNotNull(), 0)
-        )
-        # A binary search for the number of splitters up to the row, unrolled so that it compiles.
-        place, found = F.struct(*self.order), F.col(SLICE)
-        for bit in reversed(range(self.most_per_group.bit_length())):
-            further = found + 2**bit
-            is_passed = F.try_element_at("_splitters", further) <= place
-            sliced = sliced.withColumn(SLICE, F.when(is_passed, further).otherwise(found))
-        return sliced.drop("_splitters")
+
+        def advance(passed: Column, stride: Column) -> Column:
+            next_one = F.when(passed + stride <= F.col("_to"), self._splitters[passed + stride - 1])
+            return F.when(next_one <= self._place, passed + stride).otherwise(passed)
+
+        strides = [2**bit for bit in reversed(range(self.n_splitters.bit_length()))]
+        binary_search = F.aggregate(constant_array(strides, "int"), F.col("_from"), advance)
+        located = rows.join(self._stretches, self._keys, "inner" if cut_groups_only else "left")
+        sliced = located.withColumn(SLICE, F.when(F.col("_from").isNotNull(), binary_search))
+        return sliced.drop("_from", "_to")
 
 
 def running_totals(
@@ -80,14 +77,14 @@ def running_totals(
     `order` must tell the rows of a group apart, and no amount may be null. `rows` is read up to
     three times but shuffled only once, so it should be a scan or a materialized table.
     """
-    slicer = Slicer.fit(rows, keys, order, rows_per_slice)
-    sliced = slicer.assign(rows)
-    local = sliced.withColumns(_window_sums(amounts, [*keys, SLICE], order, "so_far", 0))
-    if not slicer.most_per_group:
+    slicer = Slicer(rows, keys, order, rows_per_slice)
+    within_slice = _window_sums(amounts, [*keys, SLICE], order, "so_far", 0)
+    local = slicer.assign(rows).withColumns(within_slice)
+    if not slicer.n_splitters:
         return local.drop(SLICE)
 
     slice_sums = (
-        sliced.where(F.col(SLICE).isNotNull())
+        slicer.assign(rows, cut_groups_only=True)
         .groupBy(*keys, SLICE)
         .agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
     )

@@ -64,8 +64,9 @@ class RollUp:
         """
         columns = self._calendar_ends()
         if vocabulary is not None:
-            held = [self.types.holds(F.col(_HELD), name) for name in vocabulary.kept[self.kind.name]]
-            columns.append(F.array(*held).cast("array<byte>").alias(self.kind.indicators_column))
+            held, kept = F.col(_HELD), vocabulary.kept[self.kind.name]
+            indicators = F.array(*(self.types.holds(held, name) for name in kept))
+            columns.append(indicators.cast("array<byte>").alias(self.kind.indicators_column))
         return self.statistics(self.totals(records, *self._end_dates()), *columns)
 
     def _totals(self) -> list[tuple[str, str]]:
@@ -96,8 +97,8 @@ class RollUp:
         """
         columns = []
         for prefix, day in self.kind.dates.items():
-            for name, part in CALENDAR_PARTS.items():
+            for name, formula in CALENDAR_PARTS.items():
                 for end in ENDS:
                     source = f"{day}_{end}" if name == "is_weekday" else f"{day}_{end}_known"
-                    columns.append(part(F.col(source)).alias(f"{prefix}_{name}_{end}"))
+                    columns.append(F.expr(f"{formula.format(source)} AS {prefix}_{name}_{end}"))
         return columns

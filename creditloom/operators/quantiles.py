@@ -43,13 +43,14 @@ def _quantile(share: float) -> Column:
 def describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, mean, sample variance and deviation, extremes and exact quartiles of each group."""
     mean = F.col("sum_total") / F.col("n_total")
+    deviation = F.col("value") - mean
     summary = (
         ranked_values(values, keys)
         .groupBy(*keys)
         .agg(
             F.sum("n").alias("n_values"),
             F.max(mean).alias("mean"),
-            F.sum(F.col("n") * (F.col("value") - mean) ** 2).alias("squares"),
+            F.sum(F.col("n") * deviation * deviation).alias("squares"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
             *(_quantile(share).alias(name) for name, share in QUARTILES.items()),

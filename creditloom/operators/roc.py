@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from creditloom.operators.ordering import SLICE, Slicer
 from creditloom.operators.quantiles import sketch_quantiles
 
-# Pairs are counted exactly. Their number passes 64 bits at a few billion rows.
-PAIR_COUNT = "decimal(18, 0)"
-
 _POINTS_PER_CLASS = 1_000
 
 
@@ -35,10 +32,11 @@ def _merge_ranges(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFra
 
     `points` awards 2 to each (positive, negative) pair of a range in which the positive scores
     higher, and 1 to each tie. Across ranges, a positive beats all negatives of the lower ranges.
+    Points are doubles, as the number of pairs passes 64 bits at a few billion rows.
     """
     lower = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     beaten = F.coalesce(F.sum("n_negative").over(lower), F.lit(0))
-    points = F.col("points") + F.col("n_positive").cast(PAIR_COUNT) * F.col("beaten") * 2
+    points = F.expr("points + 2D * n_positive * beaten")
     return (
         ranges.withColumn("beaten", beaten)
         .groupBy(*keys)
@@ -52,12 +50,12 @@ def _merge_ranges(ranges: DataFrame, keys: Sequence[str], order: str) -> DataFra
 
 def _single_scores(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The narrowest ranges, one per distinct score, in which every pair is a tie."""
-    ties = F.col("n_positive").cast(PAIR_COUNT) * F.col("n_negative")
+    ties = F.expr("1D * n_positive * n_negative")
     return class_counts(scores, *keys, "score").withColumn("points", ties)
 
 
 def _with_auc(whole_ranges: DataFrame) -> DataFrame:
-    auc = F.expr("try_divide(double(points), 2D * n_positive * n_negative)")
+    auc = F.expr("try_divide(points, 2D * n_positive * n_negative)")
     return whole_ranges.withColumn("auc", auc).drop("points")
 
 
@@ -69,7 +67,7 @@ def exact_auc(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     `scores` is read twice.
     """
     usable = usable_scores(scores, keys)
-    sliced = Slicer.fit(usable, keys, ["score"]).assign(_single_scores(usable, keys))
+    sliced = Slicer(usable, keys, ["score"]).assign(_single_scores(usable, keys))
     return _with_auc(_merge_ranges(_merge_ranges(sliced, [*keys, SLICE], "score"), keys, SLICE))
 
 

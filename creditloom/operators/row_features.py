@@ -1,12 +1,12 @@
 """Features of single cleaned records."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.dates import calendar_parts, duration_in_months
-from creditloom.functions.history import avg_delay, history_to_text, max_delay
+from creditloom.functions.dates import CALENDAR_PARTS, duration_in_months
+from creditloom.functions.history import avg_delay, history_from_text, history_to_text, max_delay
 from creditloom.functions.numbers import flag
 from creditloom.kinds import HistoryKind
 
@@ -14,14 +14,12 @@ from creditloom.kinds import HistoryKind
 REVOLVING = "Revolving loans"
 
 
-def date_features(
-    kind: HistoryKind, derive: Callable[[Column, str], dict[str, Column]] = calendar_parts
-) -> dict[str, Column]:
-    """What `derive` gives for each date of a record, by feature name."""
+def date_features(kind: HistoryKind, parts: Mapping[str, str] = CALENDAR_PARTS) -> dict[str, Column]:
+    """The given calendar parts of each date of a record, by feature name."""
     return {
-        name: feature
+        f"{prefix}_{name}": F.expr(formula.format(column))
         for prefix, column in kind.dates.items()
-        for name, feature in derive(F.col(column), prefix).items()
+        for name, formula in parts.items()
     }
 
 
@@ -44,6 +42,11 @@ def with_history_text(accounts: DataFrame) -> DataFrame:
     return accounts.withColumn("payment_hist", history_to_text(F.col("payment_hist")))
 
 
+def with_history_restored(staged: DataFrame) -> DataFrame:
+    """Staged accounts with `payment_hist` turned back into an array."""
+    return staged.withColumn("payment_hist", history_from_text(F.col("payment_hist")))
+
+
 def monthly_delays(accounts: DataFrame) -> DataFrame:
     """One row per account and month of its history, with `month_no` from 1 and `delay_days`."""
     # The outer form keeps Spark from adding an is-not-empty filter, which would decode every

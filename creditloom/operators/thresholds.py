@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import flag
-from creditloom.operators.roc import PAIR_COUNT, class_counts, exact_auc, usable_scores
+from creditloom.operators.roc import class_counts, exact_auc, usable_scores
 
 # Candidate thresholds are the floating-point products step * STEP_SIZE, for step below N_STEPS.
 N_STEPS = 1_000
@@ -90,7 +90,7 @@ def best_candidates(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     A group that lacks a class has only its class counts filled.
     """
     # The mean recall times a constant, in whole numbers, so that ties are true ties.
-    merit = F.expr(f"CAST(tp AS {PAIR_COUNT}) * n_negative + CAST(tn AS {PAIR_COUNT}) * n_positive")
+    merit = F.expr("CAST(tp AS decimal(18)) * n_negative + CAST(tn AS decimal(18)) * n_positive")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(merit.desc(), "step"))
     candidates = sweep(histogram, keys)
     kept = [*keys, "n_positive", "n_negative"]

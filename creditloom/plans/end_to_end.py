@@ -13,6 +13,8 @@ from creditloom.learning.training_set import TrainingSet
 from creditloom.operators.applicant_table import ApplicantTable
 from creditloom.operators.applicants import KEY
 from creditloom.operators.cleaning import accept_enquiries
+from creditloom.operators.encoding import TypeCensus
+from creditloom.operators.row_features import with_history_restored
 from creditloom.plans.ingest import stage_deliveries
 from creditloom.plans.scoring import MODEL_FOLDER
 from creditloom.settings import RUN_DATE, SPLITS, TEST, TRAIN
@@ -35,7 +37,7 @@ def in_delivery_order(staged: CreditData) -> CreditData:
         .groupBy(*KEY)
         .agg(*(F.max_by(name, "row_id").alias(name) for name in ("name_contract_type", "target")))
     )
-    return CreditData(accounts, accept_enquiries(enquiries), latest_flags)
+    return CreditData(with_history_restored(accounts), accept_enquiries(enquiries), latest_flags)
 
 
 def files_to_model_report(
@@ -54,7 +56,8 @@ def files_to_model_report(
     folder = output_folder(spark, output_dir)
     staged = stage_deliveries(read_deliveries(spark, data_dir), folder / "staged", run_date)
 
-    table = ApplicantTable.build(in_delivery_order(staged), SPLITS)
+    data = in_delivery_order(staged)
+    table = ApplicantTable.build(data, TypeCensus.take(data.histories), SPLITS)
     flag_columns = {TRAIN: schemas.FLAG.names, TEST: schemas.APPLICATION.names}
     table.check(table.filled, flag_columns).require()
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.dates import quarter_edges
+from creditloom.functions.dates import QUARTER_EDGES
 from creditloom.functions.numbers import round_to
 from creditloom.kinds import ACCOUNTS, ENQUIRIES, HistoryKind
 from creditloom.operators.applicants import (
@@ -16,7 +16,7 @@ from creditloom.operators.applicants import (
     spread_features,
     with_type_lists,
 )
-from creditloom.operators.cleaning import accept_accounts, accept_enquiries, is_rejected
+from creditloom.operators.cleaning import accept_accounts, accept_all, accept_enquiries, is_rejected
 from creditloom.operators.encoding import TypeCensus, describe_vocabulary
 from creditloom.operators.exploration import amounts
 from creditloom.operators.imputation import fill_gaps
@@ -30,6 +30,7 @@ from creditloom.plans.inputs import (
     cleaned_accounts,
     cleaned_data,
     cleaned_enquiries,
+    raw_data,
     scaled_applicants,
 )
 from creditloom.settings import RUN_DATE, SPLITS, TRAIN
@@ -62,7 +63,7 @@ def extra_calendar_features(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Whether each account opened or closed on the first or last day of a quarter."""
-    features = date_features(ACCOUNTS, quarter_edges)
+    features = date_features(ACCOUNTS, QUARTER_EDGES)
     accounts = cleaned_accounts(spark, data_dir, SPLITS, run_date)
     return accounts.withColumns(features).select(*_RECORD, *features)
 
@@ -79,8 +80,7 @@ def type_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every readable record of both splits, as indicators of the train vocabulary."""
-    train = cleaned_data(spark, data_dir, [TRAIN], RUN_DATE)
-    vocabulary = TypeCensus.take(train.histories).vocabulary()
+    vocabulary = TypeCensus.of_readable(raw_data(spark, data_dir, [TRAIN]).histories).vocabulary()
     return stack(
         records.select(
             "split",
@@ -102,29 +102,31 @@ def account_stats(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return roll_up.statistics(roll_up.totals(accept_accounts(raw, run_date)))
 
 
-def _profile(records: DataFrame, kind: HistoryKind) -> DataFrame:
-    census = TypeCensus.take({kind: records})
+def _profile(kind: HistoryKind, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    census = TypeCensus.of_readable({kind: raw})
     vocabulary = census.vocabulary()
-    profiles = RollUp(kind, KEY, type_set_for(census, kind)).profile(records, vocabulary)
+    profiles = RollUp(kind, KEY, type_set_for(census, kind)).profile(cleaned, vocabulary)
     return with_type_lists(profiles, vocabulary, [kind])
 
 
 def account_profile(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each applicant's account statistics, first and last calendar parts, and credit types."""
-    return _profile(cleaned_accounts(spark, data_dir, SPLITS, run_date), ACCOUNTS)
+    raw = read_splits(spark, data_dir, "accounts")
+    return _profile(ACCOUNTS, raw, accept_accounts(raw, run_date))
 
 
 def enquiry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's enquiry statistics, first and last calendar parts, and enquiry types."""
-    return _profile(cleaned_enquiries(spark, data_dir, SPLITS), ENQUIRIES)
+    raw = read_splits(spark, data_dir, "enquiries")
+    return _profile(ENQUIRIES, raw, accept_enquiries(raw))
 
 
 def joined_applicants(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Both profiles and the flags of every applicant whom any source knows, gaps left open."""
-    data = cleaned_data(spark, data_dir, SPLITS, run_date)
-    census = TypeCensus.take(data.histories)
+    raw = raw_data(spark, data_dir, SPLITS)
+    census = TypeCensus.of_readable(raw.histories)
     vocabulary = census.vocabulary()
-    return with_type_lists(merge_sources(data, census, vocabulary), vocabulary)
+    return with_type_lists(merge_sources(accept_all(raw, run_date), census, vocabulary), vocabulary)
 
 
 def applicant_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

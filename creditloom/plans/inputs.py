@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.operators.applicant_table import ApplicantTable
 from creditloom.operators.applicants import labelled
-from creditloom.operators.cleaning import accept_accounts, accept_enquiries
+from creditloom.operators.cleaning import accept_accounts, accept_all, accept_enquiries
+from creditloom.operators.encoding import TypeCensus
 from creditloom.operators.scaling import Scaler
 from creditloom.settings import TRAIN
 from creditloom.sources.tables import CreditData, read_splits
@@ -32,18 +33,15 @@ def cleaned_enquiries(spark: SparkSession, data_dir: str, splits: Sequence[str])
 def cleaned_data(
     spark: SparkSession, data_dir: str, splits: Sequence[str], run_date: date
 ) -> CreditData:
-    """The three sources, typed and without their unreadable records."""
-    return CreditData(
-        cleaned_accounts(spark, data_dir, splits, run_date),
-        cleaned_enquiries(spark, data_dir, splits),
-        read_splits(spark, data_dir, "flags", splits),
-    )
+    return accept_all(raw_data(spark, data_dir, splits), run_date)
 
 
 def applicant_table(
     spark: SparkSession, data_dir: str, splits: Sequence[str], run_date: date
 ) -> ApplicantTable:
-    return ApplicantTable.build(cleaned_data(spark, data_dir, splits, run_date), splits)
+    raw = raw_data(spark, data_dir, splits)
+    census = TypeCensus.of_readable(raw.histories)
+    return ApplicantTable.build(accept_all(raw, run_date), census, splits)
 
 
 def scaled_applicants(

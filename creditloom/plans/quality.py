@@ -92,7 +92,7 @@ def null_profile(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that only one split would have, were each encoded with its own types."""
-    census = TypeCensus.take(cleaned_data(spark, data_dir, SPLITS, RUN_DATE).histories)
+    census = TypeCensus.of_readable(raw_data(spark, data_dir, SPLITS).histories)
     train, test = (
         census.vocabulary(split).feature_names + flag_columns
         for split, flag_columns in stored_flag_columns(spark, data_dir).items()

@@ -34,15 +34,17 @@ ENQUIRY = schema(enquiry_type=TEXT, enquiry_amt=LONG, enquiry_date=TEXT, uid=TEX
 APPLICATION = schema(uid=TEXT, name_contract_type=TEXT)
 FLAG = schema(APPLICATION, target=INT)
 
-CLEAN_ACCOUNT = schema(
+_ACCOUNT_TERMS = schema(
     uid=TEXT,
     credit_type=TEXT,
     loan_amount=DOUBLE,
     amount_overdue=DOUBLE,
     open_date=DATE,
     closed_date=DATE,
-    payment_hist=ArrayType(INT),
 )
+CLEAN_ACCOUNT = schema(_ACCOUNT_TERMS, payment_hist=ArrayType(INT))
+# Staged, the history is list text such as '[0, 14, 2]', which suits CSV and Parquet alike.
+STAGED_ACCOUNT = schema(_ACCOUNT_TERMS, payment_hist=TEXT)
 
 # Where a record came from: a stored table, or a delivered file.
 TABLE_ORIGIN = schema(split=TEXT, row_id=LONG)

@@ -37,8 +37,6 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> SharedPath:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table, free of lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute `rows` once and checkpoint them in the shared folder, free of lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

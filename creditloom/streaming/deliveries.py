@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom import schemas
 from creditloom.operators.routing import clean_routed_accounts, route_files
-from creditloom.operators.row_features import with_history_text
 from creditloom.settings import RUN_DATE
 from creditloom.sources.scratch import output_folder
 from creditloom.sources.staging import TABLE_NAME, StagedTables
@@ -31,5 +30,4 @@ def stream_account_files(
     routed = clean_routed_accounts(route_files(files, "accounts"), run_date)
     sink = routed.writeStream.format("parquet").option("path", str(staged.path))
     catch_up(sink.partitionBy(TABLE_NAME), folder)
-    schema = schemas.schema(schemas.FILE_ORIGIN, schemas.CLEAN_ACCOUNT)
-    return with_history_text(staged.records("accounts", schema))
+    return staged.records("accounts", schemas.schema(schemas.FILE_ORIGIN, schemas.STAGED_ACCOUNT))
