@@ -31,10 +31,10 @@ ship_with_tasks(__name__)
 
 # No weight exceeds MAX_WEIGHT by more than 1. The sums of a block then stay below 2**24, where
 # single-precision matrix products are exact.
-MAX_WEIGHT = 4096
-ROWS_PER_BLOCK = 4000
+MAX_WEIGHT = 2048
+ROWS_PER_BLOCK = 8000
 
-_MAX_ROWS_PER_TASK = 200_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 200_000
 _SUMS_PER_REDUCER = 32
 
 # Tasks apply recent trees on the fly. Every so often these are folded into the cached margins, and
@@ -63,7 +63,7 @@ class Learner(ABC):
     """A model in the making, trained on the rows of the given `groups`, or on all rows."""
 
     def __init__(self, groups: Sequence[int] | None = None):
-        self.groups = groups
+        self.groups = None if groups is None else tuple(groups)
 
     def start(self, cuts: Cuts, n_negative: int, n_positive: int) -> None:
         """Begin an empty `model`, given the class counts of this learner's rows."""
@@ -85,7 +85,7 @@ class Learner(ABC):
 
 class _Request(NamedTuple):
     learner_no: int
-    groups: Sequence[int] | None
+    groups: tuple[int, ...] | None
     recent_trees: list[Tree]
     weigh: Weigher
 
@@ -118,9 +118,11 @@ def _refresh(recent_trees: list[list[Tree]], block: Block) -> Block:
 
 def _block_sums(requests: Sequence[_Request], block: Block) -> dict[int, np.ndarray]:
     """The sums of each learner with rows in the block, all from one matrix product."""
+    selections = {request.groups for request in requests} - {None}
+    is_selected = {groups: np.isin(block.group, groups) for groups in selections}
     weights = {}
     for learner_no, groups, recent_trees, weigh in requests:
-        is_own = np.True_ if groups is None else np.isin(block.group, groups)
+        is_own = is_selected.get(groups, np.True_)
         if is_own.any():
             own = weigh(block, add_trees(block.margins[learner_no], recent_trees, block.below))
             weights[learner_no] = own if is_own.all() else own * is_own
@@ -147,7 +149,7 @@ def _task_sums(requests: Sequence[_Request], blocks: Iterable[Block]) -> Iterato
 
 def _blocks(rows: DataFrame, n_rows: int, cuts: Cuts, base_margins: list[float]) -> RDD:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(2 * n_rows / ROWS_PER_BLOCK))
+    worthwhile = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
     n_tasks = max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
     packed = (
         rows.select("features", "target", "group", "chance")

@@ -42,7 +42,8 @@ def rows_of(table: DataFrame, *order: str) -> list[dict]:
 
 
 def _canonical(table: pa.Table) -> pa.Table:
-    floats_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    floats_last = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in floats_last])
 
 
