@@ -35,6 +35,7 @@ MAX_WEIGHT = 2048
 ROWS_PER_BLOCK = 8000
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 200_000
+_CUTS_AT_A_TIME = 256
 _SUMS_PER_REDUCER = 32
 
 # Tasks apply recent trees on the fly. Every so often these are folded into the cached margins, and
@@ -116,6 +117,16 @@ def _refresh(recent_trees: list[list[Tree]], block: Block) -> Block:
     return block._replace(margins=np.array(margins))
 
 
+def _sums_below(weights: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """Each row of `weights` summed below each cut. Only a few masks are unpacked at a time."""
+    sums = np.empty((len(weights), len(below)), np.int32)
+    for start in range(0, len(below), _CUTS_AT_A_TIME):
+        cuts = slice(start, start + _CUTS_AT_A_TIME)
+        is_below = np.unpackbits(below[cuts], axis=1, count=weights.shape[1])
+        sums[:, cuts] = (is_below.astype(np.float32) @ weights.T).T
+    return sums
+
+
 def _block_sums(requests: Sequence[_Request], block: Block) -> dict[int, np.ndarray]:
     """The sums of each learner with rows in the block, all from one matrix product."""
     selections = {request.groups for request in requests} - {None}
@@ -128,8 +139,7 @@ def _block_sums(requests: Sequence[_Request], block: Block) -> dict[int, np.ndar
             weights[learner_no] = own if is_own.all() else own * is_own
     if not weights:
         return {}
-    is_below = np.unpackbits(block.below, axis=1, count=len(block.target)).astype(np.float32)
-    sums = (np.concatenate(list(weights.values()), dtype=np.float32) @ is_below.T).astype(np.int32)
+    sums = _sums_below(np.concatenate(list(weights.values()), dtype=np.float32), block.below)
     ends = np.cumsum([len(own) for own in weights.values()])
     return dict(zip(weights, np.split(sums, ends[:-1])))
 
