@@ -167,7 +167,9 @@ def _blocks(rows: DataFrame, n_rows: int, cuts: Cuts, base_margins: list[float])
         .sortWithinPartitions("group")
         .mapInArrow(partial(_pack, cuts.features, cuts.values), "block binary")
     )
-    return packed.rdd.map(partial(_unpack, base_margins)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = packed.rdd.map(partial(_unpack, base_margins)).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.checkpoint()
+    return blocks
 
 
 def train(rows: DataFrame, cuts: Cuts, learners: Sequence[Learner]) -> list[TreeModel]:

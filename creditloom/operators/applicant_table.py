@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.kinds import DATE_EXTREMES
-from creditloom.operators.applicants import DESCRIPTIVE_COLUMNS, assemble_features, merge_sources
+from creditloom.operators.applicants import DESCRIPTIVE_COLUMNS, applicant_vectors
 from creditloom.operators.encoding import TypeCensus, Vocabulary
 from creditloom.operators.imputation import Gaps, fill_gaps, measure_gaps
 from creditloom.operators.quality import FeatureCheck, null_features_by_split, only_in
@@ -22,7 +22,7 @@ from creditloom.sources.tables import CreditData
 class ApplicantTable:
     """The applicants of the train split, and optionally of test, encoded with the train types."""
 
-    merged: DataFrame
+    unfilled: DataFrame
     vocabulary: Vocabulary
     splits: Sequence[str]
 
@@ -31,17 +31,12 @@ class ApplicantTable:
         cls, cleaned: CreditData, census: TypeCensus, splits: Sequence[str]
     ) -> "ApplicantTable":
         vocabulary = census.vocabulary()
-        return cls(materialize(merge_sources(cleaned, census, vocabulary)), vocabulary, splits)
+        return cls(materialize(applicant_vectors(cleaned, census, vocabulary)), vocabulary, splits)
 
     @property
     def feature_names(self) -> list[str]:
         return self.vocabulary.feature_names
 
-    @cached_property
-    def unfilled(self) -> DataFrame:
-        """The applicants with their `features` vector, gaps and all."""
-        return assemble_features(self.merged, self.vocabulary)
-
     @cached_property
     def gaps(self) -> dict[str, list[Gaps]]:
         return measure_gaps(self.unfilled, self.splits, len(self.feature_names))
@@ -83,7 +78,7 @@ class ApplicantTable:
             "split string, feature string, n_known long, n_missing long, two_valued boolean, "
             "fill_value double"
         )
-        return small_table(self.merged.sparkSession, rows, schema)
+        return small_table(self.unfilled.sparkSession, rows, schema)
 
     def null_report(self) -> DataFrame:
         """The columns with nulls before filling, after the zero fill and after the mean fill."""
@@ -95,11 +90,11 @@ class ApplicantTable:
                 rows += [(split, stage, name, gap.n_missing) for stage in stages[:stages_open]]
 
         never_filled = [*DESCRIPTIVE_COLUMNS, "target"]
-        nulls = self.merged.groupBy("split").agg(*(F.count_if(F.isnull(c)) for c in never_filled))
+        nulls = self.unfilled.groupBy("split").agg(*(F.count_if(F.isnull(c)) for c in never_filled))
         for split, *counts in nulls.collect():
             for name, count in zip(never_filled, counts, strict=True):
                 if (split, name) != (TEST, "target"):
                     rows += [(split, stage, name, count) for stage in stages]
 
         schema = "split string, stage string, column_name string, n_null long"
-        return small_table(self.merged.sparkSession, rows, schema).where("n_null > 0")
+        return small_table(self.unfilled.sparkSession, rows, schema).where("n_null > 0")

@@ -2,16 +2,24 @@
 
 Features travel as one `array<double>` column, named by `Vocabulary.feature_names`. Indicator names
 come from the data and may differ by case alone, so they cannot serve as Spark column names. The
-vector also keeps every plan the same size, however many types there are.
+vector also keeps the generated code of joins and scans small. With a column per feature, the JVM
+can spend longer compiling that code than running it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import constant_array
-from creditloom.kinds import DATE_EXTREMES, KINDS, NUMERIC_FEATURES, HistoryKind
+from creditloom.kinds import (
+    ACCOUNTS,
+    DATE_EXTREMES,
+    ENQUIRIES,
+    KINDS,
+    NUMERIC_FEATURES,
+    HistoryKind,
+)
 from creditloom.operators.encoding import TypeCensus, Vocabulary
 from creditloom.operators.profiles import RollUp
 from creditloom.operators.type_sets import type_set_for
@@ -26,19 +34,42 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("target").isin(0, 1))
 
 
-def merge_sources(data: CreditData, census: TypeCensus, vocabulary: Vocabulary) -> DataFrame:
+def source_profiles(
+    data: CreditData, census: TypeCensus, vocabulary: Vocabulary
+) -> dict[HistoryKind, DataFrame]:
+    """The account and the enquiry profile of every applicant who has such records."""
+    return {
+        kind: RollUp(kind, KEY, type_set_for(census, kind)).profile(records, vocabulary)
+        for kind, records in data.histories.items()
+    }
+
+
+def join_sources(profiles: Mapping[HistoryKind, DataFrame], flags: DataFrame) -> DataFrame:
     """One row per applicant whom any source knows, with nulls for the sources that do not.
 
-    Records are rolled up first, so the joins are one to one and cannot be skewed. The wide account
-    profile joins last and is never shuffled again after its aggregate.
+    The joins are one to one and cannot be skewed. The wide account profile joins last, so it is
+    never shuffled again after its aggregate.
     """
-    accounts, enquiries = (
-        RollUp(kind, KEY, type_set_for(census, kind)).profile(records, vocabulary)
-        for kind, records in data.histories.items()
-    )
-    target = F.col("target") if "target" in data.flags.columns else F.lit(None).cast("int")
-    flags = data.flags.select(*KEY, "name_contract_type", target.alias("target"))
-    return accounts.join(enquiries.join(flags, KEY, "full"), KEY, "full")
+    target = "target" if "target" in flags.columns else "int(NULL) AS target"
+    outcomes = flags.selectExpr(*KEY, "name_contract_type", target)
+    return profiles[ACCOUNTS].join(profiles[ENQUIRIES].join(outcomes, KEY, "full"), KEY, "full")
+
+
+def _packed(profiles: DataFrame, kind: HistoryKind) -> DataFrame:
+    """Profiles with their numeric features in one array, which is named after the kind."""
+    numbers = f"transform(array({', '.join(kind.numeric_features)}), x -> double(x)) AS {kind.name}"
+    return profiles.selectExpr(*KEY, *kind.date_extremes, numbers, kind.indicators_column)
+
+
+def applicant_vectors(data: CreditData, census: TypeCensus, vocabulary: Vocabulary) -> DataFrame:
+    """Every applicant's descriptive columns, `target` and `features`, with nothing filled."""
+    profiles = source_profiles(data, census, vocabulary)
+    joined = join_sources({kind: _packed(profiles[kind], kind) for kind in KINDS}, data.flags)
+    lengths = {kind.name: len(kind.numeric_features) for kind in KINDS}
+    lengths |= {kind.indicators_column: len(vocabulary.kept[kind.name]) for kind in KINDS}
+    pieces = [f"coalesce({name}, array_repeat(double(NULL), {n}))" for name, n in lengths.items()]
+    features = f"concat({', '.join(pieces)}) AS features"
+    return joined.selectExpr(*KEY, *DESCRIPTIVE_COLUMNS, "target", features)
 
 
 def with_type_lists(
@@ -52,26 +83,8 @@ def with_type_lists(
     return profiles
 
 
-def vector_of(columns: Sequence[str]) -> Column:
-    """Numeric columns as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double({name})' for name in columns)})")
-
-
-def assemble_features(merged: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Gather the numeric columns and the indicators of the applicant table in `features`."""
-    indicators = [
-        F.coalesce(
-            F.col(kind.indicators_column).cast("array<double>"),
-            constant_array([None] * len(vocabulary.kept[kind.name]), "double"),
-        )
-        for kind in KINDS
-    ]
-    features = F.concat(vector_of(NUMERIC_FEATURES), *indicators).alias("features")
-    return merged.select(*KEY, *DESCRIPTIVE_COLUMNS, "target", features)
-
-
 def spread_features(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The inverse of `assemble_features`: numeric columns, now doubles, and indicator arrays."""
+    """Unpack `features` into a column per numeric feature and an array of indicators per kind."""
     columns = [f"features[{place}] AS {name}" for place, name in enumerate(NUMERIC_FEATURES)]
     start = len(NUMERIC_FEATURES) + 1
     for kind in KINDS:

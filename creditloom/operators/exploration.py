@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.history import max_delay
 from creditloom.functions.numbers import finite, one_two_five_floor, round_to
-from creditloom.kinds import HistoryKind
-from creditloom.operators.applicants import feature_values, labelled, name_features, vector_of
+from creditloom.kinds import NUMERIC_FEATURES, HistoryKind
+from creditloom.operators.applicants import feature_values, labelled, name_features
 from creditloom.operators.quantiles import QUARTILES, describe, ranked_values
 from creditloom.operators.roc import exact_auc
 from creditloom.operators.row_features import monthly_delays
@@ -116,8 +116,11 @@ def rates_by_enquiry_activity(
     return default_rates(per_window, "window_days", "n_enquiries")
 
 
-def _values_of(merged: DataFrame, features: Sequence[str], *carried: str) -> DataFrame:
-    return feature_values(merged.select(*carried, vector_of(features).alias("features")), *carried)
+def _values_of(applicants: DataFrame, features: Sequence[str], *carried: str) -> DataFrame:
+    """The values of the named numeric features, with `feature_no` counting within `features`."""
+    places = constant_array(map(NUMERIC_FEATURES.index, features), "int")
+    chosen = F.transform(places, lambda place: F.col("features")[place])
+    return feature_values(applicants.select(*carried, chosen.alias("features")), *carried)
 
 
 def _for_every_feature(found: DataFrame, features: Sequence[str], *counts: str) -> DataFrame:
@@ -127,9 +130,9 @@ def _for_every_feature(found: DataFrame, features: Sequence[str], *counts: str)
     return name_features(every.join(found, "feature_no", "left").fillna(0, counts), features)
 
 
-def rates_by_decile(merged: DataFrame, features: Sequence[str] = DECILE_FEATURES) -> DataFrame:
+def rates_by_decile(applicants: DataFrame, features: Sequence[str] = DECILE_FEATURES) -> DataFrame:
     """Default rates by decile of each feature. Equal values share a decile, and null is decile 0."""
-    values = _values_of(labelled(merged), features, "target")
+    values = _values_of(labelled(applicants), features, "target")
     ranked = ranked_values(values, ["feature_no"], F.sum("target").alias("defaults"))
     known = ranked.withColumn("decile", F.expr("int(1 + 10 * n_below DIV n_total)"))
     unknown = values.where("value IS NULL").selectExpr(
@@ -148,20 +151,20 @@ def rates_by_decile(merged: DataFrame, features: Sequence[str] = DECILE_FEATURES
     return name_features(_with_default_rate(deciles), features)
 
 
-def distributions(merged: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of each named column."""
-    described = describe(_values_of(merged, features), ["feature_no"]).select(
+def distributions(applicants: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of each numeric feature."""
+    described = describe(_values_of(applicants, features), ["feature_no"]).select(
         "feature_no", "n_values", "mean", "std_dev", "min_value", *QUARTILES, "max_value"
     )
     return _for_every_feature(described, features, "n_values")
 
 
-def separation(merged: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The ROC area of each named column, taken by itself as a score for default.
+def separation(applicants: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """The ROC area of each numeric feature, taken by itself as a score for default.
 
     Values are compared at six decimals, so that sums differing only by rounding tie.
     """
-    values = _values_of(labelled(merged), features, "target")
+    values = _values_of(labelled(applicants), features, "target")
     areas = exact_auc(values.withColumn("score", round_to(F.col("value"), 6)), ["feature_no"])
     return _for_every_feature(areas, features, "n_positive", "n_negative")
 

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.kinds import NUMERIC_FEATURES
 from creditloom.operators import exploration
 from creditloom.operators.applicant_table import ApplicantTable
 from creditloom.operators.applicants import labelled
@@ -79,7 +78,7 @@ def feature_distributions(
 ) -> DataFrame:
     """Mean, deviation, extremes and exact quartiles of each numeric feature, before filling."""
     table = applicant_table(spark, data_dir, [TRAIN], run_date)
-    return exploration.distributions(table.merged, NUMERIC_FEATURES)
+    return exploration.distributions(table.unfilled)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -90,7 +89,7 @@ def feature_correlations(spark: SparkSession, data_dir: str, run_date: date = RU
 def single_feature_auc(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """How well each numeric feature alone tells defaulters from other applicants."""
     table = applicant_table(spark, data_dir, [TRAIN], run_date)
-    return exploration.separation(table.merged, NUMERIC_FEATURES)
+    return exploration.separation(table.unfilled)
 
 
 def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +159,10 @@ def exploratory_report(
     sections = [
         _section("overall", exploration.default_rates(labelled(raw.flags), "split"), "split"),
         _section("amounts", _histograms(raw), "measure", "bin_from"),
-        _section("distribution", exploration.distributions(table.merged, NUMERIC_FEATURES), "feature"),
-        _section("separation", exploration.separation(table.merged, NUMERIC_FEATURES), "feature"),
+        _section("distribution", exploration.distributions(table.unfilled), "feature"),
+        _section("separation", exploration.separation(table.unfilled), "feature"),
         _section("correlation", _correlations(table), "feature_a", "feature_b"),
-        _section("by_decile", exploration.rates_by_decile(table.merged), "feature", "decile"),
+        _section("by_decile", exploration.rates_by_decile(table.unfilled), "feature", "decile"),
         _section("by_category", exploration.rates_by_category(raw), "dimension", "category"),
         _section("by_overdue_pattern", by_pattern, "delay_band", "has_overdue"),
         _section("by_enquiry_activity", by_activity, "window_days", "n_enquiries"),

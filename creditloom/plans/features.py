@@ -11,8 +11,9 @@ from creditloom.kinds import ACCOUNTS, ENQUIRIES, HistoryKind
 from creditloom.operators.applicants import (
     KEY,
     feature_values,
-    merge_sources,
+    join_sources,
     name_features,
+    source_profiles,
     spread_features,
     with_type_lists,
 )
@@ -126,7 +127,8 @@ def joined_applicants(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     raw = raw_data(spark, data_dir, SPLITS)
     census = TypeCensus.of_readable(raw.histories)
     vocabulary = census.vocabulary()
-    return with_type_lists(merge_sources(accept_all(raw, run_date), census, vocabulary), vocabulary)
+    profiles = source_profiles(accept_all(raw, run_date), census, vocabulary)
+    return with_type_lists(join_sources(profiles, raw.flags), vocabulary)
 
 
 def applicant_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
