@@ -14,6 +14,7 @@ import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from creditloom.functions.batches import as_matrix, ship_with_tasks
-from creditloom.learning.cuts import Cuts
+from creditloom.learning.cuts import NO_CUT, Cuts
 from creditloom.learning.trees import Tree, TreeModel, add_trees, masks_below
 from creditloom.operators.roc import class_counts
 from creditloom.sources.scratch import shared_folder
@@ -56,8 +57,9 @@ class Block(NamedTuple):
     margins: np.ndarray
 
 
-# From a block and its margins to several rows of weights, each to be summed below every cut.
-Weigher = Callable[[Block, np.ndarray], np.ndarray]
+# Given a block and its margins, a weigher returns some rows of weights and some masks. Each row of
+# weights is summed within each mask and below each cut.
+Weigher = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class Learner(ABC):
@@ -81,7 +83,7 @@ class Learner(ABC):
 
     @abstractmethod
     def advance(self, sums: np.ndarray) -> None:
-        """Grow the model, given one row of sums per requested row of weights."""
+        """Grow the model, given the requested sums, indexed by weights, mask and cut."""
 
 
 class _Request(NamedTuple):
@@ -128,20 +130,28 @@ def _sums_below(weights: np.ndarray, below: np.ndarray) -> np.ndarray:
 
 
 def _block_sums(requests: Sequence[_Request], block: Block) -> dict[int, np.ndarray]:
-    """The sums of each learner with rows in the block, all from one matrix product."""
-    selections = {request.groups for request in requests} - {None}
-    is_selected = {groups: np.isin(block.group, groups) for groups in selections}
-    weights = {}
+    """The sums of each learner with rows in the block. One large product beats many small ones."""
+    n_rows = len(block.target)
+    selected = {
+        groups: block.below[NO_CUT] if groups is None else np.packbits(np.isin(block.group, groups))
+        for groups in {request.groups for request in requests}
+    }
+    factors = {}
     for learner_no, groups, recent_trees, weigh in requests:
-        is_own = is_selected.get(groups, np.True_)
-        if is_own.any():
-            own = weigh(block, add_trees(block.margins[learner_no], recent_trees, block.below))
-            weights[learner_no] = own if is_own.all() else own * is_own
-    if not weights:
-        return {}
-    sums = _sums_below(np.concatenate(list(weights.values()), dtype=np.float32), block.below)
-    ends = np.cumsum([len(own) for own in weights.values()])
-    return dict(zip(weights, np.split(sums, ends[:-1])))
+        if selected[groups].any():
+            margins = add_trees(block.margins[learner_no], recent_trees, block.below)
+            weights, masks = weigh(block, margins)
+            in_mask = np.unpackbits(masks & selected[groups], axis=1, count=n_rows)
+            factors[learner_no] = weights.astype(np.float32), in_mask
+
+    edges = [0, *accumulate(len(weights) * len(in_mask) for weights, in_mask in factors.values())]
+    rows_of = {no: slice(*span) for no, span in zip(factors, pairwise(edges))}
+    masked = np.empty((edges[-1], n_rows), np.float32)
+    for no, (weights, in_mask) in factors.items():
+        own = masked[rows_of[no]].reshape(len(weights), len(in_mask), n_rows)
+        np.multiply(weights[:, np.newaxis], in_mask, out=own)
+    sums = _sums_below(masked, block.below)
+    return {no: sums[rows_of[no]].reshape(*map(len, pair), -1) for no, pair in factors.items()}
 
 
 def _add_sums(sums: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int, np.ndarray]:

@@ -37,9 +37,9 @@ def masks_below(matrix: np.ndarray, features: Sequence[int], values: Sequence[fl
 
 def node_masks(levels: Sequence[Sequence[int]], below: np.ndarray) -> np.ndarray:
     """For each node under the last of `levels`, the mask of its rows."""
-    masks = below[[NO_CUT]]
+    masks = below[np.newaxis, NO_CUT]
     for cuts in levels:
-        low = masks & below[cuts]
+        low = masks & below.take(cuts, axis=0)
         masks = np.concatenate([low, masks ^ low])
     return masks
 

@@ -156,7 +156,7 @@ def test_trees_see_only_their_share_of_rows_and_features(training):
 
     class Watched(BoostingLearner):
         def advance(self, sums):
-            totals.append(sums[-1, NO_CUT])
+            totals.append(sums[1, 0, NO_CUT])
             super().advance(sums)
 
     first_split = replace(SMALL, n_trees=1, max_depth=1)
