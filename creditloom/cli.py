@@ -22,10 +22,11 @@ from creditloom.plans import (
 from creditloom.session import session_builder
 from creditloom.sources.filesystem import SharedPath
 from creditloom.sources.versions import publish
-from creditloom.streaming import decisions, deliveries, enquiries
+from creditloom.streaming import account_stats, decisions, deliveries, enquiries
 
-_BATCH = (end_to_end, ingest, quality, features, exploration, sampling, training, scoring, evaluation)
-_STREAMING = (deliveries, enquiries, decisions)
+_PREPARATION = (ingest, quality, features, exploration)
+_MODELLING = (sampling, training, scoring, evaluation)
+_STREAMING = (deliveries, account_stats, enquiries, decisions)
 
 
 def _is_job(function: Callable) -> bool:
@@ -38,7 +39,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of (spark, data_dir) that a job module defines, by name."""
     return {
         name: function
-        for module in (*_BATCH, *_STREAMING)
+        for module in (end_to_end, *_PREPARATION, *_MODELLING, *_STREAMING)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
     }
@@ -71,6 +72,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job, spark = jobs()[options.job], session_builder().getOrCreate()
     accepted = inspect.signature(job).parameters
-    result = job(spark, **{name: value for name, value in vars(options).items() if name in accepted})
+    given = {name: value for name, value in vars(options).items() if name in accepted}
     folder = SharedPath(spark, options.output_dir) / "results" / options.job
-    publish(result, folder).show(truncate=False)
+    publish(job(spark, **given), folder).show(truncate=False)

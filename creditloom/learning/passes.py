@@ -115,7 +115,7 @@ def _unpack(base_margins: list[float], packed: Sequence[bytes]) -> Block:
 
 
 def _refresh(recent_trees: list[list[Tree]], block: Block) -> Block:
-    margins = [add_trees(old, trees, block.below) for old, trees in zip(block.margins, recent_trees)]
+    margins = [add_trees(old, new, block.below) for old, new in zip(block.margins, recent_trees)]
     return block._replace(margins=np.array(margins))
 
 

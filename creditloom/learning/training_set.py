@@ -13,7 +13,7 @@ from creditloom.learning.cuts import Cuts
 from creditloom.learning.passes import Learner, train
 from creditloom.learning.trees import TreeModel, probabilities
 from creditloom.operators.applicant_table import ApplicantTable
-from creditloom.operators.applicants import labelled
+from creditloom.operators.applicants import labelled, pick_features
 from creditloom.operators.roc import class_counts
 from creditloom.operators.sampling import FIT, VALIDATION, with_parts
 from creditloom.operators.scaling import Scaler
@@ -42,7 +42,8 @@ def training_rows(
 def long_scores(rows: DataFrame, scores: Column, *carried: str) -> DataFrame:
     """One row of (carried, target, score_no, score) per entry of the array `scores`."""
     scored = rows.select(*carried, "target", scores.alias("scores"))
-    return scored.select(*carried, "target", F.posexplode_outer("scores").alias("score_no", "score"))
+    entries = F.posexplode_outer("scores").alias("score_no", "score")
+    return scored.select(*carried, "target", entries)
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,14 @@ class TrainingSet:
     scaler: Scaler
 
     @classmethod
-    def of(cls, applicants: ApplicantTable, seed: int = SEED) -> "TrainingSet":
-        train_rows = applicants.filled.where(F.col("split") == TRAIN)
-        return cls.prepare(train_rows, applicants.feature_names, seed)
+    def of(
+        cls, applicants: ApplicantTable, features: Sequence[str] | None = None, seed: int = SEED
+    ) -> "TrainingSet":
+        """From the train split of an applicant table, with the named features or all of them."""
+        rows, names = applicants.filled.where(F.col("split") == TRAIN), applicants.feature_names
+        if features is not None:
+            rows, names = pick_features(rows, names, features), features
+        return cls.prepare(rows, names, seed)
 
     @classmethod
     def prepare(

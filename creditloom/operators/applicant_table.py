@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.kinds import DATE_EXTREMES
-from creditloom.operators.applicants import DESCRIPTIVE_COLUMNS, applicant_vectors
+from creditloom.operators.applicants import DESCRIPTIVE_COLUMNS, applicant_vectors, source_profiles
 from creditloom.operators.encoding import TypeCensus, Vocabulary
 from creditloom.operators.imputation import Gaps, fill_gaps, measure_gaps
 from creditloom.operators.quality import FeatureCheck, null_features_by_split, only_in
@@ -31,7 +31,9 @@ class ApplicantTable:
         cls, cleaned: CreditData, census: TypeCensus, splits: Sequence[str]
     ) -> "ApplicantTable":
         vocabulary = census.vocabulary()
-        return cls(materialize(applicant_vectors(cleaned, census, vocabulary)), vocabulary, splits)
+        profiles = source_profiles(cleaned.histories, census, vocabulary)
+        unfilled = applicant_vectors(profiles, cleaned.flags, vocabulary)
+        return cls(materialize(unfilled), vocabulary, splits)
 
     @property
     def feature_names(self) -> list[str]:

@@ -23,7 +23,6 @@ from creditloom.kinds import (
 from creditloom.operators.encoding import TypeCensus, Vocabulary
 from creditloom.operators.profiles import RollUp
 from creditloom.operators.type_sets import type_set_for
-from creditloom.sources.tables import CreditData
 
 KEY = ["split", "uid"]
 DESCRIPTIVE_COLUMNS = [*DATE_EXTREMES, "name_contract_type"]
@@ -35,12 +34,12 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 
 def source_profiles(
-    data: CreditData, census: TypeCensus, vocabulary: Vocabulary
+    histories: Mapping[HistoryKind, DataFrame], census: TypeCensus, vocabulary: Vocabulary
 ) -> dict[HistoryKind, DataFrame]:
     """The account and the enquiry profile of every applicant who has such records."""
     return {
         kind: RollUp(kind, KEY, type_set_for(census, kind)).profile(records, vocabulary)
-        for kind, records in data.histories.items()
+        for kind, records in histories.items()
     }
 
 
@@ -61,10 +60,11 @@ def _packed(profiles: DataFrame, kind: HistoryKind) -> DataFrame:
     return profiles.selectExpr(*KEY, *kind.date_extremes, numbers, kind.indicators_column)
 
 
-def applicant_vectors(data: CreditData, census: TypeCensus, vocabulary: Vocabulary) -> DataFrame:
+def applicant_vectors(
+    profiles: Mapping[HistoryKind, DataFrame], flags: DataFrame, vocabulary: Vocabulary
+) -> DataFrame:
     """Every applicant's descriptive columns, `target` and `features`, with nothing filled."""
-    profiles = source_profiles(data, census, vocabulary)
-    joined = join_sources({kind: _packed(profiles[kind], kind) for kind in KINDS}, data.flags)
+    joined = join_sources({kind: _packed(profiles[kind], kind) for kind in KINDS}, flags)
     lengths = {kind.name: len(kind.numeric_features) for kind in KINDS}
     lengths |= {kind.indicators_column: len(vocabulary.kept[kind.name]) for kind in KINDS}
     pieces = [f"coalesce({name}, array_repeat(double(NULL), {n}))" for name, n in lengths.items()]
@@ -94,6 +94,12 @@ def spread_features(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.selectExpr(*KEY, *columns, *DESCRIPTIVE_COLUMNS, "target")
 
 
+def pick_features(rows: DataFrame, names: Sequence[str], chosen: Sequence[str]) -> DataFrame:
+    """Narrow `features`, whose entries are `names`, to the `chosen` ones in that order."""
+    places = constant_array(map(names.index, chosen), "int")
+    return rows.withColumn("features", F.transform(places, lambda at: F.col("features")[at]))
+
+
 def feature_values(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per entry of `features`: the `carried` columns, `feature_no` from 0 and `value`."""
     # The outer form keeps Spark from adding an is-not-empty filter, which would build every

@@ -3,13 +3,15 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import constant_array
 from creditloom.kinds import KINDS, NUMERIC_FEATURES, HistoryKind
 from creditloom.operators.cleaning import is_rejected
+from creditloom.operators.ordering import with_place
 from creditloom.settings import TRAIN
+from creditloom.sources.scratch import materialize
 from creditloom.sources.tables import stack
 
 # Every type becomes a model feature, so a type column is expected to be a short code list.
@@ -121,12 +123,11 @@ class TypeCensus:
 
 def describe_vocabulary(histories: Mapping[HistoryKind, DataFrame]) -> DataFrame:
     """Each type with its place in the vocabulary, its frequency and its feature, if it has one."""
-    counts = typed_records(histories).groupBy("kind", "type_name", "pattern").count()
-    sort_no = F.row_number().over(Window.partitionBy("kind").orderBy("type_name")) - 1
-    return counts.withColumn("sort_no", sort_no).select(
+    counts = materialize(typed_records(histories).groupBy("kind", "type_name", "pattern").count())
+    return with_place(counts, ["kind"], ["type_name"]).selectExpr(
         "kind",
         "type_name",
-        "sort_no",
-        F.col("count").alias("n_records"),
-        F.when(F.col("sort_no") > 0, F.printf("pattern", "type_name")).alias("feature"),
+        "place - 1 AS sort_no",
+        "count AS n_records",
+        "IF(place > 1, printf(pattern, type_name), NULL) AS feature",
     )

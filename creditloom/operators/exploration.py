@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.history import max_delay
 from creditloom.functions.numbers import finite, one_two_five_floor, round_to
 from creditloom.kinds import NUMERIC_FEATURES, HistoryKind
-from creditloom.operators.applicants import feature_values, labelled, name_features
+from creditloom.operators.applicants import feature_values, labelled, name_features, pick_features
 from creditloom.operators.quantiles import QUARTILES, describe, ranked_values
 from creditloom.operators.roc import exact_auc
 from creditloom.operators.row_features import monthly_delays
@@ -69,11 +69,13 @@ def rates_by_category(data: CreditData) -> DataFrame:
     """Default rates by contract type, by credit type held and by enquiry type made."""
 
     def memberships(rows: DataFrame, column: str, identity: str) -> DataFrame:
-        named = rows.select(identity, F.lit(column).alias("dimension"), F.col(column).alias("category"))
+        named = rows.selectExpr(identity, f"'{column}' AS dimension", f"{column} AS category")
         return named.where("category IS NOT NULL")
 
     applicants = labelled(data.flags)
-    held = stack(memberships(rows, kind.type_column, "uid") for kind, rows in data.histories.items())
+    held = stack(
+        memberships(records, kind.type_column, "uid") for kind, records in data.histories.items()
+    )
     by_history = held.distinct().join(applicants.select("uid", "target"), "uid").drop("uid")
     by_contract = memberships(applicants, "name_contract_type", "target")
     return default_rates(stack([by_contract, by_history]), "dimension", "category")
@@ -118,9 +120,7 @@ def rates_by_enquiry_activity(
 
 def _values_of(applicants: DataFrame, features: Sequence[str], *carried: str) -> DataFrame:
     """The values of the named numeric features, with `feature_no` counting within `features`."""
-    places = constant_array(map(NUMERIC_FEATURES.index, features), "int")
-    chosen = F.transform(places, lambda place: F.col("features")[place])
-    return feature_values(applicants.select(*carried, chosen.alias("features")), *carried)
+    return feature_values(pick_features(applicants, NUMERIC_FEATURES, features), *carried)
 
 
 def _for_every_feature(found: DataFrame, features: Sequence[str], *counts: str) -> DataFrame:
@@ -131,7 +131,7 @@ def _for_every_feature(found: DataFrame, features: Sequence[str], *counts: str)
 
 
 def rates_by_decile(applicants: DataFrame, features: Sequence[str] = DECILE_FEATURES) -> DataFrame:
-    """Default rates by decile of each feature. Equal values share a decile, and null is decile 0."""
+    """Default rates by decile of each feature. Equal values share a decile; null is decile 0."""
     values = _values_of(labelled(applicants), features, "target")
     ranked = ranked_values(values, ["feature_no"], F.sum("target").alias("defaults"))
     known = ranked.withColumn("decile", F.expr("int(1 + 10 * n_below DIV n_total)"))

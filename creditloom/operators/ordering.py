@@ -102,6 +102,12 @@ def running_totals(
     return local.join(offsets, [*keys, SLICE], "left").selectExpr(*rows.columns, *corrected)
 
 
+def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `place`, which numbers the rows of each group from 1. See `running_totals`."""
+    counted = running_totals(rows, keys, order, {"rows": F.lit(1)})
+    return counted.selectExpr(*rows.columns, "int(rows_so_far) AS place")
+
+
 def _window_sums(
     amounts: Mapping[str, Column], keys: Sequence[str], order: Sequence[str], suffix: str, end: int
 ) -> dict[str, Column]:

@@ -5,11 +5,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StructField
 
 from creditloom.functions.numbers import finite
+from creditloom.operators.ordering import with_place
+from creditloom.sources.scratch import materialize
 from creditloom.sources.tables import CreditData, stack
 
 
@@ -79,10 +81,11 @@ def control_totals(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rank_frequencies(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How often each category in `value` occurs per group, with its `place`, commonest first."""
-    counts = values.where("value IS NOT NULL").groupBy(*keys, "value").agg(F.count("*").alias("n_rows"))
-    commonest_first = Window.partitionBy(*keys).orderBy(F.desc("n_rows"), "value")
-    return counts.withColumn("place", F.row_number().over(commonest_first))
+    """How often each non-null `value` occurs per group, with its `place`, commonest first."""
+    groups = values.where("value IS NOT NULL").groupBy(*keys, "value")
+    counts = materialize(groups.agg(F.count("*").alias("n_rows")))
+    by_rarity = counts.withColumn("rarity", -F.col("n_rows"))
+    return with_place(by_rarity, keys, ["rarity", "value"]).drop("rarity")
 
 
 def records_per_source(sources: Mapping[str, DataFrame], *extra: Column) -> DataFrame:

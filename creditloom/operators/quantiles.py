@@ -66,7 +66,9 @@ def sketch_quantiles(value: Column | str, shares: Sequence[float]) -> Column:
     return F.percentile_approx(value, literal, SKETCH_ACCURACY)
 
 
-def approx_percentiles(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def approx_percentiles(
+    values: DataFrame, keys: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
     """One row per group and `percent`, with the group's `n_values` and the estimated `value`."""
     sketched = (
         values.where(F.col("value").isNotNull())

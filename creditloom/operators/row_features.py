@@ -14,7 +14,9 @@ from creditloom.kinds import HistoryKind
 REVOLVING = "Revolving loans"
 
 
-def date_features(kind: HistoryKind, parts: Mapping[str, str] = CALENDAR_PARTS) -> dict[str, Column]:
+def date_features(
+    kind: HistoryKind, parts: Mapping[str, str] = CALENDAR_PARTS
+) -> dict[str, Column]:
     """The given calendar parts of each date of a record, by feature name."""
     return {
         f"{prefix}_{name}": F.expr(formula.format(column))

@@ -69,8 +69,9 @@ class ShuffledOrder:
         return sum((flag(self._is_at_or_after(keys[cut])) for cut in inside), F.lit(0))
 
     def _place(self) -> Column:
-        in_bucket = F.row_number().over(Window.partitionBy(self._bucket).orderBy(*self._sort_key[1:]))
-        return constant_array(self._starts, "long")[self._bucket] + in_bucket - 1
+        bucket, *within = self._sort_key
+        in_bucket = F.row_number().over(Window.partitionBy(bucket).orderBy(*within))
+        return constant_array(self._starts, "long")[bucket] + in_bucket - 1
 
     def _is_at_or_after(self, key: Sequence) -> Column:
         reached = F.lit(True)
@@ -138,8 +139,8 @@ class ClassSampler:
     def _draw(self, target: int, count: int) -> DataFrame:
         places = self._order.class_places[target]
         draws = self._labelled.sparkSession.range(count if places else 0).toDF("draw_no")
-        draws = draws.withColumn("_at", draw_place(places, f"class {target}", self._seed, "draw_no"))
+        place = draw_place(places, f"class {target}", self._seed, "draw_no")
         pool = self._order.numbered("_at").where(F.col("target") == target)
         # Draws crowd onto the rows of a small class, and spread evenly over those of a large one.
         pool = F.broadcast(pool) if len(places) <= MAX_BROADCAST_ROWS else pool
-        return draws.join(pool, "_at").drop("_at")
+        return draws.withColumn("_at", place).join(pool, "_at").drop("_at")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom import schemas
+from creditloom.kinds import ENQUIRIES
 from creditloom.learning import presets
 from creditloom.learning.boosting import Boosting
 from creditloom.learning.scorer import Scorer
 from creditloom.learning.training_set import TrainingSet
 from creditloom.operators.applicant_table import ApplicantTable
 from creditloom.operators.applicants import KEY
-from creditloom.operators.cleaning import accept_enquiries
+from creditloom.operators.cleaning import accept_enquiries, is_rejected
 from creditloom.operators.encoding import TypeCensus
 from creditloom.operators.row_features import with_history_restored
 from creditloom.plans.ingest import stage_deliveries
@@ -49,12 +50,13 @@ def files_to_model_report(
 ) -> DataFrame:
     """Stage the delivered files, build and verify the applicants, train, and report quality.
 
-    Leaves `staged`, `model` and `report` in the output folder. Each is replaced as a whole or not
-    at all, so a run that was stopped anywhere can simply be started again. No model is saved if
-    the validation part lacks a class, as there is then no threshold.
+    Leaves `staged`, `rejected_enquiries`, `model` and `report` in the output folder. Each is
+    replaced whole or not at all, so a run that was stopped anywhere can simply be started again.
+    No model is saved if the validation part lacks a class, as there is then no threshold.
     """
     folder = output_folder(spark, output_dir)
     staged = stage_deliveries(read_deliveries(spark, data_dir), folder / "staged", run_date)
+    publish(staged.enquiries.where(is_rejected(ENQUIRIES)), folder / "rejected_enquiries")
 
     data = in_delivery_order(staged)
     table = ApplicantTable.build(data, TypeCensus.take(data.histories), SPLITS)
@@ -65,7 +67,7 @@ def files_to_model_report(
     (model,) = training.train(settings.learner())
     quality = training.report({"main": model}).drop("model_name")
     if (threshold := quality.first().threshold) is not None:
-        scorer = Scorer(table.vocabulary, table.fill_values(TRAIN), training.scaler, model, threshold)
+        scorer = Scorer.of(table, training, model, threshold)
         scorer.save(folder / MODEL_FOLDER)
 
     sizes = [F.lit(table.size(split)).cast("long").alias(f"n_{split}") for split in SPLITS]

@@ -60,7 +60,9 @@ def approx_amount_quantiles(
         "train_enquiries": ("enquiry_amt", "enquiry_type"),
     }
     values = stack(
-        exploration.amounts(read_table(spark, data_dir, name), [amount], F.col(by).alias("type_name"))
+        exploration.amounts(
+            read_table(spark, data_dir, name), [amount], F.col(by).alias("type_name")
+        )
         for name, (amount, by) in measures.items()
     )
     keys = ["measure", "type_name"]
@@ -81,7 +83,9 @@ def feature_distributions(
     return exploration.distributions(table.unfilled)
 
 
-def feature_correlations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def feature_correlations(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """The correlation of every pair of model features, and of each feature with default."""
     return _correlations(applicant_table(spark, data_dir, [TRAIN], run_date))
 
@@ -100,7 +104,8 @@ def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_rate_by_overdue_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rates by worst past delay and by whether money is overdue now."""
     accounts = cleaned_accounts(spark, data_dir, [TRAIN], RUN_DATE)
-    return exploration.rates_by_overdue_pattern(accounts, read_table(spark, data_dir, "train_flags"))
+    flags = read_table(spark, data_dir, "train_flags")
+    return exploration.rates_by_overdue_pattern(accounts, flags)
 
 
 def default_rate_by_enquiry_activity(
@@ -116,7 +121,7 @@ def default_rate_by_decile(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Default rates across the deciles of the main amount, delay and duration features."""
-    return exploration.rates_by_decile(applicant_table(spark, data_dir, [TRAIN], run_date).merged)
+    return exploration.rates_by_decile(applicant_table(spark, data_dir, [TRAIN], run_date).unfilled)
 
 
 def delay_by_history_month(spark: SparkSession, data_dir: str) -> DataFrame:

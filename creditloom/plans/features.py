@@ -42,7 +42,9 @@ from creditloom.sources.versions import publish
 _RECORD = ["split", "row_id", "uid"]
 
 
-def account_row_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def account_row_features(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Calendar parts, duration, delays and the active flag of every readable account."""
     features = date_features(ACCOUNTS) | account_measures()
     accounts = cleaned_accounts(spark, data_dir, SPLITS, run_date)
@@ -127,7 +129,7 @@ def joined_applicants(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     raw = raw_data(spark, data_dir, SPLITS)
     census = TypeCensus.of_readable(raw.histories)
     vocabulary = census.vocabulary()
-    profiles = source_profiles(accept_all(raw, run_date), census, vocabulary)
+    profiles = source_profiles(accept_all(raw, run_date).histories, census, vocabulary)
     return with_type_lists(join_sources(profiles, raw.flags), vocabulary)
 
 
@@ -151,7 +153,9 @@ def fill_values(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
     return applicant_table(spark, data_dir, SPLITS, run_date).gap_report()
 
 
-def standardize_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def standardize_features(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Every feature of every labelled applicant, scaled to mean 0 and deviation 1."""
     scaled, names = scaled_applicants(spark, data_dir, run_date)
     values = name_features(feature_values(scaled, "uid"), names)

@@ -5,8 +5,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Recording a call site for every column expression is most of the cost of building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Training runs hundreds of short Python tasks, each of which would wait on TCP acknowledgements.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Spark removes a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

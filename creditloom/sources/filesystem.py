@@ -22,6 +22,11 @@ class SharedPath:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

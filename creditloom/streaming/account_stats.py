@@ -1,15 +1,20 @@
 """Account statistics per applicant, kept up to date by merging in batches of new accounts."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.kinds import ACCOUNTS
+from creditloom.operators.cleaning import accept_accounts
 from creditloom.operators.profiles import RollUp
+from creditloom.settings import RUN_DATE
 from creditloom.sources.filesystem import SharedPath
-from creditloom.sources.scratch import materialize
+from creditloom.sources.scratch import materialize, output_folder
 from creditloom.sources.small import small_table
 from creditloom.streaming.keyed_table import KeyedTable
+from creditloom.streaming.runner import catch_up_by_batch, read_stream
 
 _ROLL_UP = RollUp(ACCOUNTS, keys=["uid"])
 
@@ -40,3 +45,18 @@ class AccountStatsStore:
     def statistics(self) -> DataFrame:
         """Each applicant's statistics over all batches, and the `last_batch` that touched them."""
         return _ROLL_UP.statistics(self._table.read(), "last_batch")
+
+
+def stream_account_stats(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep each train applicant's account statistics current as accounts are reported."""
+    folder = output_folder(spark, output_dir) / "account_stats"
+    store = AccountStatsStore(folder / "table")
+    arriving = read_stream(spark, data_dir, "train_accounts", files_per_batch)
+    catch_up_by_batch(accept_accounts(arriving, run_date), "append", store.merge, folder)
+    return store.statistics().drop("last_batch")

@@ -11,12 +11,11 @@ from creditloom.learning.boosting import Boosting
 from creditloom.learning.scorer import Scorer
 from creditloom.operators.thresholds import best_thresholds, score_histogram
 from creditloom.plans.evaluation import MODEL
-from creditloom.plans.inputs import applicant_table, cleaned_accounts, cleaned_enquiries
+from creditloom.plans.inputs import applicant_table, cleaned_data
 from creditloom.plans.scoring import MODEL_FOLDER, fit_scorer
 from creditloom.schemas import DOUBLE, INT, TEXT
 from creditloom.settings import RUN_DATE, TEST, TRAIN
-from creditloom.sources.scratch import output_folder
-from creditloom.sources.tables import CreditData
+from creditloom.sources.scratch import materialize, output_folder
 from creditloom.sources.versions import find_current_version
 from creditloom.streaming.keyed_table import KeyedTable
 from creditloom.streaming.runner import catch_up_by_batch, read_stream
@@ -54,7 +53,7 @@ def stream_score_applicants(
     """Decide on each arriving test application once, from its stored history and a saved model.
 
     A model is trained beforehand only if the output folder has none, so a restart goes on with
-    the model that it began with. Each batch rolls up the histories of its own applicants alone.
+    the model that it began with. Histories are rolled up once, and each batch looks up its own.
     """
     folder = output_folder(spark, output_dir)
     if find_current_version(folder / MODEL_FOLDER) is None:
@@ -62,15 +61,13 @@ def stream_score_applicants(
         fit_scorer(applicants, settings).save(folder / MODEL_FOLDER)
     scorer = Scorer.load(folder / MODEL_FOLDER)
     decisions = KeyedTable(folder / "decisions" / "table", ["uid"], _DECISION)
+    history = scorer.profiles(cleaned_data(spark, data_dir, [TEST], run_date).histories)
+    profiles = {kind: materialize(rows) for kind, rows in history.items()}
 
     def decide(applications: DataFrame, batch_id: int) -> None:
-        histories = (
-            cleaned_accounts(spark, data_dir, [TEST], run_date),
-            cleaned_enquiries(spark, data_dir, [TEST]),
-        )
-        theirs = (history.join(applications, "uid", "left_semi") for history in histories)
-        data = CreditData(*theirs, flags=applications.withColumn("split", F.lit(TEST)))
-        decisions.upsert(scorer.score(data), batch_id)
+        theirs = {kind: rows.join(applications, "uid", "semi") for kind, rows in profiles.items()}
+        flags = applications.withColumn("split", F.lit(TEST))
+        decisions.upsert(scorer.score_profiles(theirs, flags), batch_id)
 
     arriving = read_stream(spark, data_dir, "test_flags", files_per_batch)
     catch_up_by_batch(arriving, "append", decide, folder / "decisions")

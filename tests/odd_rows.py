@@ -49,7 +49,8 @@ def files() -> list[dict]:
         flat,
         json.dumps([[], [first, second], [], [rejected, first, {}]], indent=2, ensure_ascii=False),
         f" \r\n{flat}\n",
-        *("[]", "[[]]", "[ [ ] , [ ] ]", None, "", " ", "null", "[null]", "[[null]]", "[1]", '"[]"'),
+        *("[]", "[[]]", "[ [ ] , [ ] ]"),
+        *(None, "", " ", "null", "[null]", "[[null]]", "[1]", '"[]"'),
         *("[[{}], null]", "[[{}], {}]", "[{}, [{}]]", "[[[{}]]]", '[""]', '[[], ""]', '""'),
         *("[{},]", "[{'uid': 'A'}]", '{"error": "timed out"}', json.dumps(first)),
         *(flat[:-1], flat[:60], flat + flat, flat + "]", flat + "x", flat + "}", f"{flat},{flat}"),
@@ -81,7 +82,8 @@ def _split(chance: random.Random, n_applicants: int, types: list) -> dict[str, l
         return "hot" if chance.random() < 0.35 else chance.choice([*known, None])
 
     def amount() -> float | None:
-        return chance.choice([*AMOUNTS, *NON_FINITE, *(chance.randrange(8000) / 8 for _ in range(5))])
+        ordinary = [chance.randrange(8000) / 8 for _ in range(5)]
+        return chance.choice([*AMOUNTS, *NON_FINITE, *ordinary])
 
     def row_ids() -> list[int]:
         return chance.sample(range(-50, 50 * n_applicants), 6 * n_applicants)
@@ -139,7 +141,7 @@ def _scores(chance: random.Random) -> list[dict]:
         for name, draw in draws.items()
         for _ in range(150)
     ]
-    one_sided = [{"model_name": f"only {target}", "target": target, "score": 0.3} for target in (0, 1)]
+    one_sided = [{"model_name": f"only {n}", "target": n, "score": 0.3} for n in (0, 1)]
     return [*rows, *rows[:20], *one_sided, {"model_name": "unjudged", "score": 0.9}]
 
 

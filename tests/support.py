@@ -53,7 +53,8 @@ def assert_same_rows(
     """Both have the same columns, types and rows, in any order. Floats may differ a little."""
     got = actual.toArrow()
     if isinstance(expected, list):
-        expected = pa.Table.from_pylist(expected, pa.schema(zip(got.schema.names, got.schema.types)))
+        layout = pa.schema(zip(got.schema.names, got.schema.types))
+        expected = pa.Table.from_pylist(expected, layout)
     want = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert got.schema.names == want.schema.names
     assert got.schema.types == want.schema.types
@@ -65,7 +66,7 @@ def assert_same_rows(
         for at, (mine, theirs) in enumerate(zip(got[name].to_pylist(), want[name].to_pylist())):
             both_floats = isinstance(mine, float) and isinstance(theirs, float)
             close = both_floats and math.isclose(mine, theirs, rel_tol=1e-9, abs_tol=tolerance)
-            assert mine == theirs or close, f"{name} is not {theirs!r} in {got[at:at + 1].to_pylist()}"
+            assert mine == theirs or close, (name, theirs, got.slice(at, 1).to_pylist())
 
 
 def pairwise_auc(targets: Sequence[int], scores: Sequence[float]) -> float:

@@ -21,5 +21,6 @@ def test_help_lists_every_job(capsys):
 def test_a_job_gets_its_options(folder, tmp_path, capsys):
     data_dir = write_tables(tmp_path / "in", train_accounts=[account(1, amount_overdue=5.0)])
     cli.main(["clean_accounts", data_dir, str(folder), "--run-date", "2022-02-03"])
-    assert read_published(folder / "results" / "clean_accounts").first().closed_date == date(2022, 2, 3)
+    result = read_published(folder / "results" / "clean_accounts")
+    assert result.first().closed_date == date(2022, 2, 3)
     assert (folder / "clean_accounts").exists() and "2022-02-03" in capsys.readouterr().out

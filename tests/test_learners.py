@@ -64,7 +64,8 @@ def plain_boosting(training: TrainingSet, base_margin: float, settings: Boosting
             return sum(slope[p].sum() ** 2 / (curvature[p].sum() + settings.l2) for p in parts)
 
         options = [(rows & low, rows & ~low) for low in sides] if depth else []
-        heavy = [o for o in options if min(curvature[p].sum() for p in o) >= settings.min_child_weight]
+        least = settings.min_child_weight
+        heavy = [parts for parts in options if min(curvature[p].sum() for p in parts) >= least]
         best = max([(rows,), *heavy], key=lambda parts: merit(*parts))
         if len(best) == 1:
             return rows * -slope[rows].sum() / (curvature[rows].sum() + settings.l2)
@@ -192,7 +193,8 @@ def test_cross_validation_equals_separate_runs(training):
     rows = with_folds(training.fit_part, n_folds=3)
     others, held = training_rows(rows.where("fold != 1"), F.lit(0)), rows.where("fold = 1")
     for number, model in enumerate(train(others, training.cuts, [s.learner() for s in settings])):
-        assert found[number, 1] == pytest.approx(pairwise_auc(arrays(held)[1], scores_of(model, held)))
+        expected = pairwise_auc(arrays(held)[1], scores_of(model, held))
+        assert found[number, 1] == pytest.approx(expected)
 
 
 def test_each_stump_is_the_best_for_its_weights(training):
@@ -204,15 +206,19 @@ def test_each_stump_is_the_best_for_its_weights(training):
     assert len(learner.stumps) == 12
     for stump in learner.stumps:
         errors = weights @ (is_low != targets[:, np.newaxis]) / weights.sum()
-        calls = np.where(matrix[:, stump.feature_no] <= stump.cut, stump.class_low, stump.class_high)
+        goes_low = matrix[:, stump.feature_no] <= stump.cut
+        calls = np.where(goes_low, stump.class_low, stump.class_high)
         assert stump.error == pytest.approx(min(errors.min(), 1 - errors.max()), abs=1e-12)
-        assert stump.error == pytest.approx(np.average(calls != targets, weights=weights), abs=1e-12)
+        replayed = np.average(calls != targets, weights=weights)
+        assert stump.error == pytest.approx(replayed, abs=1e-12)
         assert stump.vote == pytest.approx(0.8 * math.log((1 - stump.error) / stump.error))
         weights[calls != targets] *= math.exp(stump.vote)
 
 
 @pytest.mark.parametrize(
-    ("targets", "expected"), [([0, 0, 1, 1], [(0.0, 1.0)]), ([0, 1, 0, 1], [])], ids=["sure", "blind"]
+    ("targets", "expected"),
+    [([0, 0, 1, 1], [(0.0, 1.0)]), ([0, 1, 0, 1], [])],
+    ids=["perfect", "useless"],
 )
 def test_stumps_end_when_perfect_or_useless(spark, targets, expected):
     rows = [(f"U{no}", target, [float(no // 2)]) for no, target in enumerate(targets)]

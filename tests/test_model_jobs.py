@@ -53,6 +53,15 @@ def test_the_main_model_predicts_held_out_defaults(spark, medium_dir, parts):
     check_report(report, parts)
 
 
+def test_a_model_can_be_limited_to_chosen_features(spark, small_dir):
+    table = applicant_table(spark, small_dir, ["train"], RUN_DATE)
+    chosen = ["e_day_last", "max_delay_max"]
+    everything = np.array([row["features"] for row in rows_of(TrainingSet.of(table).rows, "uid")])
+    found = [row["features"] for row in rows_of(TrainingSet.of(table, chosen).rows, "uid")]
+    places = [table.feature_names.index(name) for name in chosen]
+    assert np.array(found) == pytest.approx(everything[:, places])
+
+
 def test_all_contenders_predict_held_out_defaults(spark, medium_dir, parts):
     ranked = training.compare_models(spark, medium_dir).orderBy("place").collect()
     assert {row.model_name for row in ranked} == set(presets.CONTENDERS)
@@ -83,7 +92,8 @@ def test_listed_stumps_can_be_replayed_on_unscaled_features(spark, medium_dir, p
     assert [stump.round_no for stump in stumps] == list(range(1, 101))
     for stump in stumps:
         calls = np.where(features[stump.feature] <= stump.cut, stump.class_low, stump.class_high)
-        assert stump.error == pytest.approx(np.average(calls != targets, weights=weights), abs=1e-12)
+        replayed = np.average(calls != targets, weights=weights)
+        assert stump.error == pytest.approx(replayed, abs=1e-12)
         weights[calls != targets] *= math.exp(stump.vote)
         votes += stump.vote * calls
         assert stump.validation_auc == pytest.approx(pairwise_auc(targets[~is_fit], votes[~is_fit]))
@@ -134,11 +144,12 @@ def test_every_test_applicant_gets_a_published_decision(spark, medium_dir, folde
 
     files = Path(str(current_version(folder / "predictions"))).glob("*.csv")
     written = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
-    assert sorted(tuple(row.values()) for row in written) == sorted((r.uid, str(r.pred)) for r in rows)
+    expected = [{"uid": row.uid, "pred": str(row.pred)} for row in sorted(rows)]
+    assert sorted(written, key=lambda row: row["uid"]) == expected
     assert f"{sum(row.pred for row in rows)} applicants are predicted to default" in caplog.text
 
 
-def test_a_saved_scorer_needs_nothing_but_an_applicants_own_rows(spark, small_dir, folder, tmp_path):
+def test_a_saved_scorer_needs_only_an_applicants_own_rows(spark, small_dir, folder, tmp_path):
     scorer = scoring.fit_scorer(applicant_table(spark, small_dir, ["train"], RUN_DATE), BRIEF)
     expected = scorer.score(cleaned_data(spark, small_dir, ["test"], RUN_DATE)).toArrow()
     scorer.save(folder / "copy")

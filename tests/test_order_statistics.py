@@ -33,7 +33,10 @@ def skewed(spark):
 def test_running_totals_do_not_depend_on_the_slices(skewed, rows_per_slice):
     group = Window.partitionBy("key")
     expected = skewed.withColumns(
-        {"a_so_far": F.sum("id").over(group.orderBy("day", "id")), "a_total": F.sum("id").over(group)}
+        {
+            "a_so_far": F.sum("id").over(group.orderBy("day", "id")),
+            "a_total": F.sum("id").over(group),
+        }
     )
     found = running_totals(skewed, ["key"], ["day", "id"], {"a": F.col("id")}, rows_per_slice)
     assert_same_rows(found, expected)
@@ -102,7 +105,10 @@ def data_dir(request) -> str:
 
 def test_approximate_quantiles_are_real_amounts_near_their_place(spark, data_dir):
     groups = defaultdict(list)
-    sources = [("accounts", "loan_amount", "credit_type"), ("enquiries", "enquiry_amt", "enquiry_type")]
+    sources = [
+        ("accounts", "loan_amount", "credit_type"),
+        ("enquiries", "enquiry_amt", "enquiry_type"),
+    ]
     for kind, measure, by in sources:
         for row in stored_rows(data_dir, f"train_{kind}"):
             if row[by] is not None and row[measure] is not None and np.isfinite(row[measure]):
@@ -129,7 +135,8 @@ FROM (
 WHERE split = 'train' AND COLUMNS(*) IS NOT NULL
 GROUP BY ALL
 """
-    expected = sorted(tuple(r.values()) for r in run_sql(self_contained(exact), data_dir).to_pylist())
+    counted = run_sql(self_contained(exact), data_dir).to_pylist()
+    expected = sorted(tuple(row.values()) for row in counted)
     found = sorted(exploration.approx_applicants_by_type(spark, data_dir).collect())
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     for row, (*_, true_count) in zip(found, expected):

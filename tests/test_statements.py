@@ -4,6 +4,7 @@ import pytest
 
 from creditloom.operators import ordering
 from creditloom.plans import evaluation, exploration, features, ingest, quality
+from creditloom.sources.versions import read_published
 from creditloom.statements import statement
 from tests.support import assert_same_rows, run_sql
 
@@ -74,3 +75,20 @@ def test_on_sample_tables(spark, small_dir, job):
 def test_on_odd_rows_with_groups_cut_into_tiny_slices(spark, odd_dir, job, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 7)
     check(spark, job, odd_dir)
+
+
+def test_the_exploratory_report_holds_the_numbers_of_its_studies(spark, odd_dir, folder):
+    report = exploration.exploratory_report(spark, odd_dir, str(folder)).collect()
+    values = {row[:4]: row.value for row in report}
+    assert len(values) == len(report) == read_published(folder / "exploratory_report").count()
+    studies = [
+        ("by_category", "default_rate_by_category", "dimension", "category", "default_rate"),
+        ("by_decile", "default_rate_by_decile", "feature", "decile", "n_defaults"),
+        ("delay_curve", "delay_by_history_month", "credit_type", "month_no", "mean_delay"),
+        ("distribution", "feature_distributions", "feature", None, "median"),
+        ("separation", "single_feature_auc", "feature", None, "auc"),
+    ]
+    for section, name, subject, segment, statistic in studies:
+        for row in run_sql(statement(name), odd_dir).to_pylist():
+            key = (section, row[subject], segment and str(row[segment]), statistic)
+            assert values[key] == pytest.approx(row[statistic])

@@ -69,4 +69,5 @@ def test_only_small_tables_are_broadcast(spark):
     rows = spark.range(10)
     assert broadcast_if_small(rows, max_rows=9) is rows
     joined = spark.range(10**9).join(broadcast_if_small(rows, max_rows=10), "id")
-    assert "BroadcastHashJoin" in physical_plan(joined) and "LocalTableScan" in physical_plan(joined)
+    plan = physical_plan(joined)
+    assert "BroadcastHashJoin" in plan and "LocalTableScan" in plan

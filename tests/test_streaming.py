@@ -18,7 +18,7 @@ from creditloom.sources.small import small_table
 from creditloom.sources.staging import StagedTables
 from creditloom.statements import statement
 from creditloom.streaming import decisions, deliveries, enquiries
-from creditloom.streaming.account_stats import AccountStatsStore
+from creditloom.streaming.account_stats import AccountStatsStore, stream_account_stats
 from creditloom.streaming.keyed_table import KeyedTable
 from tests.support import arrow_table, assert_same_rows, run_sql, stored_rows
 
@@ -37,7 +37,8 @@ class Arrivals:
 
     def deliver(self, *file_nos: int) -> None:
         for no in file_nos:
-            pq.write_table(arrow_table(self._name, self._rows[no::3]), self._inbox / f"{no}.parquet")
+            rows = arrow_table(self._name, self._rows[no::3])
+            pq.write_table(rows, self._inbox / f"{no}.parquet")
 
 
 def stop_after_storing(monkeypatch, job, *arguments, **options):
@@ -48,7 +49,8 @@ def stop_after_storing(monkeypatch, job, *arguments, **options):
         upsert(table, changed, batch_id)
         raise RuntimeError("stopped for the test")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for"):
+    stopped = pytest.raises(StreamingQueryException, match="stopped for the test")
+    with monkeypatch.context() as patch, stopped:
         patch.setattr(KeyedTable, "upsert", upsert_and_stop)
         job(*arguments, **options)
 
@@ -58,6 +60,7 @@ def stop_after_storing(monkeypatch, job, *arguments, **options):
     [
         (enquiries.stream_enquiry_profile, "train_enquiries", "train_enquiry_profile"),
         (enquiries.stream_monthly_enquiries, "train_enquiries", "monthly_enquiries"),
+        (stream_account_stats, "train_accounts", "train_account_stats"),
         (decisions.stream_best_threshold, "holdout_scores", "best_threshold"),
     ],
 )
@@ -86,15 +89,18 @@ def test_account_files_are_staged_once(spark, odd_dir, folder, tmp_path):
     streamed = StagedTables(folder / "account_stream" / "staged")
     batch, origin = StagedTables.current(folder / "staged"), schemas.FILE_ORIGIN
     assert_same_rows(streamed.rejected_records(origin), batch.rejected_records(origin))
-    assert_same_rows(streamed.unreadable_files(), batch.unreadable_files().where("kind = 'accounts'"))
+    unreadable = batch.unreadable_files().where("kind = 'accounts'")
+    assert_same_rows(streamed.unreadable_files(), unreadable)
 
 
-def test_applications_are_decided_once_by_one_model(spark, small_dir, folder, tmp_path, monkeypatch):
+def test_applications_are_decided_once(spark, small_dir, folder, tmp_path, monkeypatch):
     arrivals = Arrivals(small_dir, "test_flags", tmp_path / "in")
     arguments = (spark, arrivals.data_dir, str(folder))
     arrivals.deliver(0)
     settings = replace(presets.MAIN, n_trees=5, min_child_weight=1)
-    stop_after_storing(monkeypatch, decisions.stream_score_applicants, *arguments, settings=settings)
+    stop_after_storing(
+        monkeypatch, decisions.stream_score_applicants, *arguments, settings=settings
+    )
     arrivals.deliver(1, 2)
     found = decisions.stream_score_applicants(*arguments, files_per_batch=1)
 
@@ -131,5 +137,5 @@ def test_merged_account_batches_equal_one_batch(spark, odd_dir, folder):
 
     for number in (2, 1, 1, 0):
         AccountStatsStore(folder).merge(batches[number], number)
-    expected = [r for r in run_sql(statement("account_stats"), odd_dir).to_pylist() if r["split"] == "train"]
+    expected = run_sql(statement("train_account_stats"), odd_dir)
     assert_same_rows(store.statistics().drop("last_batch"), expected)
