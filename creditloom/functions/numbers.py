@@ -17,6 +17,11 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number.cast("double")) < float("inf"), number)
 
 
+def nulls_as_zero(vector: Column | str) -> Column:
+    """An array of doubles with 0 for its nulls, for code that cannot take any."""
+    return F.transform(vector, lambda value: F.coalesce(value, F.lit(0.0)))
+
+
 def round_to(number: Column, decimals: int) -> Column:
     """Round in floating point, sparing the big decimal that `round` builds for every value."""
     scale = 10.0**decimals

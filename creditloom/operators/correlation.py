@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from creditloom.functions.numbers import nulls_as_zero
 from creditloom.sources.small import small_table
 
 
@@ -20,8 +20,7 @@ def correlations(rows: DataFrame, vector: Column, names: Sequence[str]) -> DataF
     variance for none, so the variables should be standardised. Tasks add up one matrix of
     products each, which is all that leaves them.
     """
-    known = F.transform(vector, lambda value: F.coalesce(value, F.lit(0.0)))
-    vectors = rows.select(array_to_vector(known).alias("vector"))
+    vectors = rows.select(array_to_vector(nulls_as_zero(vector)).alias("vector"))
     if rows.limit(2).count() < 2:
         matrix = np.full((len(names), len(names)), math.nan)
     else:

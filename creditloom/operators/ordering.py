@@ -17,13 +17,15 @@ from creditloom.settings import SEED
 from creditloom.sources.small import small_table
 
 SLICE = "_slice"
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 10_000
 # Bounds what is broadcast. With more rows than this allows for, slices simply grow.
 MAX_SPLITTERS = 100_000
+# The sample is thinned to that bound by up to this many tasks before a single one finishes it.
+_THINNING_TASKS = 64
 
 
 class Slicer:
-    """Cuts large groups at about one sampled row per `rows_per_slice`, found without a shuffle."""
+    """Cuts large groups at about one sampled row per `rows_per_slice`, found in one scan."""
 
     def __init__(
         self,
@@ -36,6 +38,7 @@ class Slicer:
         sample = (
             rows.select(*keys, self._place.alias("_place"))
             .sample(1 / (rows_per_slice or ROWS_PER_SLICE), SEED)
+            .repartition(F.pmod(F.hash(*keys, "_place"), F.lit(_THINNING_TASKS)))
             .orderBy(F.rand(SEED + 1))
             .limit(MAX_SPLITTERS)
         )

@@ -12,12 +12,12 @@ from creditloom.learning.boosting import Boosting
 from creditloom.learning.scorer import Scorer
 from creditloom.learning.training_set import TrainingSet
 from creditloom.operators.applicant_table import ApplicantTable
-from creditloom.operators.applicants import KEY
 from creditloom.operators.cleaning import accept_enquiries, is_rejected
+from creditloom.operators.delivery_order import in_delivery_order
 from creditloom.operators.encoding import TypeCensus
 from creditloom.operators.row_features import with_history_restored
 from creditloom.plans.ingest import stage_deliveries
-from creditloom.plans.scoring import MODEL_FOLDER
+from creditloom.plans.scoring import MODEL_FOLDER, publish_decisions
 from creditloom.settings import RUN_DATE, SPLITS, TEST, TRAIN
 from creditloom.sources.deliveries import read_deliveries
 from creditloom.sources.scratch import output_folder
@@ -25,22 +25,6 @@ from creditloom.sources.tables import CreditData
 from creditloom.sources.versions import publish
 
 
-def in_delivery_order(staged: CreditData) -> CreditData:
-    """Staged tables made ready for features: ordered by file, with one flag row per applicant."""
-    # A file holds fewer than 2**31 records, and a decimal leaves room for any file_id.
-    row_id = F.expr(f"CAST(file_id AS decimal(19, 0)) * {2**31} + record_no")
-    accounts, enquiries, flags = (
-        table.withColumn("row_id", row_id)
-        for table in (staged.accounts, staged.enquiries, staged.flags)
-    )
-    latest_flags = (
-        flags.where("uid IS NOT NULL")
-        .groupBy(*KEY)
-        .agg(*(F.max_by(name, "row_id").alias(name) for name in ("name_contract_type", "target")))
-    )
-    return CreditData(with_history_restored(accounts), accept_enquiries(enquiries), latest_flags)
-
-
 def files_to_model_report(
     spark: SparkSession,
     data_dir: str,
@@ -50,15 +34,16 @@ def files_to_model_report(
 ) -> DataFrame:
     """Stage the delivered files, build and verify the applicants, train, and report quality.
 
-    Leaves `staged`, `rejected_enquiries`, `model` and `report` in the output folder. Each is
-    replaced whole or not at all, so a run that was stopped anywhere can simply be started again.
-    No model is saved if the validation part lacks a class, as there is then no threshold.
+    Leaves `staged`, `rejected_enquiries` and `report` in the output folder, and also `model`,
+    `scores` and `predictions` unless the validation part lacks a class. Each is replaced whole or
+    not at all, so a run that was stopped anywhere can simply be started again.
     """
     folder = output_folder(spark, output_dir)
     staged = stage_deliveries(read_deliveries(spark, data_dir), folder / "staged", run_date)
     publish(staged.enquiries.where(is_rejected(ENQUIRIES)), folder / "rejected_enquiries")
 
-    data = in_delivery_order(staged)
+    accounts, enquiries = with_history_restored(staged.accounts), accept_enquiries(staged.enquiries)
+    data = in_delivery_order(CreditData(accounts, enquiries, staged.flags))
     table = ApplicantTable.build(data, TypeCensus.take(data.histories), SPLITS)
     flag_columns = {TRAIN: schemas.FLAG.names, TEST: schemas.APPLICATION.names}
     table.check(table.filled, flag_columns).require()
@@ -69,6 +54,7 @@ def files_to_model_report(
     if (threshold := quality.first().threshold) is not None:
         scorer = Scorer.of(table, training, model, threshold)
         scorer.save(folder / MODEL_FOLDER)
+        publish_decisions(scorer, table, folder)
 
     sizes = [F.lit(table.size(split)).cast("long").alias(f"n_{split}") for split in SPLITS]
     n_features = F.lit(len(table.feature_names)).alias("n_features")

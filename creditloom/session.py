@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Recording a call site for every column expression is most of the cost of building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job's passes repeat the same generated code, which the default of 100 entries would evict.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark removes a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -15,8 +15,7 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimising compiler, nor the latency of TCP to Python workers.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # On tiny inputs, the latency of TCP is most of the time that a Python task takes.
         "spark.python.unix.domain.socket.enabled": "true",
     }
     session = session_builder().master("local[*]").config(map=settings).getOrCreate()

@@ -12,8 +12,8 @@ import pytest
 from creditloom.learning import presets
 from creditloom.learning.scorer import Scorer
 from creditloom.learning.training_set import TrainingSet
-from creditloom.plans import end_to_end, sampling, scoring, training
-from creditloom.plans.ingest import stage_deliveries
+from creditloom.operators.delivery_order import in_delivery_order
+from creditloom.plans import end_to_end, ingest, sampling, scoring, training
 from creditloom.plans.inputs import applicant_table, cleaned_data
 from creditloom.settings import RUN_DATE
 from creditloom.sources.deliveries import read_deliveries
@@ -180,7 +180,7 @@ def test_the_last_delivered_flag_counts(spark, folder, tmp_path):
         odd_rows.delivered(7, "flags", "uid\nB", split="test"),
     ]
     delivered = read_deliveries(spark, write_tables(tmp_path / "in", input_files=files))
-    flags = end_to_end.in_delivery_order(stage_deliveries(delivered, folder, RUN_DATE)).flags
+    flags = in_delivery_order(ingest.stage_deliveries(delivered, folder, RUN_DATE)).flags
     expected = {("train", "A", None), ("train", "B", 1), ("train", "C", 0), ("test", "B", None)}
     assert set(map(tuple, flags.select("split", "uid", "target").collect())) == expected
 
@@ -197,3 +197,18 @@ def test_a_restarted_run_reports_what_an_unbroken_one_does(spark, medium_dir, fo
     assert_same_rows(report, end_to_end.files_to_model_report(spark, medium_dir, settings=BRIEF))
     assert report.first().roc_auc > 0.6
     assert Scorer.load(folder / "model").threshold == report.first().threshold
+    assert read_published(folder / "scores").count() == report.first().n_test
+    assert not read_published(folder / "rejected_enquiries").isEmpty()
+
+
+def test_files_give_the_same_report_as_the_tables_made_from_them(spark, medium_dir, folder):
+    sizes = dict(ingest.deliveries_to_tables(spark, medium_dir, str(folder)).collect())
+    tables = str(current_version(folder / "tables"))
+    assert len(sizes) == 6 and sizes == {name: len(stored_rows(tables, name)) for name in sizes}
+
+    from_files = end_to_end.files_to_model_report(spark, medium_dir, settings=BRIEF)
+    from_tables = training.train_and_evaluate(spark, tables, settings=BRIEF)
+    assert_same_rows(from_files.select(from_tables.columns), from_tables)
+    gaps = run_sql(statement("fill_values"), tables).to_pylist()
+    applicants = {row["split"]: row["n_known"] + row["n_missing"] for row in gaps}
+    assert from_files.first()[:3] == (applicants["train"], applicants["test"], len(gaps) // 2)
