@@ -4,39 +4,28 @@ All that a boosted learner needs from the data are sums of row weights below eac
 In a pass, every task weighs its own rows for every learner, Spark adds up the sums, and each
 learner picks its next splits from them. What leaves a task does not grow with the rows.
 
-Weights are whole numbers, so sums are exact and a model does not depend on how the rows are
-partitioned. The rows are held as an RDD of NumPy blocks because training takes hundreds of short
-passes, and a DataFrame would be planned and converted anew for each.
+The rows are held as an RDD of NumPy blocks because training takes hundreds of short passes, and a
+DataFrame would be planned and converted anew for each.
 """
 
 import math
-import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from functools import partial
-from itertools import accumulate, pairwise
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from creditloom.functions.batches import as_matrix, ship_with_tasks
-from creditloom.learning.cuts import NO_CUT, Cuts
-from creditloom.learning.trees import Tree, TreeModel, add_trees, masks_below
+from creditloom.learning import blocks
+from creditloom.learning.blocks import Request, Sums, Weigher
+from creditloom.learning.cuts import Cuts
+from creditloom.learning.trees import Tree, TreeModel
 from creditloom.operators.roc import class_counts
 from creditloom.sources.scratch import shared_folder
 
-ship_with_tasks(__name__)
-
-# No weight exceeds MAX_WEIGHT by more than 1. The sums of a block then stay below 2**24, where
-# single-precision matrix products are exact.
-MAX_WEIGHT = 2048
-ROWS_PER_BLOCK = 8000
-
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 200_000
-_CUTS_AT_A_TIME = 256
 _SUMS_PER_REDUCER = 32
 
 # Tasks apply recent trees on the fly. Every so often these are folded into the cached margins, and
@@ -45,23 +34,6 @@ _PASSES_PER_REFRESH = 10
 _PASSES_PER_CHECKPOINT = 40
 
 
-class Block(NamedTuple):
-    """Some training rows, column by column."""
-
-    below: np.ndarray
-    target: np.ndarray
-    group: np.ndarray
-    # 64 random bits per row, from which learners derive their row samples.
-    chance: np.ndarray
-    # One row of margins per learner.
-    margins: np.ndarray
-
-
-# Given a block and its margins, a weigher returns some rows of weights and some masks. Each row of
-# weights is summed within each mask and below each cut.
-Weigher = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
-
-
 class Learner(ABC):
     """A model in the making, trained on the rows of the given `groups`, or on all rows."""
 
@@ -86,100 +58,57 @@ class Learner(ABC):
         """Grow the model, given the requested sums, indexed by weights, mask and cut."""
 
 
-class _Request(NamedTuple):
-    learner_no: int
-    groups: tuple[int, ...] | None
-    recent_trees: list[Tree]
-    weigh: Weigher
-
-
-def _pack(
-    features: list[int], values: list[float], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        size = math.ceil(batch.num_rows / math.ceil(batch.num_rows / ROWS_PER_BLOCK))
-        for start in range(0, batch.num_rows, size):
-            rows = batch.slice(start, size)
-            columns = (
-                masks_below(as_matrix(rows["features"]), features, values),
-                rows["target"].to_numpy().astype(bool),
-                rows["group"].to_numpy(),
-                rows["chance"].to_numpy().view(np.uint64),
-            )
-            yield pa.record_batch({"block": [pickle.dumps(columns)]})
-
-
-def _unpack(base_margins: list[float], packed: Sequence[bytes]) -> Block:
-    below, target, group, chance = pickle.loads(packed[0])
-    return Block(below, target, group, chance, np.outer(base_margins, np.ones(len(target))))
-
-
-def _refresh(recent_trees: list[list[Tree]], block: Block) -> Block:
-    margins = [add_trees(old, new, block.below) for old, new in zip(block.margins, recent_trees)]
-    return block._replace(margins=np.array(margins))
-
-
-def _sums_below(weights: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """Each row of `weights` summed below each cut. Only a few masks are unpacked at a time."""
-    sums = np.empty((len(weights), len(below)), np.int32)
-    for start in range(0, len(below), _CUTS_AT_A_TIME):
-        cuts = slice(start, start + _CUTS_AT_A_TIME)
-        is_below = np.unpackbits(below[cuts], axis=1, count=weights.shape[1])
-        sums[:, cuts] = (is_below.astype(np.float32) @ weights.T).T
-    return sums
-
-
-def _block_sums(requests: Sequence[_Request], block: Block) -> dict[int, np.ndarray]:
-    """The sums of each learner with rows in the block. One large product beats many small ones."""
-    n_rows = len(block.target)
-    selected = {
-        groups: block.below[NO_CUT] if groups is None else np.packbits(np.isin(block.group, groups))
-        for groups in {request.groups for request in requests}
-    }
-    factors = {}
-    for learner_no, groups, recent_trees, weigh in requests:
-        if selected[groups].any():
-            margins = add_trees(block.margins[learner_no], recent_trees, block.below)
-            weights, masks = weigh(block, margins)
-            in_mask = np.unpackbits(masks & selected[groups], axis=1, count=n_rows)
-            factors[learner_no] = weights.astype(np.float32), in_mask
-
-    edges = [0, *accumulate(len(weights) * len(in_mask) for weights, in_mask in factors.values())]
-    rows_of = {no: slice(*span) for no, span in zip(factors, pairwise(edges))}
-    masked = np.empty((edges[-1], n_rows), np.float32)
-    for no, (weights, in_mask) in factors.items():
-        own = masked[rows_of[no]].reshape(len(weights), len(in_mask), n_rows)
-        np.multiply(weights[:, np.newaxis], in_mask, out=own)
-    sums = _sums_below(masked, block.below)
-    return {no: sums[rows_of[no]].reshape(*map(len, pair), -1) for no, pair in factors.items()}
-
-
-def _add_sums(sums: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    both = {no: np.add(sums[no], more[no], dtype=np.int64) for no in sums.keys() & more.keys()}
-    return sums | more | both
-
-
-def _task_sums(requests: Sequence[_Request], blocks: Iterable[Block]) -> Iterator[dict]:
-    total = {}
-    for block in blocks:
-        total = _add_sums(total, _block_sums(requests, block))
-    # Halve what is sent wherever the sums allow it.
-    yield {no: s.astype(np.int32) if np.abs(s).max() < 2**31 else s for no, s in total.items()}
-
-
-def _blocks(rows: DataFrame, n_rows: int, cuts: Cuts, base_margins: list[float]) -> RDD:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    n_tasks = max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
-    packed = (
-        rows.select("features", "target", "group", "chance")
-        .repartition(n_tasks, "chance")
-        .sortWithinPartitions("group")
-        .mapInArrow(partial(_pack, cuts.features, cuts.values), "block binary")
-    )
-    blocks = packed.rdd.map(partial(_unpack, base_margins)).persist(StorageLevel.MEMORY_AND_DISK)
-    blocks.checkpoint()
-    return blocks
+class _CachedRows:
+    """The training rows on the executors, along with every learner's margins."""
+
+    def __init__(self, rows: DataFrame, n_rows: int, cuts: Cuts, learners: Sequence[Learner]):
+        shared_folder(rows.sparkSession)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        worthwhile = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+        n_tasks = max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
+        # Sorting by group lets a learner skip whole blocks of rows that are not its own.
+        packed = (
+            rows.select("features", "target", "group", "chance")
+            .repartition(n_tasks, "chance")
+            .sortWithinPartitions("group")
+            .mapInArrow(partial(blocks.pack_rows, cuts.features, cuts.values), "block binary")
+        )
+        base_margins = [learner.model.base_margin for learner in learners]
+        self._blocks = packed.rdd.map(partial(blocks.unpack_block, base_margins))
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._depth = max(1, math.ceil(math.log(n_tasks, _SUMS_PER_REDUCER)))
+        self._learners, self._n_applied, self._n_passes = learners, [0] * len(learners), 0
+
+    def run_pass(self, weighers: Mapping[int, Weigher]) -> Sums:
+        """The sums over all rows, for the weigher of each learner number."""
+        self._n_passes += 1
+        before = self._blocks
+        if self._n_passes % _PASSES_PER_REFRESH == 0:
+            self._refresh()
+        requests = [
+            Request(no, self._learners[no].groups, self._recent_trees(no), weigh)
+            for no, weigh in weighers.items()
+        ]
+        try:
+            by_task = self._blocks.mapPartitions(partial(blocks.task_sums, requests))
+            return by_task.treeReduce(blocks.add_sums, self._depth)
+        finally:
+            if before is not self._blocks:
+                before.unpersist()
+
+    def close(self) -> None:
+        self._blocks.unpersist()
+
+    def _recent_trees(self, learner_no: int) -> list[Tree]:
+        return self._learners[learner_no].model.trees[self._n_applied[learner_no] :]
+
+    def _refresh(self) -> None:
+        recent = [self._recent_trees(no) for no in range(len(self._learners))]
+        self._n_applied = [len(learner.model.trees) for learner in self._learners]
+        self._blocks = self._blocks.map(partial(blocks.with_trees_added, recent))
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        if self._n_passes % _PASSES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
 
 
 def train(rows: DataFrame, cuts: Cuts, learners: Sequence[Learner]) -> list[TreeModel]:
@@ -188,38 +117,17 @@ def train(rows: DataFrame, cuts: Cuts, learners: Sequence[Learner]) -> list[Tree
     `group` is an integer by which learners choose their rows, such as a fold, and `chance` is a
     seeded hash of the row's identity.
     """
-    shared_folder(rows.sparkSession)
     groups = class_counts(rows, "group").collect()
     for learner in learners:
         own = [row for row in groups if learner.groups is None or row.group in learner.groups]
         learner.start(cuts, sum(row.n_negative for row in own), sum(row.n_positive for row in own))
-    models = [learner.model for learner in learners]
-    n_rows = sum(row.n_negative + row.n_positive for row in groups)
 
-    blocks = settled = _blocks(rows, n_rows, cuts, [model.base_margin for model in models])
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions() or 1, _SUMS_PER_REDUCER)))
-    n_applied, n_passes = [0] * len(models), 0
-    try:
-        while any(weighers := [learner.request() for learner in learners]):
-            n_passes += 1
-            if n_passes % _PASSES_PER_REFRESH == 0:
-                recent = [model.trees[n:] for model, n in zip(models, n_applied)]
-                n_applied = [len(model.trees) for model in models]
-                blocks = blocks.map(partial(_refresh, recent)).persist(StorageLevel.MEMORY_AND_DISK)
-                if n_passes % _PASSES_PER_CHECKPOINT == 0:
-                    blocks.checkpoint()
-            requests = [
-                _Request(no, learners[no].groups, models[no].trees[n_applied[no] :], weigh)
-                for no, weigh in enumerate(weighers)
-                if weigh is not None
-            ]
-            sums = blocks.mapPartitions(partial(_task_sums, requests)).treeReduce(_add_sums, depth)
-            for no, own_sums in sums.items():
-                learners[no].advance(own_sums)
-            if settled is not blocks:
-                settled.unpersist()
-                settled = blocks
-    finally:
-        settled.unpersist()
-        blocks.unpersist()
-    return models
+    def open_requests() -> dict[int, Weigher]:
+        return {no: weigh for no, learner in enumerate(learners) if (weigh := learner.request())}
+
+    n_rows = sum(row.n_negative + row.n_positive for row in groups)
+    with closing(_CachedRows(rows, n_rows, cuts, learners)) as cached:
+        while weighers := open_requests():
+            for no, sums in cached.run_pass(weighers).items():
+                learners[no].advance(sums)
+    return [learner.model for learner in learners]

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import seeded_hash
-from creditloom.learning import passes
+from creditloom.learning import blocks, passes
 from creditloom.learning.boosting import Boosting, BoostingLearner
 from creditloom.learning.cuts import NO_CUT, Cuts
 from creditloom.learning.forest import Forest, with_forest_probability
@@ -100,7 +100,7 @@ def test_whole_number_weights_are_the_only_difference(training, positive_weight)
     """Rounding can tip the choice between two nearly equal splits. Given it, all else is exact."""
     chances = training.fit_part.withColumn("chance", seeded_hash(SEED, "training", "uid"))
     nudge = np.array([row["chance"] % 2**16 / 2**16 for row in rows_of(chances, "uid")])
-    units = passes.MAX_WEIGHT / max(1, positive_weight) * np.array([[1], [4]])
+    units = blocks.MAX_WEIGHT / max(1, positive_weight) * np.array([[1], [4]])
 
     def rounded(*derivatives):
         return np.floor(units * derivatives + nudge) / units
@@ -130,7 +130,7 @@ def test_a_model_depends_neither_on_the_layout_nor_on_its_company(training, monk
     settings = replace(SMALL, row_share=0.8, feature_share=0.8)
     (alone,) = training.train(settings.learner())
     monkeypatch.setattr(passes, "_MAX_ROWS_PER_TASK", 300)
-    monkeypatch.setattr(passes, "ROWS_PER_BLOCK", 111)
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 111)
     monkeypatch.setattr(passes, "_SUMS_PER_REDUCER", 3)
     monkeypatch.setattr(passes, "_PASSES_PER_REFRESH", 2)
     _, accompanied = training.train(AdaptiveStumps(3, 0.8).learner(), settings.learner())
@@ -145,8 +145,8 @@ def test_training_survives_the_loss_of_everything_cached(spark, training, monkey
     class Unlucky(BoostingLearner):
         def advance(self, sums):
             super().advance(sums)
-            for blocks in cached().values():
-                blocks.unpersist(True)
+            for rows in cached().values():
+                rows.unpersist(True)
 
     assert training.train(Unlucky(SMALL)) == training.train(SMALL.learner())
     assert not cached()
