@@ -7,6 +7,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job's passes repeat the same generated code, which the default of 100 entries would evict.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream may keep state for every applicant, which need not fit in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Spark removes a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
