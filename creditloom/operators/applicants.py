@@ -1,11 +1,12 @@
 """The applicant table: both profiles and the flags side by side, and its feature vector.
 
 Features travel as one `array<double>` column, named by `Vocabulary.feature_names`. Indicator names
-come from the data and may differ by case alone, so they cannot serve as Spark column names. The
+come from the data and may differ by case alone, which Spark column names may not. The
 vector also keeps the generated code of joins and scans small. With a column per feature, the JVM
 can spend longer compiling that code than running it.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -94,6 +95,16 @@ def spread_features(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.selectExpr(*KEY, *columns, *DESCRIPTIVE_COLUMNS, "target")
 
 
+def one_column_per_feature(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace `features` by named columns. A name that repeats but for case gets _2, _3, ..."""
+    columns, uses = [], Counter()
+    for place, name in enumerate(names):
+        uses[name.lower()] += 1
+        suffix = f"_{uses[name.lower()]}" if uses[name.lower()] > 1 else ""
+        columns.append(F.col("features")[place].alias(name + suffix))
+    return rows.select("*", *columns).drop("features")
+
+
 def pick_features(rows: DataFrame, names: Sequence[str], chosen: Sequence[str]) -> DataFrame:
     """Narrow `features`, whose entries are `names`, to the `chosen` ones in that order."""
     places = constant_array(map(names.index, chosen), "int")

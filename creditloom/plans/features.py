@@ -13,6 +13,7 @@ from creditloom.operators.applicants import (
     feature_values,
     join_sources,
     name_features,
+    one_column_per_feature,
     source_profiles,
     spread_features,
     with_type_lists,
@@ -133,9 +134,17 @@ def joined_applicants(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     return with_type_lists(join_sources(profiles, raw.flags), vocabulary)
 
 
-def applicant_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The model-ready table of all applicants, each split's gaps filled by its own statistics."""
+def applicant_features(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, indicator_columns: bool = False
+) -> DataFrame:
+    """All features of all applicants, each split's gaps filled by its own statistics.
+
+    The types held come as two lists, which keeps the schema fixed. With `indicator_columns`, there
+    is a 0/1 column per type instead.
+    """
     table = applicant_table(spark, data_dir, SPLITS, run_date)
+    if indicator_columns:
+        return one_column_per_feature(table.filled, table.feature_names)
     return with_type_lists(spread_features(table.filled, table.vocabulary), table.vocabulary)
 
 

@@ -11,6 +11,7 @@ from creditloom.operators.type_sets import NameSet, type_set_for
 from creditloom.plans import features, quality, training
 from creditloom.sources.small import small_table
 from creditloom.sources.tables import read_splits
+from creditloom.sources.versions import publish
 from creditloom.statements import statement
 from tests import odd_rows
 from tests.odd_rows import account
@@ -101,6 +102,15 @@ def test_only_features_are_filled(spark, odd_dir, job, fills_of_test):
     assert_same_rows(job(spark, odd_dir), expected)
 
 
+def test_indicator_columns_keep_awkward_names_apart_and_can_be_stored(spark, odd_dir, folder):
+    wide = publish(features.applicant_features(spark, odd_dir, indicator_columns=True), folder)
+    listed = rows_of(features.applicant_features(spark, odd_dir), "split", "uid")
+    columns = {"Car": "c_Car_max", "car": "c_car_max_2", "Prêt, (a.b)": "c_Prêt, (a.b)_max"}
+    for row, lists in zip(rows_of(wide, "split", "uid"), listed, strict=True):
+        for type_name, column in columns.items():
+            assert row[column] == (type_name in lists["credit_types"].split("|"))
+
+
 def test_a_feature_that_cannot_be_filled_is_reported_and_stops_training(spark, tmp_path):
     data_dir = write_tables(tmp_path, **odd_rows.tables() | {"test_enquiries": []})
     filled, _ = rows_of(quality.verify_features(spark, data_dir), "stage")
