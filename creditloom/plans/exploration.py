@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from creditloom.operators import exploration
 from creditloom.operators.applicant_table import ApplicantTable
 from creditloom.operators.applicants import labelled
+from creditloom.operators.cleaning import accept_accounts
 from creditloom.operators.correlation import correlations
 from creditloom.operators.quality import booleans_as_numbers, numeric_columns
 from creditloom.operators.quantiles import approx_percentiles
@@ -131,8 +132,10 @@ def delay_by_history_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_overdue_applicants(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The train applicants with the most money overdue on each credit type, with their labels."""
-    accounts = cleaned_accounts(spark, data_dir, [TRAIN], RUN_DATE)
-    return most_overdue(accounts, read_table(spark, data_dir, "train_flags"), places)
+    # Spark tests conditions in the order given, so this spares most accounts the costlier checks.
+    overdue = read_table(spark, data_dir, "train_accounts").where("amount_overdue > 0")
+    flags = read_table(spark, data_dir, "train_flags")
+    return most_overdue(accept_accounts(overdue, RUN_DATE), flags, places)
 
 
 def _section(name: str, table: DataFrame, subject: str, segment: str | None = None) -> DataFrame:

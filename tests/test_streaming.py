@@ -93,6 +93,15 @@ def test_account_files_are_staged_once(spark, odd_dir, folder, tmp_path):
     assert_same_rows(streamed.unreadable_files(), unreadable)
 
 
+def test_a_batch_of_files_that_is_run_again_is_not_staged_again(spark, odd_dir, folder):
+    expected = deliveries.stream_account_files(spark, odd_dir, str(folder)).toArrow()
+    # As if the stream had died after the sink took the batch, but before noting that it did.
+    for note in Path(str(folder), "account_stream", "progress", "commits").iterdir():
+        note.unlink()
+    assert expected.num_rows > 0
+    assert_same_rows(deliveries.stream_account_files(spark, odd_dir, str(folder)), expected)
+
+
 def test_applications_are_decided_once(spark, small_dir, folder, tmp_path, monkeypatch):
     arrivals = Arrivals(small_dir, "test_flags", tmp_path / "in")
     arguments = (spark, arrivals.data_dir, str(folder))
