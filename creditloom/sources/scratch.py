@@ -5,6 +5,7 @@ What is written there outlives any executor, so a lost executor costs only its r
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and checkpoint them in the shared folder, free of lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once into a scratch Parquet table, and return that table.
+
+    Unlike a checkpoint it is compressed, and its readers skip the columns and rows they don't need.
+    """
+    path = str(scratch_folder(rows.sparkSession) / "rows")
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
