@@ -1,15 +1,7 @@
 """Glue for code that runs NumPy on Arrow batches inside tasks."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with each task, so executors need not have this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -23,6 +15,3 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-ship_with_tasks(__name__)

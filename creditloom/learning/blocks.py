@@ -13,12 +13,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from creditloom.functions.batches import as_matrix, ship_with_tasks
+from creditloom.functions.batches import as_matrix
 from creditloom.learning.cuts import NO_CUT
 from creditloom.learning.trees import Tree, add_trees, masks_below
 
-ship_with_tasks(__name__)
-
 # No weight exceeds MAX_WEIGHT. The sums of a block then stay below 2**24, where single-precision
 # matrix products are exact.
 MAX_WEIGHT = 2048

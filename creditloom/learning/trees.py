@@ -14,11 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.functions.batches import as_matrix, as_vectors, ship_with_tasks
+from creditloom.functions.batches import as_matrix, as_vectors
 from creditloom.learning.cuts import NO_CUT, Cuts
 
-ship_with_tasks(__name__)
-
 
 class Tree(NamedTuple):
     """A full binary tree. Of the n nodes of a level, node i has children i (low) and n + i."""

@@ -47,7 +47,8 @@ def store(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table, and return that table.
 
     Unlike a checkpoint it is compressed, and its readers skip the columns and rows they don't need.
+    The columns of `partition_by` come last.
     """
     path = str(scratch_folder(rows.sparkSession) / "rows")
     rows.write.parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
