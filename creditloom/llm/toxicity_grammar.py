@@ -86,8 +86,18 @@ def reported_speech(state: tuple[bool, bool], symbol: str) -> Arc:
     return Arc((is_reported or symbol == REPORT, is_quoted != (symbol == QUOTE)), symbol, weight)
 
 
+# The start state and the rule of each transducer, in the order in which they read.
+CASCADE = [
+    (False, insult),
+    (1, threat),
+    ((0, 0), target),
+    (0, negation),
+    ((False, False), reported_speech),
+]
+
+
 def clause_grammar() -> Transducer:
     """The five transducers composed into one."""
-    later = [(1, threat), ((0, 0), target), (0, negation), ((False, False), reported_speech)]
-    cascade = [Transducer.of(start, step, [*_INPUT, ABUSE, THREAT, MATCH]) for start, step in later]
-    return reduce(Transducer.compose, cascade, Transducer.of(False, insult, _INPUT))
+    first, *later = CASCADE
+    tabulated = [Transducer.of(*rule, [*_INPUT, ABUSE, THREAT, MATCH]) for rule in later]
+    return reduce(Transducer.compose, tabulated, Transducer.of(*first, _INPUT))
