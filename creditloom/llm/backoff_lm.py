@@ -25,6 +25,7 @@ from creditloom.llm.relations import shuffle_partitions
 from creditloom.llm.texts import (
     extend,
     factorize,
+    limit_batches,
     offsets_of,
     owners,
     run_sums,
@@ -203,6 +204,7 @@ class StupidBackoff:
 
     def _blocks(self, docs: DataFrame, is_scored: bool, is_counted: bool) -> DataFrame:
         """The blocks are stored, so a task that is run again finds the same documents in them."""
+        limit_batches(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         blocks = texts.mapInArrow(partial(_to_blocks, self.words_per_block), _BLOCK)
         stored = store(blocks.withColumn("block", F.monotonically_increasing_id()))

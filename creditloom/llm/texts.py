@@ -7,12 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 # The odd constants of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -36,17 +37,38 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         yield span, [text or "" for text in texts[span].to_pylist()]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session sets its own limit.
+
+    The default batch of 10,000 documents is held several times over outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _gathered(batches: Iterator[pa.Array], min_bytes: int) -> Iterator[pa.Array]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(texts.nbytes for texts in held) >= min_bytes:
+            yield pa.concat_arrays(held)
+            held = []
+    if held:
+        yield pa.concat_arrays(held)
+
+
 def per_text(
     text: Column | str, prepare: Callable[[], Kernel], fields: str, max_bytes: int = SLICE_BYTES
 ) -> Column:
     """A struct of `fields` for every text. `prepare` runs once per task and gives the kernel."""
+    limit_batches(SparkSession.active())
     returns = StructType.fromDDL(fields)
     layout = list(to_arrow_type(returns))
 
     @F.arrow_udf(returns)
     def examine(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = prepare()
-        for batch in batches:
+        for batch in _gathered(batches, max_bytes):
             for _, texts in text_slices(batch, max_bytes):
                 pairs = zip(kernel(texts), layout, strict=True)
                 columns = [pa.array(values, field.type) for values, field in pairs]
