@@ -35,8 +35,8 @@ NONE, UNKNOWN = "none", "unknown"
 # only wraps, as it does in licence headers.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[ \t\r]*\n))"
 
-_EXAMPLES_PER_WORDING = 60
-_LONGEST_EXAMPLE = 4000
+_EXAMPLES_PER_WORDING, _JUMBLES_PER_WORDING = 60, 10
+_SHORTEST_QUOTE, _LONGEST_EXAMPLE = 12, 4000
 _CALIBRATE_EVERY = 5
 
 _NOTICES = (
@@ -46,12 +46,16 @@ _NOTICES = (
 
 
 def _ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the hash of every word and of every two neighbouring words."""
+    """The text number and the hash of every word and of every two neighbouring words.
+
+    All numbers are one word, since a version or a year does not change a licence's family.
+    """
     words = split_words(texts)
     text_nos = owners(words.offsets)
+    hashes = np.where(words.codes[words.starts] - ord("0") < 10, np.uint64(1), words.hashes)
     are_neighbours = text_nos[1:] == text_nos[:-1]
-    pairs = extend(words.hashes[:-1], words.hashes[1:])[are_neighbours]
-    return np.append(text_nos, text_nos[1:][are_neighbours]), np.append(words.hashes, pairs)
+    pairs = extend(hashes[:-1], hashes[1:])[are_neighbours]
+    return np.append(text_nos, text_nos[1:][are_neighbours]), np.append(hashes, pairs)
 
 
 @dataclass(frozen=True)
@@ -130,10 +134,19 @@ def _examples(wording: str, prose: Sequence[str], chance: random.Random) -> Iter
     for _ in range(_EXAMPLES_PER_WORDING):
         words = chance.choice(_reworded(wording)).replace("*", "anyname").split()
         closing = chance.choice(wordings.CLOSINGS) if chance.random() < 0.3 else ""
-        quoted = words[chance.randrange(1 + len(words) // 8) :]
+        n_quoted = chance.randint(min(len(words), _SHORTEST_QUOTE), len(words))
+        quoted = words[:n_quoted] if chance.random() < 0.3 else words[-n_quoted:]
         yield " ".join([some_prose(0.4), *quoted, closing, some_prose(0.3)])
 
 
+def _jumbles(wordings_seen: Sequence[str], chance: random.Random) -> Iterator[str]:
+    """Some words of each wording, strewn among others. They teach that phrases make a notice."""
+    filler = " ".join(wordings.LOOKALIKES).split()
+    for words in map(str.split, _JUMBLES_PER_WORDING * list(wordings_seen)):
+        strewn = chance.sample(words, chance.randint(1, min(len(words), 4)))
+        yield " ".join(f"{word} {chance.choice(filler)} and" for word in strewn)
+
+
 def _regress(
     spark: SparkSession, features: _Features, labels: Sequence[int], n_columns: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +197,8 @@ class LicenseScanner:
         features = _Features.of(sampled, vocabulary)
         prose = [text for no, text in enumerate(sampled) if compared.best_share(features.row(no)) < 0.5]
         chance = random.Random(seed)
-        examples = [(0, text) for text in prose + _EXAMPLES_PER_WORDING * [""]] + [
+        jumbles = _jumbles([wording for own in notices.values() for wording in own], chance)
+        examples = [(0, text) for text in [*prose, *jumbles, *_EXAMPLES_PER_WORDING * [""]]] + [
             (label, text)
             for label, own in enumerate(by_class.values())
             for wording in own

@@ -136,4 +136,8 @@ LOOKALIKES = [
     "This program is free of charge for any person",
     "The source code is available in the library",
     "Version 2.0 was published under a new name",
+    "Aid was distributed under the supervision of the city",
+    "The key is under the mat",
+    "Some places are reserved for the authors",
+    "Human rights belong to all",
 ]
