@@ -1,133 +1,156 @@
-"""What a task does with its training rows in a pass: weigh them and sum below each cut.
+"""What a task does with its training rows in a pass: weigh them and add them to histograms.
 
-Weights are whole numbers, so sums are exact and a model does not depend on how the rows are
-divided among blocks and tasks.
+A row is stored as one small bin number per feature, and a pass touches each once per model, however
+many bins and nodes there are. Weights are wide fixed-point numbers, so sums are exact and a model
+does not depend on how the rows are divided among blocks and tasks.
 """
 
-import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from creditloom.functions.batches import as_matrix
-from creditloom.learning.cuts import NO_CUT
-from creditloom.learning.trees import Tree, add_trees, masks_below
-
-# No weight exceeds MAX_WEIGHT. The sums of a block then stay below 2**24, where single-precision
-# matrix products are exact.
-MAX_WEIGHT = 2048
-ROWS_PER_BLOCK = 8000
-
-_CUTS_AT_A_TIME = 256
+from creditloom.learning.trees import Router, Tree
+
+# The sums of a block stay within the 53 bits that a double adds exactly.
+ROWS_PER_BLOCK = 2**13
+_WEIGHT_BITS = 40
+
+
+def weight_unit(n_rows: int) -> int:
+    """The whole number that stands for a weight of 1, the largest there is.
+
+    The sums of all rows must fit in 64 bits. That leaves 40 bits up to four million rows, and still
+    25 for a hundred billion.
+    """
+    return 2 ** min(_WEIGHT_BITS, 62 - n_rows.bit_length())
+
+
+class Binning(NamedTuple):
+    """Where each cut lies among the bins.
+
+    Every feature that has cuts is a column of bins, and `NO_CUT` is a column of its own. A
+    histogram has a slot for every bin of every column.
+    """
+
+    # By column: its feature, its rising cut values, and its first slot.
+    features: list[int]
+    edges: list[np.ndarray]
+    starts: np.ndarray
+    n_slots: int
+    # By cut: its column, and the highest bin that is not above it.
+    columns: np.ndarray
+    limits: np.ndarray
+
+    @classmethod
+    def of(cls, features: Sequence[int], values: Sequence[float]) -> "Binning":
+        is_first = np.diff([-2, -1, *features[1:]]) > 0
+        firsts, columns = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+        limits = np.arange(len(columns)) - firsts[columns]
+        return cls(
+            features=[features[cut] for cut in firsts],
+            edges=np.split(np.array(values), firsts[1:]),
+            starts=firsts + np.arange(len(firsts)),
+            n_slots=len(columns) + len(firsts),
+            columns=columns,
+            limits=limits.astype(np.min_scalar_type(limits.max() + 1)),
+        )
+
+    def bins(self, matrix: np.ndarray) -> np.ndarray:
+        known = np.nan_to_num(matrix, nan=-np.inf)
+        found = [np.searchsorted(own, known[:, no]) for no, own in zip(self.features, self.edges)]
+        return np.column_stack(found).astype(self.limits.dtype, order="C")
+
+    def sums_below(self, histograms: np.ndarray) -> np.ndarray:
+        """The same sums by cut instead of by slot: all that is not above the cut."""
+        running = np.cumulative_sum(histograms, axis=-1, include_initial=True)
+        starts = self.starts[self.columns]
+        return running.take(starts + self.limits + 1, axis=-1) - running.take(starts, axis=-1)
 
 
 class Block(NamedTuple):
-    """Some training rows, column by column."""
+    """Some training rows of one lesson, column by column."""
 
-    # For each cut, the mask of the rows that are not above it.
-    below: np.ndarray
+    lesson_no: int
+    # The bins, and the first slot of each of their columns.
+    router: Router
+    starts: np.ndarray
+    n_slots: int
     target: np.ndarray
-    group: np.ndarray
     # 64 random bits per row, from which learners derive their row samples.
     chance: np.ndarray
-    # One row of margins per learner.
+    # One row of margins per learner of the lesson.
     margins: np.ndarray
 
 
-# Given a block and its margins, a weigher returns some rows of weights and some masks. Each row of
-# weights is summed within each mask and below each cut.
+# Given a block and its margins, a weigher returns two rows of whole weights, and the number of the
+# histogram that each row is added to, or -1.
 Weigher = Callable[[Block, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-# By learner number: sums indexed by row of weights, mask and cut.
-Sums = dict[int, np.ndarray]
-
 
 class Request(NamedTuple):
     """What one learner wants from a pass."""
 
     learner_no: int
-    groups: tuple[int, ...] | None
     # The learner's trees that the margins in the blocks do not include yet.
     recent_trees: list[Tree]
+    n_histograms: int
     weigh: Weigher
 
 
-def pack_rows(
-    features: list[int], values: list[float], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Compare rows with the cuts given by `features` and `values`, and yield one row per block."""
+def pack_rows(binning: Binning, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bin the rows, and yield one row per block."""
     for batch in batches:
-        size = math.ceil(batch.num_rows / math.ceil(batch.num_rows / ROWS_PER_BLOCK))
-        for start in range(0, batch.num_rows, size):
-            rows = batch.slice(start, size)
+        for start in range(0, batch.num_rows, ROWS_PER_BLOCK):
+            rows = batch.slice(start, ROWS_PER_BLOCK)
             columns = (
-                masks_below(as_matrix(rows["features"]), features, values),
+                binning.bins(as_matrix(rows["features"])),
                 rows["target"].to_numpy().astype(bool),
-                rows["group"].to_numpy(),
                 rows["chance"].to_numpy().view(np.uint64),
             )
             yield pa.record_batch({"block": [pickle.dumps(columns)]})
 
 
-def unpack_block(base_margins: list[float], packed: Sequence[bytes]) -> Block:
+def unpack_block(
+    lesson_no: int, binning: Binning, base_margins: list[float], packed: Sequence[bytes]
+) -> Block:
     """The block in a row from `pack_rows`, with each learner's margins at their start."""
-    below, target, group, chance = pickle.loads(packed[0])
-    return Block(below, target, group, chance, np.outer(base_margins, np.ones(len(target))))
-
-
-def with_trees_added(recent_trees: list[list[Tree]], block: Block) -> Block:
-    margins = [add_trees(old, new, block.below) for old, new in zip(block.margins, recent_trees)]
-    return block._replace(margins=np.array(margins))
-
-
-def _sums_below(weights: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """Each row of `weights` summed below each cut. Only a few masks are unpacked at a time."""
-    sums = np.empty((len(weights), len(below)), np.int32)
-    for start in range(0, len(below), _CUTS_AT_A_TIME):
-        cuts = slice(start, start + _CUTS_AT_A_TIME)
-        is_below = np.unpackbits(below[cuts], axis=1, count=weights.shape[1])
-        sums[:, cuts] = (is_below.astype(np.float32) @ weights.T).T
-    return sums
-
-
-def _block_sums(requests: Sequence[Request], block: Block) -> Sums:
-    """The sums of each learner with rows in the block. One large product beats many small ones."""
-    n_rows = len(block.target)
-    selected = {
-        groups: block.below[NO_CUT] if groups is None else np.packbits(np.isin(block.group, groups))
-        for groups in {request.groups for request in requests}
-    }
-    factors = {}
-    for learner_no, groups, recent_trees, weigh in requests:
-        if selected[groups].any():
-            margins = add_trees(block.margins[learner_no], recent_trees, block.below)
-            weights, masks = weigh(block, margins)
-            in_mask = np.unpackbits(masks & selected[groups], axis=1, count=n_rows)
-            factors[learner_no] = weights.astype(np.float32), in_mask
-
-    edges = [0, *accumulate(len(weights) * len(in_mask) for weights, in_mask in factors.values())]
-    rows_of = {no: slice(*span) for no, span in zip(factors, pairwise(edges))}
-    masked = np.empty((edges[-1], n_rows), np.float32)
-    for no, (weights, in_mask) in factors.items():
-        own = masked[rows_of[no]].reshape(len(weights), len(in_mask), n_rows)
-        np.multiply(weights[:, np.newaxis], in_mask, out=own)
-    sums = _sums_below(masked, block.below)
-    return {no: sums[rows_of[no]].reshape(*map(len, pair), -1) for no, pair in factors.items()}
-
-
-def add_sums(sums: Sums, more: Sums) -> Sums:
-    both = {no: np.add(sums[no], more[no], dtype=np.int64) for no in sums.keys() & more.keys()}
-    return sums | more | both
-
-
-def task_sums(requests: Sequence[Request], blocks: Iterable[Block]) -> Iterator[Sums]:
-    """The sums over all blocks of a task."""
-    total = {}
+    bins, target, chance = pickle.loads(packed[0])
+    router = Router(bins, binning.columns, binning.limits)
+    margins = np.outer(base_margins, np.ones(len(target)))
+    return Block(lesson_no, router, binning.starts, binning.n_slots, target, chance, margins)
+
+
+def with_trees_added(recent_trees: list[list[list[Tree]]], block: Block) -> Block:
+    pairs = zip(block.margins, recent_trees[block.lesson_no])
+    return block._replace(margins=np.array([block.router.add_trees(*pair) for pair in pairs]))
+
+
+def _histograms(block: Block, request: Request) -> np.ndarray:
+    """The weights of a block, summed by histogram, slot and row of weights."""
+    margins = block.router.add_trees(block.margins[request.learner_no], request.recent_trees)
+    weights, destinations = request.weigh(block, margins)
+    rows = np.flatnonzero(destinations >= 0)
+    slots = block.router.matrix[rows] + block.starts
+    if request.n_histograms > 1:
+        slots += destinations[rows, np.newaxis] * block.n_slots
+    # As one complex number, both weights of a row are added in a single scatter.
+    sums = np.zeros(request.n_histograms * block.n_slots, complex)
+    pairs = weights[0, rows] + 1j * weights[1, rows]
+    np.add.at(sums, slots.ravel(), pairs.repeat(slots.shape[1]))
+    return sums.view(float).astype(np.int64).reshape(request.n_histograms, block.n_slots, 2)
+
+
+def task_sums(
+    requests: Sequence[Sequence[Request]], blocks: Iterable[Block]
+) -> Iterable[tuple[tuple[int, int], np.ndarray]]:
+    """By lesson and learner, the histograms of all blocks of a task."""
+    totals = {}
     for block in blocks:
-        total = add_sums(total, _block_sums(requests, block))
-    # Halve what is sent wherever the sums allow it.
-    yield {no: s.astype(np.int32) if np.abs(s).max() < 2**31 else s for no, s in total.items()}
+        for request in requests[block.lesson_no]:
+            key, own = (block.lesson_no, request.learner_no), _histograms(block, request)
+            totals[key] = totals[key] + own if key in totals else own
+    return totals.items()

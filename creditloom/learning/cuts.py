@@ -1,17 +1,21 @@
 """The candidate splits `feature <= value` that trees choose from."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.applicants import feature_values
-from creditloom.operators.quantiles import ranked_values
+from creditloom.operators.ordering import running_totals
+from creditloom.sources.scratch import materialize
+from creditloom.sources.small import broadcast_if_small
+from creditloom.sources.tables import stack
 
-MAX_BINS = 32
+MAX_BINS = 256
 
 # Cut 0 sends every row to the low side. It marks a node that is not split, and what lies below it
 # is the node's total.
@@ -21,26 +25,66 @@ NO_CUT = 0
 # value of new data, such as 4 between 3 and 5, and leave that value's side to rounding.
 _INTO_THE_GAP = math.sqrt(2) - 1
 
+_FEATURE = ["table_no", "feature_no"]
+
+
+def _bin_sizes(counts: DataFrame, max_bins: int) -> DataFrame:
+    """Per feature, how many rows a bin should hold once the commonest values have one each.
+
+    Leaving out the k commonest, the other rows share the other bins. The least such size is right.
+    """
+    commonest = Window.partitionBy(*_FEATURE).orderBy(F.desc("n"))
+    before = commonest.rowsBetween(Window.unboundedPreceding, -1)
+    leaders = (
+        counts.withColumn("place", F.row_number().over(commonest))
+        .where(F.col("place") <= max_bins + 1)
+        .withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        .join(counts.groupBy(*_FEATURE).agg(F.sum("n").alias("n_all")), _FEATURE)
+    )
+    share = F.ceil(F.expr(f"try_divide(n_all - n_before, {max_bins + 1} - place)"))
+    size = F.when(F.max("place") > max_bins, F.min(share)).otherwise(1)
+    return leaders.groupBy(*_FEATURE).agg(size.alias("bin_size"))
+
 
 @dataclass(frozen=True)
 class Cuts:
-    """Feature number and value of every cut, `NO_CUT` first."""
+    """Feature number and value of every cut: `NO_CUT` first, then by feature and rising value."""
 
     features: list[int]
     values: list[float]
 
     @classmethod
     def fit(cls, rows: DataFrame, max_bins: int = MAX_BINS) -> "Cuts":
-        """Cut each entry of `features` into bins of about equal counts, by its exact ranks."""
+        """Cut each entry of `features` into at most `max_bins` bins, by its exact ranks.
+
+        A feature with few values gets a bin for each. Otherwise bins hold about equally many rows,
+        except that a tied value never uses up more than one bin.
+        """
+        return cls.fit_each([rows], max_bins)[0]
+
+    @classmethod
+    def fit_each(cls, tables: Sequence[DataFrame], max_bins: int = MAX_BINS) -> list["Cuts"]:
+        """`fit` for several tables, each on its own rows alone, in one go."""
+        numbered = stack(
+            rows.selectExpr(f"{no} AS table_no", "features") for no, rows in enumerate(tables)
+        )
         # Single precision merges sums that differ only by the order in which they were added.
-        values = feature_values(rows).withColumn("value", F.expr("double(float(value))"))
-        bin_no = F.expr(f"(2 * n_below + n) * {max_bins} DIV (2 * n_total)")
-        bins = ranked_values(values, ["feature_no"]).groupBy("feature_no", bin_no)
+        value = F.expr("double(float(value))")
+        values = feature_values(numbered, "table_no").withColumn("value", value)
+        by_value = values.where("value IS NOT NULL").groupBy(*_FEATURE, "value")
+        counts = materialize(by_value.agg(F.count("*").alias("n")))
+
+        sized = counts.join(broadcast_if_small(_bin_sizes(counts, max_bins)), _FEATURE)
+        weighed = sized.withColumn("weight", F.least("n", "bin_size"))
+        ranked = running_totals(weighed, _FEATURE, ["value"], {"weight": F.col("weight")})
+        bin_no = F.expr(f"(2 * weight_so_far - weight) * {max_bins} DIV (2 * weight_total)")
+        bins = ranked.groupBy(*_FEATURE, bin_no)
         extents = bins.agg(F.min("value").alias("low"), F.max("value").alias("high")).collect()
 
-        features, cut_values = [0], [float(np.finfo(float).max)]
+        fitted = [cls([0], [float(np.finfo(float).max)]) for _ in tables]
         for lower, upper in pairwise(sorted(extents)):
-            if lower.feature_no == upper.feature_no:
-                features.append(lower.feature_no)
-                cut_values.append(lower.high + _INTO_THE_GAP * (upper.low - lower.high))
-        return cls(features, cut_values)
+            if lower[:2] == upper[:2]:
+                own = fitted[lower.table_no]
+                own.features.append(lower.feature_no)
+                own.values.append(lower.high + _INTO_THE_GAP * (upper.low - lower.high))
+        return fitted

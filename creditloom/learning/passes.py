@@ -1,47 +1,52 @@
 """Train any number of boosted models together, in shared passes over the distributed rows.
 
 All that a boosted learner needs from the data are sums of row weights below each candidate cut.
-In a pass, every task weighs its own rows for every learner, Spark adds up the sums, and each
-learner picks its next splits from them. What leaves a task does not grow with the rows.
+In a pass, every task builds histograms of its own rows for every learner, Spark adds them up, and
+each learner picks its next splits from them. What leaves a task does not grow with the rows.
 
 The rows are held as an RDD of NumPy blocks because training takes hundreds of short passes, and a
 DataFrame would be planned and converted anew for each.
 """
 
 import math
+import operator
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import closing
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from creditloom.learning import blocks
-from creditloom.learning.blocks import Request, Sums, Weigher
+from creditloom.learning.blocks import Binning, Request, Weigher
 from creditloom.learning.cuts import Cuts
 from creditloom.learning.trees import Tree, TreeModel
 from creditloom.operators.roc import class_counts
 from creditloom.sources.scratch import shared_folder
+from creditloom.sources.tables import stack
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 200_000
-_SUMS_PER_REDUCER = 32
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 200_000
+# Up to this many tasks of a lesson return their histograms as they are. More are added up first.
+_SUMS_PER_REDUCER = 16
 
 # Tasks apply recent trees on the fly. Every so often these are folded into the cached margins, and
 # less often the margins are checkpointed, which limits what a lost executor has to redo.
-_PASSES_PER_REFRESH = 10
-_PASSES_PER_CHECKPOINT = 40
+_PASSES_PER_REFRESH = 24
+_PASSES_PER_CHECKPOINT = 96
 
 
 class Learner(ABC):
-    """A model in the making, trained on the rows of the given `groups`, or on all rows."""
+    """A model in the making. `settings` has at least `max_bins`."""
 
-    def __init__(self, groups: Sequence[int] | None = None):
-        self.groups = None if groups is None else tuple(groups)
+    def __init__(self, settings):
+        self.settings = settings
 
     def start(self, cuts: Cuts, n_negative: int, n_positive: int) -> None:
         """Begin an empty `model`, given the class counts of this learner's rows."""
+        self.unit = blocks.weight_unit(n_negative + n_positive)
         base_margin = self.prepare(n_negative, n_positive)
         self.model = TreeModel(cuts, base_margin, trees=[], gains=[0.0] * len(cuts.values))
 
@@ -50,84 +55,124 @@ class Learner(ABC):
         """Reset all progress and return the margin that every row starts from."""
 
     @abstractmethod
-    def request(self) -> Weigher | None:
-        """How to weigh the rows in the next pass, or None once the model is complete."""
+    def request(self) -> tuple[int, Weigher] | None:
+        """How many histograms the next pass fills and how, or None once the model is complete."""
 
     @abstractmethod
     def advance(self, sums: np.ndarray) -> None:
-        """Grow the model, given the requested sums, indexed by weights, mask and cut."""
+        """Grow the model, given the requested sums, indexed by weights, histogram and cut."""
+
+
+class Lesson(NamedTuple):
+    """Some learners, with the rows of (features, target, chance) and the cuts that they share.
+
+    `chance` is a seeded hash of the row's identity.
+    """
+
+    rows: DataFrame
+    cuts: Cuts
+    learners: Sequence[Learner]
 
 
 class _CachedRows:
     """The training rows on the executors, along with every learner's margins."""
 
-    def __init__(self, rows: DataFrame, n_rows: int, cuts: Cuts, learners: Sequence[Learner]):
-        shared_folder(rows.sparkSession)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-        n_tasks = max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
-        # Sorting by group lets a learner skip whole blocks of rows that are not its own.
-        packed = (
-            rows.select("features", "target", "group", "chance")
-            .repartition(n_tasks, "chance")
-            .sortWithinPartitions("group")
-            .mapInArrow(partial(blocks.pack_rows, cuts.features, cuts.values), "block binary")
-        )
-        base_margins = [learner.model.base_margin for learner in learners]
-        self._blocks = packed.rdd.map(partial(blocks.unpack_block, base_margins))
+    def __init__(self, lessons: Sequence[Lesson], sizes: Sequence[int]):
+        spark = lessons[0].rows.sparkSession
+        shared_folder(spark)
+        self._lessons, self._n_passes = lessons, 0
+        self._binnings = [Binning.of(cuts.features, cuts.values) for _, cuts, _ in lessons]
+        self._n_applied = {learner: 0 for lesson in lessons for learner in lesson.learners}
+
+        # Every task returns histograms, so several lessons share the cores, in two waves at most.
+        n_cores = spark.sparkContext.defaultParallelism
+        cores = min(n_cores, 2 * n_cores // len(lessons))
+        self._n_tasks = [
+            max(
+                min(cores, math.ceil(n_rows * len(lesson.learners) / _MIN_ROWS_PER_TASK)),
+                math.ceil(n_rows / _MAX_ROWS_PER_TASK),
+                1,
+            )
+            for lesson, n_rows in zip(lessons, sizes)
+        ]
+        self._blocks = spark.sparkContext.union([self._load(no) for no in range(len(lessons))])
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        self._depth = max(1, math.ceil(math.log(n_tasks, _SUMS_PER_REDUCER)))
-        self._learners, self._n_applied, self._n_passes = learners, [0] * len(learners), 0
 
-    def run_pass(self, weighers: Mapping[int, Weigher]) -> Sums:
-        """The sums over all rows, for the weigher of each learner number."""
+    def run_pass(self) -> bool:
+        """Advance every unfinished learner by one step. False if there was none."""
+        requests = [
+            [
+                Request(no, self._recent_trees(learner), *wanted)
+                for no, learner in enumerate(lesson.learners)
+                if (wanted := learner.request())
+            ]
+            for lesson in self._lessons
+        ]
+        if not any(requests):
+            return False
+        totals = {}
+        by_task = self._blocks.mapPartitions(partial(blocks.task_sums, requests))
+        for key, sums in self._combined(by_task):
+            totals[key] = totals[key] + sums if key in totals else sums
+        for (lesson_no, learner_no), histograms in totals.items():
+            by_cut = self._binnings[lesson_no].sums_below(histograms.transpose(2, 0, 1))
+            self._lessons[lesson_no].learners[learner_no].advance(by_cut)
+
         self._n_passes += 1
-        before = self._blocks
         if self._n_passes % _PASSES_PER_REFRESH == 0:
             self._refresh()
-        requests = [
-            Request(no, self._learners[no].groups, self._recent_trees(no), weigh)
-            for no, weigh in weighers.items()
-        ]
-        try:
-            by_task = self._blocks.mapPartitions(partial(blocks.task_sums, requests))
-            return by_task.treeReduce(blocks.add_sums, self._depth)
-        finally:
-            if before is not self._blocks:
-                before.unpersist()
+        return True
 
     def close(self) -> None:
         self._blocks.unpersist()
 
-    def _recent_trees(self, learner_no: int) -> list[Tree]:
-        return self._learners[learner_no].model.trees[self._n_applied[learner_no] :]
+    def _load(self, lesson_no: int) -> RDD:
+        (rows, _, learners), binning = self._lessons[lesson_no], self._binnings[lesson_no]
+        dealt = rows.repartition(self._n_tasks[lesson_no], "chance")
+        packed = dealt.mapInArrow(partial(blocks.pack_rows, binning), "block binary")
+        base_margins = [learner.model.base_margin for learner in learners]
+        return packed.rdd.map(partial(blocks.unpack_block, lesson_no, binning, base_margins))
+
+    def _combined(self, sums: RDD) -> list:
+        """Add up each learner's histograms in a tree of reducers, until only a few are left."""
+        if max(self._n_tasks) <= _SUMS_PER_REDUCER:
+            return sums.collect()
+        n_parts = sums.getNumPartitions()
+        sums = sums.mapPartitionsWithIndex(lambda no, own: (((key, no), s) for key, s in own))
+        while n_parts > _SUMS_PER_REDUCER:
+            n_parts = math.ceil(n_parts / _SUMS_PER_REDUCER)
+            nearer = sums.map(lambda pair: ((pair[0][0], pair[0][1] // _SUMS_PER_REDUCER), pair[1]))
+            sums = nearer.reduceByKey(operator.add, n_parts)
+        return [(key, own) for (key, _), own in sums.collect()]
+
+    def _recent_trees(self, learner: Learner) -> list[Tree]:
+        return learner.model.trees[self._n_applied[learner] :]
 
     def _refresh(self) -> None:
-        recent = [self._recent_trees(no) for no in range(len(self._learners))]
-        self._n_applied = [len(learner.model.trees) for learner in self._learners]
-        self._blocks = self._blocks.map(partial(blocks.with_trees_added, recent))
+        recent = [list(map(self._recent_trees, lesson.learners)) for lesson in self._lessons]
+        self._n_applied = {learner: len(learner.model.trees) for learner in self._n_applied}
+        before = self._blocks
+        self._blocks = before.map(partial(blocks.with_trees_added, recent))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if self._n_passes % _PASSES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
-
-
-def train(rows: DataFrame, cuts: Cuts, learners: Sequence[Learner]) -> list[TreeModel]:
-    """Run all `learners` to completion on rows of (features, target, group, chance).
-
-    `group` is an integer by which learners choose their rows, such as a fold, and `chance` is a
-    seeded hash of the row's identity.
-    """
-    groups = class_counts(rows, "group").collect()
-    for learner in learners:
-        own = [row for row in groups if learner.groups is None or row.group in learner.groups]
-        learner.start(cuts, sum(row.n_negative for row in own), sum(row.n_positive for row in own))
-
-    def open_requests() -> dict[int, Weigher]:
-        return {no: weigh for no, learner in enumerate(learners) if (weigh := learner.request())}
-
-    n_rows = sum(row.n_negative + row.n_positive for row in groups)
-    with closing(_CachedRows(rows, n_rows, cuts, learners)) as cached:
-        while weighers := open_requests():
-            for no, sums in cached.run_pass(weighers).items():
-                learners[no].advance(sums)
-    return [learner.model for learner in learners]
+        try:
+            self._blocks.count()
+        finally:
+            before.unpersist()
+
+
+def train(lessons: Sequence[Lesson]) -> list[TreeModel]:
+    """Run all learners of all `lessons` to completion, and return their models in that order."""
+    labels = stack(own.rows.selectExpr("target", f"{no} AS no") for no, own in enumerate(lessons))
+    by_lesson = class_counts(labels, "no").collect()
+    found = {row.no: (row.n_negative, row.n_positive) for row in by_lesson}
+    counts = [found.get(no, (0, 0)) for no in range(len(lessons))]
+    for lesson, own in zip(lessons, counts):
+        for learner in lesson.learners:
+            learner.start(lesson.cuts, *own)
+
+    with closing(_CachedRows(lessons, list(map(sum, counts)))) as cached:
+        while cached.run_pass():
+            pass
+    return [learner.model for lesson in lessons for learner in lesson.learners]

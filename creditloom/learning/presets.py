@@ -22,7 +22,7 @@ LARGE = Boosting(
 GRADIENT = Boosting(n_trees=150, max_depth=3, rate=0.1)
 DEEP = Boosting(n_trees=200, max_depth=6, rate=0.1, l2=3.0)
 STUMPS = AdaptiveStumps(n_stumps=100, rate=0.8)
-FOREST = Forest(n_trees=30, min_rows_per_leaf=3, max_depth=12)
+FOREST = Forest(n_trees=30, min_rows_per_leaf=3)
 
 # The boosted models that are compared with each other, by name.
 CONTENDERS = {"basic": BASIC, "large": LARGE, "gradient": GRADIENT, "deep": DEEP, "stumps": STUMPS}

@@ -3,14 +3,13 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import constant_array, seeded_hash
 from creditloom.learning.cuts import Cuts
-from creditloom.learning.passes import Learner, train
+from creditloom.learning.passes import Learner, Lesson, train
 from creditloom.learning.trees import TreeModel, probabilities
 from creditloom.operators.applicant_table import ApplicantTable
 from creditloom.operators.applicants import labelled, pick_features
@@ -32,11 +31,11 @@ _REPORT = (
 
 
 def training_rows(
-    rows: DataFrame, group: Column, identity: Sequence[str] = ("uid",), seed: int = SEED
+    rows: DataFrame, identity: Sequence[str] = ("uid",), seed: int = SEED
 ) -> DataFrame:
-    """`rows` in the form that `train` takes. `identity` must tell all rows apart."""
+    """`rows` in the form that a `Lesson` takes. `identity` must tell all rows apart."""
     chance = seeded_hash(seed, "training", *identity)
-    return rows.select("features", "target", group.alias("group"), chance.alias("chance"))
+    return rows.select("features", "target", chance.alias("chance"))
 
 
 def long_scores(rows: DataFrame, scores: Column, *carried: str) -> DataFrame:
@@ -71,7 +70,7 @@ class TrainingSet:
         """Split and scale rows of (uid, target, features), leaving out the unlabelled."""
         rows = with_parts(labelled(filled).select("uid", "target", "features"), seed=seed)
         scaler = Scaler.fit(rows.where(F.col("part") == FIT), len(feature_names))
-        return cls(scaler.transform(rows), feature_names, scaler)
+        return cls(materialize(scaler.transform(rows)), feature_names, scaler)
 
     @property
     def fit_part(self) -> DataFrame:
@@ -81,13 +80,14 @@ class TrainingSet:
     def validation_part(self) -> DataFrame:
         return self.rows.where(F.col("part") == VALIDATION)
 
-    @cached_property
-    def cuts(self) -> Cuts:
-        return Cuts.fit(self.fit_part)
-
     def train(self, *learners: Learner) -> list[TreeModel]:
         """Train all learners together on the fit part."""
-        return train(training_rows(self.fit_part, F.lit(0)), self.cuts, learners)
+        by_bins = {}
+        for learner in learners:
+            by_bins.setdefault(learner.settings.max_bins, []).append(learner)
+        rows = training_rows(self.fit_part)
+        train([Lesson(rows, Cuts.fit(rows, max_bins), own) for max_bins, own in by_bins.items()])
+        return [learner.model for learner in learners]
 
     def report(self, models: Mapping[str, TreeModel]) -> DataFrame:
         """Each model's best threshold and its quality on the validation part, also logged.

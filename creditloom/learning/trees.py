@@ -1,8 +1,4 @@
-"""Additive tree models, and how rows find their way through a tree.
-
-A set of rows is a bit mask. Which rows lie at or below each cut is worked out once, and the rows
-of a tree node are then the intersection of a few such masks.
-"""
+"""Additive tree models, and how rows find their way through a tree."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -15,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from creditloom.functions.batches import as_matrix, as_vectors
-from creditloom.learning.cuts import NO_CUT, Cuts
+from creditloom.learning.cuts import Cuts
 
 
 class Tree(NamedTuple):
@@ -27,27 +23,27 @@ class Tree(NamedTuple):
     leaves: list[float]
 
 
-def masks_below(matrix: np.ndarray, features: Sequence[int], values: Sequence[float]) -> np.ndarray:
-    """For each cut, the mask of the rows of `matrix` that are not above it."""
-    columns = np.ascontiguousarray(matrix.T)
-    return np.array([np.packbits(~(columns[f] > value)) for f, value in zip(features, values)])
-
+class Router(NamedTuple):
+    """Some rows, as values or as bins, and per cut the column and the limit that it compares."""
 
-def node_masks(levels: Sequence[Sequence[int]], below: np.ndarray) -> np.ndarray:
-    """For each node under the last of `levels`, the mask of its rows."""
-    masks = below[np.newaxis, NO_CUT]
-    for cuts in levels:
-        low = masks & below.take(cuts, axis=0)
-        masks = np.concatenate([low, masks ^ low])
-    return masks
+    matrix: np.ndarray
+    columns: np.ndarray
+    limits: np.ndarray
 
+    def nodes(self, levels: Sequence[Sequence[int]]) -> np.ndarray:
+        """The node that each row reaches under the last of `levels`. A missing value goes low."""
+        row_starts = np.arange(0, self.matrix.size, self.matrix.shape[1])
+        nodes = np.zeros(len(self.matrix), np.intp)
+        for cuts in levels:
+            compared = self.matrix.take(row_starts + self.columns[cuts].take(nodes))
+            nodes += len(cuts) * (compared > self.limits[cuts].take(nodes))
+        return nodes
 
-def add_trees(margins: np.ndarray, trees: Iterable[Tree], below: np.ndarray) -> np.ndarray:
-    """`margins` plus the leaf values of `trees`."""
-    for levels, leaves in trees:
-        in_leaf = np.unpackbits(node_masks(levels, below), axis=1, count=len(margins))
-        margins = margins + np.array(leaves) @ in_leaf
-    return margins
+    def add_trees(self, margins: np.ndarray, trees: Iterable[Tree]) -> np.ndarray:
+        """`margins` plus the leaf values of `trees`."""
+        for levels, leaves in trees:
+            margins = margins + np.take(leaves, self.nodes(levels))
+        return margins
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -75,22 +71,21 @@ class TreeModel:
 
 
 def probabilities(models: Sequence[TreeModel], stages: Sequence[int | None] = (None,)) -> Column:
-    """An array of probabilities for `features`, from models that were trained on the same cuts.
+    """An array of probabilities for `features`.
 
     Each model in turn gives one entry per stage, which uses its first so many trees. Stages must
     ascend, and None stands for all trees.
     """
-    features, values = models[0].cuts.features, models[0].cuts.values
-    ensembles = [(model.base_margin, model.trees) for model in models]
+    ensembles = [(m.cuts.features, m.cuts.values, m.base_margin, m.trees) for m in models]
 
     @F.arrow_udf("array<double>")
     def score(vectors: pa.Array) -> pa.Array:
-        below = masks_below(as_matrix(vectors), features, values)
-        staged = []
-        for base_margin, trees in ensembles:
+        matrix, staged = as_matrix(vectors), []
+        for features, values, base_margin, trees in ensembles:
+            router = Router(matrix, np.array(features), np.array(values))
             margins = np.full(len(vectors), base_margin)
             for start, stop in pairwise([0, *stages]):
-                margins = add_trees(margins, trees[start:stop], below)
+                margins = router.add_trees(margins, trees[start:stop])
                 staged.append(margins)
         return as_vectors(sigmoid(np.column_stack(staged)))
 

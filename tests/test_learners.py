@@ -9,17 +9,15 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import seeded_hash
-from creditloom.learning import blocks, passes
+from creditloom.learning import blocks, passes, presets
 from creditloom.learning.boosting import Boosting, BoostingLearner
 from creditloom.learning.cuts import NO_CUT, Cuts
 from creditloom.learning.forest import Forest, with_forest_probability
-from creditloom.learning.passes import train
+from creditloom.learning.passes import Lesson, train
 from creditloom.learning.stumps import AdaptiveStumps
 from creditloom.learning.training_set import TrainingSet, training_rows
-from creditloom.learning.tuning import cross_validate
+from creditloom.learning.tuning import cross_validate, expand_grid, train_without_each_fold
 from creditloom.operators.sampling import with_folds
-from creditloom.settings import SEED
 from creditloom.sources.scratch import materialize
 from creditloom.sources.small import small_table
 from tests.support import pairwise_auc, rows_of
@@ -52,9 +50,9 @@ def training(spark) -> TrainingSet:
     return prepare(spark, matrix.tolist(), chance.random(n) < 1 / (1 + np.exp(-log_odds)))
 
 
-def plain_boosting(training: TrainingSet, base_margin: float, settings: Boosting, rounded=None):
+def plain_boosting(training: TrainingSet, base_margin: float, settings: Boosting):
     """Probabilities after textbook Newton boosting, one recursively grown tree after another."""
-    (matrix, targets), cuts = arrays(training.fit_part), training.cuts
+    (matrix, targets), cuts = arrays(training.fit_part), Cuts.fit(training.fit_part)
     weights = np.where(targets == 1, settings.positive_weight, 1)
     margins = np.full(len(targets), base_margin)
     sides = [matrix[:, feature] <= value for feature, value in zip(cuts.features, cuts.values)]
@@ -74,56 +72,69 @@ def plain_boosting(training: TrainingSet, base_margin: float, settings: Boosting
     for _ in range(settings.n_trees):
         p = 1 / (1 + np.exp(-margins))
         derivatives = weights * (p - targets), weights * p * (1 - p)
-        derivatives = rounded(*derivatives) if rounded else derivatives
         margins += settings.rate * grow(targets >= 0, settings.max_depth, *derivatives)
     return 1 / (1 + np.exp(-margins))
 
 
 def test_cuts_make_even_bins_and_never_touch_a_value(training):
     matrix, _ = arrays(training.fit_part)
-    features, values = np.array(training.cuts.features[1:]), np.array(training.cuts.values[1:])
+    cuts = Cuts.fit(training.fit_part)
+    features, values = np.array(cuts.features[1:]), np.array(cuts.values[1:])
     assert [(features == NAMES.index(name)).sum() for name in ("flag", "constant")] == [1, 0]
     sizes = np.bincount(np.searchsorted(values[features == 0], matrix[:, 0]))
-    assert len(sizes) == 32 and np.ptp(sizes) <= 2
+    assert len(sizes) == 256 and np.ptp(sizes) <= 2
     assert not (matrix[:, features] == values).any()
 
 
-def test_boosting_without_overlap_is_close_to_textbook_boosting(training):
-    settings = replace(SMALL, overlap=False, n_trees=4)
-    (model,) = training.train(settings.learner())
-    expected = plain_boosting(training, model.base_margin, settings)
-    assert scores_of(model, training.fit_part) == pytest.approx(expected, abs=1e-3)
-
-
-@pytest.mark.parametrize("positive_weight", [0.6, 3.0])
-def test_whole_number_weights_are_the_only_difference(training, positive_weight):
-    """Rounding can tip the choice between two nearly equal splits. Given it, all else is exact."""
-    chances = training.fit_part.withColumn("chance", seeded_hash(SEED, "training", "uid"))
-    nudge = np.array([row["chance"] % 2**16 / 2**16 for row in rows_of(chances, "uid")])
-    units = blocks.MAX_WEIGHT / max(1, positive_weight) * np.array([[1], [4]])
+def test_a_tied_value_uses_up_one_bin_and_rare_values_keep_their_own(spark):
+    rows = spark.range(2000).selectExpr(
+        "array(double(greatest(id, 1899)), double(least(id, 9))) AS features"
+    )
+    assert np.bincount(Cuts.fit(rows, max_bins=10).features[1:]).tolist() == [9, 9]
 
-    def rounded(*derivatives):
-        return np.floor(units * derivatives + nudge) / units
 
-    settings = replace(SMALL, overlap=False, positive_weight=positive_weight)
+@pytest.mark.parametrize(("positive_weight", "max_depth"), [(0.6, 3), (3.0, 5)])
+def test_boosting_equals_textbook_boosting(training, positive_weight, max_depth):
+    settings = replace(SMALL, positive_weight=positive_weight, max_depth=max_depth)
     (model,) = training.train(settings.learner())
-    expected = plain_boosting(training, model.base_margin, settings, rounded)
-    assert scores_of(model, training.fit_part) == pytest.approx(expected, abs=1e-12)
+    expected = plain_boosting(training, model.base_margin, settings)
+    assert scores_of(model, training.fit_part) == pytest.approx(expected, abs=1e-10)
+
 
+def test_boosting_is_as_accurate_as_mllib_with_few_bins_or_many(training):
+    settings = [replace(SMALL, n_trees=15, positive_weight=1.0, max_bins=n) for n in (16, 1000)]
+    models = training.train(*(own.learner() for own in settings))
+    assert [model.cuts.features[1:].count(0) for model in models] == [15, 999]
 
-def test_overlapping_trees_are_as_accurate_as_sequential_ones_and_as_mllib(training):
-    settings = replace(SMALL, n_trees=15, positive_weight=1.0)
-    models = training.train(settings.learner(), replace(settings, overlap=False).learner())
     _, targets = arrays(training.validation_part)
-    overlapping, sequential = (
-        pairwise_auc(targets, scores_of(model, training.validation_part)) for model in models
-    )
     vectors = training.rows.withColumn("features", array_to_vector("features"))
     mllib = GBTClassifier(labelCol="target", maxIter=15, maxDepth=3, seed=1)
     scored = mllib.fit(vectors.where("part = 'fit'")).transform(vectors.where("part != 'fit'"))
     theirs = pairwise_auc(targets, [row.probability[1] for row in scored.orderBy("uid").collect()])
-    assert [len(model.trees) for model in models] == [15, 15]
-    assert overlapping > max(0.85, sequential - 0.01, theirs - 0.01)
+    for model in models:
+        ours = pairwise_auc(targets, scores_of(model, training.validation_part))
+        assert len(model.trees) == 15 and ours > max(0.85, theirs - 0.01)
+
+
+def test_the_house_settings():
+    main = Boosting(100, 4, 0.3, row_share=0.8, min_child_weight=4, positive_weight=0.35)
+    assert presets.MAIN == main and main.max_bins == 256
+    assert presets.CONTENDERS == {
+        "basic": replace(main, positive_weight=0.1),
+        "large": Boosting(256, 6, 0.1, 0.8, 0.8, min_child_weight=2, positive_weight=0.08),
+        "gradient": Boosting(150, 3, 0.1),
+        "deep": Boosting(200, 6, 0.1, l2=3.0),
+        "stumps": AdaptiveStumps(100, 0.8),
+    }
+    assert presets.FOREST == Forest(n_trees=30, min_rows_per_leaf=3, max_depth=30, max_bins=256)
+    assert presets.GRID == {
+        "max_depth": (2, 3),
+        "n_trees": (100, 200),
+        "row_share": (0.8, 1.0),
+        "min_child_weight": (2, 4),
+        "positive_weight": (0.35, 0.4),
+    }
+    assert len(set(expand_grid(main, presets.GRID))) == 32
 
 
 def test_a_model_depends_neither_on_the_layout_nor_on_its_company(training, monkeypatch):
@@ -191,17 +202,27 @@ def test_cross_validation_equals_separate_runs(training):
     assert len(found) == 9
 
     rows = with_folds(training.fit_part, n_folds=3)
-    others, held = training_rows(rows.where("fold != 1"), F.lit(0)), rows.where("fold = 1")
-    for number, model in enumerate(train(others, training.cuts, [s.learner() for s in settings])):
+    others, held = training_rows(rows.where("fold != 1")), rows.where("fold = 1")
+    lesson = Lesson(others, Cuts.fit(others), [setting.learner() for setting in settings])
+    for number, model in enumerate(train([lesson])):
         expected = pairwise_auc(arrays(held)[1], scores_of(model, held))
         assert found[number, 1] == pytest.approx(expected)
 
 
+def test_a_held_fold_shapes_nothing_in_its_own_model(training):
+    rows = with_folds(training.fit_part, n_folds=2)
+    changed = rows.withColumn("features", F.expr("IF(fold = 0, reverse(features), features)"))
+    before, after = (
+        train_without_each_fold(own, 2, [replace(SMALL, n_trees=2)]) for own in (rows, changed)
+    )
+    assert before[0] == after[0] and before[1] != after[1]
+
+
 def test_each_stump_is_the_best_for_its_weights(training):
     learner = AdaptiveStumps(n_stumps=12, rate=0.8).learner()
     training.train(learner)
     matrix, targets = arrays(training.fit_part)
-    is_low = matrix[:, training.cuts.features] <= training.cuts.values
+    is_low = matrix[:, learner.model.cuts.features] <= learner.model.cuts.values
     weights = np.ones(len(targets))
     assert len(learner.stumps) == 12
     for stump in learner.stumps:
@@ -224,7 +245,7 @@ def test_stumps_end_when_perfect_or_useless(spark, targets, expected):
     rows = [(f"U{no}", target, [float(no // 2)]) for no, target in enumerate(targets)]
     table = small_table(spark, rows, "uid string, target int, features array<double>")
     learner = AdaptiveStumps(n_stumps=10, rate=0.8).learner()
-    train(training_rows(table, F.lit(0)), Cuts.fit(table), [learner])
+    train([Lesson(training_rows(table), Cuts.fit(table), [learner])])
     assert [(stump.error, stump.vote) for stump in learner.stumps] == expected
 
 
@@ -237,6 +258,14 @@ def test_without_defaulters_only_the_counts_are_reported(spark, n_rows):
     assert set(report[4:]) == {None}
 
 
+def test_a_forest_ends_by_itself_and_does_not_depend_on_the_layout(training):
+    layouts = (training.fit_part, training.fit_part.repartition(3).sortWithinPartitions("features"))
+    models = [replace(presets.FOREST, n_trees=3).fit(rows) for rows in layouts]
+    first, second = (rows_of(with_forest_probability(training.rows, own), "uid") for own in models)
+    assert first == second
+    assert 12 < max(tree.depth for tree in models[0].trees) < 30
+
+
 def test_a_forest_without_defaulters_gives_no_chance_of_default(spark):
     training = prepare(spark, [[float(no), None, 0.0, 0.0, 0.0] for no in range(20)], [0] * 20)
     scored = with_forest_probability(training.rows, Forest(3, 1, 2).fit(training.fit_part))
