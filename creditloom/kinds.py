@@ -12,6 +12,7 @@ class HistoryKind:
     """What there is to know about one kind of record in order to summarise it per applicant."""
 
     name: str
+    record_name: str
     type_column: str
     indicator_prefix: str
     # Date column by the prefix of its calendar features. The first dates the record itself.
@@ -28,8 +29,13 @@ class HistoryKind:
         return f"{self.type_column}_nunique"
 
     @property
-    def indicators_column(self) -> str:
-        return f"{self.type_column}_indicators"
+    def types_column(self) -> str:
+        return f"{self.type_column}s"
+
+    @property
+    def calendar_features(self) -> list[str]:
+        parts = [f"{prefix}_{part}" for prefix in self.dates for part in CALENDAR_PARTS]
+        return [f"{part}_{end}" for part in parts for end in ENDS]
 
     @property
     def date_extremes(self) -> list[str]:
@@ -40,18 +46,13 @@ class HistoryKind:
     def numeric_features(self) -> list[str]:
         """Profile columns that a model takes as input, besides the type indicators."""
         summaries = [f"{name}_{stat}" for name, stats in self.statistics.items() for stat in stats]
-        calendar = [
-            f"{prefix}_{part}_{end}"
-            for prefix in self.dates
-            for part in CALENDAR_PARTS
-            for end in ENDS
-        ]
         numeric = [name for name in summaries if name not in self.date_extremes]
-        return [*numeric, self.nunique_column, *calendar]
+        return [*numeric, self.nunique_column, *self.calendar_features]
 
 
 ACCOUNTS = HistoryKind(
     name="accounts",
+    record_name="account",
     type_column="credit_type",
     indicator_prefix="c",
     dates={"o": "open_date", "c": "closed_date"},
@@ -69,6 +70,7 @@ ACCOUNTS = HistoryKind(
 
 ENQUIRIES = HistoryKind(
     name="enquiries",
+    record_name="enquiry",
     type_column="enquiry_type",
     indicator_prefix="e",
     dates={"e": "enquiry_date"},

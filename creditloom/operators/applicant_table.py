@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.kinds import DATE_EXTREMES
-from creditloom.operators.applicants import DESCRIPTIVE_COLUMNS, applicant_vectors, source_profiles
+from creditloom.operators.applicants import (
+    DESCRIPTIVE_COLUMNS,
+    packed_applicants,
+    source_profiles,
+    with_feature_vectors,
+)
 from creditloom.operators.encoding import TypeCensus, Vocabulary
 from creditloom.operators.imputation import Gaps, fill_gaps, measure_gaps
 from creditloom.operators.quality import FeatureCheck, null_features_by_split, only_in
+from creditloom.operators.type_sets import fit_encoders
 from creditloom.settings import SPLITS, TEST, TRAIN
-from creditloom.sources.scratch import materialize
+from creditloom.sources.scratch import store
 from creditloom.sources.small import small_table
 from creditloom.sources.tables import CreditData
 
@@ -30,10 +36,11 @@ class ApplicantTable:
     def build(
         cls, cleaned: CreditData, census: TypeCensus, splits: Sequence[str]
     ) -> "ApplicantTable":
-        vocabulary = census.vocabulary()
-        profiles = source_profiles(cleaned.histories, census, vocabulary)
-        unfilled = applicant_vectors(profiles, cleaned.flags, vocabulary)
-        return cls(materialize(unfilled), vocabulary, splits)
+        """Roll up and join once, into Parquet by split, so that every reader's scan is pruned."""
+        encoders = fit_encoders(cleaned.histories, census)
+        vocabulary = Vocabulary({kind.name: encoder.kept for kind, encoder in encoders.items()})
+        packed = packed_applicants(source_profiles(cleaned.histories, encoders), cleaned.flags)
+        return cls(with_feature_vectors(store(packed, ["split"]), vocabulary), vocabulary, splits)
 
     @property
     def feature_names(self) -> list[str]:
@@ -51,10 +58,13 @@ class ApplicantTable:
     def fill_values(self, split: str) -> list[float | None]:
         return [gap.fill_value for gap in self.gaps[split]]
 
+    def fill(self, rows: DataFrame) -> DataFrame:
+        return fill_gaps(rows, {split: self.fill_values(split) for split in self.splits})
+
     @cached_property
     def filled(self) -> DataFrame:
         """The applicants with their gaps filled, each split by its own statistics."""
-        return fill_gaps(self.unfilled, {split: self.fill_values(split) for split in self.splits})
+        return self.fill(self.unfilled)
 
     def check(self, rows: DataFrame, flag_columns: Mapping[str, Sequence[str]]) -> FeatureCheck:
         """Compare the splits of `unfilled` or `filled`, given the columns of each flag table."""

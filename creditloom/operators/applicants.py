@@ -21,9 +21,9 @@ from creditloom.kinds import (
     NUMERIC_FEATURES,
     HistoryKind,
 )
-from creditloom.operators.encoding import TypeCensus, Vocabulary
+from creditloom.operators.encoding import Vocabulary
 from creditloom.operators.profiles import RollUp
-from creditloom.operators.type_sets import type_set_for
+from creditloom.operators.type_sets import Encoders, NameSet
 
 KEY = ["split", "uid"]
 DESCRIPTIVE_COLUMNS = [*DATE_EXTREMES, "name_contract_type"]
@@ -35,12 +35,11 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 
 def source_profiles(
-    histories: Mapping[HistoryKind, DataFrame], census: TypeCensus, vocabulary: Vocabulary
+    histories: Mapping[HistoryKind, DataFrame], encoders: Encoders
 ) -> dict[HistoryKind, DataFrame]:
     """The account and the enquiry profile of every applicant who has such records."""
     return {
-        kind: RollUp(kind, KEY, type_set_for(census, kind)).profile(records, vocabulary)
-        for kind, records in histories.items()
+        kind: RollUp(kind, KEY, encoders[kind]).profile(rows) for kind, rows in histories.items()
     }
 
 
@@ -55,56 +54,119 @@ def join_sources(profiles: Mapping[HistoryKind, DataFrame], flags: DataFrame) ->
     return profiles[ACCOUNTS].join(profiles[ENQUIRIES].join(outcomes, KEY, "full"), KEY, "full")
 
 
-def _packed(profiles: DataFrame, kind: HistoryKind) -> DataFrame:
-    """Profiles with their numeric features in one array, which is named after the kind."""
-    numbers = f"transform(array({', '.join(kind.numeric_features)}), x -> double(x)) AS {kind.name}"
-    return profiles.selectExpr(*KEY, *kind.date_extremes, numbers, kind.indicators_column)
+def _as_doubles(names: Sequence[str]) -> str:
+    return f"transform(array({', '.join(names)}), x -> double(x))"
 
 
-def applicant_vectors(
-    profiles: Mapping[HistoryKind, DataFrame], flags: DataFrame, vocabulary: Vocabulary
+def numeric_applicants(
+    histories: Mapping[HistoryKind, DataFrame], flags: DataFrame, names: Sequence[str]
 ) -> DataFrame:
-    """Every applicant's descriptive columns, `target` and `features`, with nothing filled."""
-    joined = join_sources({kind: _packed(profiles[kind], kind) for kind in KINDS}, flags)
-    lengths = {kind.name: len(kind.numeric_features) for kind in KINDS}
-    lengths |= {kind.indicators_column: len(vocabulary.kept[kind.name]) for kind in KINDS}
-    pieces = [f"coalesce({name}, array_repeat(double(NULL), {n}))" for name, n in lengths.items()]
-    features = f"concat({', '.join(pieces)}) AS features"
-    return joined.selectExpr(*KEY, *DESCRIPTIVE_COLUMNS, "target", features)
+    """Every applicant's `target`, and `features` that hold just the named numeric features.
 
+    No vocabulary is needed, and Spark leaves out the aggregates that no named feature uses.
+    """
+    profiles = source_profiles(histories, {kind: NameSet(kind) for kind in KINDS})
+    own = {kind: [name for name in names if name in kind.numeric_features] for kind in KINDS}
+    packed = {k: profiles[k].selectExpr(*KEY, f"{_as_doubles(own[k])} AS {k.name}") for k in KINDS}
+    entries = {name: f"{k.name}[{place}]" for k in KINDS for place, name in enumerate(own[k])}
+    features = f"array({', '.join(entries[name] for name in names)}) AS features"
+    return join_sources(packed, flags).selectExpr("target", features)
+
+
+def packed_applicants(profiles: Mapping[HistoryKind, DataFrame], flags: DataFrame) -> DataFrame:
+    """Every applicant with, per kind, an array of numeric features and the places of their types.
+
+    Indicators are sparse here, so a row's size does not depend on the vocabulary's.
+    """
+    packed = {
+        kind: profiles[kind].selectExpr(
+            *KEY,
+            *kind.date_extremes,
+            f"{_as_doubles(kind.numeric_features)} AS {kind.name}",
+            f"{kind.types_column}.place AS {kind.types_column}",
+        )
+        for kind in KINDS
+    }
+    return join_sources(packed, flags)
+
+
+def with_feature_vectors(packed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`packed_applicants` as descriptive columns, `target` and `features`, with nothing filled."""
+    numbers = [
+        f"coalesce({k.name}, array_repeat(double(NULL), {len(k.numeric_features)}))" for k in KINDS
+    ]
+    indicators = [
+        f"transform(array_repeat(0, {len(vocabulary.kept[kind.name])}), "
+        f"(_, place) -> double(array_contains({kind.types_column}, place)))"
+        for kind in KINDS
+    ]
+    features = f"concat({', '.join(numbers + indicators)}) AS features"
+    return packed.selectExpr(*KEY, *DESCRIPTIVE_COLUMNS, "target", features)
+
+
+def with_type_lists(profiles: DataFrame, kinds: Sequence[HistoryKind] = KINDS) -> DataFrame:
+    """Profiles with `credit_types` and `enquiry_types`, the kept types held, joined by '|'."""
+    columns = [kind.types_column for kind in kinds]
+    return profiles.withColumns({name: F.array_join(f"{name}.type_name", "|") for name in columns})
 
-def with_type_lists(
-    profiles: DataFrame, vocabulary: Vocabulary, kinds: Sequence[HistoryKind] = KINDS
-) -> DataFrame:
-    """Replace indicator arrays by `credit_types` and `enquiry_types`, the types held as text."""
-    for kind in kinds:
-        column = kind.indicators_column
-        listed = profiles.withColumn(column, vocabulary.types_text(kind, F.col(column)))
-        profiles = listed.withColumnRenamed(column, f"{kind.type_column}s")
-    return profiles
+
+def with_packed_calendars(profiles: DataFrame, kind: HistoryKind) -> DataFrame:
+    """Profiles with their first and last calendar parts as one text; a null is left empty."""
+    parts, name = kind.calendar_features, f"{kind.record_name}_calendar"
+    packed = F.array_join(F.array(*parts).cast("array<string>"), "|", "")
+    return profiles.withColumn(parts[0], packed).withColumnRenamed(parts[0], name).drop(*parts[1:])
 
 
 def spread_features(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Unpack `features` into a column per numeric feature and an array of indicators per kind."""
-    columns = [f"features[{place}] AS {name}" for place, name in enumerate(NUMERIC_FEATURES)]
+    """Unpack `features` into a column per numeric feature and a list of the types held per kind."""
+    columns = [
+        F.expr(f"features[{place}] AS {name}") for place, name in enumerate(NUMERIC_FEATURES)
+    ]
     start = len(NUMERIC_FEATURES) + 1
     for kind in KINDS:
         length = len(vocabulary.kept[kind.name])
-        columns.append(f"slice(features, {start}, {length}) AS {kind.indicators_column}")
+        listed = vocabulary.types_text(kind, F.slice("features", start, length))
+        columns.append(listed.alias(kind.types_column))
         start += length
-    return rows.selectExpr(*KEY, *columns, *DESCRIPTIVE_COLUMNS, "target")
+    return rows.select(*KEY, *columns, *DESCRIPTIVE_COLUMNS, "target")
 
 
 def one_column_per_feature(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace `features` by named columns. A name that repeats but for case gets _2, _3, ..."""
+    """Replace `features` by named columns. A name that repeats but for case gets _2, _3, ...
+
+    Each column carries its exact `feature` name as metadata, which Parquet keeps.
+    """
     columns, uses = [], Counter()
     for place, name in enumerate(names):
-        uses[name.lower()] += 1
-        suffix = f"_{uses[name.lower()]}" if uses[name.lower()] > 1 else ""
-        columns.append(F.col("features")[place].alias(name + suffix))
+        uses[folded := name.upper().lower()] += 1
+        column = f"{name}_{uses[folded]}" if uses[folded] > 1 else name
+        columns.append(F.expr(f"features[{place}]").alias(column, metadata={"feature": name}))
     return rows.select("*", *columns).drop("features")
 
 
+def gather_features(wide: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The inverse of `one_column_per_feature`: rows with `features`, and the exact names."""
+    names = {
+        field.name: field.metadata["feature"]
+        for field in wide.schema
+        if "feature" in field.metadata
+    }
+    quoted = ("`" + column.replace("`", "``") + "`" for column in names)
+    others = [column for column in wide.columns if column not in names]
+    return wide.select(*others, F.array(*quoted).alias("features")), list(names.values())
+
+
+def filled_values(filled: DataFrame, names: Sequence[str], *carried: str) -> DataFrame:
+    """One row per feature: its `value`, and `was_missing`, which the array `gaps` tells."""
+    values = feature_values(filled, *carried, "gaps")
+    values = values.withColumn("was_missing", F.expr("gaps[feature_no]"))
+    return name_features(values.drop("gaps"), names)
+
+
+def with_gaps_marked(unfilled: DataFrame) -> DataFrame:
+    return unfilled.withColumn("gaps", F.transform("features", lambda value: value.isNull()))
+
+
 def pick_features(rows: DataFrame, names: Sequence[str], chosen: Sequence[str]) -> DataFrame:
     """Narrow `features`, whose entries are `names`, to the `chosen` ones in that order."""
     places = constant_array(map(names.index, chosen), "int")

@@ -1,34 +1,49 @@
 """Pearson correlations between the entries of a vector column."""
 
-import math
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from creditloom.functions.numbers import nulls_as_zero
-from creditloom.sources.small import small_table
+from creditloom.functions.batches import as_matrix, as_vectors
+from creditloom.functions.numbers import constant_array, nulls_as_zero, round_to
+from creditloom.operators.scaling import Scaler
+from creditloom.sources.scratch import materialize
 
+_FEATURES_PER_STRIP = 256
 
-def correlations(rows: DataFrame, vector: Column, names: Sequence[str]) -> DataFrame:
-    """One row per pair of `names`, in code-point order, with its correlation at six decimals.
 
-    The correlation is null if either variable is constant or null throughout. MLlib takes a tiny
-    variance for none, so the variables should be standardised. Tasks add up one matrix of
-    products each, which is all that leaves them.
+def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's matrix of summed products, a strip of rows at a time."""
+    for batch in batches:
+        matrix = as_matrix(batch["features"])
+        for start in range(0, matrix.shape[1], _FEATURES_PER_STRIP):
+            sums = matrix[:, start : start + _FEATURES_PER_STRIP].T @ matrix
+            yield pa.record_batch({"a": start + np.arange(len(sums)), "sums": as_vectors(sums)})
+
+
+def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per pair of the entries `names` of `features`, with its correlation at six decimals.
+
+    A pair is in code-point order. Its correlation, the mean product of the standardised values, is
+    null if either variable is constant or null throughout. The pairs stay on the executors.
     """
-    vectors = rows.select(array_to_vector(nulls_as_zero(vector)).alias("vector"))
-    if rows.limit(2).count() < 2:
-        matrix = np.full((len(names), len(names)), math.nan)
-    else:
-        matrix = Correlation.corr(vectors, "vector").first()[0].toArray()
-    rounded = (matrix.round(6) + 0.0).tolist()
-    pairs = [
-        (names[a], names[b], None if math.isnan(rounded[a][b]) else rounded[a][b])
-        for a, b in combinations(sorted(range(len(names)), key=names.__getitem__), 2)
-    ]
-    schema = "feature_a string, feature_b string, correlation double"
-    return small_table(rows.sparkSession, pairs, schema)
+    scaled = Scaler.fit(rows, len(names)).transform(rows).select(nulls_as_zero("features"))
+    # A row of zeros adds nothing, but makes every pair appear even without any other row.
+    zeros = rows.sparkSession.range(1).selectExpr(f"array_repeat(0D, {len(names)}) AS features")
+    strips = zeros.union(scaled).mapInArrow(_sum_products, "a long, sums array<double>")
+    cells = strips.select("a", F.posexplode("sums").alias("b", "total"))
+    totals = materialize(cells.groupBy("a", "b").agg(F.sum("total").alias("total")))
+
+    squares = [row.total for row in sorted(totals.where("a = b").collect())]
+    a, b = F.col("a").cast("int"), F.col("b")
+    name, square = constant_array(names, "string"), constant_array(squares, "double")
+    correlation = F.try_divide("total", F.sqrt(square[a] * square[b]))
+    pairs = totals.select(
+        name[a].alias("feature_a"),
+        name[b].alias("feature_b"),
+        round_to(correlation, 6).alias("correlation"),
+    )
+    return pairs.where("feature_a < feature_b")

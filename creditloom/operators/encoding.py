@@ -10,12 +10,11 @@ from creditloom.functions.numbers import constant_array
 from creditloom.kinds import KINDS, NUMERIC_FEATURES, HistoryKind
 from creditloom.operators.cleaning import is_rejected
 from creditloom.operators.ordering import with_place
-from creditloom.settings import TRAIN
 from creditloom.sources.scratch import materialize
 from creditloom.sources.tables import stack
 
-# Every type becomes a model feature, so a type column is expected to be a short code list.
-MAX_TYPES = 10_000
+# A census lists this many types at most. With more, the vocabulary is kept as a table instead.
+MAX_LISTED_TYPES = 256
 
 
 def indicator_pattern(kind: HistoryKind) -> str:
@@ -40,13 +39,6 @@ class Vocabulary:
         """All model features, in the order of the feature vector."""
         return NUMERIC_FEATURES + [name for kind in KINDS for name in self.indicator_names(kind)]
 
-    def indicator_text(self, kind: HistoryKind) -> Column:
-        """A record's indicators, as one character '0' or '1' per kept type."""
-        kept = self.kept[kind.name]
-        place = F.array_position(constant_array(kept, "string"), F.col(kind.type_column))
-        up_to_the_one = F.lpad(F.lit("1"), F.coalesce(place, F.lit(0)).cast("int"), "0")
-        return F.rpad(up_to_the_one, len(kept), "0")
-
     def types_text(self, kind: HistoryKind, indicators: Column) -> Column:
         """The types whose entry in an array of indicators is 1, joined by '|'."""
         kept = constant_array(self.kept[kind.name], "string")
@@ -70,7 +62,7 @@ def typed_records(histories: Mapping[HistoryKind, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class TypeCensus:
-    """Which types occur in which split."""
+    """Which types occur in which split, if they are few. It decides only how sets are held."""
 
     # By (split, kind name, type): the smallest and the largest row_id that has it.
     witnesses: dict[tuple[str, str, str], tuple[int, int]]
@@ -78,7 +70,7 @@ class TypeCensus:
 
     @classmethod
     def take(
-        cls, histories: Mapping[HistoryKind, DataFrame], max_types: int = MAX_TYPES
+        cls, histories: Mapping[HistoryKind, DataFrame], max_types: int = MAX_LISTED_TYPES
     ) -> "TypeCensus":
         """The types of all given records. Beyond `max_types`, the census is incomplete."""
         by_type = typed_records(histories).groupBy("split", "kind", "type_name")
@@ -98,7 +90,7 @@ class TypeCensus:
 
         claimed = cls.take(raw)
         if not claimed.is_complete:
-            return among(lambda kind: F.lit(True))
+            return claimed
         row_ids = ", ".join(str(row_id) for pair in claimed.witnesses.values() for row_id in pair)
         proven = among(lambda kind: F.expr(f"row_id IN ({row_ids or 'NULL'})")).witnesses
         if doubtful := {type_name for *_, type_name in claimed.witnesses.keys() - proven.keys()}:
@@ -106,9 +98,7 @@ class TypeCensus:
         return cls(proven, is_complete=True)
 
     def types(self, kind: HistoryKind, split: str | None = None) -> list[str]:
-        """The types of one split, or of all splits, in code-point order."""
-        if not self.is_complete:
-            raise ValueError("too many different credit and enquiry types to make indicators of")
+        """The listed types of one split, or of all splits, in code-point order."""
         return sorted(
             {
                 type_name
@@ -117,8 +107,13 @@ class TypeCensus:
             }
         )
 
-    def vocabulary(self, split: str = TRAIN) -> Vocabulary:
-        return Vocabulary({kind.name: self.types(kind, split)[1:] for kind in KINDS})
+
+def kept_types(cleaned: DataFrame, kind: HistoryKind, split: str) -> DataFrame:
+    """A split's vocabulary as a table of (place, type_name), with places from 0."""
+    own = typed_records({kind: cleaned}).where(F.col("split") == split)
+    names = materialize(own.select("kind", "type_name").distinct())
+    placed = with_place(names, ["kind"], ["type_name"])
+    return placed.where("place > 1").selectExpr("place - 2 AS place", "type_name")
 
 
 def describe_vocabulary(histories: Mapping[HistoryKind, DataFrame]) -> DataFrame:

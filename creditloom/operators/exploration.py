@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.history import max_delay
 from creditloom.functions.numbers import finite, one_two_five_floor, round_to
 from creditloom.kinds import NUMERIC_FEATURES, HistoryKind
-from creditloom.operators.applicants import feature_values, labelled, name_features, pick_features
+from creditloom.operators.applicants import feature_values, labelled, name_features
 from creditloom.operators.quantiles import QUARTILES, describe, ranked_values
 from creditloom.operators.roc import exact_auc
 from creditloom.operators.row_features import monthly_delays
@@ -118,11 +118,6 @@ def rates_by_enquiry_activity(
     return default_rates(per_window, "window_days", "n_enquiries")
 
 
-def _values_of(applicants: DataFrame, features: Sequence[str], *carried: str) -> DataFrame:
-    """The values of the named numeric features, with `feature_no` counting within `features`."""
-    return feature_values(pick_features(applicants, NUMERIC_FEATURES, features), *carried)
-
-
 def _for_every_feature(found: DataFrame, features: Sequence[str], *counts: str) -> DataFrame:
     """Name the rows of `found`, and add the features that it lacks, with `counts` of 0."""
     numbers = [(number,) for number in range(len(features))]
@@ -132,7 +127,7 @@ def _for_every_feature(found: DataFrame, features: Sequence[str], *counts: str)
 
 def rates_by_decile(applicants: DataFrame, features: Sequence[str] = DECILE_FEATURES) -> DataFrame:
     """Default rates by decile of each feature. Equal values share a decile; null is decile 0."""
-    values = _values_of(labelled(applicants), features, "target")
+    values = feature_values(labelled(applicants), "target")
     ranked = ranked_values(values, ["feature_no"], F.sum("target").alias("defaults"))
     known = ranked.withColumn("decile", F.expr("int(1 + 10 * n_below DIV n_total)"))
     unknown = values.where("value IS NULL").selectExpr(
@@ -153,7 +148,7 @@ def rates_by_decile(applicants: DataFrame, features: Sequence[str] = DECILE_FEAT
 
 def distributions(applicants: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric feature."""
-    described = describe(_values_of(applicants, features), ["feature_no"]).select(
+    described = describe(feature_values(applicants), ["feature_no"]).select(
         "feature_no", "n_values", "mean", "std_dev", "min_value", *QUARTILES, "max_value"
     )
     return _for_every_feature(described, features, "n_values")
@@ -164,7 +159,7 @@ def separation(applicants: DataFrame, features: Sequence[str] = NUMERIC_FEATURES
 
     Values are compared at six decimals, so that sums differing only by rounding tie.
     """
-    values = _values_of(labelled(applicants), features, "target")
+    values = feature_values(labelled(applicants), "target")
     areas = exact_auc(values.withColumn("score", round_to(F.col("value"), 6)), ["feature_no"])
     return _for_every_feature(areas, features, "n_positive", "n_negative")
 

@@ -5,19 +5,18 @@ only shuffle, so an applicant with a third of all records sends one row per task
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import CALENDAR_PARTS
 from creditloom.kinds import ACCOUNTS, ENDS, HistoryKind
-from creditloom.operators.encoding import Vocabulary
 from creditloom.operators.row_features import account_measures
-from creditloom.operators.type_sets import NameSet, TypeSet
+from creditloom.operators.type_sets import NameSet, TypeEncoder
 
-_HELD = "types_held"
-_PICK = {"first": "min_by", "last": "max_by"}
+HELD = "types_held"
+_EXTREME = {"first": "min", "last": "max"}
 
 
 @dataclass(frozen=True)
@@ -25,14 +24,15 @@ class RollUp:
     """The summaries of one kind of cleaned record, per value of `keys`."""
 
     kind: HistoryKind
-    keys: Sequence[str] = ("split", "uid")
-    types: TypeSet = field(default_factory=NameSet)
+    keys: Sequence[str]
+    types: NameSet | TypeEncoder
 
     def totals(self, records: DataFrame, *extra: Column) -> DataFrame:
         """The counts, sums, extremes and type sets that the statistics follow from."""
-        measured = records.withColumns(account_measures()) if self.kind is ACCOUNTS else records
+        located = self.types.locate(records)
+        measured = located.withColumns(account_measures()) if self.kind is ACCOUNTS else located
         totals = [F.expr(f"{total}({name}) AS {name}_{total}") for name, total in self._totals()]
-        held = self.types.collect(F.col(self.kind.type_column)).alias(_HELD)
+        held = self.types.collect().alias(HELD)
         return measured.where("uid IS NOT NULL").groupBy(*self.keys).agg(*totals, held, *extra)
 
     def merge_totals(self, totals: DataFrame, *extra: Column) -> DataFrame:
@@ -43,7 +43,7 @@ class RollUp:
             F.expr(f"{'sum' if total == 'count' else total}({name}_{total}) AS {name}_{total}")
             for name, total in self._totals()
         ]
-        held = F.array_distinct(F.flatten(F.collect_list(_HELD))).alias(_HELD)
+        held = F.array_distinct(F.flatten(F.collect_list(HELD))).alias(HELD)
         return totals.groupBy(*self.keys).agg(*merged, held, *extra)
 
     def statistics(self, totals: DataFrame, *extra: Column | str) -> DataFrame:
@@ -54,20 +54,39 @@ class RollUp:
             for name, stats in self.kind.statistics.items()
             for stat in stats
         ]
-        nunique = self.types.size(F.col(_HELD)).cast("long").alias(self.kind.nunique_column)
+        nunique = self.types.size(F.col(HELD)).cast("long").alias(self.kind.nunique_column)
         return totals.select(*self.keys, *statistics, nunique, *extra)
 
-    def profile(self, records: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
-        """Statistics, first and last calendar parts and, given a vocabulary, type indicators.
+    def profile(self, records: DataFrame) -> DataFrame:
+        """Statistics, first and last calendar parts and, given an encoder, the kept types held.
 
         First and last follow `row_id`, the order of the source, and not the dates.
         """
-        columns = self._calendar_ends()
-        if vocabulary is not None:
-            held, kept = F.col(_HELD), vocabulary.kept[self.kind.name]
-            indicators = F.array(*(self.types.holds(held, name) for name in kept))
-            columns.append(indicators.cast("array<byte>").alias(self.kind.indicators_column))
-        return self.statistics(self.totals(records, *self._end_dates()), *columns)
+        totals = self.totals(records, *self._end_dates())
+        if isinstance(self.types, NameSet):
+            return self.finish_profile(totals)
+        kept = self.types.kept_among(F.col(HELD))
+        return self.finish_profile(totals, kept.alias(self.kind.types_column))
+
+    def finish_profile(self, totals: DataFrame, *extra: Column) -> DataFrame:
+        return self.statistics(totals, *self._calendar_ends(), *extra)
+
+    def mergeable_profile(self, records: DataFrame) -> DataFrame:
+        """What `finish_profile` needs, along with the `row_id` that each end date came from."""
+        rows = (F.expr(f"{extreme}({row}) AS {name}_row") for name, _, extreme, row in self._ends())
+        return self.totals(records, *self._end_dates(), *rows)
+
+    def merge_profiles(self, mergeable: DataFrame) -> DataFrame:
+        """Combine several rows of `mergeable_profile` per key."""
+        ends = [
+            F.expr(aggregate)
+            for name, _, extreme, _ in self._ends()
+            for aggregate in (
+                f"{extreme}_by({name}, {name}_row) AS {name}",
+                f"{extreme}({name}_row) AS {name}_row",
+            )
+        ]
+        return self.merge_totals(mergeable, *ends).select(*mergeable.columns)
 
     def _totals(self) -> list[tuple[str, str]]:
         needed = [
@@ -78,16 +97,22 @@ class RollUp:
         ]
         return list(dict.fromkeys(needed))
 
-    def _end_dates(self) -> list[Column]:
-        """Per date column and end: the date of the end record, and the nearest known date."""
+    def _ends(self) -> list[tuple[str, str, str, str]]:
+        """Each end date's name, date column, extreme, and the rows that compete for it.
+
+        Per date column and end there are two: that of the end record, and the nearest known date.
+        """
         return [
-            F.expr(aggregate)
+            (f"{day}_{end}{suffix}", day, extreme, row)
             for day in self.kind.dates.values()
-            for end, pick in _PICK.items()
-            for aggregate in (
-                f"{pick}({day}, row_id) AS {day}_{end}",
-                f"{pick}({day}, IF({day} IS NULL, NULL, row_id)) AS {day}_{end}_known",
-            )
+            for end, extreme in _EXTREME.items()
+            for suffix, row in (("", "row_id"), ("_known", f"IF({day} IS NULL, NULL, row_id)"))
+        ]
+
+    def _end_dates(self) -> list[Column]:
+        return [
+            F.expr(f"{extreme}_by({day}, {row}) AS {name}")
+            for name, day, extreme, row in self._ends()
         ]
 
     def _calendar_ends(self) -> list[Column]:

@@ -1,59 +1,150 @@
-"""Two ways to aggregate the set of types that an applicant holds."""
+"""Ways to aggregate the set of types that an applicant holds, and to encode it by a vocabulary."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import constant_array
 from creditloom.kinds import HistoryKind
-from creditloom.operators.encoding import TypeCensus
+from creditloom.operators.encoding import TypeCensus, Vocabulary, kept_types
+from creditloom.settings import TRAIN
+from creditloom.sources.scratch import materialize
+from creditloom.sources.small import broadcast_if_small, small_table
 
 _BITS_PER_LONG = 64
+_KEPT_TYPE = "place int, type_name string"
 
 
+@dataclass(frozen=True)
 class NameSet:
     """The set as an array of names. Needs no knowledge of the types, so it suits streams."""
 
-    def collect(self, type_name: Column) -> Column:
-        return F.collect_set(type_name)
+    kind: HistoryKind
+
+    def locate(self, records: DataFrame) -> DataFrame:
+        return records
+
+    def collect(self) -> Column:
+        return F.collect_set(self.kind.type_column)
 
     def size(self, held: Column) -> Column:
         return F.size(held)
 
-    def holds(self, held: Column, type_name: str) -> Column:
-        return F.array_contains(held, type_name).cast("byte")
-
 
 @dataclass(frozen=True)
 class BitSet:
-    """The set as one bit per known type.
+    """The set as one bit per type, for the usual short code list.
 
     A fixed-width state keeps the whole roll-up in Spark's compiled hash aggregate, which runs
     about twice as fast as the sort-based one that `collect_set` falls back to.
     """
 
+    kind: HistoryKind
     known: list[str]
+    kept: list[str]
 
-    def collect(self, type_name: Column) -> Column:
-        place = F.array_position(constant_array(self.known, "string"), type_name) - 1
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    @property
+    def n_kept(self) -> int:
+        return len(self.kept)
+
+    def locate(self, records: DataFrame) -> DataFrame:
+        """Add `place`, that of the record's type among the kept types, or null."""
+        return records.withColumn("place", F.nullif(self._place_in(self.kept), F.lit(-1)))
+
+    def collect(self) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), self._place_in(self.known))
         return F.bit_or(F.coalesce(bit, F.lit(0)))
 
     def size(self, held: Column) -> Column:
         return F.bit_count(held)
 
-    def holds(self, held: Column, type_name: str) -> Column:
-        if type_name not in self.known:
-            return F.lit(0).cast("byte")
-        return F.getbit(held, F.lit(self.known.index(type_name)))
+    def kept_among(self, held: Column) -> Column:
+        """The (place, type_name) of the kept types in a set, in order."""
+        places = {name: place for place, name in enumerate(self.kept)}
+        entries = [{"place": places.get(name), "type_name": name} for name in self.known]
+        known = constant_array(entries, f"struct<{_KEPT_TYPE}>")
+        return F.filter(
+            known, lambda own, bit: own["place"].isNotNull() & (F.getbit(held, bit) == 1)
+        )
+
+    def _place_in(self, names: list[str]) -> Column:
+        position = F.array_position(constant_array(names, "string"), F.col(self.kind.type_column))
+        return (position - 1).cast("int")
+
+
+@dataclass(frozen=True)
+class JoinedSet:
+    """The same for any number of types: the vocabulary stays a table, and is joined."""
+
+    kind: HistoryKind
+    table: DataFrame
+
+    @cached_property
+    def n_kept(self) -> int:
+        return self.table.count()
+
+    @cached_property
+    def kept(self) -> list[str]:
+        """The names themselves, which only a model's list of features needs."""
+        return [name for _, name in sorted(self.table.select("place", "type_name").collect())]
+
+    def locate(self, records: DataFrame) -> DataFrame:
+        places = self.table.withColumnRenamed("type_name", self.kind.type_column)
+        return records.join(broadcast_if_small(places), self.kind.type_column, "left")
+
+    def collect(self) -> Column:
+        name = F.col(self.kind.type_column)
+        return F.collect_set(F.when(name.isNotNull(), F.struct("place", name.alias("type_name"))))
+
+    def size(self, held: Column) -> Column:
+        return F.size(held)
+
+    def kept_among(self, held: Column) -> Column:
+        return F.sort_array(F.filter(held, lambda own: own["place"].isNotNull()))
+
+
+TypeEncoder = BitSet | JoinedSet
+Encoders = Mapping[HistoryKind, TypeEncoder]
+
+
+def _fits_in_bits(census: TypeCensus, kind: HistoryKind) -> bool:
+    return census.is_complete and len(census.types(kind)) <= _BITS_PER_LONG
+
+
+def type_set_for(census: TypeCensus, kind: HistoryKind) -> BitSet | NameSet:
+    """The faster way to merely count the types in the census."""
+    return BitSet(kind, census.types(kind), []) if _fits_in_bits(census, kind) else NameSet(kind)
+
+
+def fit_encoders(cleaned: Mapping[HistoryKind, DataFrame], census: TypeCensus) -> Encoders:
+    """Encoders with the vocabulary of the train split. `census` is that of the same records."""
+    return {
+        kind: BitSet(kind, census.types(kind), census.types(kind, TRAIN)[1:])
+        if _fits_in_bits(census, kind)
+        else JoinedSet(kind, materialize(kept_types(records, kind, TRAIN)))
+        for kind, records in cleaned.items()
+    }
 
 
-TypeSet = NameSet | BitSet
+def saved_encoders(cleaned: Mapping[HistoryKind, DataFrame], vocabulary: Vocabulary) -> Encoders:
+    """Encoders with a vocabulary that was fitted on other records."""
+    census = TypeCensus.take(cleaned)
+    return {
+        kind: BitSet(kind, census.types(kind), vocabulary.kept[kind.name])
+        if _fits_in_bits(census, kind)
+        else JoinedSet(
+            kind,
+            small_table(records.sparkSession, enumerate(vocabulary.kept[kind.name]), _KEPT_TYPE),
+        )
+        for kind, records in cleaned.items()
+    }
 
 
-def type_set_for(census: TypeCensus, kind: HistoryKind) -> TypeSet:
-    """The faster representation that can hold every type in the census."""
-    if census.is_complete and len(census.types(kind)) <= _BITS_PER_LONG:
-        return BitSet(census.types(kind))
-    return NameSet()
+def with_indicator_text(records: DataFrame, encoder: TypeEncoder) -> DataFrame:
+    """Add `indicators`, one character '0' or '1' per kept type."""
+    up_to_the_one = F.lpad(F.lit("1"), F.coalesce(F.col("place") + 1, F.lit(0)), "0")
+    indicators = F.rpad(up_to_the_one, encoder.n_kept, "0")
+    return encoder.locate(records).withColumn("indicators", indicators)

@@ -6,20 +6,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.kinds import NUMERIC_FEATURES
 from creditloom.operators import exploration
 from creditloom.operators.applicant_table import ApplicantTable
-from creditloom.operators.applicants import labelled
+from creditloom.operators.applicants import labelled, pick_features
 from creditloom.operators.cleaning import accept_accounts
 from creditloom.operators.correlation import correlations
 from creditloom.operators.quality import booleans_as_numbers, numeric_columns
 from creditloom.operators.quantiles import approx_percentiles
-from creditloom.operators.scaling import Scaler
 from creditloom.operators.timelines import most_overdue
 from creditloom.plans.inputs import (
     applicant_table,
     cleaned_accounts,
     cleaned_data,
     cleaned_enquiries,
+    numeric_features,
     raw_data,
 )
 from creditloom.settings import RUN_DATE, SPLITS, TRAIN
@@ -41,10 +42,8 @@ def _histograms(raw: CreditData) -> DataFrame:
 
 
 def _correlations(table: ApplicantTable) -> DataFrame:
-    rows = labelled(table.filled)
-    scaled = Scaler.fit(rows, len(table.feature_names)).transform(rows)
-    variables = F.array_append("features", F.col("target").cast("double"))
-    return correlations(scaled, variables, [*table.feature_names, "target"])
+    variables = F.array_append("features", F.col("target").cast("double")).alias("features")
+    return correlations(labelled(table.filled).select(variables), [*table.feature_names, "target"])
 
 
 def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +79,7 @@ def feature_distributions(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Mean, deviation, extremes and exact quartiles of each numeric feature, before filling."""
-    table = applicant_table(spark, data_dir, [TRAIN], run_date)
-    return exploration.distributions(table.unfilled)
+    return exploration.distributions(numeric_features(spark, data_dir, run_date))
 
 
 def feature_correlations(
@@ -93,8 +91,7 @@ def feature_correlations(
 
 def single_feature_auc(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """How well each numeric feature alone tells defaulters from other applicants."""
-    table = applicant_table(spark, data_dir, [TRAIN], run_date)
-    return exploration.separation(table.unfilled)
+    return exploration.separation(numeric_features(spark, data_dir, run_date))
 
 
 def default_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +119,8 @@ def default_rate_by_decile(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Default rates across the deciles of the main amount, delay and duration features."""
-    return exploration.rates_by_decile(applicant_table(spark, data_dir, [TRAIN], run_date).unfilled)
+    applicants = numeric_features(spark, data_dir, run_date, exploration.DECILE_FEATURES)
+    return exploration.rates_by_decile(applicants)
 
 
 def delay_by_history_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,16 +159,20 @@ def exploratory_report(
     raw = raw_data(spark, data_dir, [TRAIN])
     data = cleaned_data(spark, data_dir, [TRAIN], run_date)
     table = applicant_table(spark, data_dir, [TRAIN], run_date)
+    numeric, main = (
+        pick_features(table.unfilled, table.feature_names, names)
+        for names in (NUMERIC_FEATURES, exploration.DECILE_FEATURES)
+    )
     by_pattern = exploration.rates_by_overdue_pattern(data.accounts, data.flags)
     by_activity = exploration.rates_by_enquiry_activity(data.enquiries, data.flags, run_date)
     reach = exploration.yearly_reach(data.histories)
     sections = [
         _section("overall", exploration.default_rates(labelled(raw.flags), "split"), "split"),
         _section("amounts", _histograms(raw), "measure", "bin_from"),
-        _section("distribution", exploration.distributions(table.unfilled), "feature"),
-        _section("separation", exploration.separation(table.unfilled), "feature"),
+        _section("distribution", exploration.distributions(numeric), "feature"),
+        _section("separation", exploration.separation(numeric), "feature"),
         _section("correlation", _correlations(table), "feature_a", "feature_b"),
-        _section("by_decile", exploration.rates_by_decile(table.unfilled), "feature", "decile"),
+        _section("by_decile", exploration.rates_by_decile(main), "feature", "decile"),
         _section("by_category", exploration.rates_by_category(raw), "dimension", "category"),
         _section("by_overdue_pattern", by_pattern, "delay_band", "has_overdue"),
         _section("by_enquiry_activity", by_activity, "window_days", "n_enquiries"),

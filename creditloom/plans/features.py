@@ -11,22 +11,27 @@ from creditloom.kinds import ACCOUNTS, ENQUIRIES, HistoryKind
 from creditloom.operators.applicants import (
     KEY,
     feature_values,
+    filled_values,
+    gather_features,
     join_sources,
     name_features,
     one_column_per_feature,
     source_profiles,
     spread_features,
+    with_gaps_marked,
+    with_packed_calendars,
     with_type_lists,
 )
 from creditloom.operators.cleaning import accept_accounts, accept_all, accept_enquiries, is_rejected
+from creditloom.operators.drift import drift
 from creditloom.operators.encoding import TypeCensus, describe_vocabulary
 from creditloom.operators.exploration import amounts
-from creditloom.operators.imputation import fill_gaps
+from creditloom.operators.preparation import Preparation
 from creditloom.operators.profiles import RollUp
 from creditloom.operators.quantiles import QUARTILES, describe
 from creditloom.operators.row_features import account_measures, date_features, with_revolving_flag
 from creditloom.operators.timelines import running_enquiry_means, value_lists
-from creditloom.operators.type_sets import type_set_for
+from creditloom.operators.type_sets import fit_encoders, type_set_for, with_indicator_text
 from creditloom.plans.inputs import (
     applicant_table,
     cleaned_accounts,
@@ -35,10 +40,11 @@ from creditloom.plans.inputs import (
     raw_data,
     scaled_applicants,
 )
-from creditloom.settings import RUN_DATE, SPLITS, TRAIN
+from creditloom.settings import RUN_DATE, SPLITS, TEST, TRAIN
+from creditloom.sources.filesystem import SharedPath
 from creditloom.sources.scratch import output_folder
-from creditloom.sources.tables import read_splits, stack
-from creditloom.sources.versions import publish
+from creditloom.sources.tables import CreditData, read_splits, stack, table_path
+from creditloom.sources.versions import new_version, publish
 
 _RECORD = ["split", "row_id", "uid"]
 
@@ -84,17 +90,18 @@ def type_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every readable record of both splits, as indicators of the train vocabulary."""
-    vocabulary = TypeCensus.of_readable(raw_data(spark, data_dir, [TRAIN]).histories).vocabulary()
+    census = TypeCensus.of_readable(raw_data(spark, data_dir, [TRAIN]).histories)
+    histories = cleaned_data(spark, data_dir, SPLITS, RUN_DATE).histories
     return stack(
-        records.select(
+        with_indicator_text(histories[kind], encoder).select(
             "split",
             F.lit(kind.name).alias("kind"),
             "row_id",
             "uid",
             F.col(kind.type_column).alias("type_name"),
-            vocabulary.indicator_text(kind).alias("indicators"),
+            "indicators",
         )
-        for kind, records in cleaned_data(spark, data_dir, SPLITS, RUN_DATE).histories.items()
+        for kind, encoder in fit_encoders(histories, census).items()
     )
 
 
@@ -107,10 +114,8 @@ def account_stats(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 
 def _profile(kind: HistoryKind, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    census = TypeCensus.of_readable({kind: raw})
-    vocabulary = census.vocabulary()
-    profiles = RollUp(kind, KEY, type_set_for(census, kind)).profile(cleaned, vocabulary)
-    return with_type_lists(profiles, vocabulary, [kind])
+    encoders = fit_encoders({kind: cleaned}, TypeCensus.of_readable({kind: raw}))
+    return with_type_lists(source_profiles({kind: cleaned}, encoders)[kind], [kind])
 
 
 def account_profile(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -125,27 +130,60 @@ def enquiry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile(ENQUIRIES, raw, accept_enquiries(raw))
 
 
+def _profiles(raw: CreditData, run_date: date) -> dict[HistoryKind, DataFrame]:
+    histories = accept_all(raw, run_date).histories
+    encoders = fit_encoders(histories, TypeCensus.of_readable(raw.histories))
+    return source_profiles(histories, encoders)
+
+
 def joined_applicants(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Both profiles and the flags of every applicant whom any source knows, gaps left open."""
     raw = raw_data(spark, data_dir, SPLITS)
-    census = TypeCensus.of_readable(raw.histories)
-    vocabulary = census.vocabulary()
-    profiles = source_profiles(accept_all(raw, run_date).histories, census, vocabulary)
-    return with_type_lists(join_sources(profiles, raw.flags), vocabulary)
+    return with_type_lists(join_sources(_profiles(raw, run_date), raw.flags))
 
 
-def applicant_features(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, indicator_columns: bool = False
-) -> DataFrame:
+def merged_applicants(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The rows of `joined_applicants`, with each profile's calendar parts packed as one text."""
+    raw = raw_data(spark, data_dir, SPLITS)
+    profiles = _profiles(raw, run_date)
+    packed = {kind: with_packed_calendars(own, kind) for kind, own in profiles.items()}
+    return with_type_lists(join_sources(packed, raw.flags))
+
+
+def applicant_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """All features of all applicants, each split's gaps filled by its own statistics.
 
-    The types held come as two lists, which keeps the schema fixed. With `indicator_columns`, there
-    is a 0/1 column per type instead.
+    The types held come as two lists, which keeps the schema fixed.
+    """
+    table = applicant_table(spark, data_dir, SPLITS, run_date)
+    return spread_features(table.filled, table.vocabulary)
+
+
+def wide_applicant_features(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The same as `applicant_features`, with a 0/1 column per type instead of the lists."""
+    table = applicant_table(spark, data_dir, SPLITS, run_date)
+    return one_column_per_feature(table.filled, table.feature_names)
+
+
+def build_applicant_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Store the model-ready table of each split, with a column per feature, and list its values.
+
+    `applicant_features` gets the tables `train_applicants` and `test_applicants`, replaced
+    together. Their column `gaps` tells, feature by feature, which values were filled in.
     """
     table = applicant_table(spark, data_dir, SPLITS, run_date)
-    if indicator_columns:
-        return one_column_per_feature(table.filled, table.feature_names)
-    return with_type_lists(spread_features(table.filled, table.vocabulary), table.vocabulary)
+    wide = one_column_per_feature(table.fill(with_gaps_marked(table.unfilled)), table.feature_names)
+    with new_version(output_folder(spark, output_dir) / "applicant_features") as version:
+        paths = {split: table_path(str(version), f"{split}_applicants") for split in SPLITS}
+        wide.where(F.col("split") == TRAIN).write.parquet(paths[TRAIN])
+        wide.where(F.col("split") == TEST).drop("target").write.parquet(paths[TEST])
+    stored, names = gather_features(spark.read.schema(wide.schema).parquet(*paths.values()))
+    values = filled_values(stored, names, *KEY, "target")
+    return values.select(*KEY, "feature", "value", "was_missing", "target")
 
 
 def applicant_features_train_fills(
@@ -153,8 +191,32 @@ def applicant_features_train_fills(
 ) -> DataFrame:
     """The applicant table with train statistics filling both splits, as a saved model sees it."""
     table = applicant_table(spark, data_dir, SPLITS, run_date)
-    filled = fill_gaps(table.unfilled, dict.fromkeys(SPLITS, table.fill_values(TRAIN)))
-    return with_type_lists(spread_features(filled, table.vocabulary), table.vocabulary)
+    return spread_features(Preparation.of(table).fill(table.unfilled), table.vocabulary)
+
+
+def apply_saved_fills(
+    spark: SparkSession, data_dir: str, output_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Prepare the test applicants as saved in `output_dir`. Reads no train table."""
+    saved = Preparation.load(SharedPath(spark, output_dir) / "preparation")
+    data = cleaned_data(spark, data_dir, [TEST], run_date)
+    unfilled = with_gaps_marked(saved.unfilled(saved.profiles(data.histories), data.flags))
+    return filled_values(saved.fill(unfilled), saved.vocabulary.feature_names, "uid")
+
+
+def features_with_saved_fills(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Save the train vocabulary and fill values, and prepare the test applicants from that copy."""
+    folder = output_folder(spark, output_dir)
+    Preparation.of(applicant_table(spark, data_dir, [TRAIN], run_date)).save(folder / "preparation")
+    return apply_saved_fills(spark, data_dir, str(folder), run_date)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Whether the test applicants resemble the train applicants, feature by feature."""
+    table = applicant_table(spark, data_dir, SPLITS, run_date)
+    return drift(table.unfilled, table.feature_names)
 
 
 def fill_values(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

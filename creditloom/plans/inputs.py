@@ -5,12 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.kinds import NUMERIC_FEATURES
 from creditloom.operators.applicant_table import ApplicantTable
-from creditloom.operators.applicants import labelled
+from creditloom.operators.applicants import labelled, numeric_applicants
 from creditloom.operators.cleaning import accept_accounts, accept_all, accept_enquiries
 from creditloom.operators.encoding import TypeCensus
 from creditloom.operators.scaling import Scaler
 from creditloom.settings import TRAIN
+from creditloom.sources.scratch import materialize
 from creditloom.sources.tables import CreditData, read_splits
 
 
@@ -44,6 +46,14 @@ def applicant_table(
     return ApplicantTable.build(accept_all(raw, run_date), census, splits)
 
 
+def numeric_features(
+    spark: SparkSession, data_dir: str, run_date: date, names: Sequence[str] = NUMERIC_FEATURES
+) -> DataFrame:
+    """The train applicants' `target` and named numeric `features`, unfilled and stored."""
+    data = cleaned_data(spark, data_dir, [TRAIN], run_date)
+    return materialize(numeric_applicants(data.histories, data.flags, names))
+
+
 def scaled_applicants(
     spark: SparkSession, data_dir: str, run_date: date
 ) -> tuple[DataFrame, list[str]]:

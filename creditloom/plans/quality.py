@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.operators import quality
-from creditloom.operators.encoding import TypeCensus
+from creditloom.operators.encoding import typed_records
 from creditloom.plans.features import account_profile
 from creditloom.plans.inputs import applicant_table, cleaned_data, raw_data
 from creditloom.settings import RUN_DATE, SPLITS
+from creditloom.sources.scratch import materialize
 from creditloom.sources.small import small_table
 from creditloom.sources.tables import read_table, stack, stored_flag_columns
 
@@ -92,14 +93,18 @@ def null_profile(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that only one split would have, were each encoded with its own types."""
-    census = TypeCensus.of_readable(raw_data(spark, data_dir, SPLITS).histories)
-    train, test = (
-        census.vocabulary(split).feature_names + flag_columns
-        for split, flag_columns in stored_flag_columns(spark, data_dir).items()
+    records = typed_records(cleaned_data(spark, data_dir, SPLITS, RUN_DATE).histories)
+    types = materialize(records.select("split", "pattern", "type_name").distinct())
+    baselines = types.groupBy("split", "pattern").agg(F.min("type_name").alias("type_name"))
+    # One baseline per split and kind.
+    kept = types.join(F.broadcast(baselines), types.columns, "anti")
+    flag_columns = stored_flag_columns(spark, data_dir)
+    flags = [(split, name) for split, own in flag_columns.items() for name in own]
+    columns = small_table(spark, flags, "split string, column_name string").union(
+        kept.selectExpr("split", "printf(pattern, type_name)")
     )
-    sides = {"train_only": quality.only_in(train, test), "test_only": quality.only_in(test, train)}
-    rows = [(name, side) for side, names in sides.items() for name in names]
-    return small_table(spark, rows, "column_name string, side string")
+    sides = columns.groupBy("column_name").agg(F.collect_set("split").alias("splits"))
+    return sides.where("size(splits) = 1").selectExpr("column_name", "splits[0] || '_only' AS side")
 
 
 def verify_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

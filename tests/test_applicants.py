@@ -1,5 +1,7 @@
 """Vocabulary, profiles, filling and scaling, on cases small enough to work out by hand."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,15 +9,17 @@ from creditloom.kinds import ACCOUNTS, NUMERIC_FEATURES
 from creditloom.operators.encoding import TypeCensus
 from creditloom.operators.imputation import measure_gaps
 from creditloom.operators.scaling import Scaler
-from creditloom.operators.type_sets import NameSet, type_set_for
+from creditloom.operators.type_sets import NameSet, fit_encoders, type_set_for
 from creditloom.plans import features, quality, training
+from creditloom.plans.inputs import applicant_table
+from creditloom.settings import RUN_DATE, SPLITS
 from creditloom.sources.small import small_table
 from creditloom.sources.tables import read_splits
-from creditloom.sources.versions import publish
+from creditloom.sources.versions import current_version, publish
 from creditloom.statements import statement
 from tests import odd_rows
 from tests.odd_rows import account
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, write_tables
 
 
 def vectors(spark, *columns):
@@ -35,14 +39,62 @@ def test_a_type_counts_if_any_of_its_records_is_readable(spark, tmp_path):
     raw = read_splits(spark, write_tables(tmp_path, train_accounts=accounts), "accounts")
     census = TypeCensus.of_readable({ACCOUNTS: raw})
     assert census.types(ACCOUNTS) == ["Zero", "hidden"]
-    assert census.vocabulary().indicator_names(ACCOUNTS) == ["c_hidden_max"]
+    assert fit_encoders({ACCOUNTS: raw}, census)[ACCOUNTS].kept == ["hidden"]
 
 
-def test_too_many_types_are_still_counted_but_not_made_indicators(spark, odd_dir):
+def test_types_beyond_the_census_are_counted_by_name(spark, odd_dir):
     census = TypeCensus.take({ACCOUNTS: read_splits(spark, odd_dir, "accounts")}, max_types=3)
     assert isinstance(type_set_for(census, ACCOUNTS), NameSet)
-    with pytest.raises(ValueError, match="too many"):
-        census.vocabulary()
+
+
+@pytest.fixture(scope="module")
+def many_types_dir(tmp_path_factory) -> str:
+    tables = odd_rows.tables()
+    for split, numbers in {"train": range(10_050), "test": range(9_990, 10_100)}.items():
+        own = [account(10**6 + no, f"M{no % 7}", credit_type=f"T{no}") for no in numbers]
+        tables[f"{split}_accounts"] += own
+    return write_tables(tmp_path_factory.mktemp("many_types"), **tables)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.account_profile,
+        features.enquiry_profile,
+        features.one_hot_types,
+        quality.incomplete_profiles,
+        quality.schema_diff,
+    ],
+)
+def test_over_ten_thousand_types(spark, many_types_dir, job):
+    assert_same_rows(job(spark, many_types_dir), run_sql(statement(job.__name__), many_types_dir))
+
+
+def test_over_ten_thousand_indicators(spark, many_types_dir):
+    found = features.applicant_features(spark, many_types_dir).where("uid = 'M3'")
+    lists = {row.split: row.credit_types.split("|") for row in found.collect()}
+    assert lists["train"] == sorted(f"T{no}" for no in range(3, 10_050, 7))
+    assert lists["test"] == sorted(f"T{no}" for no in range(9_992, 10_050, 7))
+
+    prepared = features.features_with_saved_fills(spark, many_types_dir)
+    ones = prepared.where("uid = 'M3' AND feature LIKE 'c_T%' AND value = 1").collect()
+    assert sorted(row.feature for row in ones) == sorted(f"c_{name}_max" for name in lists["test"])
+
+
+def test_readers_of_the_applicant_table_scan_only_their_split_and_columns(spark, odd_dir):
+    table = applicant_table(spark, odd_dir, SPLITS, RUN_DATE)
+    plan = physical_plan(table.filled.where("split = 'test'").select("uid", "target"))
+    assert "ReadSchema: struct<uid:string,target:int>" in plan
+    assert re.search(r"PartitionFilters: \[.*split#\d+ = test", plan)
+
+
+def test_stored_tables_share_their_columns_and_keep_the_exact_names(spark, odd_dir, folder):
+    features.build_applicant_features(spark, odd_dir, str(folder))
+    version = current_version(folder / "applicant_features")
+    train, test = (spark.read.parquet(f"{version}/{split}_applicants.parquet") for split in SPLITS)
+    assert train.drop("target").dtypes == test.dtypes != train.dtypes
+    names = {field.name: field.metadata.get("feature") for field in test.schema}
+    assert (names["c_Car_max"], names["c_car_max_2"]) == ("c_Car_max", "c_car_max")
 
 
 @pytest.mark.parametrize("n_types", [1, 64, 65])
@@ -103,7 +155,7 @@ def test_only_features_are_filled(spark, odd_dir, job, fills_of_test):
 
 
 def test_indicator_columns_keep_awkward_names_apart_and_can_be_stored(spark, odd_dir, folder):
-    wide = publish(features.applicant_features(spark, odd_dir, indicator_columns=True), folder)
+    wide = publish(features.wide_applicant_features(spark, odd_dir), folder)
     listed = rows_of(features.applicant_features(spark, odd_dir), "split", "uid")
     columns = {"Car": "c_Car_max", "car": "c_car_max_2", "Prêt, (a.b)": "c_Prêt, (a.b)_max"}
     for row, lists in zip(rows_of(wide, "split", "uid"), listed, strict=True):

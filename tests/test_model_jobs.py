@@ -16,6 +16,7 @@ from creditloom.operators.delivery_order import in_delivery_order
 from creditloom.plans import end_to_end, ingest, sampling, scoring, training
 from creditloom.plans.inputs import applicant_table, cleaned_data
 from creditloom.settings import RUN_DATE
+from creditloom.sources.csv_tables import read_csv
 from creditloom.sources.deliveries import read_deliveries
 from creditloom.sources.versions import current_version, read_published
 from creditloom.statements import statement
@@ -72,7 +73,12 @@ def test_all_contenders_predict_held_out_defaults(spark, medium_dir, parts):
 
 @pytest.mark.parametrize(
     ("job", "lowest", "highest"),
-    [(training.train_gradient_boosting, 0.9, 1.1), (training.train_random_forest, 1.5, 6)],
+    [
+        (training.train_gradient_boosting, 0.9, 1.1),
+        (training.train_deep_boosting, 0.9, 1.1),
+        (training.train_large_boosting, 0, 0.5),
+        (training.train_random_forest, 1.5, 6),
+    ],
 )
 def test_probabilities_reflect_the_class_weights(spark, medium_dir, parts, job, lowest, highest):
     scored = job(spark, medium_dir).toArrow().to_pandas().set_index("uid").sort_index()
@@ -124,6 +130,19 @@ def test_the_grid_is_ranked_and_its_best_refitted(spark, medium_dir, folder):
     assert read_published(folder / "best_model_features").count() == 10
 
 
+def test_the_tuned_model_is_saved_and_scores_like_one_trained_directly(spark, small_dir, folder):
+    grid = {"n_trees": (1, 4), "min_child_weight": (0, 1)}
+    found = scoring.score_with_tuned_model(spark, small_dir, str(folder), grid=grid)
+    winner = replace(presets.MAIN, **found.select(*grid).distinct().first().asDict())
+    assert Scorer.load(folder / "model").settings == winner
+
+    direct = scoring.score_with_saved_model(spark, small_dir, settings=winner)
+    assert_same_rows(found.select(direct.columns), direct)
+    assert_same_rows(
+        read_csv(folder / "predictions", direct["uid", "pred"].schema), direct["uid", "pred"]
+    )
+
+
 def test_only_the_fit_part_is_rebalanced(spark, medium_dir, parts):
     rows = training.compare_resampling(spark, medium_dir, settings=BRIEF).collect()
     m, p = np.bincount(parts[parts["part"] == "fit"]["target"])

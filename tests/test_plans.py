@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from creditloom.operators.applicants import numeric_applicants
+from creditloom.operators.exploration import DECILE_FEATURES
 from creditloom.plans import evaluation, exploration, features, ingest, quality, sampling
+from creditloom.plans.inputs import cleaned_data
+from creditloom.settings import RUN_DATE
 from tests.support import physical_plan
 
 # The most shuffles that each job's final plan may have.
@@ -23,6 +27,7 @@ SHUFFLES = {
     evaluation.best_threshold: 2,
     evaluation.approx_roc_auc: 2,
     features.joined_applicants: 4,
+    features.merged_applicants: 4,
 }
 
 
@@ -55,6 +60,13 @@ def test_scans_read_only_what_is_needed(as_if_large, small_dir):
     assert coverage.count("ReadSchema: struct<uid:string>") == 5
 
 
+def test_the_decile_study_aggregates_only_its_own_features(as_if_large, small_dir):
+    data = cleaned_data(as_if_large, small_dir, ["train"], RUN_DATE)
+    plan = physical_plan(numeric_applicants(data.histories, data.flags, DECILE_FEATURES))
+    assert plan.count("partial_") == len(DECILE_FEATURES)
+    assert not re.search("credit_type|enquiry_type", plan)
+
+
 def test_expensive_expressions_are_evaluated_once(as_if_large, small_dir):
     delays = physical_plan(exploration.delay_by_history_month(as_if_large, small_dir))
     assert delays.count("regexp_extract_all") == 1
