@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom import schemas
-from creditloom.kinds import ENQUIRIES
 from creditloom.learning import presets
 from creditloom.learning.boosting import Boosting
-from creditloom.learning.scorer import Scorer
+from creditloom.learning.scorer import MODEL_FOLDER, Scorer
 from creditloom.learning.training_set import TrainingSet
 from creditloom.operators.applicant_table import ApplicantTable
-from creditloom.operators.cleaning import accept_enquiries, is_rejected
-from creditloom.operators.delivery_order import in_delivery_order
 from creditloom.operators.encoding import TypeCensus
-from creditloom.operators.row_features import with_history_restored
-from creditloom.plans.ingest import stage_deliveries
-from creditloom.plans.scoring import MODEL_FOLDER, publish_decisions
+from creditloom.plans.ingest import accept_staged, stage_deliveries
+from creditloom.plans.scoring import publish_decisions
 from creditloom.settings import RUN_DATE, SPLITS, TEST, TRAIN
 from creditloom.sources.deliveries import read_deliveries
 from creditloom.sources.scratch import output_folder
-from creditloom.sources.tables import CreditData
 from creditloom.sources.versions import publish
 
 
@@ -40,19 +35,13 @@ def files_to_model_report(
     """
     folder = output_folder(spark, output_dir)
     staged = stage_deliveries(read_deliveries(spark, data_dir), folder / "staged", run_date)
-    publish(staged.enquiries.where(is_rejected(ENQUIRIES)), folder / "rejected_enquiries")
-
-    accounts, enquiries = with_history_restored(staged.accounts), accept_enquiries(staged.enquiries)
-    data = in_delivery_order(CreditData(accounts, enquiries, staged.flags))
+    data = accept_staged(staged, folder / "rejected_enquiries")
     table = ApplicantTable.build(data, TypeCensus.take(data.histories), SPLITS)
     flag_columns = {TRAIN: schemas.FLAG.names, TEST: schemas.APPLICATION.names}
     table.check(table.filled, flag_columns).require()
 
-    training = TrainingSet.of(table)
-    (model,) = training.train(settings.learner())
-    quality = training.report({"main": model}).drop("model_name")
-    if (threshold := quality.first().threshold) is not None:
-        scorer = Scorer.of(table, training, model, threshold)
+    scorer, quality = Scorer.fit(table, TrainingSet.of(table), settings)
+    if scorer.threshold is not None:
         scorer.save(folder / MODEL_FOLDER)
         publish_decisions(scorer, table, folder)
 

@@ -23,9 +23,9 @@ class SharedPath:
         return self._path.getName()
 
     @property
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._files.makeQualified(self._path).toUri().getPath()
+    def qualified(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -8,7 +8,7 @@ storage's retention policy.
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -17,26 +17,40 @@ from creditloom.sources.filesystem import SharedPath
 _COMPLETE = "_COMPLETE"
 
 
-def _version_numbers(folder: SharedPath) -> list[int]:
-    return [int(name[1:]) for name in folder.child_names() if re.fullmatch(r"v[0-9]{6,}", name)]
+class Versions:
+    """The versions of one output. Its folder is listed once, however many versions follow."""
 
+    def __init__(self, folder: SharedPath):
+        names = (name for name in folder.child_names() if re.fullmatch(r"v[0-9]{6,}", name))
+        self._folder, self._last_seen = folder, max((int(name[1:]) for name in names), default=0)
 
-def _version(folder: SharedPath, number: int) -> SharedPath:
-    return folder / f"v{number:06d}"
+    @contextmanager
+    def new(self) -> Iterator[SharedPath]:
+        version = self._path(self._last() + 1)
+        yield version
+        (version / _COMPLETE).write_text("")
 
+    def current(self) -> SharedPath | None:
+        newest_first = map(self._path, range(self._last(), 0, -1))
+        return next((version for version in newest_first if (version / _COMPLETE).exists()), None)
 
-@contextmanager
-def new_version(folder: SharedPath) -> Iterator[SharedPath]:
+    def _path(self, number: int) -> SharedPath:
+        return self._folder / f"v{number:06d}"
+
+    def _last(self) -> int:
+        while self._path(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self._last_seen
+
+
+def new_version(folder: SharedPath) -> AbstractContextManager[SharedPath]:
     """Yield an unused path. What is written there replaces the output once the block succeeds."""
-    version = _version(folder, max(_version_numbers(folder), default=0) + 1)
-    yield version
-    (version / _COMPLETE).write_text("")
+    return Versions(folder).new()
 
 
 def find_current_version(folder: SharedPath) -> SharedPath | None:
     """The newest complete version of an output, or None if no run has finished."""
-    newest_first = (_version(folder, n) for n in sorted(_version_numbers(folder), reverse=True))
-    return next((version for version in newest_first if (version / _COMPLETE).exists()), None)
+    return Versions(folder).current()
 
 
 def current_version(folder: SharedPath) -> SharedPath:

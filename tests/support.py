@@ -32,10 +32,9 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return pa.table(database.sql(sql))
 
 

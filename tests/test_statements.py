@@ -13,6 +13,7 @@ JOBS = [
     ingest.rejected_records,
     ingest.restore_staged_histories,
     ingest.preview_accounts,
+    ingest.export_cleaned_csv,
     features.account_row_features,
     features.enquiry_row_features,
     features.extra_calendar_features,
@@ -23,6 +24,10 @@ JOBS = [
     features.account_profile,
     features.enquiry_profile,
     features.joined_applicants,
+    features.merged_applicants,
+    features.build_applicant_features,
+    features.features_with_saved_fills,
+    features.feature_drift,
     features.fill_values,
     features.standardize_features,
     features.applicant_lists,
@@ -55,7 +60,11 @@ JOBS = [
     evaluation.flagged_applicants,
     evaluation.model_leaderboard,
 ]
-STATEMENT_NAMES = {ingest.restore_staged_histories: "monthly_delays"}
+STATEMENT_NAMES = {
+    ingest.restore_staged_histories: "monthly_delays",
+    ingest.export_cleaned_csv: "exported_records",
+    features.build_applicant_features: "filled_values",
+}
 ROUNDED_TO_SIX_DECIMALS = {features.standardize_features, exploration.feature_correlations}
 
 
