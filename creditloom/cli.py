@@ -22,11 +22,11 @@ from creditloom.plans import (
 from creditloom.session import session_builder
 from creditloom.sources.filesystem import SharedPath
 from creditloom.sources.versions import publish
-from creditloom.streaming import account_stats, decisions, deliveries, enquiries
+from creditloom.streaming import account_stats, applicants, decisions, deliveries, enquiries
 
 _PREPARATION = (ingest, quality, features, exploration)
 _MODELLING = (sampling, training, scoring, evaluation)
-_STREAMING = (deliveries, account_stats, enquiries, decisions)
+_STREAMING = (deliveries, account_stats, enquiries, applicants, decisions)
 
 
 def _is_job(function: Callable) -> bool:

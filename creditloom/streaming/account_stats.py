@@ -9,14 +9,15 @@ from creditloom import schemas
 from creditloom.kinds import ACCOUNTS
 from creditloom.operators.cleaning import accept_accounts
 from creditloom.operators.profiles import RollUp
+from creditloom.operators.type_sets import NameSet
 from creditloom.settings import RUN_DATE
 from creditloom.sources.filesystem import SharedPath
 from creditloom.sources.scratch import materialize, output_folder
 from creditloom.sources.small import small_table
 from creditloom.streaming.keyed_table import KeyedTable
-from creditloom.streaming.runner import catch_up_by_batch, read_stream
+from creditloom.streaming.runner import catch_up_by_batch, read_stream, setting_rejects_aside
 
-_ROLL_UP = RollUp(ACCOUNTS, keys=["uid"])
+_ROLL_UP = RollUp(ACCOUNTS, ["uid"], NameSet(ACCOUNTS))
 
 
 def _batch_totals(accounts: DataFrame, batch_id: int) -> DataFrame:
@@ -54,9 +55,13 @@ def stream_account_stats(
     run_date: date = RUN_DATE,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each train applicant's account statistics current as accounts are reported."""
+    """Keep each train applicant's account statistics current as accounts are reported.
+
+    Unreadable accounts are set aside in the table `rejected`.
+    """
     folder = output_folder(spark, output_dir) / "account_stats"
     store = AccountStatsStore(folder / "table")
     arriving = read_stream(spark, data_dir, "train_accounts", files_per_batch)
-    catch_up_by_batch(accept_accounts(arriving, run_date), "append", store.merge, folder)
+    with setting_rejects_aside(arriving, ACCOUNTS, folder):
+        catch_up_by_batch(accept_accounts(arriving, run_date), "append", store.merge, folder)
     return store.statistics().drop("last_batch")

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from creditloom import schemas
 from creditloom.learning import presets
 from creditloom.learning.boosting import Boosting
-from creditloom.learning.scorer import Scorer
+from creditloom.learning.scorer import MODEL_FOLDER, Scorer
 from creditloom.operators.thresholds import best_thresholds, score_histogram
 from creditloom.plans.evaluation import MODEL
 from creditloom.plans.inputs import applicant_table, cleaned_data
-from creditloom.plans.scoring import MODEL_FOLDER, fit_scorer
+from creditloom.plans.scoring import fit_scorer
 from creditloom.schemas import DOUBLE, INT, TEXT
 from creditloom.settings import RUN_DATE, TEST, TRAIN
-from creditloom.sources.scratch import materialize, output_folder
+from creditloom.sources.scratch import output_folder, scratch_folder
 from creditloom.sources.versions import find_current_version
+from creditloom.streaming.batch_log import BatchLog
 from creditloom.streaming.keyed_table import KeyedTable
 from creditloom.streaming.runner import catch_up_by_batch, read_stream
 
@@ -33,7 +34,8 @@ def stream_best_threshold(
     folder = output_folder(spark, output_dir) / "best_threshold"
     scores = read_stream(spark, data_dir, "holdout_scores", files_per_batch)
     histogram = score_histogram(scores, MODEL)
-    table = KeyedTable(folder / "table", MODEL, best_thresholds(histogram, MODEL).schema)
+    layout = best_thresholds(histogram, MODEL).schema
+    table = KeyedTable(folder / "table", MODEL, layout, n_buckets=1)
 
     def refresh(counts: DataFrame, batch_id: int) -> None:
         table.upsert(best_thresholds(counts, MODEL), batch_id)
@@ -53,21 +55,24 @@ def stream_score_applicants(
     """Decide on each arriving test application once, from its stored history and a saved model.
 
     A model is trained beforehand only if the output folder has none, so a restart goes on with
-    the model that it began with. Histories are rolled up once, and each batch looks up its own.
+    the model that it began with. Histories are rolled up once and filed by uid, and a batch reads
+    only its own buckets. Decisions are appended, so a second application keeps the first one's.
     """
     folder = output_folder(spark, output_dir)
     if find_current_version(folder / MODEL_FOLDER) is None:
         applicants = applicant_table(spark, data_dir, [TRAIN], run_date)
         fit_scorer(applicants, settings).save(folder / MODEL_FOLDER)
     scorer = Scorer.load(folder / MODEL_FOLDER)
-    decisions = KeyedTable(folder / "decisions" / "table", ["uid"], _DECISION)
-    history = scorer.profiles(cleaned_data(spark, data_dir, [TEST], run_date).histories)
-    profiles = {kind: materialize(rows) for kind, rows in history.items()}
+    decisions, profiles = BatchLog(folder / "decisions" / "table", _DECISION), {}
+    histories = cleaned_data(spark, data_dir, [TEST], run_date).histories
+    for kind, rows in scorer.preparation.profiles(histories).items():
+        profiles[kind] = KeyedTable(scratch_folder(spark), ["uid"], rows.schema)
+        profiles[kind].upsert(rows, batch_id=0)
 
     def decide(applications: DataFrame, batch_id: int) -> None:
-        theirs = {kind: rows.join(applications, "uid", "semi") for kind, rows in profiles.items()}
+        theirs = {kind: table.read(only=applications) for kind, table in profiles.items()}
         flags = applications.withColumn("split", F.lit(TEST))
-        decisions.upsert(scorer.score_profiles(theirs, flags), batch_id)
+        decisions.append(scorer.score_profiles(theirs, flags), batch_id)
 
     arriving = read_stream(spark, data_dir, "test_flags", files_per_batch)
     catch_up_by_batch(arriving, "append", decide, folder / "decisions")

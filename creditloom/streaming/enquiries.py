@@ -1,10 +1,11 @@
 """Summaries of enquiries that follow their arrival.
 
 There is no watermark, since an enquiry counts however late it comes. The state is one row per
-result row, and each batch stores only the rows that it changed.
+result row, and each batch stores only the rows that it changed. Enquiries with an unreadable date
+are set aside in the table `rejected`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,41 @@ from pyspark.sql import functions as F
 from creditloom.kinds import ENQUIRIES
 from creditloom.operators.cleaning import accept_enquiries
 from creditloom.operators.profiles import RollUp
+from creditloom.operators.type_sets import NameSet
 from creditloom.sources.filesystem import SharedPath
 from creditloom.sources.scratch import output_folder
 from creditloom.streaming.keyed_table import KeyedTable
-from creditloom.streaming.runner import catch_up_by_batch, read_stream
+from creditloom.streaming.runner import catch_up_by_batch, read_stream, setting_rejects_aside
 
+_MONTH_AND_TYPE = ["month_start", "enquiry_type"]
 
-def _maintain(summary: DataFrame, keys: Sequence[str], folder: SharedPath) -> DataFrame:
+
+def _maintain(
+    raw: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    folder: SharedPath,
+) -> DataFrame:
+    summary = summarize(accept_enquiries(raw))
     table = KeyedTable(folder / "table", keys, summary.schema)
-    catch_up_by_batch(summary, "update", table.upsert, folder)
+    with setting_rejects_aside(raw, ENQUIRIES, folder):
+        catch_up_by_batch(summary, "update", table.upsert, folder)
     return table.read()
 
 
+def _by_month(enquiries: DataFrame) -> DataFrame:
+    return (
+        enquiries.withColumn("month_start", F.trunc("enquiry_date", "month"))
+        .dropna(subset=_MONTH_AND_TYPE)
+        .groupBy(*_MONTH_AND_TYPE)
+        .agg(
+            F.count("*").alias("n_enquiries"),
+            F.coalesce(F.sum("enquiry_amt"), F.lit(0)).alias("amount_sum"),
+            F.max("enquiry_amt").alias("amount_max"),
+        )
+    )
+
+
 def stream_enquiry_profile(
     spark: SparkSession,
     data_dir: str,
@@ -31,9 +55,9 @@ def stream_enquiry_profile(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each train applicant's enquiry statistics and first and last calendar parts current."""
-    enquiries = accept_enquiries(read_stream(spark, data_dir, "train_enquiries", files_per_batch))
-    profiles = RollUp(ENQUIRIES, keys=["uid"]).profile(enquiries)
-    return _maintain(profiles, ["uid"], output_folder(spark, output_dir) / "enquiry_profile")
+    raw = read_stream(spark, data_dir, "train_enquiries", files_per_batch)
+    profile = RollUp(ENQUIRIES, ["uid"], NameSet(ENQUIRIES)).profile
+    return _maintain(raw, profile, ["uid"], output_folder(spark, output_dir) / "enquiry_profile")
 
 
 def stream_monthly_enquiries(
@@ -43,16 +67,6 @@ def stream_monthly_enquiries(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the number, sum and largest amount of train enquiries per month and type current."""
-    enquiries = accept_enquiries(read_stream(spark, data_dir, "train_enquiries", files_per_batch))
-    keys = ["month_start", "enquiry_type"]
-    monthly = (
-        enquiries.withColumn("month_start", F.trunc("enquiry_date", "month"))
-        .dropna(subset=keys)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_enquiries"),
-            F.coalesce(F.sum("enquiry_amt"), F.lit(0)).alias("amount_sum"),
-            F.max("enquiry_amt").alias("amount_max"),
-        )
-    )
-    return _maintain(monthly, keys, output_folder(spark, output_dir) / "monthly_enquiries")
+    raw = read_stream(spark, data_dir, "train_enquiries", files_per_batch)
+    folder = output_folder(spark, output_dir) / "monthly_enquiries"
+    return _maintain(raw, _by_month, _MONTH_AND_TYPE, folder)

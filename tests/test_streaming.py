@@ -1,5 +1,6 @@
 """Streams end with the batch result, however they are cut up, stopped and restarted."""
 
+import json
 import random
 from dataclasses import replace
 from pathlib import Path
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.learning import presets
-from creditloom.plans import ingest, scoring
+from creditloom.plans import features, ingest, scoring
 from creditloom.plans.inputs import cleaned_accounts
 from creditloom.settings import RUN_DATE
 from creditloom.sources.small import small_table
 from creditloom.sources.staging import StagedTables
+from creditloom.sources.versions import current_version
 from creditloom.statements import statement
 from creditloom.streaming import decisions, deliveries, enquiries
 from creditloom.streaming.account_stats import AccountStatsStore, stream_account_stats
+from creditloom.streaming.applicants import stream_applicant_table
+from creditloom.streaming.batch_log import BatchLog
 from creditloom.streaming.keyed_table import KeyedTable
 from tests.support import arrow_table, assert_same_rows, run_sql, stored_rows
 
@@ -41,17 +45,17 @@ class Arrivals:
             pq.write_table(rows, self._inbox / f"{no}.parquet")
 
 
-def stop_after_storing(monkeypatch, job, *arguments, **options):
+def stop_after_storing(monkeypatch, job, *arguments, sink=(KeyedTable, "upsert"), **options):
     """Run a job that dies once a batch is stored, before the stream can note that it was."""
-    upsert = KeyedTable.upsert
+    write = getattr(*sink)
 
-    def upsert_and_stop(table, changed, batch_id):
-        upsert(table, changed, batch_id)
+    def write_and_stop(table, changed, batch_id):
+        write(table, changed, batch_id)
         raise RuntimeError("stopped for the test")
 
     stopped = pytest.raises(StreamingQueryException, match="stopped for the test")
     with monkeypatch.context() as patch, stopped:
-        patch.setattr(KeyedTable, "upsert", upsert_and_stop)
+        patch.setattr(*sink, write_and_stop)
         job(*arguments, **options)
 
 
@@ -75,6 +79,27 @@ def test_summaries_survive_a_replayed_batch(
     arrivals.deliver(1, 2)
     assert_same_rows(job(*arguments, files_per_batch=1), run_sql(statement(expected), odd_dir))
 
+    refused = run_sql(statement("rejected_records"), odd_dir).to_pylist()
+    tables = [spark.read.parquet(str(path)) for path in Path(str(folder)).glob("*/rejected")]
+    set_aside = [row.row_id for table in tables for row in table.collect()]
+    assert sorted(set_aside) == sorted({r["row_id"] for r in refused if r["table_name"] == source})
+
+
+def test_the_streamed_applicant_table_equals_the_merged_one(
+    spark, small_dir, folder, tmp_path, monkeypatch
+):
+    arrivals = Arrivals(small_dir, "input_files", tmp_path / "in")
+    arguments = (spark, arrivals.data_dir, str(folder))
+    arrivals.deliver(0)
+    stop_after_storing(monkeypatch, stream_applicant_table, *arguments)
+    arrivals.deliver(1, 2)
+    found = stream_applicant_table(*arguments, files_per_batch=1)
+
+    ingest.deliveries_to_tables(spark, small_dir, str(folder))
+    assert_same_rows(
+        found, features.merged_applicants(spark, str(current_version(folder / "tables")))
+    )
+
 
 def test_account_files_are_staged_once(spark, odd_dir, folder, tmp_path):
     arrivals = Arrivals(odd_dir, "input_files", tmp_path / "in")
@@ -107,9 +132,8 @@ def test_applications_are_decided_once(spark, small_dir, folder, tmp_path, monke
     arguments = (spark, arrivals.data_dir, str(folder))
     arrivals.deliver(0)
     settings = replace(presets.MAIN, n_trees=5, min_child_weight=1)
-    stop_after_storing(
-        monkeypatch, decisions.stream_score_applicants, *arguments, settings=settings
-    )
+    job, sink = decisions.stream_score_applicants, (BatchLog, "append")
+    stop_after_storing(monkeypatch, job, *arguments, sink=sink, settings=settings)
     arrivals.deliver(1, 2)
     found = decisions.stream_score_applicants(*arguments, files_per_batch=1)
 
@@ -121,7 +145,7 @@ def test_applications_are_decided_once(spark, small_dir, folder, tmp_path, monke
 
 def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, folder):
     schema = schemas.schema(key=schemas.INT, value=schemas.INT)
-    table, expected = KeyedTable(folder, ["key"], schema, max_layers=2), {}
+    table, expected = KeyedTable(folder, ["key"], schema, max_layers=2, n_buckets=2), {}
     for batch_id in (5, 1, 2, 3, 4):
         changes = {batch_id: batch_id, batch_id + 1: None, 0: batch_id}
         table.upsert(small_table(spark, changes.items(), schema), batch_id)
@@ -129,7 +153,32 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, folder):
         assert sorted(table.read().collect()) == sorted(expected.items())
     table.upsert(small_table(spark, [(0, -1)], schema), 5)
     assert dict(table.read().collect()) == expected
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2 * 2
+    assert json.loads(
+        (current_version(folder) / "_contents.json").read_text()
+    )["batches"] == [[1, 5]]
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(spark, folder):
+    rows = spark.range(500).selectExpr("id AS key", "0 AS value")
+    table, one = KeyedTable(
+        folder, ["key"], rows.schema, max_layers=1, n_buckets=16
+    ), rows.where("key = 7")
+    table.upsert(rows, 0)
+    before = set(table.read().inputFiles())
+    assert len(before) == 16 and len(table.read(only=one).inputFiles()) == 1
+
+    table.upsert(one.withColumn("value", F.lit(1)), 1)
+    after = KeyedTable(folder, ["key"], rows.schema).read()
+    assert len(before ^ set(after.inputFiles())) == 2
+    assert dict(after.collect()) == dict.fromkeys(range(500), 0) | {7: 1}
+
+
+def test_a_second_decision_is_appended_and_a_replayed_one_is_not(spark, folder):
+    log = BatchLog(folder, schemas.schema(uid=schemas.TEXT, pred=schemas.INT))
+    for batch_id, pred in [(0, 0), (1, 1), (1, 1)]:
+        log.append(small_table(spark, [("A", pred)], log.schema), batch_id)
+    assert sorted(log.read().collect()) == [("A", 0), ("A", 1)]
 
 
 def test_merged_account_batches_equal_one_batch(spark, odd_dir, folder):
