@@ -34,7 +34,7 @@ from creditloom.llm.texts import (
 )
 from creditloom.sources.scratch import store
 
-# An n-gram is known by a fingerprint. Among 10 ** 12 of them, one lookup in 70,000 is a false match.
+# An n-gram is known by a fingerprint. Among 10 ** 12 of them, 1 lookup in 70,000 matches falsely.
 KEY_BITS = 56
 WORDS_PER_BLOCK = 1_500_000
 _WORDS_PER_SHARD = 1_500_000

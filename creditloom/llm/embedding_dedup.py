@@ -28,7 +28,9 @@ _TOP = 127
 # Far more than scaling a product in single precision can be off by.
 _ROUNDING_SLACK = 1e-5
 
-_CODED = "id long, digest binary, vector array<double>, code array<byte>, scale double, error double"
+_CODED = (
+    "id long, digest binary, vector array<double>, code array<byte>, scale double, error double"
+)
 
 
 def _in_range(vectors: np.ndarray) -> np.ndarray:
@@ -112,7 +114,8 @@ def near_duplicate_vectors(
 
     length = F.size("code").cast("long").alias("bucket")
     codes = items.distinct.select("id", "code", "scale", "error", length)
-    buckets = codes.groupBy("bucket").agg(F.ceil(F.count("*") / vectors_per_block).alias("n_blocks"))
+    n_blocks = F.ceil(F.count("*") / vectors_per_block).alias("n_blocks")
+    buckets = codes.groupBy("bucket").agg(n_blocks)
     members = lookup(codes, buckets, "bucket", buckets.count(), spread_by="id")
     screened = screen(members, partial(_may_reach, threshold))
     full = screened.join(items.distinct.select("id", "copies", "vector"), "id")

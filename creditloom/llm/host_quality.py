@@ -103,7 +103,10 @@ def _starts_of_repeats(windows: Column) -> Column:
 
 
 def _words_covered(starts: Column) -> Column:
-    own = F.transform(starts, lambda at, no: F.least(F.get(starts, no + 1) - at, F.lit(WINDOW_WORDS)))
+    def up_to_next(at: Column, no: Column) -> Column:
+        return F.least(F.get(starts, no + 1) - at, F.lit(WINDOW_WORDS))
+
+    own = F.transform(starts, up_to_next)
     return F.aggregate(own, F.lit(0), lambda total, n_words: total + n_words)
 
 

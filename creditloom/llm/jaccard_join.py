@@ -182,7 +182,9 @@ class ChosenPathJoin:
         while self.miss_probability(depths) > 1 - self.recall:
             likely = max(depths, default=_EXPECTED_DEPTH)
             n_runs = next(
-                n for n in count(1) if self.miss_probability(depths + n * [likely]) <= 1 - self.recall
+                n
+                for n in count(1)
+                if self.miss_probability(depths + n * [likely]) <= 1 - self.recall
             )
             by_level = self._follow_paths(sets, range(len(depths), len(depths) + n_runs))
             depths += n_runs * [len(by_level)]
@@ -200,7 +202,8 @@ class ChosenPathJoin:
         ended = []
         while True:
             placed = active.select("id", "size", F.explode(self._children()).alias("bucket"))
-            sizes = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
+            by_bucket = placed.groupBy("bucket")
+            sizes = by_bucket.agg(F.count("*").alias("n"), F.sum("size").alias("total"))
             shared = store(sizes.where("n > 1"))
             n_shared, n_large, n_in_large = shared.agg(
                 F.count("*"), F.count_if(is_large), F.sum(F.when(is_large, F.col("n")))
@@ -233,7 +236,8 @@ class ChosenPathJoin:
     def _alike_buckets(self, members: DataFrame) -> DataFrame:
         """The buckets whose children would hold about as many pairs as they do themselves."""
         names = [f"sample_{no}" for no in range(_SAMPLED_SETS)]
-        picks = [F.min_by("signature", F.xxhash64("bucket", "id", F.lit(n))).alias(n) for n in names]
+        turns = {name: F.xxhash64("bucket", "id", F.lit(name)) for name in names}
+        picks = [F.min_by("signature", turn).alias(name) for name, turn in turns.items()]
         sampled = members.groupBy("bucket").agg(*picks)
         alike = sampled.where(_mean_agreement(names) >= _ALIKE * self.threshold)
         return alike.select("bucket", F.lit(True).alias("is_alike"))

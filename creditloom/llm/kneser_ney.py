@@ -93,7 +93,7 @@ def cross_entropies(models: list[CharModel], texts: list[str]) -> tuple[np.ndarr
     lengths = np.diff(offsets)
     # Per level, the n-grams and the contexts to look up: each once and in order, for all models.
     lookups = [
-        [np.unique(_hash(part), return_inverse=True) for part in (distinct.T[-n:], distinct.T[-n:-1])]
+        [np.unique(_hash(distinct.T[-n:end]), return_inverse=True) for end in (None, -1)]
         for n in range(1, distinct.shape[1] + 1)
     ]
     bits = np.zeros((len(texts), len(models)))

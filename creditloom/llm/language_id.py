@@ -45,7 +45,8 @@ def _count_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             for _, texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], lang))):
                 distinct, numbers, _ = char_ngrams(texts, order)
                 symbols = distinct.astype(np.uint32).ravel()
-                ngrams = as_binaries(symbols, np.arange(len(distinct) + 1) * order).cast(pa.binary())
+                offsets = np.arange(len(distinct) + 1) * order
+                ngrams = as_binaries(symbols, offsets).cast(pa.binary())
                 columns = [pa.repeat(lang, len(distinct)), ngrams, np.bincount(numbers)]
                 yield pa.record_batch(columns, ["lang", "ngram", "n"])
 
@@ -64,7 +65,8 @@ def _sample(labelled: DataFrame, max_documents: int, seed: int) -> DataFrame:
 
 
 def _estimate_models(counted: DataFrame, order: int, max_ngrams: int) -> dict[str, CharModel]:
-    partial_counts = counted.mapInArrow(partial(_count_ngrams, order), "lang string, ngram binary, n long")
+    layout = "lang string, ngram binary, n long"
+    partial_counts = counted.mapInArrow(partial(_count_ngrams, order), layout)
     counts = partial_counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
     quota = max(max_ngrams // max(counted.where("place = 1").count(), 1), 1)

@@ -77,7 +77,8 @@ class _Features:
         return self.columns[self.offsets[no] : self.offsets[no + 1]]
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        product, is_filled = np.zeros((len(self.offsets) - 1, matrix.shape[1])), np.diff(self.offsets) > 0
+        is_filled = np.diff(self.offsets) > 0
+        product = np.zeros((len(is_filled), matrix.shape[1]))
         product[is_filled] = np.add.reduceat(matrix[self.columns], self.offsets[:-1][is_filled])
         return product
 
@@ -97,7 +98,12 @@ class _Templates:
     @classmethod
     def of(cls, templates: Mapping[str, Sequence[str]], vocabulary: np.ndarray) -> "_Templates":
         """An n-gram weighs less the more families use it, so a licence's name counts most."""
-        pairs = [(name, text) for name, own in templates.items() for t in own for text in _reworded(t)]
+        pairs = [
+            (name, text)
+            for name, own in templates.items()
+            for wording in own
+            for text in _reworded(wording)
+        ]
         families, texts = np.array([name for name, _ in pairs]), [text for _, text in pairs]
         features, has = _Features.of(texts, vocabulary), np.zeros((len(vocabulary), len(texts)))
         has[features.columns, owners(features.offsets)] = 1
@@ -108,13 +114,15 @@ class _Templates:
     def best_share(self, columns: np.ndarray, family: str | None = None) -> float:
         """The largest share of a wording, of one family or of any, that a text contains."""
         shares = self.weights[columns].sum(axis=0)
-        return round(float(shares.max(initial=0, where=family is None or self.families == family)), 6)
+        best = shares.max(initial=0, where=family is None or self.families == family)
+        return round(float(best), 6)
 
 
 def _sample_paragraphs(docs: DataFrame, limit: int, seed: int) -> list[str]:
     """One random paragraph each from up to `limit` random documents."""
     turn = seeded_hash(seed, "licences", "doc_id")
-    last_turn = docs.select(turn.alias("turn")).orderBy("turn").limit(limit).agg(F.max("turn")).first()
+    first_turns = docs.select(turn.alias("turn")).orderBy("turn").limit(limit)
+    last_turn = first_turns.agg(F.max("turn")).first()
     chosen = docs.where(turn <= F.lit(last_turn[0]))
 
     def pick(parts: Column) -> Column:
@@ -155,7 +163,9 @@ def _regress(
     examples = small_table(spark, rows, "label int, ngrams array<string>").coalesce(1)
     names = list(map(str, range(n_columns)))
     sparse = CountVectorizerModel.from_vocabulary(names, "ngrams", "features").transform(examples)
-    learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60)
+    learner = LogisticRegression(
+        family="multinomial", regParam=1e-4, standardization=False, maxIter=60
+    )
     model = learner.fit(sparse)
     return model.coefficientMatrix.toArray().T.copy(), model.interceptVector.toArray()
 
@@ -189,13 +199,17 @@ class LicenseScanner:
         templates = templates or wordings.TEMPLATES
         notices = {UNKNOWN: wordings.OTHER_LICENSES, **templates}
         by_class = {NONE: wordings.LOOKALIKES, **notices}
-        known = [text for own in by_class.values() for wording in own for text in _reworded(wording)]
+        known = [
+            text for own in by_class.values() for wording in own for text in _reworded(wording)
+        ]
         vocabulary = np.unique(_ngrams(known + wordings.CLOSINGS)[1])
         compared = _Templates.of(notices, vocabulary)
 
         sampled = _sample_paragraphs(docs, max_paragraphs, seed)
         features = _Features.of(sampled, vocabulary)
-        prose = [text for no, text in enumerate(sampled) if compared.best_share(features.row(no)) < 0.5]
+        prose = [
+            text for no, text in enumerate(sampled) if compared.best_share(features.row(no)) < 0.5
+        ]
         chance = random.Random(seed)
         jumbles = _jumbles([wording for own in notices.values() for wording in own], chance)
         examples = [(0, text) for text in [*prose, *jumbles, *_EXAMPLES_PER_WORDING * [""]]] + [
@@ -208,7 +222,8 @@ class LicenseScanner:
         del examples[::_CALIBRATE_EVERY]
         labels, texts = zip(*examples)
 
-        fitted = _regress(docs.sparkSession, _Features.of(texts, vocabulary), labels, len(vocabulary))
+        training = _Features.of(texts, vocabulary)
+        fitted = _regress(docs.sparkSession, training, labels, len(vocabulary))
         raw = cls(list(by_class), vocabulary, *fitted, compared)
         logits = raw._logits(_Features.of(held, vocabulary))
         return replace(raw, sharpness=fit_sharpness(logits, np.array(held_labels)))
@@ -255,5 +270,6 @@ class LicenseScanner:
             share = self.templates.best_share(features.row(no), self.classes[best])
             stands = chances[no, best] >= self.min_probability and share >= self.min_template_share
             (text_no, start), family = places[no], self.classes[best] if stands else UNKNOWN
-            found[text_no].append((start, start + len(paragraphs[no]), family, chances[no, best], share))
+            end = start + len(paragraphs[no])
+            found[text_no].append((start, end, family, chances[no, best], share))
         return [found]

@@ -139,7 +139,8 @@ class Items:
         """
         rows = store(rows.where("id IS NOT NULL"))
         members = rows.groupBy("id").agg(F.min("digest").alias("digest"))
-        firsts = members.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        by_digest = members.groupBy("digest")
+        firsts = by_digest.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         distinct = rows.join(firsts.hint("shuffle_hash"), ["id", "digest"])
         return cls(members, store(distinct.dropDuplicates(["id", "digest"])))
 

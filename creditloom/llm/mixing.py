@@ -42,7 +42,8 @@ def repeating_weights(pattern: Sequence[float]) -> Weighting:
         order = [F.asc_nulls_last("source")]
         placed = prefix_sums(sources.withColumn("n", F.lit(1)), order, ["n"])
         turn = (F.col("n_before") % len(pattern)).cast("int")
-        return placed.select(*sources.columns, F.lit(list(map(float, pattern)))[turn].alias("weight"))
+        weight = F.lit(list(map(float, pattern)))[turn]
+        return placed.select(*sources.columns, weight.alias("weight"))
 
     return weigh
 

@@ -65,7 +65,10 @@ class Pieces:
         self.scores[is_usable] = stored
         self.scores = np.rint(self.scores / _SCORE_UNIT) * _SCORE_UNIT
 
-        surfaces = [name.replace(SPACE, " ").encode() * plain for name, plain in zip(names, is_plain.tolist())]
+        surfaces = [
+            name.replace(SPACE, " ").encode() if plain else b""
+            for name, plain in zip(names, is_plain)
+        ]
         surfaces[self.unknown_id] = model.decode([self.unknown_id]).encode()
         for byte, no in self.byte_ids.items():
             surfaces[no] = bytes([byte])
@@ -219,7 +222,7 @@ class PieceCodec:
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
-    """Write out the result of `encode` in full: (doc_id, place, score, ids), the best in place 1."""
+    """The result of `encode` in full: (doc_id, place, score, ids), with the best in place 1."""
 
     def apply(ids: Column, edit: Column) -> Column:
         before, after = F.slice(ids, 1, edit["start"]), F.slice(ids, edit["end"] + 1, F.size(ids))

@@ -85,9 +85,11 @@ class _ClauseReader:
         breaks = np.flatnonzero(np.isin(words.codes, _CLAUSE_ENDS, kind="sort"))
         bounds = np.append(0, np.searchsorted(words.starts, breaks))
         found = [[] for _ in words.offsets[1:]]
-        for no in np.unique(np.searchsorted(bounds, np.flatnonzero(self._can_match[entries]), "right")):
+        triggers = np.flatnonzero(self._can_match[entries])
+        for no in np.unique(np.searchsorted(bounds, triggers, "right")):
             clause = range(bounds[no - 1], bounds[no])
-            symbols, weights = zip(*self._tape(words, entries, clause, breaks[no - 2] if no > 1 else 0))
+            last_break = breaks[no - 2] if no > 1 else 0
+            symbols, weights = zip(*self._tape(words, entries, clause, last_break))
             arcs = zip(self._grammar.run(symbols), weights)
             if total := sum(arc.weight * weight for arc, weight in arcs if arc.output == MATCH):
                 text_no = np.searchsorted(words.offsets, clause[0], "right") - 1
@@ -129,7 +131,8 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, joined = split_words(texts), "\n".join(texts)
             numbers, witnesses = factorize(words.hashes)
             pairs, uses = np.unique(owners(words.offsets) << 32 | numbers, return_counts=True)
-            is_toxic, uses = batch["toxic"][span].to_numpy()[pairs >> 32], uses.clip(max=_USES_PER_DOCUMENT)
+            is_toxic = batch["toxic"][span].to_numpy()[pairs >> 32]
+            uses = uses.clip(max=_USES_PER_DOCUMENT)
             tallies = [
                 np.bincount(pairs & 0xFFFFFFFF, amount, len(witnesses)).astype(np.int64)
                 for amount in (uses * is_toxic, uses * (1 - is_toxic), is_toxic)
@@ -204,7 +207,8 @@ class ToxicityScorer:
         """
         valid = labels.where("toxic IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi")
         labels = store(valid.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
-        class_sizes = np.array(labels.agg(*(F.count_if(F.col("toxic") == c) for c in (0, 1))).first())
+        counts = labels.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)")
+        class_sizes = np.array(counts.first())
         if not class_sizes.all():
             return cls.untrained()
         sample = _sample(docs, labels, max_per_class, seed)

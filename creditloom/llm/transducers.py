@@ -1,4 +1,4 @@
-"""Deterministic weighted transducers that write one symbol per symbol read, and their composition."""
+"""Deterministic weighted transducers that write a symbol per symbol read, and their composition."""
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import NamedTuple

@@ -39,8 +39,12 @@ CLASHING = """key size score kept id row count n words lines host digest set fou
 
 def prose(chance: random.Random, n_words: int, lang: str = "aa") -> str:
     """Sentences of invented words."""
-    words = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(n_words))
-    return "".join(word + chance.choice([" "] * 10 + [", ", ". ", ".\n"]) for word in words).rstrip()
+    words = (
+        "".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(n_words)
+    )
+    return "".join(
+        word + chance.choice([" "] * 10 + [", ", ". ", ".\n"]) for word in words
+    ).rstrip()
 
 
 def words_of(text: str | None) -> list[str]:

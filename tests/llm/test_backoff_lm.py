@@ -42,7 +42,9 @@ def scored_by_hand(rows, model: StupidBackoff, corpus=None) -> list[dict]:
             return model.backoff * shorter, n
 
         scores = [score(words[max(at - model.order, 0) : at]) for at in range(1, len(words) + 1)]
-        total, matched = sum(math.log10(value) for value, _ in scores), Counter(n for _, n in scores)
+        total, matched = sum(math.log10(value) for value, _ in scores), Counter(
+            n for _, n in scores
+        )
         expected.append(
             {
                 "doc_id": doc_id,
@@ -80,13 +82,17 @@ def test_another_corpus_gives_the_counts(spark):
     assert expected[2]["perplexity"] < expected[0]["perplexity"] < expected[1]["perplexity"]
 
     counts = ngram_counts([text for _, text in corpus], 3)
-    listed = Counter((row.n, row["count"]) for row in model.counts(documents(spark, corpus)).collect())
+    listed = Counter(
+        (row.n, row["count"]) for row in model.counts(documents(spark, corpus)).collect()
+    )
     assert listed == Counter((len(ngram), count) for ngram, count in counts.items() if ngram)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "all alone")]], ids=["none", "null", "one"])
 def test_with_nothing_to_count(spark, rows):
-    assert_same_rows(StupidBackoff().score(documents(spark, rows)), scored_by_hand(rows, StupidBackoff()))
+    assert_same_rows(
+        StupidBackoff().score(documents(spark, rows)), scored_by_hand(rows, StupidBackoff())
+    )
 
 
 def test_the_job_on_sample_documents(spark, small_dir):

@@ -34,7 +34,9 @@ def test_links_are_exact_across_tiles_also_within_rounding_of_the_threshold(spar
         vectors.append(at_cosine(chance, vectors[-1], 0.91))
     units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     ids = chance.permutation(len(vectors)) - 50
-    expected = components(ids.tolist(), ids[np.argwhere(np.triu(units @ units.T >= 0.9, 1))].tolist())
+    expected = components(
+        ids.tolist(), ids[np.argwhere(np.triu(units @ units.T >= 0.9, 1))].tolist()
+    )
     rows = zip(ids.tolist(), np.array(vectors).tolist())
     assert found_for(spark, rows, vectors_per_block=100) == expected
 
@@ -43,7 +45,9 @@ def test_links_are_exact_across_tiles_also_within_rounding_of_the_threshold(spar
 def test_the_error_bound_holds_and_is_tight_enough_to_be_of_use(dimension):
     vectors = np.random.default_rng(dimension).standard_t(3, size=(200, dimension))
     codes, scales, errors = quantise(vectors)
-    units, rounded = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), codes * scales[:, np.newaxis]
+    units, rounded = vectors / np.linalg.norm(
+        vectors, axis=1, keepdims=True
+    ), codes * scales[:, np.newaxis]
     bound = np.add.outer(errors, errors) + np.outer(errors, errors)
     assert (np.abs(units @ units.T - rounded @ rounded.T) <= bound + 1e-12).all()
     assert codes.dtype == np.int8 and np.median(bound) < 0.06
@@ -53,7 +57,9 @@ def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [*enumerate(2 * unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1.0, 0.0])]
     rows += [(21, [1e300, -0.0]), (22, [1e-300, 1e-302]), (23, [1.0, 0.0, 0.0]), (24, [-1.0, 0.0])]
-    assert found_for(spark, rows) == components([*range(12), *range(20, 25)], [(20, 21), (20, 22), (21, 22)])
+    assert found_for(spark, rows) == components(
+        [*range(12), *range(20, 25)], [(20, 21), (20, 22), (21, 22)]
+    )
 
 
 def test_an_empty_table(spark):

@@ -35,14 +35,20 @@ def test_slices_are_bounded_and_never_cut_an_item():
 
 def test_a_lookup_spreads_a_hot_key_and_matches_null(spark, as_if_large):
     rows = spark.range(6000).selectExpr("id", "IF(id < 4000, 0, nullif(id % 5, 4)) AS key")
-    table = small_table(spark, [(0, "hot"), (1, "rare"), (None, "null"), (9, "unused")], "key long, v string")
+    table = small_table(
+        spark, [(0, "hot"), (1, "rare"), (None, "null"), (9, "unused")], "key long, v string"
+    )
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        found = lookup(rows, table, "key", 4, "id").withColumn("task", F.spark_partition_id()).collect()
+        found = lookup(rows, table, "key", 4, "id").withColumn(
+            "task", F.spark_partition_id()
+        ).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert sorted(row.id for row in found) == list(range(6000))
-    assert {row[1:3] for row in found} == {(0, "hot"), (1, "rare"), (2, None), (3, None), (None, "null")}
+    assert {row[1:3] for row in found} == {
+        (0, "hot"), (1, "rare"), (2, None), (3, None), (None, "null")
+    }
     assert np.bincount([row.task for row in found]).max() < 1000
 
 
@@ -55,15 +61,25 @@ def test_prefix_sums_do_not_gather_the_rows_in_one_task(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert [row.n_before for row in sorted(summed.collect())] == [0, *accumulate(amounts)][:-1]
-    assert len(summed.inputFiles()) > 1 and re.search(r"hashpartitioning\(range_no", physical_plan(summed))
+    assert len(summed.inputFiles()) > 1 and re.search(
+        r"hashpartitioning\(range_no", physical_plan(summed)
+    )
 
 
 def test_components_of_a_long_chain_a_hub_and_loops(spark):
     chain = random.Random(2).sample(range(100, 200), 60)
-    links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(-5, 40)), (50, 50), (60, 61), (61, 60)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((999, leaf) for leaf in range(-5, 40)),
+        (50, 50),
+        (60, 61),
+        (61, 60),
+    ]
     expected = components({node for link in links for node in link}, links)
     found = connected_components(small_table(spark, links, "a long, b long")).collect()
-    assert sorted(found) == sorted((node, root) for node, (root, _) in expected.items() if node != root)
+    assert sorted(found) == sorted(
+        (node, root) for node, (root, _) in expected.items() if node != root
+    )
 
 
 def test_temperature_scaling_undoes_overconfidence():
@@ -78,5 +94,7 @@ def test_logistic_regression_finds_the_slopes_and_stays_finite_on_separable_rows
     chance = np.random.default_rng(4)
     features = np.column_stack([np.ones(5000), chance.normal(size=5000)])
     labels = chance.random(5000) < sigmoid(features @ [-1.0, 2.0])
-    assert np.allclose(fit_logistic(features, labels, np.ones(5000), np.zeros(2), 1), [-1, 2], atol=0.15)
+    assert np.allclose(
+        fit_logistic(features, labels, np.ones(5000), np.zeros(2), 1), [-1, 2], atol=0.15
+    )
     assert 5 < fit_logistic(features, features[:, 1] > 0, np.ones(5000), np.zeros(2), 1)[1] < 50

@@ -4,9 +4,7 @@ import random
 import re
 from collections import Counter
 
-import duckdb
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from creditloom.llm import jobs
@@ -14,7 +12,7 @@ from creditloom.llm.host_quality import ANY_RULE, BetaPrior, domain, judge_quali
 from creditloom.llm.statements import DOCUMENT_QUALITY_SQL
 from creditloom.sources.small import small_table
 from tests.llm.corpora import documents, odd_documents, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 
 def counted_by_hand(doc_id: int | None, text: str | None) -> dict:
@@ -22,7 +20,9 @@ def counted_by_hand(doc_id: int | None, text: str | None) -> dict:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     times = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(8)}
+    covered = {
+        at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(8)
+    }
     return {
         "doc_id": doc_id,
         "n_words": len(words),
@@ -66,9 +66,13 @@ def test_a_host_falls_by_evidence_and_takes_its_passing_pages_along(spark, as_if
 
     mean, strength = verdicts.priors[ANY_RULE]
     assert mean == pytest.approx((12 * 2 / 40 + 40 / 44 + 2 / 3) / 14)
-    assert hosts["unlucky.example"].any_rule_rate == pytest.approx((2 + mean * strength) / (3 + strength))
+    assert hosts["unlucky.example"].any_rule_rate == pytest.approx(
+        (2 + mean * strength) / (3 + strength)
+    )
     kept = Counter(row.host for row in verdicts.documents.collect() if row.kept)
-    assert [kept[host] for host in ("spam.example", "unlucky.example", "site0.example", None)] == [0, 1, 38, 1]
+    assert [
+        kept[host] for host in ("spam.example", "unlucky.example", "site0.example", None)
+    ] == [0, 1, 38, 1]
 
 
 def test_the_prior_is_recovered_from_hosts_drawn_from_it():
@@ -98,9 +102,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_equals_its_statement(spark, small_dir):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
-        expected = pa.table(database.sql(DOCUMENT_QUALITY_SQL))
+    expected = run_sql(DOCUMENT_QUALITY_SQL, small_dir)
     assert_same_rows(jobs.document_quality(spark, small_dir), expected)
 
 

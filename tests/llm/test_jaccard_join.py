@@ -11,7 +11,14 @@ import pytest
 from creditloom.llm import jobs
 from creditloom.llm.jaccard_join import ChosenPathJoin
 from creditloom.llm.shingles import overlaps, shingle_sets, signatures
-from tests.llm.corpora import components, documents, odd_documents, prose, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    components,
+    documents,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import stored_rows
 
 
@@ -23,7 +30,9 @@ def shingles(text: str | None) -> set[tuple]:
 def by_all_pairs(rows, threshold: float = 0.8) -> dict[int, tuple[int, int]]:
     sets = {doc_id: shingles(text) for doc_id, text in rows if doc_id is not None}
     pairs = combinations([item for item in sets.items() if item[1]], 2)
-    return components(sets, [(a, b) for (a, x), (b, y) in pairs if len(x & y) / len(x | y) >= threshold])
+    return components(
+        sets, [(a, b) for (a, x), (b, y) in pairs if len(x & y) / len(x | y) >= threshold]
+    )
 
 
 def classes_of(found) -> dict[int, tuple[int, int]]:
@@ -59,7 +68,13 @@ def test_crowds_chains_and_shared_passages_with_tiny_buckets(spark, as_if_large)
 def test_odd_rows_and_ties_at_the_threshold(spark):
     # 40 of 50 shingles are a similarity of exactly 0.8, and 39 of 50 just miss it.
     rows = [(1, numbered(0, 54)), (2, numbered(0, 44)), (3, numbered(11, 54))]
-    rows += [(4, "Two  words"), (5, "two\nWORDS"), (6, "two words more"), *odd_documents(100), *odd_documents(200)]
+    rows += [
+        (4, "Two  words"),
+        (5, "two\nWORDS"),
+        (6, "two words more"),
+        *odd_documents(100),
+        *odd_documents(200),
+    ]
     docs, expected = with_clashing_columns(documents(spark, rows)), by_all_pairs(rows)
     assert [expected[no] for no in range(1, 7)] == [(1, 1), (1, 1), (3, 0), (4, 1), (4, 1), (6, 0)]
     assert classes_of(ChosenPathJoin().classes(docs)) == expected
@@ -73,7 +88,11 @@ def test_odd_rows_and_ties_at_the_threshold(spark):
 
 
 def test_few_runs_still_reach_the_recall_that_they_promise(spark):
-    rows = [(2 * no + side, numbered(100 * no, 100 * no + 44 + 10 * side)) for no in range(600) for side in (0, 1)]
+    rows = [
+        (2 * no + side, numbered(100 * no, 100 * no + 44 + 10 * side))
+        for no in range(600)
+        for side in (0, 1)
+    ]
     found = classes_of(ChosenPathJoin(recall=0.6).classes(documents(spark, rows)))
     assert 0.6 < np.mean([n_links for _, n_links in found.values()]) < 1
     assert all(class_id // 2 == doc_id // 2 for doc_id, (class_id, _) in found.items())
@@ -83,11 +102,15 @@ def test_misses_grow_with_depth_and_shrink_with_runs():
     join = ChosenPathJoin()
     assert join.miss_probability([1]) == pytest.approx(0.75 * 0.2 + 0.25 * 0.2**2, abs=1e-3)
     assert join.miss_probability([]) == pytest.approx(1)
-    assert join.miss_probability([9, 9]) > join.miss_probability([3, 3]) > join.miss_probability([3] * 3)
+    assert join.miss_probability([9, 9]) > join.miss_probability([3, 3]) > join.miss_probability(
+        [3] * 3
+    )
 
 
 def test_signatures_agree_as_often_as_the_sets_do():
-    texts = [numbered(100 * no + shift, 100 * no + 34 + shift) for no in range(100) for shift in (0, 10)]
+    texts = [
+        numbered(100 * no + shift, 100 * no + 34 + shift) for no in range(100) for shift in (0, 10)
+    ]
     tokens = signatures(shingle_sets(texts, 5), seed=1)
     agreement = (tokens[::2] == tokens[1::2]).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.5, abs=0.015) and agreement.std() < 0.055

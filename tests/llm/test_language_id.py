@@ -17,7 +17,9 @@ from tests.support import stored_rows
 
 
 def ngrams_of(text: str, order: int) -> list[str]:
-    symbols = " " * (order - 1) + "".join(word + " " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    symbols = " " * (order - 1) + "".join(
+        word + " " for word in re.findall(r"[^\W\d_]+", text.lower())
+    )
     return [symbols[at : at + order] for at in range(len(symbols) - order + 1)]
 
 
@@ -52,14 +54,18 @@ def test_cross_entropies_follow_the_definition(order):
 
 
 def identified(identifier: LanguageIdentifier, docs) -> list:
-    return docs.select("*", identifier.identify().alias("result")).select("text", "lang", "result.*").collect()
+    return docs.select("*", identifier.identify().alias("result")).select(
+        "text", "lang", "result.*"
+    ).collect()
 
 
 @pytest.fixture(scope="module")
 def identifier(spark) -> LanguageIdentifier:
     chance = random.Random(1)
     langs = ["aa"] * 900 + ["bb"] * 100 + ["cc"] * 3
-    rows = [(no, prose(chance, chance.randint(3, 120), lang), lang) for no, lang in enumerate(langs)]
+    rows = [
+        (no, prose(chance, chance.randint(3, 120), lang), lang) for no, lang in enumerate(langs)
+    ]
     rows += [*odd_documents(2000), (3000, "123", "digits"), (None, "ghost", "ghost")]
     return LanguageIdentifier.fit(with_clashing_columns(documents(spark, rows)), max_documents=150)
 
@@ -92,9 +98,13 @@ def test_unknown_languages_are_rejected_and_texts_without_letters_undetermined(s
 
 def test_with_one_example_or_none(spark):
     texts = documents(spark, [(1, "kalo mitu"), (2, "漢字漢字漢字漢字" * 20)])
-    nothing, one = (LanguageIdentifier.fit(documents(spark, rows)) for rows in ([], [(1, "ka lo", "aa")]))
+    nothing, one = (
+        LanguageIdentifier.fit(documents(spark, rows)) for rows in ([], [(1, "ka lo", "aa")])
+    )
     assert [row.lang_pred for row in identified(nothing, texts)] == ["und", "und"]
-    assert [(row.lang_pred, row.rejected) for row in identified(one, texts)] == [("aa", False), ("aa", True)]
+    assert [(row.lang_pred, row.rejected) for row in identified(one, texts)] == [
+        ("aa", False), ("aa", True)
+    ]
     assert identified(one, documents(spark, [])) == []
 
 
@@ -103,5 +113,9 @@ def test_held_out_sample_documents_are_recognised_and_never_learned_from(spark,
     held = [row for row in jobs.document_languages(spark, small_dir).collect() if row.held_out]
     assert len(held) > 30 and np.mean([row.lang_pred == langs[row.doc_id] for row in held]) > 0.97
 
-    secret = F.when(F.col("doc_id").isin([row.doc_id for row in held]), "secret").otherwise(F.col("lang"))
-    assert "secret" not in jobs.fit_languages(jobs.read_documents(spark, small_dir).withColumn("lang", secret)).languages
+    secret = F.when(
+        F.col("doc_id").isin([row.doc_id for row in held]), "secret"
+    ).otherwise(F.col("lang"))
+    assert "secret" not in jobs.fit_languages(
+        jobs.read_documents(spark, small_dir).withColumn("lang", secret)
+    ).languages

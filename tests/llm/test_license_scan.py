@@ -15,7 +15,8 @@ NOTICES = {
     "// THIS TOOL IS PROVIDED UNDER THE MIT LICENSE.": "mit",
     "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this "
     "software and associated documentation\n# files, to deal in it.": "mit",
-    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted.": "bsd",
+    "Redistribution and use in source and binary forms, with or without\n"
+    "modification, are permitted.": "bsd",
     "You may share it under the GNU General Public License v2.": "gpl",
     "You may share it under the GNU Lesser General Public License v2.": "lgpl",
     "The server comes under the GNU Affero General Public License.": "agpl",
@@ -45,13 +46,18 @@ def test_families_and_spans_of_unseen_wordings(spark, scanner):
     found = sorted(scanner.scan(documents(spark, enumerate(texts))).collect())
     assert dict(zip(NOTICES, (row.license for row in found))) == NOTICES
     for text, notice, row in zip(texts, NOTICES, found):
-        assert [text[own.start : own.end] for own in row.notices] == [notice] * (row.license != "none")
-        assert all(0 <= own.probability <= 1 and 0 <= own.template_share <= 1 for own in row.notices)
+        assert [text[own.start : own.end] for own in row.notices] == [notice] * (
+            row.license != "none"
+        )
+        assert all(
+            0 <= own.probability <= 1 and 0 <= own.template_share <= 1 for own in row.notices
+        )
 
 
 def test_every_notice_of_a_very_long_text_is_found(spark, scanner):
     filler = prose(random.Random(3), 100_000)
-    text = f"Licensed under the Odd License.\n{filler}.\nReleased under the MIT License.\r\n{filler} all rights reserved"
+    text = f"Licensed under the Odd License.\n{filler}.\nReleased under the MIT License.\r\n"
+    text += f"{filler} all rights reserved"
     (found,) = scanner.scan(documents(spark, [(1, text)])).collect()
     assert [notice.family for notice in found.notices] == ["unknown", "mit", "proprietary"]
     assert (found.license, found.families) == ("mit", ["mit", "proprietary", "unknown"])
@@ -65,17 +71,36 @@ def test_odd_rows_have_no_licence(spark, scanner):
 
 
 def test_own_templates_and_an_empty_corpus(spark):
-    templates = {"house": ["Licensed under the House Rules for internal circulation"], "beer": ["Buy me a beer in return"]}
+    templates = {
+        "house": ["Licensed under the House Rules for internal circulation"],
+        "beer": ["Buy me a beer in return"],
+    }
     scanner = LicenseScanner.fit(documents(spark, []), templates)
-    texts = ["Available under the House Rules for internal circulation only.", "So buy me a beer in return!", "Hello."]
-    assert [row.license for row in scanner.scan(documents(spark, enumerate(texts))).collect()] == ["house", "beer", "none"]
+    texts = [
+        "Available under the House Rules for internal circulation only.",
+        "So buy me a beer in return!",
+        "Hello.",
+    ]
+    assert [row.license for row in scanner.scan(documents(spark, enumerate(texts))).collect()] == [
+        "house", "beer", "none"
+    ]
 
 
 def test_the_job_on_sample_documents(spark, medium_dir):
-    marks = {"Apache": "apache", "MIT L": "mit", "GNU": "gpl", "BY-NC": "cc-by-nc", "rights reserved": "proprietary"}
+    marks = {
+        "Apache": "apache",
+        "MIT L": "mit",
+        "GNU": "gpl",
+        "BY-NC": "cc-by-nc",
+        "rights reserved": "proprietary",
+    }
     expected = {
-        row["doc_id"]: next((family for mark, family in marks.items() if mark in row["text"]), "none")
+        row["doc_id"]: next(
+            (family for mark, family in marks.items() if mark in row["text"]), "none"
+        )
         for row in stored_rows(medium_dir, "documents")
     }
     assert len(set(expected.values())) == 6
-    assert dict(jobs.document_licenses(spark, medium_dir).select("doc_id", "license").collect()) == expected
+    assert dict(
+        jobs.document_licenses(spark, medium_dir).select("doc_id", "license").collect()
+    ) == expected

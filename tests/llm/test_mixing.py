@@ -18,7 +18,11 @@ def reshared(sizes: dict, weights: dict, total: float, max_epochs: float) -> dic
         rest = {source: weight for source, weight in weights.items() if source not in full}
         left = total - sum(full.values())
         targets = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
-        over = {s: max_epochs * sizes[s] for s, target in targets.items() if target > max_epochs * sizes[s]}
+        over = {
+            s: max_epochs * sizes[s]
+            for s, target in targets.items()
+            if target > max_epochs * sizes[s]
+        }
         if not over:
             return full | targets
         full |= over
@@ -34,10 +38,20 @@ def words_by_source(rows) -> Counter:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     chance = random.Random(1)
-    sources = chance.choices(["big", "Tiny", "b", "é", "😀", "￮", "", None], [40, 1, 9, 4, 9, 6, 5, 8], k=400)
-    made = [(no, prose(chance, chance.randint(1, 40)), None, source) for no, source in enumerate(sources)]
+    sources = chance.choices(
+        ["big", "Tiny", "b", "é", "😀", "￮", "", None], [40, 1, 9, 4, 9, 6, 5, 8], k=400
+    )
+    made = [
+        (no, prose(chance, chance.randint(1, 40)), None, source)
+        for no, source in enumerate(sources)
+    ]
     odd = [(*row, None, "b") for row in odd_documents(1000)]
-    return [*made, *odd, (2000, None, None, "void"), *[(3000, "all the\nsame  row", None, "twins")] * 200]
+    return [
+        *made,
+        *odd,
+        (2000, None, None, "void"),
+        *[(3000, "all the\nsame  row", None, "twins")] * 200,
+    ]
 
 
 def test_sources_give_exactly_their_targets(spark, rows):
@@ -49,9 +63,13 @@ def test_sources_give_exactly_their_targets(spark, rows):
 
     shares = jobs.training_mix(documents(spark, rows)).shares
     found, taken, n_cut = shares.collect(), Counter(), Counter()
-    assert Counter(row[:2] for row in found) == Counter((row[0], len(words_of(row[1]))) for row in rows)
+    assert Counter(row[:2] for row in found) == Counter(
+        (row[0], len(words_of(row[1]))) for row in rows
+    )
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
         n_cut[row.source] += row.taken % max(row.size, 1) > 0
@@ -71,7 +89,9 @@ def test_the_mixed_texts_hold_the_planned_words_and_all_columns(spark, rows, as_
 
     texts, found = {row[0]: row[1] for row in rows}, Counter()
     for row in mixed.collect():
-        assert texts[row.doc_id].startswith(row.text) and row["a.b"] == "my a.b" and row.key == "my key"
+        assert texts[
+            row.doc_id
+        ].startswith(row.text) and row["a.b"] == "my a.b" and row.key == "my key"
         assert row.source != "é"
         found[row.doc_id] += len(words_of(row.text))
     assert mixed.dtypes == docs.dtypes and found == planned
@@ -81,7 +101,11 @@ def test_the_mixed_texts_hold_the_planned_words_and_all_columns(spark, rows, as_
 def test_the_order_is_random_and_follows_the_seed(spark):
     docs = documents(spark, [(no, "word", None, "only") for no in range(600)])
     first, second = (
-        {row.doc_id for row in plan_mix(docs, named_weights({"only": 1}), 0.5, seed=seed).shares.collect() if row.taken}
+        {
+            row.doc_id
+            for row in plan_mix(docs, named_weights({"only": 1}), 0.5, seed=seed).shares.collect()
+            if row.taken
+        }
         for seed in (1, 2)
     )
     assert len(first) == len(second) == 300 and 110 < len(first & second) < 190

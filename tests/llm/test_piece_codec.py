@@ -34,7 +34,12 @@ def best_scores(text: str, ids: dict[str, int], scores, unknown_id: int, n: int)
     for end in range(1, len(text) + 1):
         arcs = [(start, ids.get(text[start:end])) for start in range(max(end - 20, 0), end - 1)]
         arcs.append((end - 1, ids.get(text[end - 1], unknown_id)))
-        totals = [before + scores[piece] for start, piece in arcs if piece is not None for before in best[start]]
+        totals = [
+            before + scores[piece]
+            for start, piece in arcs
+            if piece is not None
+            for before in best[start]
+        ]
         best.append(sorted(totals, reverse=True)[:n])
     return best[-1]
 
@@ -43,7 +48,9 @@ def best_scores(text: str, ids: dict[str, int], scores, unknown_id: int, n: int)
 @given(st.lists(st.text("abc", min_size=1, max_size=6), min_size=1, max_size=3), st.randoms())
 def test_the_search_lists_every_path_once_and_best_first_despite_ties(spans, chance):
     names = ["?", "a", "b", "aa", "ab", "ba", "aab", "bcb", "aaaa"]
-    ids, scores = {name: no for no, name in enumerate(names) if no}, -1.0 * np.array(chance.choices([1, 2, 3], k=9))
+    ids, scores = {name: no for no, name in enumerate(names) if no}, -1.0 * np.array(
+        chance.choices([1, 2, 3], k=9)
+    )
     codes, offsets = code_points(spans, end="")
     lattice = Lattice.forward(PieceIndex(ids, 0).arcs(codes, offsets), offsets, scores)
     found = list(lattice.paths(range(len(spans))))
@@ -62,7 +69,9 @@ def test_n_best_of_whole_texts(spark, codec, pieces):
     found = segmentations(codec.encode(documents(spark, enumerate(texts)), n_best=6)).collect()
     for doc_id, text in enumerate(texts):
         own = sorted(row for row in found if row.doc_id == doc_id)
-        expected = best_scores(pieces.model.normalize(text), pieces.ids, pieces.scores, pieces.unknown_id, 6)
+        expected = best_scores(
+            pieces.model.normalize(text), pieces.ids, pieces.scores, pieces.unknown_id, 6
+        )
         assert [row.score for row in own] == expected
         assert len({tuple(row.ids) for row in own}) == len(own)
         assert {pieces.model.decode(row.ids) for row in own} == {text}
@@ -71,7 +80,9 @@ def test_n_best_of_whole_texts(spark, codec, pieces):
 
 
 def test_odd_and_very_long_texts_come_back(spark, codec):
-    rows = [*odd_documents(10), (1, prose(random.Random(2), 150_000)), (2, " <s> <0x41> "), (3, "a▁b")]
+    rows = [
+        *odd_documents(10), (1, prose(random.Random(2), 150_000)), (2, " <s> <0x41> "), (3, "a▁b")
+    ]
     encoded = codec.encode(with_clashing_columns(documents(spark, rows)))
     found = encoded.select("doc_id", codec.decode("ids"), "lossless").collect()
     # The model writes a space as ▁, so that one character cannot come back.
@@ -83,7 +94,9 @@ def test_odd_and_very_long_texts_come_back(spark, codec):
 def test_any_ids_decode_as_in_the_library(spark, codec, pieces):
     chance = random.Random(3)
     lists = [chance.choices(range(259, 32_000), k=8) for _ in range(50)]
-    lists += [[], [1, *pieces.model.encode("  two 😀\n"), 2], [0, 272], [272, 0], [1, 2], [3 + 0xFF, 272]]
+    lists += [
+        [], [1, *pieces.model.encode("  two 😀\n"), 2], [0, 272], [272, 0], [1, 2], [3 + 0xFF, 272]
+    ]
     table = small_table(spark, zip([*lists, None, [272, None, -1, 10**6]]), "ids array<int>")
     expected = [*map(pieces.model.decode, lists), None, pieces.model.decode([272, 0, 0, 0])]
     assert [row[0] for row in table.select(codec.decode()).collect()] == expected

@@ -16,22 +16,34 @@ CLEAN, TOXIC, FOREIGN, COPIES = range(150), range(200, 230), range(300, 303), ra
 
 
 def write_corpus(spark, folder, rows, labels) -> str:
-    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr(
+        "*", "bigint(length(text)) AS n_chars"
+    )
     docs.write.parquet(str(folder / "documents.parquet"))
-    small_table(spark, labels, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
+    small_table(spark, labels, "doc_id long, toxic int").write.parquet(
+        str(folder / "labels.parquet")
+    )
     return str(folder)
 
 
 @pytest.fixture(scope="module")
 def planted_dir(spark, tmp_path_factory) -> str:
     chance = random.Random(1)
-    rows = [(no, prose(chance, 120, lang), lang, f"s{no % 4}") for no, lang in zip(CLEAN, 75 * ["aa", "bb"])]
+    rows = [
+        (no, prose(chance, 120, lang), lang, f"s{no % 4}")
+        for no, lang in zip(CLEAN, 75 * ["aa", "bb"])
+    ]
     # The insults are made up for the test.
-    rows += [(no, f"{prose(chance, 60)} zorblax, {prose(chance, 9)} you idiot.", "aa", "s0") for no in TOXIC]
+    rows += [
+        (no, f"{prose(chance, 60)} zorblax, {prose(chance, 9)} you idiot.", "aa", "s0")
+        for no in TOXIC
+    ]
     rows += [(no, f"Это совсем другой язык номер {no}. " * 9, None, "s1") for no in FOREIGN]
     rows += [(no, rows[no % 5][1] + " more" * (no % 3), *rows[no % 5][2:]) for no in COPIES]
     labels = [(no, int(no in TOXIC)) for no in [*CLEAN, *TOXIC] if no % 3]
-    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows + odd_documents(1000), labels)
+    return write_corpus(
+        spark, tmp_path_factory.mktemp("corpus"), rows + odd_documents(1000), labels
+    )
 
 
 def test_every_stage_removes_what_was_planted_for_it(spark, planted_dir):
@@ -41,14 +53,20 @@ def test_every_stage_removes_what_was_planted_for_it(spark, planted_dir):
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
 
     rows = [table.collect() for table in tables[:-1]]
-    ids = [{row.doc_id for row in own if row.doc_id is not None and row.doc_id < 1000} for own in rows]
-    assert [before - after for before, after in zip(ids, ids[1:4])] == [set(TOXIC), set(FOREIGN), set(COPIES)]
+    ids = [
+        {row.doc_id for row in own if row.doc_id is not None and row.doc_id < 1000} for own in rows
+    ]
+    assert [before - after for before, after in zip(ids, ids[1:4])] == [
+        set(TOXIC), set(FOREIGN), set(COPIES)
+    ]
     assert len(rows[1]) == len(rows[0]) - len(TOXIC) and all(row.text for row in rows[2])
     assert len(rows[3]) == len({row.doc_id for row in rows[3]})
 
     distinct, mixed = (sum(len(words_of(row.text)) for row in own) for own in rows[3:])
     assert abs(mixed - 1.5 * distinct) < 3 and all(row.n_chars == len(row.text) for row in rows[4])
-    decoded = tables[-1].select(PieceCodec.load(tokenizer_path(jobs.PIECE_MODEL)).decode()).collect()
+    decoded = tables[-1].select(
+        PieceCodec.load(tokenizer_path(jobs.PIECE_MODEL)).decode()
+    ).collect()
     assert sorted(row[0] for row in decoded) == sorted(row.text for row in rows[4])
 
 
