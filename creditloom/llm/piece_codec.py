@@ -2,8 +2,9 @@
 
 A segmentation scores the sum of its pieces' log-probabilities. A unigram model stores these. A BPE
 model stores merge ranks instead, for which the library offers no N-best list at all. Ranks follow
-frequency, so they are turned into probabilities by Zipf's law. The best path of such a model is a
-valid encoding that the library decodes, but not always the one that replaying its merges gives.
+frequency, so they are turned into probabilities by Zipf's law. Every path of such a model is a
+valid encoding, but the best need not be the one that replaying its merges gives, so that comes with
+them.
 """
 
 from collections.abc import Iterator
@@ -36,11 +37,13 @@ SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 # Scores are multiples of this, so that their sums are exact and ties are true ties.
 _SCORE_UNIT = 2.0**-22
+# A protobuf message that, appended to a model, turns off its dummy prefix and its space trimming.
+_LEAVE_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 _SLICE_BYTES, _IDS_PER_SLICE = 2 << 20, 1 << 20
 
 _ENCODED = (
     "ids array<int>, score double, lossless boolean, alternatives array<struct<score: double, "
-    "edits: array<struct<start: int, end: int, ids: array<int>>>>>"
+    "edits: array<struct<start: int, end: int, ids: array<int>>>>>, canonical_ids array<int>"
 )
 
 
@@ -58,7 +61,8 @@ class Pieces:
         self.byte_ids = {int(names[no][1:-1], 16): no for no in np.flatnonzero(is_byte).tolist()}
 
         stored = np.array(model.get_score(every_id))[is_usable]
-        if (stored == np.rint(stored)).all():
+        self.has_ranks = (stored == np.rint(stored)).all()
+        if self.has_ranks:
             shares = 1 / np.arange(1, len(stored) + 1)
             stored = np.log(shares / shares.sum())
         self.scores = np.full(len(names), stored.min() - _UNKNOWN_PENALTY)
@@ -77,6 +81,12 @@ class Pieces:
         adds_space = model.normalize("a").startswith(SPACE)
         self._has_added_space = is_plain & [adds_space and name[0] == SPACE for name in names]
 
+        self._merger = SentencePieceProcessor(model_proto=model_file + _LEAVE_SPACES)
+
+    def merge(self, spans: list[str]) -> pa.Array:
+        """The ids that a BPE model's merges give for parts of normalised texts."""
+        return pa.array(self._merger.encode(spans, num_threads=1), pa.list_(pa.int32()))
+
     def spell(self, piece: int, code: int) -> list[int]:
         """The ids of an arc. An unknown character is spelled in bytes if the model has them."""
         if piece != self.unknown_id or not self.byte_ids:
@@ -136,6 +146,13 @@ class _Segmenter:
         ]
         return as_lists(by_span.values, places[self._offsets]), scores, alternatives
 
+    def canonical_ids(self) -> pa.Array:
+        """The library's own encoding. No merge crosses a span, so each is encoded once."""
+        text, offsets = self._codes.tobytes().decode("utf-32-le"), self._lattice.offsets.tolist()
+        merged = self._pieces.merge([text[start:end] for start, end in pairwise(offsets)])
+        by_span = merged.take(self._spans)
+        return as_lists(by_span.values, by_span.offsets.to_numpy()[self._offsets])
+
     def _alternatives(self, spans: np.ndarray, places: np.ndarray, score: float, n: int) -> list:
         """The next `n` paths of a whole text, as edits of its best path.
 
@@ -183,9 +200,10 @@ class PieceCodec:
 
         Returns `doc_id`, the best `ids` with their `score`, and the `alternatives` by falling
         score. These differ from the best in a few words, so each is given as edits of it; see
-        `segmentations`. A short text may have fewer. Equal scores come in a fixed order.
-        `lossless` tells whether decoding gives the text back; the model's normalisation, or a
-        character that it cannot spell, may prevent that.
+        `segmentations`. A short text may have fewer. Equal scores come in a fixed order. `lossless`
+        tells whether decoding gives the text back; the model's normalisation, or a character that
+        it cannot spell, may prevent that. `canonical_ids` is the one encoding that the library
+        gives, which a network trained without sampled segmentations expects.
 
         A null text is empty and has no ids. Repeated rows and null ids stay, and other columns
         are ignored.
@@ -198,9 +216,11 @@ class PieceCodec:
             index = PieceIndex(pieces.ids, pieces.unknown_id)
 
             def encode(texts: list[str]) -> list:
-                ids, scores, alternatives = _Segmenter(pieces, index, texts).encode(n_best)
+                segmenter = _Segmenter(pieces, index, texts)
+                ids, scores, alternatives = segmenter.encode(n_best)
                 lossless = [back == text for back, text in zip(pieces.decode(ids), texts)]
-                return [ids, scores, lossless, alternatives]
+                canonical = segmenter.canonical_ids() if pieces.has_ranks else ids
+                return [ids, scores, lossless, alternatives, canonical]
 
             return encode
 

@@ -79,7 +79,7 @@ def test_n_best_of_whole_texts(spark, codec, pieces):
             assert [pieces.scores[row.ids].sum() for row in own] == expected
 
 
-def test_odd_and_very_long_texts_come_back(spark, codec):
+def test_odd_and_very_long_texts_come_back(spark, codec, pieces):
     rows = [
         *odd_documents(10), (1, prose(random.Random(2), 150_000)), (2, " <s> <0x41> "), (3, "a▁b")
     ]
@@ -88,6 +88,8 @@ def test_odd_and_very_long_texts_come_back(spark, codec):
     # The model writes a space as ▁, so that one character cannot come back.
     expected = [(doc_id, text or "", True) for doc_id, text in rows[:-1]] + [(3, "a b", False)]
     assert Counter(map(tuple, found)) == Counter(expected)
+    canonical = {doc_id: pieces.model.encode(text or "") for doc_id, text in rows}
+    assert dict(encoded.select("doc_id", "canonical_ids").collect()) == canonical
     assert codec.encode(documents(spark, [])).isEmpty()
 
 
@@ -106,5 +108,6 @@ def test_sample_documents_need_about_as_many_pieces_as_in_the_library(spark, sma
     texts = {row["doc_id"]: row["text"] for row in stored_rows(small_dir, "documents")}
     found = jobs.piece_segmentations(spark, small_dir).collect()
     assert {row.doc_id: pieces.model.decode(row.ids) for row in found} == texts
+    assert all(row.canonical_ids == pieces.model.encode(texts[row.doc_id]) for row in found)
     theirs = sum(map(len, pieces.model.encode(list(texts.values()))))
     assert sum(row.n_pieces for row in found) == pytest.approx(theirs, rel=0.05)
