@@ -28,7 +28,7 @@ from creditloom.operators.roc import class_counts
 from creditloom.sources.scratch import shared_folder
 from creditloom.sources.tables import stack
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 200_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 16_000, 200_000
 # Up to this many tasks of a lesson return their histograms as they are. More are added up first.
 _SUMS_PER_REDUCER = 16
 
