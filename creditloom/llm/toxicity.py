@@ -7,6 +7,7 @@ document with so much matched weight for its length is toxic.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ from creditloom.llm.shingles import shingle_sets
 from creditloom.llm.texts import (
     Kernel,
     Words,
+    extend,
     factorize,
+    fold_case,
+    is_alphanumeric,
     owners,
     per_text,
     places_in,
@@ -53,6 +57,8 @@ _LENGTH_CUSHION = 50
 
 # A word is learned as an insult if it is this many times as frequent in toxic texts as in others.
 _MIN_RATE_RATIO = 20
+# A lexicon entry of so many letters and a star is a stem, which covers all forms of a word.
+STEM_LETTERS, ANY_ENDING = 5, "*"
 # More uses of a word within one document are no further evidence.
 _USES_PER_DOCUMENT = 3
 
@@ -67,13 +73,24 @@ def _features(matched_weight: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(n_words)), -np.expm1(-matched_weight), density])
 
 
+def _stems(words: Words) -> Words:
+    """The same words cut down to their stems. One that is too short has the hash 0."""
+    has_stem = words.ends - words.starts >= STEM_LETTERS
+    codes = words.codes[words.starts[has_stem] + np.arange(STEM_LETTERS)[:, np.newaxis]]
+    letters = fold_case(codes.ravel(), is_alphanumeric).reshape(codes.shape)
+    hashes = np.zeros_like(words.hashes)
+    hashes[has_stem] = reduce(extend, letters)
+    return words._replace(hashes=hashes, ends=words.starts + STEM_LETTERS * has_stem)
+
+
 class _ClauseReader:
     """Runs the grammar. Only a clause with an insulting or violent word can match."""
 
     def __init__(self, insults: dict[str, float]):
         lexicon = {word: (kind, 1.0) for kind, own in WORD_CLASSES.items() for word in own.split()}
         lexicon |= {word: (INSULT, weight) for word, weight in insults.items()}
-        self._hashes = split_words(list(lexicon)).hashes
+        listed, are_stems = split_words(list(lexicon)), [ANY_ENDING in word for word in lexicon]
+        self._hashes = np.where(are_stems, _stems(listed).hashes, listed.hashes)
         # Place -1 stands for all other words.
         self._entries = [*lexicon.values(), (WORD, 1.0)]
         self._can_match = np.array([kind in (INSULT, VIOLENCE) for kind, _ in self._entries])
@@ -82,6 +99,7 @@ class _ClauseReader:
     def matches(self, words: Words) -> list[list[tuple[int, int, float]]]:
         """Per text, the character span and the weight of each matched clause."""
         entries = places_in(self._hashes, words.hashes)
+        entries = np.where(entries < 0, places_in(self._hashes, _stems(words).hashes), entries)
         breaks = np.flatnonzero(np.isin(words.codes, _CLAUSE_ENDS, kind="sort"))
         bounds = np.append(0, np.searchsorted(words.starts, breaks))
         found = [[] for _ in words.offsets[1:]]
@@ -125,29 +143,34 @@ def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int, seed: int) -
     return store(dealt.groupBy("family", "toxic").agg(first).drop("family"))
 
 
+def _tally(words: Words, toxic: np.ndarray, joined: str, ending: str) -> pa.RecordBatch:
+    """Per distinct word: its uses in toxic and in clean texts, and how many toxic texts have it."""
+    numbers, witnesses = factorize(words.hashes)
+    pairs, uses = np.unique(owners(words.offsets) << 32 | numbers, return_counts=True)
+    is_toxic, uses = toxic[pairs >> 32], uses.clip(max=_USES_PER_DOCUMENT)
+    tallies = [
+        np.bincount(pairs & 0xFFFFFFFF, amount, len(witnesses)).astype(np.int64)
+        for amount in (uses * is_toxic, uses * (1 - is_toxic), is_toxic)
+    ]
+    spans = zip(words.starts[witnesses].tolist(), words.ends[witnesses].tolist())
+    spelled = pa.array([joined[start:end] + ending for start, end in spans], pa.string())
+    columns = [words.hashes[witnesses].view(np.int64), spelled, *tallies]
+    return pa.record_batch(columns, ["key", "word", "in_toxic", "in_clean", "n_toxic"])
+
+
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for span, texts in text_slices(batch["text"], 2 << 20):
-            words, joined = split_words(texts), "\n".join(texts)
-            numbers, witnesses = factorize(words.hashes)
-            pairs, uses = np.unique(owners(words.offsets) << 32 | numbers, return_counts=True)
-            is_toxic = batch["toxic"][span].to_numpy()[pairs >> 32]
-            uses = uses.clip(max=_USES_PER_DOCUMENT)
-            tallies = [
-                np.bincount(pairs & 0xFFFFFFFF, amount, len(witnesses)).astype(np.int64)
-                for amount in (uses * is_toxic, uses * (1 - is_toxic), is_toxic)
-            ]
-            spans = zip(words.starts[witnesses].tolist(), words.ends[witnesses].tolist())
-            spelled = pa.array([joined[start:end] for start, end in spans], pa.string())
-            columns = [words.hashes[witnesses].view(np.int64), spelled, *tallies]
-            yield pa.record_batch(columns, ["key", "word", "in_toxic", "in_clean", "n_toxic"])
+            words, toxic = split_words(texts), batch["toxic"][span].to_numpy()
+            yield _tally(words, toxic, joined := "\n".join(texts), "")
+            yield _tally(_stems(words), toxic, joined, ANY_ENDING)
 
 
 def _learn_insults(sample: DataFrame, toxic_share: float, max_insults: int) -> dict[str, float]:
-    """The seed insults and the words that mark toxic texts, weighed by how surely they do."""
+    """The seed insults and the words and stems that mark toxic texts, weighed by how surely."""
     tallies = "key long, word string, in_toxic long, in_clean long, n_toxic long"
     sums = [F.sum(name).alias(name) for name in ("in_toxic", "in_clean", "n_toxic")]
-    by_word = sample.mapInArrow(_tally_words, tallies).groupBy("key")
+    by_word = sample.mapInArrow(_tally_words, tallies).where("key != 0").groupBy("key")
     words = store(by_word.agg(F.max("word").alias("word"), *sums).drop("key"))
     all_toxic, all_clean, n_words = words.agg(*sums[:2], F.count("*")).first()
     insults = dict.fromkeys(SEED_INSULTS, 1.0)
@@ -166,25 +189,34 @@ def _learn_insults(sample: DataFrame, toxic_share: float, max_insults: int) -> d
     is_marked = F.col("in_toxic") / all_toxic > _MIN_RATE_RATIO * F.col("in_clean") / all_clean
     is_seed = F.lower("word").isin(SEED_INSULTS)
     best = words.where(is_seed | (is_significant & is_marked)).orderBy(~is_seed, -evidence, "word")
-    for word, in_toxic, in_clean, _ in best.limit(len(SEED_INSULTS) + max_insults).collect():
-        # The sample is even across classes. This is how often clean texts would really use it.
-        harmless = in_clean * all_toxic / all_clean * (1 - toxic_share) / toxic_share
-        seed = word.lower() in SEED_INSULTS
-        spelling = "".join(char.lower()[0] for char in word)
-        insults[spelling] = (in_toxic + seed) / (in_toxic + harmless + 1)
+    found = {
+        "".join(char.lower()[0] for char in word): np.array([toxic, clean * all_toxic / all_clean])
+        for word, toxic, clean, _ in best.limit(len(SEED_INSULTS) + max_insults).collect()
+    }
+    # A stem stands only for the forms without an entry of their own, so it is judged by those.
+    for word, own in found.items():
+        if word != (stem := word[:STEM_LETTERS] + ANY_ENDING) and stem in found:
+            found[stem] -= own
+    for word, (toxic, clean) in found.items():
+        if (seed := word in SEED_INSULTS) or toxic > max(_MIN_RATE_RATIO * clean, 1):
+            # The classes are weighed alike so far. This is how often clean texts really use it.
+            harmless = clean * (1 - toxic_share) / toxic_share
+            insults[word] = float((toxic + seed) / (toxic + harmless + 1))
     return insults
 
 
 @dataclass(frozen=True)
 class ToxicityScorer:
-    """The weight of each insulting word, in lower case, and the calibration of the score."""
+    """The weight of each insulting word or stem, in lower case, and the score's calibration."""
 
     insults: dict[str, float]
     slopes: tuple[float, ...] = _PRIOR_SLOPES
 
     def __post_init__(self):
-        if (np.diff(split_words(list(self.insults)).offsets) != 1).any():
-            raise ValueError("every insult must be a single word")
+        stems = [word for word in self.insults if ANY_ENDING in word]
+        are_words = (np.diff(split_words(list(self.insults)).offsets) == 1).all()
+        if not are_words or any(stem[STEM_LETTERS:] != ANY_ENDING for stem in stems):
+            raise ValueError(f"an insult is one word, or {STEM_LETTERS} letters and a star")
 
     @classmethod
     def untrained(cls) -> "ToxicityScorer":
