@@ -6,6 +6,7 @@ joins the digests of its texts to it, encodes one text per missing digest, and a
 
 import hashlib
 import json
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -100,10 +101,17 @@ class _JsonTokenizer:
 
         return normalise
 
-    def counter(self) -> Kernel:
-        tokenizer = self._load()
+    def counter(self, spark: SparkSession) -> Kernel:
+        # A worker keeps a broadcast from task to task, and the library never wholly frees a copy.
+        shared = spark.sparkContext.broadcast(self._load())
         lengths = _lengths_by_word if self._splits_at_spaces() else _encoded_lengths
-        return lambda texts: [lengths(tokenizer, pa.array(texts, pa.large_string()))]
+
+        def count(texts: list[str]) -> list:
+            # Spark already runs a task per core.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            return [lengths(shared.value, pa.array(texts, pa.large_string()))]
+
+        return count
 
 
 @dataclass(frozen=True)
@@ -118,9 +126,9 @@ class _PieceTokenizer:
         model = SentencePieceProcessor(model_proto=self.content)
         return lambda text: model.normalize(text).encode()
 
-    def counter(self) -> Kernel:
-        model = SentencePieceProcessor(model_proto=self.content)
-        return lambda texts: [[len(model.encode(text)) for text in texts]]
+    def counter(self, spark: SparkSession) -> Kernel:
+        shared = spark.sparkContext.broadcast(SentencePieceProcessor(model_proto=self.content))
+        return lambda texts: [[len(shared.value.encode(text)) for text in texts]]
 
 
 _BY_SUFFIX = {".json": _JsonTokenizer, ".model": _PieceTokenizer}
@@ -183,6 +191,7 @@ class TokenCountCache:
         """Encode and append the missed rows. Copies have keys of their own, so none is hot."""
         if n_misses := misses.count():
             chosen = texts.join(join_side(misses, n_misses), "row_key", "semi")
-            counted = per_text("text", self._tokenizer.counter, "n_tokens long", _SLICE_BYTES)
+            count = self._tokenizer.counter(texts.sparkSession)
+            counted = per_text("text", lambda: count, "n_tokens long", _SLICE_BYTES)
             fresh = chosen.select(self._digest(), counted["n_tokens"].alias("n_tokens"))
             fresh.distinct().write.parquet(str(self._partition), mode="append")
