@@ -26,6 +26,7 @@ from creditloom.llm.texts import Kernel, as_binaries, binary_data, per_text, run
 from creditloom.sources.filesystem import SharedPath
 from creditloom.sources.scratch import store
 
+_WARM_SHARE = 0.25
 _CACHE_SCHEMA = "digest binary, n_tokens long"
 
 # The more text a slice holds, the more of its words repeat. Encodings are bulky, so the library
@@ -174,11 +175,18 @@ class TokenCountCache:
         keyed = store(texts.select("doc_id", "row_key", n_bytes, self._digest()))
 
         distinct = keyed.groupBy("digest").agg(F.min("row_key").alias("row_key"))
-        self._add(texts, store(distinct.join(self.entries(), "digest", "anti").select("row_key")))
+        misses = store(distinct.join(self.entries(), "digest", "anti").select("row_key"))
+        n_rows, n_misses = keyed.count(), misses.count()
+        if n_misses:
+            # The few misses of a warm cache are picked out where the texts lie. Those of a cold one
+            # grow with the corpus, so they are never broadcast.
+            is_warm = n_misses <= _WARM_SHARE * n_rows
+            keys = join_side(misses, n_misses) if is_warm else misses.hint("shuffle_hash")
+            self._add(texts.join(keys, "row_key", "semi"))
 
         known = self.entries().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
         needed = known.join(distinct, "digest", "semi")
-        counted = lookup(keyed, needed, "digest", keyed.count(), spread_by="row_key")
+        counted = lookup(keyed, needed, "digest", n_rows, spread_by="row_key")
         return counted.select("doc_id", "n_bytes", "n_tokens")
 
     def _digest(self) -> Column:
@@ -187,11 +195,9 @@ class TokenCountCache:
         digested = per_text("text", partial(_digester, self._tokenizer), "digest binary")
         return digested["digest"].alias("digest")
 
-    def _add(self, texts: DataFrame, misses: DataFrame) -> None:
-        """Encode and append the missed rows. Copies have keys of their own, so none is hot."""
-        if n_misses := misses.count():
-            chosen = texts.join(join_side(misses, n_misses), "row_key", "semi")
-            count = self._tokenizer.counter(texts.sparkSession)
-            counted = per_text("text", lambda: count, "n_tokens long", _SLICE_BYTES)
-            fresh = chosen.select(self._digest(), counted["n_tokens"].alias("n_tokens"))
-            fresh.distinct().write.parquet(str(self._partition), mode="append")
+    def _add(self, missed: DataFrame) -> None:
+        """Encode and append some texts. Only a row that is repeated with its id comes twice."""
+        count = self._tokenizer.counter(missed.sparkSession)
+        counted = per_text("text", lambda: count, "n_tokens long", _SLICE_BYTES)
+        fresh = missed.select(self._digest(), counted["n_tokens"].alias("n_tokens"))
+        fresh.distinct().write.parquet(str(self._partition), mode="append")
