@@ -6,7 +6,7 @@ does not depend on how the rows are divided among blocks and tasks.
 """
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -145,7 +145,7 @@ def _histograms(block: Block, request: Request) -> np.ndarray:
 
 
 def task_sums(
-    requests: Sequence[Sequence[Request]], blocks: Iterable[Block]
+    requests: Mapping[int, Sequence[Request]], blocks: Iterable[Block]
 ) -> Iterable[tuple[tuple[int, int], np.ndarray]]:
     """By lesson and learner, the histograms of all blocks of a task."""
     totals = {}

@@ -5,13 +5,14 @@ In a pass, every task builds histograms of its own rows for every learner, Spark
 each learner picks its next splits from them. What leaves a task does not grow with the rows.
 
 The rows are held as an RDD of NumPy blocks because training takes hundreds of short passes, and a
-DataFrame would be planned and converted anew for each.
+DataFrame would be planned and converted anew for each. Up to 16,000 rows make just one partition.
+There is then nothing to add up, so its task makes the same passes without waiting between them.
 """
 
 import math
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from functools import partial
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from creditloom.learning import blocks
-from creditloom.learning.blocks import Binning, Request, Weigher
+from creditloom.learning.blocks import Binning, Block, Request, Weigher
 from creditloom.learning.cuts import Cuts
 from creditloom.learning.trees import Tree, TreeModel
 from creditloom.operators.roc import class_counts
@@ -62,6 +63,13 @@ class Learner(ABC):
     def advance(self, sums: np.ndarray) -> None:
         """Grow the model, given the requested sums, indexed by weights, histogram and cut."""
 
+    def outcome(self) -> tuple:
+        """All that was learned, as plain values that a task can return."""
+        return list(map(tuple, self.model.trees)), self.model.gains
+
+    def adopt(self, trees: list[tuple], gains: list[float]) -> None:
+        self.model.trees[:], self.model.gains[:] = map(Tree._make, trees), gains
+
 
 class Lesson(NamedTuple):
     """Some learners, with the rows of (features, target, chance) and the cuts that they share.
@@ -74,63 +82,91 @@ class Lesson(NamedTuple):
     learners: Sequence[Learner]
 
 
+class _Cohort:
+    """The learners of all lessons, which advance together."""
+
+    def __init__(self, lessons: Sequence[Lesson]):
+        self.learners = [lesson.learners for lesson in lessons]
+        self.binnings = [Binning.of(cuts.features, cuts.values) for _, cuts, _ in lessons]
+        self._n_applied = {learner: 0 for own in self.learners for learner in own}
+
+    def requests(self, lesson_no: int) -> list[Request]:
+        return [
+            Request(no, self._recent_trees(learner), *wanted)
+            for no, learner in enumerate(self.learners[lesson_no])
+            if (wanted := learner.request())
+        ]
+
+    def advance(self, sums: Iterable[tuple[tuple[int, int], np.ndarray]]) -> None:
+        totals = {}
+        for key, own in sums:
+            totals[key] = totals[key] + own if key in totals else own
+        for (lesson_no, learner_no), histograms in totals.items():
+            by_cut = self.binnings[lesson_no].sums_below(histograms.transpose(2, 0, 1))
+            self.learners[lesson_no][learner_no].advance(by_cut)
+
+    def take_recent_trees(self) -> list[list[list[Tree]]]:
+        """The trees to add to the stored margins. Later requests leave them out."""
+        recent = [list(map(self._recent_trees, own)) for own in self.learners]
+        self._n_applied = {learner: len(learner.model.trees) for learner in self._n_applied}
+        return recent
+
+    def finish_lesson(self, partition: Iterable[Block]) -> Iterator[tuple[int, list[tuple]]]:
+        """Make all passes of a lesson whose rows are this one partition."""
+        if own := list(partition):
+            lesson_no = own[0].lesson_no
+            while requests := self.requests(lesson_no):
+                self.advance(blocks.task_sums({lesson_no: requests}, own))
+                own = list(map(partial(blocks.with_trees_added, self.take_recent_trees()), own))
+            yield lesson_no, [learner.outcome() for learner in self.learners[lesson_no]]
+
+    def _recent_trees(self, learner: Learner) -> list[Tree]:
+        return learner.model.trees[self._n_applied[learner] :]
+
+
+def _n_tasks(n_rows: int, n_learners: int, cores: int) -> int:
+    if n_rows <= _MIN_ROWS_PER_TASK:
+        return 1
+    worthwhile = min(cores, math.ceil(n_rows * n_learners / _MIN_ROWS_PER_TASK))
+    return max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 2)
+
+
 class _CachedRows:
     """The training rows on the executors, along with every learner's margins."""
 
     def __init__(self, lessons: Sequence[Lesson], sizes: Sequence[int]):
         spark = lessons[0].rows.sparkSession
         shared_folder(spark)
-        self._lessons, self._n_passes = lessons, 0
-        self._binnings = [Binning.of(cuts.features, cuts.values) for _, cuts, _ in lessons]
-        self._n_applied = {learner: 0 for lesson in lessons for learner in lesson.learners}
-
+        self._cohort = _Cohort(lessons)
         # Every task returns histograms, so several lessons share the cores, in two waves at most.
         n_cores = spark.sparkContext.defaultParallelism
         cores = min(n_cores, 2 * n_cores // len(lessons))
-        self._n_tasks = [
-            max(
-                min(cores, math.ceil(n_rows * len(lesson.learners) / _MIN_ROWS_PER_TASK)),
-                math.ceil(n_rows / _MAX_ROWS_PER_TASK),
-                1,
-            )
-            for lesson, n_rows in zip(lessons, sizes)
-        ]
-        self._blocks = spark.sparkContext.union([self._load(no) for no in range(len(lessons))])
+        self._n_tasks = [_n_tasks(n, len(own.learners), cores) for own, n in zip(lessons, sizes)]
+        loaded = [self._load(no, lesson) for no, lesson in enumerate(lessons)]
+        self._blocks = spark.sparkContext.union(loaded)
+
+    def run(self) -> None:
+        if max(self._n_tasks) == 1:
+            for no, outcomes in self._blocks.mapPartitions(self._cohort.finish_lesson).collect():
+                for learner, outcome in zip(self._cohort.learners[no], outcomes):
+                    learner.adopt(*outcome)
+            return
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-
-    def run_pass(self) -> bool:
-        """Advance every unfinished learner by one step. False if there was none."""
-        requests = [
-            [
-                Request(no, self._recent_trees(learner), *wanted)
-                for no, learner in enumerate(lesson.learners)
-                if (wanted := learner.request())
-            ]
-            for lesson in self._lessons
-        ]
-        if not any(requests):
-            return False
-        totals = {}
-        by_task = self._blocks.mapPartitions(partial(blocks.task_sums, requests))
-        for key, sums in self._combined(by_task):
-            totals[key] = totals[key] + sums if key in totals else sums
-        for (lesson_no, learner_no), histograms in totals.items():
-            by_cut = self._binnings[lesson_no].sums_below(histograms.transpose(2, 0, 1))
-            self._lessons[lesson_no].learners[learner_no].advance(by_cut)
-
-        self._n_passes += 1
-        if self._n_passes % _PASSES_PER_REFRESH == 0:
-            self._refresh()
-        return True
+        n_passes = 0
+        while any(requests := list(map(self._cohort.requests, range(len(self._n_tasks))))):
+            add_up = partial(blocks.task_sums, dict(enumerate(requests)))
+            self._cohort.advance(self._combined(self._blocks.mapPartitions(add_up)))
+            if (n_passes := n_passes + 1) % _PASSES_PER_REFRESH == 0:
+                self._refresh(checkpoint=n_passes % _PASSES_PER_CHECKPOINT == 0)
 
     def close(self) -> None:
         self._blocks.unpersist()
 
-    def _load(self, lesson_no: int) -> RDD:
-        (rows, _, learners), binning = self._lessons[lesson_no], self._binnings[lesson_no]
-        dealt = rows.repartition(self._n_tasks[lesson_no], "chance")
+    def _load(self, lesson_no: int, lesson: Lesson) -> RDD:
+        binning = self._cohort.binnings[lesson_no]
+        dealt = lesson.rows.repartition(self._n_tasks[lesson_no], "chance")
         packed = dealt.mapInArrow(partial(blocks.pack_rows, binning), "block binary")
-        base_margins = [learner.model.base_margin for learner in learners]
+        base_margins = [learner.model.base_margin for learner in lesson.learners]
         return packed.rdd.map(partial(blocks.unpack_block, lesson_no, binning, base_margins))
 
     def _combined(self, sums: RDD) -> list:
@@ -145,16 +181,11 @@ class _CachedRows:
             sums = nearer.reduceByKey(operator.add, n_parts)
         return [(key, own) for (key, _), own in sums.collect()]
 
-    def _recent_trees(self, learner: Learner) -> list[Tree]:
-        return learner.model.trees[self._n_applied[learner] :]
-
-    def _refresh(self) -> None:
-        recent = [list(map(self._recent_trees, lesson.learners)) for lesson in self._lessons]
-        self._n_applied = {learner: len(learner.model.trees) for learner in self._n_applied}
-        before = self._blocks
+    def _refresh(self, checkpoint: bool) -> None:
+        before, recent = self._blocks, self._cohort.take_recent_trees()
         self._blocks = before.map(partial(blocks.with_trees_added, recent))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        if self._n_passes % _PASSES_PER_CHECKPOINT == 0:
+        if checkpoint:
             self._blocks.checkpoint()
         try:
             self._blocks.count()
@@ -173,6 +204,5 @@ def train(lessons: Sequence[Lesson]) -> list[TreeModel]:
             learner.start(lesson.cuts, *own)
 
     with closing(_CachedRows(lessons, list(map(sum, counts)))) as cached:
-        while cached.run_pass():
-            pass
+        cached.run()
     return [learner.model for lesson in lessons for learner in lesson.learners]

@@ -50,6 +50,12 @@ def training(spark) -> TrainingSet:
     return prepare(spark, matrix.tolist(), chance.random(n) < 1 / (1 + np.exp(-log_odds)))
 
 
+@pytest.fixture
+def in_several_tasks(monkeypatch):
+    """Even these few rows are dealt over several tasks, as any real training set is."""
+    monkeypatch.setattr(passes, "_MIN_ROWS_PER_TASK", 1000)
+
+
 def plain_boosting(training: TrainingSet, base_margin: float, settings: Boosting):
     """Probabilities after textbook Newton boosting, one recursively grown tree after another."""
     (matrix, targets), cuts = arrays(training.fit_part), Cuts.fit(training.fit_part)
@@ -94,7 +100,7 @@ def test_a_tied_value_uses_up_one_bin_and_rare_values_keep_their_own(spark):
 
 
 @pytest.mark.parametrize(("positive_weight", "max_depth"), [(0.6, 3), (3.0, 5)])
-def test_boosting_equals_textbook_boosting(training, positive_weight, max_depth):
+def test_boosting_equals_textbook_boosting(training, in_several_tasks, positive_weight, max_depth):
     settings = replace(SMALL, positive_weight=positive_weight, max_depth=max_depth)
     (model,) = training.train(settings.learner())
     expected = plain_boosting(training, model.base_margin, settings)
@@ -140,6 +146,7 @@ def test_the_house_settings():
 def test_a_model_depends_neither_on_the_layout_nor_on_its_company(training, monkeypatch):
     settings = replace(SMALL, row_share=0.8, feature_share=0.8)
     (alone,) = training.train(settings.learner())
+    monkeypatch.setattr(passes, "_MIN_ROWS_PER_TASK", 300)
     monkeypatch.setattr(passes, "_MAX_ROWS_PER_TASK", 300)
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 111)
     monkeypatch.setattr(passes, "_SUMS_PER_REDUCER", 3)
@@ -148,7 +155,9 @@ def test_a_model_depends_neither_on_the_layout_nor_on_its_company(training, monk
     assert accompanied == alone
 
 
-def test_training_survives_the_loss_of_everything_cached(spark, training, monkeypatch):
+def test_training_survives_the_loss_of_everything_cached(
+    spark, training, in_several_tasks, monkeypatch
+):
     monkeypatch.setattr(passes, "_PASSES_PER_REFRESH", 2)
     monkeypatch.setattr(passes, "_PASSES_PER_CHECKPOINT", 4)
     cached = spark.sparkContext._jsc.getPersistentRDDs
@@ -163,7 +172,7 @@ def test_training_survives_the_loss_of_everything_cached(spark, training, monkey
     assert not cached()
 
 
-def test_trees_see_only_their_share_of_rows_and_features(training):
+def test_trees_see_only_their_share_of_rows_and_features(training, in_several_tasks):
     totals = []
 
     class Watched(BoostingLearner):
@@ -196,7 +205,7 @@ def test_validation_labels_never_reach_a_model(training):
     assert replace(training, rows=flipped).train(SMALL.learner()) == training.train(SMALL.learner())
 
 
-def test_cross_validation_equals_separate_runs(training):
+def test_cross_validation_equals_separate_runs(training, in_several_tasks):
     settings = [replace(SMALL, n_trees=2), replace(SMALL, max_depth=1), SMALL]
     found = {row[:2]: row.auc for row in cross_validate(training, settings, n_folds=3).collect()}
     assert len(found) == 9
@@ -218,7 +227,7 @@ def test_a_held_fold_shapes_nothing_in_its_own_model(training):
     assert before[0] == after[0] and before[1] != after[1]
 
 
-def test_each_stump_is_the_best_for_its_weights(training):
+def test_each_stump_is_the_best_for_its_weights(training, in_several_tasks):
     learner = AdaptiveStumps(n_stumps=12, rate=0.8).learner()
     training.train(learner)
     matrix, targets = arrays(training.fit_part)
