@@ -4,6 +4,7 @@ import csv
 import logging
 import math
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +33,7 @@ from tests.support import (
 
 # For tests of what surrounds a model rather than of the model itself.
 BRIEF = replace(presets.MAIN, n_trees=10)
+SHALLOW_FOREST = replace(presets.FOREST, max_depth=12)
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +79,9 @@ def test_all_contenders_predict_held_out_defaults(spark, medium_dir, parts):
         (training.train_gradient_boosting, 0.9, 1.1),
         (training.train_deep_boosting, 0.9, 1.1),
         (training.train_large_boosting, 0, 0.5),
-        (training.train_random_forest, 1.5, 6),
+        (partial(training.train_random_forest, settings=SHALLOW_FOREST), 1.5, 6),
+        # Full-grown trees have nearly pure leaves, which leaves the weights less to show in.
+        (training.train_random_forest, 1.3, 6),
     ],
 )
 def test_probabilities_reflect_the_class_weights(spark, medium_dir, parts, job, lowest, highest):
