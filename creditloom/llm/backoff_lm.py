@@ -7,6 +7,7 @@ turned into scores and summed per document. No count is pruned and no table is b
 A shuffled row per n-gram would be many times the size of the text. So documents go in blocks, a
 block lists each distinct n-gram once with its frequency, and a row holds all n-grams that one block
 has in one partition. That also removes skew: the commonest n-gram costs one entry per block.
+With very many partitions such rows would be nearly empty, so n-grams then travel in several hops.
 """
 
 import math
@@ -17,7 +18,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditloom.functions.batches import as_vectors
@@ -37,12 +39,12 @@ from creditloom.sources.scratch import store
 # An n-gram is known by a fingerprint. Among 10 ** 12 of them, 1 lookup in 70,000 matches falsely.
 KEY_BITS = 56
 WORDS_PER_BLOCK = 1_500_000
-_WORDS_PER_SHARD = 1_500_000
 
 _BLOCK = "doc_ids array<long>, sizes array<long>, vocabulary binary, words binary"
-_NGRAMS = "block long, is_scored boolean, n int, shard int, keys binary, times binary"
-_JOINED = "block long, n int, shard int, counts binary"
+_NGRAMS = "block long, n long, shard long, keys binary, times binary"
+_JOINED = "block long, n long, shard long, counts binary"
 _SCORES = "doc_id long, n_words long, log10_score double, n_matched array<long>"
+_STATION = ["team", "n", "shard"]
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -106,29 +108,33 @@ class _Block:
             yield n, is_end, hashes[is_end] >> (64 - KEY_BITS)
 
 
+def _cut(
+    origin: dict, keys: np.ndarray, times: np.ndarray, shards: range, n_shards: int
+) -> pa.Table:
+    """Sorted n-grams as one row per shard, which is one of `n_shards` equal ranges of the keys."""
+    bounds = [-(-no * 2**KEY_BITS // n_shards) for no in range(shards.start, shards.stop + 1)]
+    spans = pairwise(np.searchsorted(keys, np.array(bounds, np.uint64)))
+    rows = [
+        {
+            **origin,
+            "shard": shard,
+            "keys": _pack(np.diff(keys[start:stop], prepend=np.uint64(0))),
+            "times": _pack(times[start:stop]),
+        }
+        for shard, (start, stop) in zip(shards, spans)
+        if stop > start
+    ]
+    return pa.Table.from_pylist(rows)
+
+
 def _explode(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]):
-    """Each block's distinct n-grams in key order, cut into the ranges of the hash."""
-    bounds = np.arange(n_shards + 1, dtype=np.uint64) * np.uint64(2**KEY_BITS // n_shards + 1)
-    for batch, at in ((batch, at) for batch in batches for at in range(len(batch))):
-        block, is_scored, is_counted = (
-            batch[name][at].as_py() for name in ("block", "is_scored", "is_counted")
-        )
-        for n, _, keys in _Block(batch, at).ngrams(order):
-            keys, times = np.unique(keys, return_counts=True)
-            rows = [
-                {
-                    "block": block,
-                    "is_scored": is_scored,
-                    "n": np.int32(n),
-                    "shard": np.int32(shard),
-                    "keys": _pack(np.diff(keys[start:stop], prepend=np.uint64(0))),
-                    "times": _pack(times[start:stop] * is_counted),
-                }
-                for shard, (start, stop) in enumerate(pairwise(np.searchsorted(keys, bounds)))
-                if stop > start
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+    """Each block's distinct n-grams, with how often they count."""
+    for batch in batches:
+        for at, row in enumerate(batch.select(["block", "is_counted"]).to_pylist()):
+            for n, _, keys in _Block(batch, at).ngrams(order):
+                keys, times = np.unique(keys, return_counts=True)
+                origin, counted = {"block": row["block"], "n": n}, times * row["is_counted"]
+                yield from _cut(origin, keys, counted, range(n_shards), n_shards).to_batches()
 
 
 def _count_table(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -146,11 +152,24 @@ def _list_counts(shard: pa.Table) -> pa.Table:
     return pa.table({"n": n, "key": keys.astype(np.int64), "count": counts})
 
 
-def _join_counts(shard: pa.Table) -> pa.Table:
-    _, counts, places = _count_table(shard)
-    asking = np.flatnonzero(shard["is_scored"].to_numpy())
-    found = pa.array([_pack(counts[places[row]]) for row in asking], pa.binary())
-    return shard.select(["block", "n", "shard"]).take(asking).append_column("counts", found)
+def _forward(fan_out: int, n_shards: int, rows: pa.Table) -> pa.Table:
+    """Sum up what a team of blocks has in a shard, and send it on to that shard's finer parts."""
+    keys, counts, _ = _count_table(rows)
+    team, n, shard = (rows[name][0].as_py() for name in _STATION)
+    parts = range(shard * fan_out, (shard + 1) * fan_out)
+    return _cut({"block": team, "n": n}, keys, counts, parts, n_shards * fan_out)
+
+
+def _in_key_order(answers: pa.Table) -> np.ndarray:
+    return np.concatenate(list(map(_unpack, answers.sort_by("shard")["counts"].to_pylist())))
+
+
+def _join_counts(rows: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+    """For each row, the counts of its n-grams: those summed here, or those that came back."""
+    _, counts, places = _count_table(rows)
+    counts = counts if answers is None else _in_key_order(answers)
+    found = pa.array([_pack(counts[own]) for own in places])
+    return rows.select(["block", "n", "shard"]).append_column("counts", found)
 
 
 def _times_in_own_document(numbers: np.ndarray, documents: np.ndarray) -> np.ndarray:
@@ -169,16 +188,18 @@ class StupidBackoff:
 
     order: int = 3
     backoff: float = 0.4
+    # What a task holds at a time, and into how many rows it may cut that. Neither changes a score.
     words_per_block: int = WORDS_PER_BLOCK
+    max_fan_out: int = 8192
 
     def __post_init__(self):
-        if self.order < 1 or not 0 < self.backoff <= 1:
+        if self.order < 1 or self.max_fan_out < 2 or not 0 < self.backoff <= 1:
             raise ValueError(f"settings out of range: {self}")
 
     def counts(self, corpus: DataFrame) -> DataFrame:
         """The count tables of all orders, as rows of (n, key, count)."""
-        blocks = self._blocks(corpus, is_scored=False, is_counted=True)
-        return self._shards(blocks).applyInArrow(_list_counts, "n int, key long, count long")
+        final = self._hops(self._blocks(corpus, is_counted=True))[0][-1]
+        return final.applyInArrow(_list_counts, "n long, key long, count long")
 
     def score(self, docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
         """Score every row of (doc_id, text) by the counts of `corpus`.
@@ -191,42 +212,65 @@ class StupidBackoff:
         A null or wordless text scores 0 and has a null perplexity. Repeated rows and rows without
         an id are documents of their own. Other columns are ignored.
         """
-        scored = self._blocks(docs, is_scored=True, is_counted=corpus is None)
-        counted = scored if corpus is None else self._blocks(corpus, False, True)
-        blocks = scored if corpus is None else scored.union(counted)
-        joined = self._shards(blocks).applyInArrow(_join_counts, _JOINED)
-
-        n_counted, n_tasks = _n_words(counted), shuffle_partitions(docs)
-        sides = [rows.repartition(n_tasks, "block").groupBy("block") for rows in (scored, joined)]
-        sums = sides[0].cogroup(sides[1])
+        scored = self._blocks(docs, is_counted=corpus is None)
+        counted = scored if corpus is None else self._blocks(corpus, is_counted=True)
+        # The blocks of another corpus get negative numbers, and need no answers.
+        others = counted.withColumn("block", -1 - F.col("block"))
+        joined = self._joined(
+            scored if corpus is None else scored.union(others)
+        ).where("block >= 0")
+
+        n_counted, n_tasks = _n_words(counted), self._n_tasks(scored)
+        sums = _grouped(scored, n_tasks, "block").cogroup(_grouped(joined, n_tasks, "block"))
         scores = sums.applyInArrow(lambda row, counts: self._sum(n_counted, row, counts), _SCORES)
         return scores.withColumn("perplexity", F.expr("pow(10, -try_divide(log10_score, n_words))"))
 
-    def _blocks(self, docs: DataFrame, is_scored: bool, is_counted: bool) -> DataFrame:
+    def _blocks(self, docs: DataFrame, is_counted: bool) -> DataFrame:
         """The blocks are stored, so a task that is run again finds the same documents in them."""
         limit_batches(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         blocks = texts.mapInArrow(partial(_to_blocks, self.words_per_block), _BLOCK)
         stored = store(blocks.withColumn("block", F.monotonically_increasing_id()))
-        return stored.withColumns({"is_scored": F.lit(is_scored), "is_counted": F.lit(is_counted)})
+        return stored.withColumn("is_counted", F.lit(is_counted))
+
+    def _n_tasks(self, blocks: DataFrame) -> int:
+        return max(math.ceil(_n_words(blocks) / self.words_per_block), shuffle_partitions(blocks))
 
-    def _shards(self, blocks: DataFrame):
-        """The exploded n-grams, grouped into hash partitions of bounded size."""
-        n_tasks = shuffle_partitions(blocks)
-        n_shards = max(math.ceil(_n_words(blocks) / _WORDS_PER_SHARD), n_tasks)
-        ngrams = blocks.drop("doc_ids").mapInArrow(partial(_explode, self.order, n_shards), _NGRAMS)
-        return ngrams.repartition(n_tasks, "n", "shard").groupBy("n", "shard")
+    def _hops(self, blocks: DataFrame) -> tuple[list[GroupedData], int]:
+        """The exploded n-grams after each hop, in groups of about a block's size, and the fan-out.
+
+        Each hop makes shards finer and teams of blocks larger. After the last, one team has all.
+        """
+        n_tasks = self._n_tasks(blocks)
+        n_hops = max(1, math.ceil(math.log(n_tasks, self.max_fan_out)))
+        fan_out, hops = math.ceil(n_tasks ** (1 / n_hops)), []
+        ngrams = blocks.drop("doc_ids").mapInArrow(partial(_explode, self.order, fan_out), _NGRAMS)
+        for hop in range(1, n_hops + 1):
+            team = F.pmod(F.xxhash64("block"), F.lit(fan_out ** (n_hops - hop)))
+            hops.append(_grouped(ngrams.withColumn("team", team), n_tasks, *_STATION))
+            ngrams = _forwarded(hops[-1], fan_out, fan_out**hop)
+        return hops, fan_out
+
+    def _joined(self, blocks: DataFrame) -> DataFrame:
+        """Per block, order and shard: the counts of its n-grams, brought back hop by hop."""
+        (*earlier, final), fan_out = self._hops(blocks)
+        answers = final.applyInArrow(lambda rows: _join_counts(rows), _JOINED)
+        for hop in reversed(earlier):
+            coarse = answers.withColumn("from_shard", F.expr(f"shard DIV {fan_out}"))
+            both = hop.cogroup(coarse.groupBy("block", "n", "from_shard"))
+            answers = both.applyInArrow(_join_counts, _JOINED)
+        return answers
 
     def _sum(self, n_counted: int, row: pa.Table, joined: pa.Table) -> pa.Table:
         """The scores of one block's documents, given the counts of its n-grams."""
         block, is_counted = _Block(row), row["is_counted"][0].as_py()
-        documents, parts = owners(block.offsets), joined.sort_by("shard").to_pylist()
+        documents = owners(block.offsets)
         context = np.maximum(n_counted - block.sizes * is_counted, 1)[documents]
         frequency, matched = 1 / context, np.zeros(len(documents), np.int8)
         for n, is_end, keys in block.ngrams(self.order):
             if not len(keys):
                 break
-            table = np.concatenate([_unpack(part["counts"]) for part in parts if part["n"] == n])
+            table = _in_key_order(joined.filter(pc.field("n") == n))
             numbers = np.unique(keys, return_inverse=True)[1]
             count = np.zeros(len(documents), np.int64)
             count[is_end] = table[numbers]
@@ -251,5 +295,14 @@ class StupidBackoff:
         )
 
 
+def _grouped(rows: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
+    """Groups are small in bytes but costly, so Spark must not merge their tasks."""
+    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+
+def _forwarded(stations: GroupedData, fan_out: int, n_shards: int) -> DataFrame:
+    return stations.applyInArrow(lambda rows: _forward(fan_out, n_shards, rows), _NGRAMS)
+
+
 def _n_words(blocks: DataFrame) -> int:
     return blocks.agg(F.expr("sum(aggregate(sizes, 0L, (a, b) -> a + b))")).first()[0] or 0

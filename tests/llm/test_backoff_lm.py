@@ -64,9 +64,10 @@ def test_a_case_worked_out_by_hand(spark):
     assert found.n_matched == [1, 2, 1, 1]
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_each_document_is_scored_by_all_others_across_blocks(spark, order):
-    chance, model = random.Random(order), StupidBackoff(order, words_per_block=400)
+@pytest.mark.parametrize(("order", "max_fan_out"), [(1, 100), (4, 100), (3, 4)])
+def test_each_document_is_scored_by_all_others_across_blocks_and_hops(spark, order, max_fan_out):
+    chance = random.Random(order)
+    model = StupidBackoff(order, words_per_block=400, max_fan_out=max_fan_out)
     texts = [prose(chance, chance.randint(1, 80)) for _ in range(60)]
     rows = [*enumerate([*texts, *["the the the"] * 40, prose(chance, 20_000)]), *odd_documents(500)]
     found = model.score(with_clashing_columns(documents(spark, rows)))
