@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.settings import SEED
 from creditloom.sources.scratch import store
 from creditloom.sources.small import MAX_BROADCAST_ROWS
 
-# The rows of one key are dealt over up to this many tasks.
-_SALTS = 4096
+# The keys that turn up most often in a sample get salts in proportion, up to a limit.
+_SAMPLED_SHARE, _SALTS_PER_SAMPLED_ROW, _MAX_SALTS = 0.01, 50, 4096
+_MAX_HOT_KEYS = 4096
 _SMALL_INPUT_BYTES = 64 << 20
 
 
@@ -39,17 +41,28 @@ def join_side(table: DataFrame, n_rows: int) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, key: str, n_keys: int, spread_by: str) -> DataFrame:
     """Add to `rows` the columns of `table`, which has one row each for at most `n_keys` keys.
 
-    Null is a key like any other, and a row without a match gets nulls. A large table is joined on
-    the key and a salt taken from `spread_by`. Each of its rows is copied only to the salts that
-    ask for it, so a hot key is split while a rare key is not multiplied. `rows` is read twice then.
+    Null is a key like any other, and a row without a match gets nulls. If the table is too large to
+    broadcast, the rows of each hot key are salted by `spread_by`. Hot keys are found in a sample,
+    which decides only how the work is divided. `rows` is read twice then.
     """
-    table = table.withColumnRenamed(key, "_key")
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
     if n_keys <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), same_key, "left").drop("_key")
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(_SALTS))
-    answers = rows.select(key, salt.alias("_salt")).distinct().join(table, same_key).drop(key)
-    return rows.join(answers, same_key & (salt == F.col("_salt")), "left").drop("_key", "_salt")
+        return _left_join(rows, F.broadcast(table), [key])
+    sampled = rows.select(key).sample(_SAMPLED_SHARE, SEED).groupBy(key).count()
+    hottest = sampled.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    wanted = F.least(F.col("count") * _SALTS_PER_SAMPLED_ROW, F.lit(_MAX_SALTS))
+    hot = F.broadcast(store(hottest.select(key, wanted.alias("_salt"))))
+
+    n_salts = F.coalesce("_salt", F.lit(1))
+    one_salt, all_salts = F.pmod(F.xxhash64(spread_by), n_salts), F.sequence(F.lit(0), n_salts - 1)
+    salted = _left_join(rows, hot, [key]).withColumn("_salt", one_salt)
+    copied = _left_join(table, hot, [key]).withColumn("_salt", F.explode(all_salts))
+    return _left_join(salted, copied, [key, "_salt"]).drop("_salt")
+
+
+def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    theirs = {key: f"_their_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), matches, "left").drop(*theirs.values())
 
 
 def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
