@@ -6,10 +6,12 @@ token that they have there, so a similar pair is expected to stay together in at
 Children are split again until they are small, and are then compared by brute force. The chance that
 a pair survives a run follows from the depth reached, and runs are added until it meets the target.
 
-Sets that are nearly all alike cannot be split apart, so such a bucket is compared in tiles.
+Sets that are nearly all alike cannot be split apart, so such a crowd is compared in tiles, once
+for all the runs that find it. Counting its links exactly takes time in proportion to their number.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, count
@@ -61,6 +63,21 @@ def _mean_agreement(signature_columns: list[str]) -> Column:
     return F.aggregate(positions, F.lit(0), add_position) / (len(pairs) * SIGNATURE_TOKENS)
 
 
+def _bucket_sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
+
+
+def _merge_crowds(members: DataFrame) -> DataFrame:
+    """Runs find much the same crowds, so a bucket joins the first that has most of its sets."""
+    firsts = members.groupBy("id").agg(F.min("bucket").alias("first"))
+    votes = members.join(firsts, "id").groupBy("bucket", "n", "first").count()
+    moves = store(votes.where("2 * count > n").select("bucket", "first"))
+    moved = lookup(members, moves, "bucket", moves.count(), spread_by="id")
+    merged = store(moved.selectExpr("coalesce(first, bucket) AS bucket", "id", "size").distinct())
+    sizes = store(_bucket_sizes(merged))
+    return lookup(merged, sizes, "bucket", sizes.count(), spread_by="id")
+
+
 def _may_link(min_agreeing: int, tile: pa.RecordBatch, left: slice, right: slice) -> np.ndarray:
     """The pairs whose sketches agree enough. A pair belongs to the first bucket that holds it."""
     sketches = binary_data(tile["sketch"], np.uint8)[0].reshape(len(tile), -1)
@@ -95,8 +112,9 @@ class ChosenPathJoin:
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.995
-    # Buckets up to this size are compared by brute force, and larger tiles are not made.
+    # Buckets up to the first size are not split. Beyond the second, they are compared in tiles.
     bucket_limit: int = 400
+    sets_per_block: int = 1500
     seed: int = SEED
 
     def __post_init__(self):
@@ -178,47 +196,49 @@ class ChosenPathJoin:
 
     def _small_buckets(self, sets: DataFrame) -> DataFrame:
         """The (bucket, n_blocks, id) in which paths end, from as many runs as the recall needs."""
-        depths, found = [], []
+        depths, small, crowds = [], [], []
         while self.miss_probability(depths) > 1 - self.recall:
-            likely = max(depths, default=_EXPECTED_DEPTH)
-            n_runs = next(
-                n
-                for n in count(1)
-                if self.miss_probability(depths + n * [likely]) <= 1 - self.recall
-            )
-            by_level = self._follow_paths(sets, range(len(depths), len(depths) + n_runs))
-            depths += n_runs * [len(by_level)]
-            found += by_level
-        by_rows, by_size = F.col("n") / self.bucket_limit, F.col("total") / _SHINGLES_PER_BLOCK
+            runs = range(len(depths), len(depths) + self._runs_wanted(depths))
+            levels = list(self._follow_paths(sets, runs))
+            depths += len(runs) * [len(levels)]
+            small += [own for own, _ in levels]
+            crowds += [own for _, own in levels if own is not None]
+        ended = [*small, _merge_crowds(stack(crowds))] if crowds else small
+        by_rows, by_size = F.col("n") / self.sets_per_block, F.col("total") / _SHINGLES_PER_BLOCK
         n_blocks = F.ceil(F.greatest(by_rows, by_size)).alias("n_blocks")
-        return stack(found).select("bucket", n_blocks, "id")
-
-    def _follow_paths(self, sets: DataFrame, runs: range) -> list[DataFrame]:
-        """Split level by level, all `runs` at once. Returns the members that end on each level."""
+        return stack(ended).select("bucket", n_blocks, "id")
+
+    def _runs_wanted(self, depths: list[int]) -> int:
+        """How many more runs reach the recall, if none of them goes deeper than expected."""
+        likely = max(depths, default=_EXPECTED_DEPTH)
+        misses = (self.miss_probability(depths + n_runs * [likely]) for n_runs in count())
+        return next(n_runs for n_runs, miss in enumerate(misses) if miss <= 1 - self.recall)
+
+    def _follow_paths(
+        self, sets: DataFrame, runs: range
+    ) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+        """Split all `runs` level by level. Yields the members of small buckets and of crowds."""
         roots = F.array(*(seeded_hash(self.seed, "run", F.lit(run)) for run in runs))
         tokens = sets.select("id", "signature")
         active = sets.select("id", "size", "signature", F.explode(roots).alias("bucket"))
-        is_large, columns = F.col("n") > self.bucket_limit, ["bucket", "n", "total", "id"]
-        ended = []
+        is_large = F.col("n") > self.bucket_limit
         while True:
             placed = active.select("id", "size", F.explode(self._children()).alias("bucket"))
-            by_bucket = placed.groupBy("bucket")
-            sizes = by_bucket.agg(F.count("*").alias("n"), F.sum("size").alias("total"))
-            shared = store(sizes.where("n > 1"))
+            shared = store(_bucket_sizes(placed).where("n > 1"))
             n_shared, n_large, n_in_large = shared.agg(
                 F.count("*"), F.count_if(is_large), F.sum(F.when(is_large, F.col("n")))
             ).first()
             members = store(lookup(placed, shared, "bucket", n_shared, "id").where("n > 1"))
-            small = members.where(~is_large).select(*columns)
             if not n_large:
-                return [*ended, small]
+                yield members, None
+                return
 
             large = store(tokens.join(join_side(members.where(is_large), n_in_large), "id"))
             alike = store(self._alike_buckets(large))
-            judged = lookup(large, alike, "bucket", n_large, spread_by="id")
-            ended.append(small.union(judged.where("is_alike").select(*columns)))
-            if alike.count() == n_large:
-                return ended
+            judged = lookup(large, alike, "bucket", n_alike := alike.count(), spread_by="id")
+            yield members.where(~is_large), judged.where("is_alike") if n_alike else None
+            if n_alike == n_large:
+                return
             active = judged.where("is_alike IS NULL")
             tokens = large.select("id", "signature").distinct()
 

@@ -62,10 +62,10 @@ def overlaps(sets: pa.Array, left: slice = slice(None), right: slice = slice(Non
     rows, columns = rows[order[is_shared]], np.cumsum(~repeats[:-1][is_shared]) - 1
     n_columns, everyone = int(columns[-1]) + 1 if len(columns) else 0, range(len(sets))
 
-    shared = np.zeros((len(everyone[left]), len(everyone[right])))
+    shared = np.zeros((len(everyone[left]), len(everyone[right])), np.int32)
     for first in range(0, n_columns, _COLUMNS_AT_A_TIME):
         span = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_A_TIME]))
         has = np.zeros((len(sets), min(n_columns - first, _COLUMNS_AT_A_TIME)), np.float32)
         has[rows[span], columns[span] - first] = 1
-        shared += has[left] @ has[right].T
+        np.add(shared, has[left] @ has[right].T, out=shared, casting="unsafe")
     return shared

@@ -61,8 +61,8 @@ def test_crowds_chains_and_shared_passages_with_tiny_buckets(spark, as_if_large)
     texts += [edited(chance, text, 1) for text in texts[-20:]]
     texts += [numbered(start, start + 100) for start in range(0, 80, 8)]
     rows = list(zip(chance.sample(range(-100, 10**6), len(texts)), texts))
-    found = ChosenPathJoin(recall=0.9999, bucket_limit=25).classes(documents(spark, rows))
-    assert classes_of(found) == by_all_pairs(rows)
+    join = ChosenPathJoin(recall=0.9999, bucket_limit=25, sets_per_block=25)
+    assert classes_of(join.classes(documents(spark, rows))) == by_all_pairs(rows)
 
 
 def test_odd_rows_and_ties_at_the_threshold(spark):
