@@ -138,9 +138,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_per_class: int, seed: int) -
     )
     texts = docs.select("doc_id", "text").join(join_side(chosen, 2 * max_per_class), "doc_id")
     related = texts.withColumn("family", per_text("text", lambda: _family, "key long")["key"])
-    dealt = related.repartition(docs.sparkSession.sparkContext.defaultParallelism, "family")
     first = F.min_by("text", F.xxhash64("doc_id", "text")).alias("text")
-    return store(dealt.groupBy("family", "toxic").agg(first).drop("family"))
+    return store(related.groupBy("family", "toxic").agg(first).drop("family"))
 
 
 def _tally(words: Words, toxic: np.ndarray, joined: str, ending: str) -> pa.RecordBatch:
