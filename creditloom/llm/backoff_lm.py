@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.batches import as_vectors
 from creditloom.llm.relations import shuffle_partitions
 from creditloom.llm.texts import (
+    bounded_spans,
     extend,
     factorize,
     limit_batches,
@@ -39,6 +40,7 @@ from creditloom.sources.scratch import store
 # An n-gram is known by a fingerprint. Among 10 ** 12 of them, 1 lookup in 70,000 matches falsely.
 KEY_BITS = 56
 WORDS_PER_BLOCK = 1_500_000
+_NGRAMS_AT_A_TIME = 50_000
 
 _BLOCK = "doc_ids array<long>, sizes array<long>, vocabulary binary, words binary"
 _NGRAMS = "block long, n long, shard long, keys binary, times binary"
@@ -172,9 +174,23 @@ def _join_counts(rows: pa.Table, answers: pa.Table | None = None) -> pa.Table:
     return rows.select(["block", "n", "shard"]).append_column("counts", found)
 
 
-def _times_in_own_document(numbers: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    _, places, times = np.unique(documents << 32 | numbers, return_inverse=True, return_counts=True)
-    return times[places]
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct ones, in half the memory that `np.unique` takes."""
+    order, ranks = np.argsort(keys), np.zeros(len(keys), np.int32)
+    ordered = keys[order]
+    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
+    return ranks
+
+
+def _times_in_own_document(numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often each n-gram occurs in its document, given how many n-grams each document has."""
+    offsets, found = offsets_of(sizes), np.empty_like(numbers)
+    for span in bounded_spans(sizes, _NGRAMS_AT_A_TIME):
+        own = slice(offsets[span.start], offsets[span.stop])
+        pairs = owners(offsets[span.start : span.stop + 1]) << 32 | numbers[own]
+        _, places, times = np.unique(pairs, return_inverse=True, return_counts=True)
+        found[own] = times[places]
+    return found
 
 
 @dataclass(frozen=True)
@@ -271,11 +287,11 @@ class StupidBackoff:
             if not len(keys):
                 break
             table = _in_key_order(joined.filter(pc.field("n") == n))
-            numbers = np.unique(keys, return_inverse=True)[1]
+            numbers = _ranks(keys)
             count = np.zeros(len(documents), np.int64)
             count[is_end] = table[numbers]
             if is_counted:
-                count[is_end] -= _times_in_own_document(numbers, documents[is_end])
+                count[is_end] -= _times_in_own_document(numbers, (block.sizes - n + 1).clip(0))
             # An n-gram that outnumbers its context is a false match of fingerprints.
             is_seen = (count > 0) & (count <= context)
             np.divide(count, context, out=frequency, where=is_seen)
