@@ -7,8 +7,7 @@ executors. Each turn is stored, so a lost executor costs only its running tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.relations import lookup
-from creditloom.sources.scratch import store
+from creditloom.llm.relations import lookup, store_compactly
 
 
 def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
@@ -38,9 +37,9 @@ def _check_stars(edges: DataFrame) -> tuple[int, bool]:
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, root) for every node of the two-column `links` but the smallest of each component."""
     ends = [F.greatest(*links.columns).alias("id"), F.least(*links.columns).alias("root")]
-    edges = store(links.select(*ends).where("id > root").distinct())
+    edges = store_compactly(links.select(*ends).where("id > root").distinct(), links.count())
     while True:
         n_edges, are_stars = _check_stars(edges)
         if are_stars:
             return edges
-        edges = store(_small_star(_large_star(edges, n_edges), n_edges))
+        edges = store_compactly(_small_star(_large_star(edges, n_edges), n_edges), n_edges)

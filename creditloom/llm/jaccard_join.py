@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import seeded_hash, seeded_uniform
 from creditloom.llm.linking import Items, confirm, screen
-from creditloom.llm.relations import join_side, lookup
+from creditloom.llm.relations import join_side, lookup, store_compactly
 from creditloom.llm.shingles import (
     SIGNATURE_TOKENS,
     TOKEN_BYTES,
@@ -69,12 +69,13 @@ def _bucket_sizes(members: DataFrame) -> DataFrame:
 
 def _merge_crowds(members: DataFrame) -> DataFrame:
     """Runs find much the same crowds, so a bucket joins the first that has most of its sets."""
+    keep = partial(store_compactly, n_rows=members.count())
     firsts = members.groupBy("id").agg(F.min("bucket").alias("first"))
     votes = members.join(firsts, "id").groupBy("bucket", "n", "first").count()
-    moves = store(votes.where("2 * count > n").select("bucket", "first"))
+    moves = keep(votes.where("2 * count > n").select("bucket", "first"))
     moved = lookup(members, moves, "bucket", moves.count(), spread_by="id")
-    merged = store(moved.selectExpr("coalesce(first, bucket) AS bucket", "id", "size").distinct())
-    sizes = store(_bucket_sizes(merged))
+    merged = keep(moved.selectExpr("coalesce(first, bucket) AS bucket", "id", "size").distinct())
+    sizes = keep(_bucket_sizes(merged))
     return lookup(merged, sizes, "bucket", sizes.count(), spread_by="id")
 
 
@@ -149,7 +150,8 @@ class ChosenPathJoin:
         """
         repeated = docs.groupBy("doc_id").count().where("count > 1")
         classes = self.classes(docs).join(repeated, "doc_id", "left")
-        singled_out = store(classes.where("NOT kept OR count > 1").select("doc_id", "kept"))
+        special = classes.where("NOT kept OR count > 1").select("doc_id", "kept")
+        singled_out = store_compactly(special, docs.count())
         n_singled_out, n_repeated = singled_out.agg(F.count("*"), F.count_if("kept")).first()
 
         rows = docs.select("doc_id", F.struct("*").alias("row"))
@@ -221,20 +223,21 @@ class ChosenPathJoin:
         roots = F.array(*(seeded_hash(self.seed, "run", F.lit(run)) for run in runs))
         tokens = sets.select("id", "signature")
         active = sets.select("id", "size", "signature", F.explode(roots).alias("bucket"))
-        is_large = F.col("n") > self.bucket_limit
+        is_large, n_active = F.col("n") > self.bucket_limit, sets.count() * len(runs)
         while True:
+            keep = partial(store_compactly, n_rows=n_active)
             placed = active.select("id", "size", F.explode(self._children()).alias("bucket"))
-            shared = store(_bucket_sizes(placed).where("n > 1"))
-            n_shared, n_large, n_in_large = shared.agg(
+            shared = keep(_bucket_sizes(placed).where("n > 1"))
+            n_shared, n_large, n_active = shared.agg(
                 F.count("*"), F.count_if(is_large), F.sum(F.when(is_large, F.col("n")))
             ).first()
-            members = store(lookup(placed, shared, "bucket", n_shared, "id").where("n > 1"))
+            members = keep(lookup(placed, shared, "bucket", n_shared, "id").where("n > 1"))
             if not n_large:
                 yield members, None
                 return
 
-            large = store(tokens.join(join_side(members.where(is_large), n_in_large), "id"))
-            alike = store(self._alike_buckets(large))
+            large = store(tokens.join(join_side(members.where(is_large), n_active), "id"))
+            alike = keep(self._alike_buckets(large))
             judged = lookup(large, alike, "bucket", n_alike := alike.count(), spread_by="id")
             yield members.where(~is_large), judged.where("is_alike") if n_alike else None
             if n_alike == n_large:
@@ -272,7 +275,8 @@ class ChosenPathJoin:
 
     def _whole_sets(self, texts: DataFrame, sets: DataFrame, screened: DataFrame) -> DataFrame:
         """The shingles of the sets with a possible partner. Storing all would outweigh the text."""
-        wanted = store(sets.select("id", "digest", "copies").join(screened, "id", "semi"))
+        paired = sets.select("id", "digest", "copies").join(screened, "id", "semi")
+        wanted = store_compactly(paired, sets.count())
         shingled = per_text("text", lambda: self._shingle, "digest binary, shingles array<long>")
         found = texts.join(join_side(wanted, wanted.count()), "id").withColumn("set", shingled)
         own = found.where("digest = set.digest").select("id", "copies", "set.shingles")

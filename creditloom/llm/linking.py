@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from creditloom.llm.components import connected_components
-from creditloom.llm.relations import lookup, shuffle_partitions
+from creditloom.llm.relations import lookup, shuffle_partitions, store_compactly
 from creditloom.sources.scratch import store
 
 _TILE = ["bucket", "tile_no"]
@@ -129,6 +129,7 @@ class Items:
     members: DataFrame
     # Per digest: the smallest `id`, the number of `copies`, and the other columns of that row.
     distinct: DataFrame
+    n_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Items":
@@ -142,20 +143,21 @@ class Items:
         by_digest = members.groupBy("digest")
         firsts = by_digest.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         distinct = rows.join(firsts.hint("shuffle_hash"), ["id", "digest"])
-        return cls(members, store(distinct.dropDuplicates(["id", "digest"])))
+        return cls(members, store(distinct.dropDuplicates(["id", "digest"])), rows.count())
 
     def classes(self, confirmed: DataFrame) -> DataFrame:
         """Per member: `id`, `n_links` to other members, and `class_id`, the smallest id reached."""
         roots = connected_components(confirmed.select("id", "root"))
         degrees = confirmed.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-        linked = store(
+        linked = store_compactly(
             self.distinct.join(degrees.join(roots, "id", "left"), "id", "left")
             .selectExpr(
                 "digest",
                 "coalesce(n_links, 0) + copies - 1 AS n_links",
                 "coalesce(root, id) AS class_id",
             )
-            .where("n_links > 0")
+            .where("n_links > 0"),
+            self.n_rows,
         )
         return lookup(self.members, linked, "digest", linked.count(), spread_by="id").selectExpr(
             "id", "coalesce(n_links, 0) AS n_links", "coalesce(class_id, id) AS class_id"

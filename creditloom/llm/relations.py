@@ -16,6 +16,7 @@ from creditloom.sources.small import MAX_BROADCAST_ROWS
 _SAMPLED_SHARE, _SALTS_PER_SAMPLED_ROW, _MAX_SALTS = 0.01, 50, 4096
 _MAX_HOT_KEYS = 4096
 _SMALL_INPUT_BYTES = 64 << 20
+_ROWS_PER_FILE = 500_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -30,6 +31,13 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def store_compactly(rows: DataFrame, n_rows: int) -> DataFrame:
+    """`store` what is made of about `n_rows` narrow rows, without a tiny file per partition."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # Not `coalesce`: a task frees its joins' memory only at its end, so they would pile up.
+    return store(rows.repartition(max(cores, n_rows // _ROWS_PER_FILE)))
+
+
 def join_side(table: DataFrame, n_rows: int) -> DataFrame:
     """A narrow table of at most `n_rows` rows: broadcast if that is few, else hashed by partition.
 
