@@ -7,6 +7,7 @@ valid encoding, but the best need not be the one that replaying its merges gives
 them.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice, pairwise
@@ -47,6 +48,15 @@ _ENCODED = (
 )
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """The library does not name a model's kind, but lists paths only for this one."""
+    try:
+        model.nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return False
+    return True
+
+
 class Pieces:
     """What a model file says about its pieces."""
 
@@ -61,7 +71,7 @@ class Pieces:
         self.byte_ids = {int(names[no][1:-1], 16): no for no in np.flatnonzero(is_byte).tolist()}
 
         stored = np.array(model.get_score(every_id))[is_usable]
-        self.has_ranks = (stored == np.rint(stored)).all()
+        self.has_ranks = not _is_unigram(model)
         if self.has_ranks:
             shares = 1 / np.arange(1, len(stored) + 1)
             stored = np.log(shares / shares.sum())
@@ -82,6 +92,13 @@ class Pieces:
         self._has_added_space = is_plain & [adds_space and name[0] == SPACE for name in names]
 
         self._merger = SentencePieceProcessor(model_proto=model_file + _LEAVE_SPACES)
+        unknown = f"[^{re.escape(''.join(set().union(*self.ids)))}]"
+        self._unknown_runs = None if self.byte_ids else re.compile(f"({unknown}){unknown}+")
+
+    def normalise(self, text: str) -> str:
+        """The text to be cut. Without byte pieces, a run of unknown characters counts as one."""
+        text = self.model.normalize(text)
+        return self._unknown_runs.sub(r"\1", text) if self._unknown_runs else text
 
     def merge(self, spans: list[str]) -> pa.Array:
         """The ids that a BPE model's merges give for parts of normalised texts."""
@@ -112,13 +129,13 @@ class _Segmenter:
     """Encodes one slice of texts."""
 
     def __init__(self, pieces: Pieces, index: PieceIndex, texts: list[str]):
-        codes, text_starts = code_points([pieces.model.normalize(text) for text in texts], end="")
+        codes, text_starts = code_points(list(map(pieces.normalise, texts)), end="")
         bounds = index.span_bounds(codes, text_starts)
         spans = as_binaries(codes, bounds).dictionary_encode()
         # The texts as a sequence of span numbers.
         self._spans, self._offsets = spans.indices.to_numpy(), np.searchsorted(bounds, text_starts)
 
-        self._pieces = pieces
+        self._pieces, self._texts = pieces, texts
         self._codes, offsets = binary_data(spans.dictionary, np.uint32)
         self._lattice = Lattice.forward(index.arcs(self._codes, offsets), offsets, pieces.scores)
         self._best = self._lattice.best[offsets[1:] - 1]
@@ -148,6 +165,10 @@ class _Segmenter:
 
     def canonical_ids(self) -> pa.Array:
         """The library's own encoding. No merge crosses a span, so each is encoded once."""
+        if not self._pieces.has_ranks:
+            # Rounding over the whole text decides which of two equal paths the library takes.
+            whole = self._pieces.model.encode(self._texts, num_threads=1)
+            return pa.array(whole, pa.list_(pa.int32()))
         text, offsets = self._codes.tobytes().decode("utf-32-le"), self._lattice.offsets.tolist()
         merged = self._pieces.merge([text[start:end] for start, end in pairwise(offsets)])
         by_span = merged.take(self._spans)
@@ -219,8 +240,7 @@ class PieceCodec:
                 segmenter = _Segmenter(pieces, index, texts)
                 ids, scores, alternatives = segmenter.encode(n_best)
                 lossless = [back == text for back, text in zip(pieces.decode(ids), texts)]
-                canonical = segmenter.canonical_ids() if pieces.has_ranks else ids
-                return [ids, scores, lossless, alternatives, canonical]
+                return [ids, scores, lossless, alternatives, segmenter.canonical_ids()]
 
             return encode
 

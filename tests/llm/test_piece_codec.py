@@ -15,6 +15,7 @@ from creditloom.llm.texts import code_points
 from creditloom.llm.tokenizer_files import tokenizer_path
 from creditloom.sources.small import small_table
 from tests.llm.corpora import documents, odd_documents, prose, with_clashing_columns
+from tests.llm.piece_models import random_scores, unigram_model
 from tests.support import stored_rows
 
 
@@ -79,6 +80,32 @@ def test_n_best_of_whole_texts(spark, codec, pieces):
             assert [pieces.scores[row.ids].sum() for row in own] == expected
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+def test_a_unigram_model_gives_the_n_best_list_of_the_library(spark, byte_fallback):
+    chance = random.Random(4)
+    codec = PieceCodec(unigram_model(random_scores(chance), byte_fallback))
+    pieces = Pieces(codec.model_file)
+    texts = ["".join(chance.choices("aabbcc é", k=size)) for size in range(1, 120, 3)]
+    texts += ["", "é", "abcé€𝔘abc", "éé abc éé", "  abc   cab "]
+    encoded = codec.encode(documents(spark, enumerate(texts)), n_best=5)
+    found = segmentations(encoded).collect()
+    for doc_id, text in enumerate(texts):
+        own = [row.ids for row in sorted(found) if row.doc_id == doc_id]
+        theirs = pieces.model.nbest_encode(text, nbest_size=50)
+        # The library may order equally good paths in another way.
+        expected = [pieces.scores[ids].sum() for ids in theirs[:5]]
+        assert [pieces.scores[ids].sum() for ids in own] == pytest.approx(expected, abs=1e-3)
+        assert all(ids in theirs for ids in own)
+    canonical = dict(encoded.select("doc_id", "canonical_ids").collect())
+    assert canonical == dict(enumerate(pieces.model.encode(texts)))
+
+
+def test_whole_numbers_in_a_unigram_model_are_not_taken_for_ranks(spark):
+    codec = PieceCodec(unigram_model({"▁ab": -9.0, "▁": -1.0, "a": -1.0, "b": -2.0}))
+    found = segmentations(codec.encode(documents(spark, [(1, "ab")]))).collect()
+    assert [(row.score, row.ids) for row in sorted(found)] == [(-4, [4, 5, 6]), (-9, [3])]
+
+
 def test_odd_and_very_long_texts_come_back(spark, codec, pieces):
     rows = [
         *odd_documents(10), (1, prose(random.Random(2), 150_000)), (2, " <s> <0x41> "), (3, "a▁b")
