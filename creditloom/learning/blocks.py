@@ -18,6 +18,8 @@ from creditloom.learning.trees import Router, Tree
 # The sums of a block stay within the 53 bits that a double adds exactly.
 ROWS_PER_BLOCK = 2**13
 _WEIGHT_BITS = 40
+# A slot of a histogram holds two 64-bit sums.
+BYTES_PER_SLOT = 16
 
 
 def weight_unit(n_rows: int) -> int:

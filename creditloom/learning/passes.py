@@ -30,8 +30,9 @@ from creditloom.sources.scratch import shared_folder
 from creditloom.sources.tables import stack
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 16_000, 200_000
-# Up to this many tasks of a lesson return their histograms as they are. More are added up first.
-_SUMS_PER_REDUCER = 16
+# Up to this many tasks of a lesson return their histograms as they are, if those of all lessons
+# stay within the size. Otherwise they are added up first, and one sum per learner is returned.
+_SUMS_PER_REDUCER, _MAX_UNREDUCED_BYTES = 16, 128 << 20
 
 # Tasks apply recent trees on the fly. Every so often these are folded into the cached margins, and
 # less often the margins are checkpointed, which limits what a lost executor has to redo.
@@ -155,7 +156,7 @@ class _CachedRows:
         n_passes = 0
         while any(requests := list(map(self._cohort.requests, range(len(self._n_tasks))))):
             add_up = partial(blocks.task_sums, dict(enumerate(requests)))
-            self._cohort.advance(self._combined(self._blocks.mapPartitions(add_up)))
+            self._cohort.advance(self._combined(self._blocks.mapPartitions(add_up), requests))
             if (n_passes := n_passes + 1) % _PASSES_PER_REFRESH == 0:
                 self._refresh(checkpoint=n_passes % _PASSES_PER_CHECKPOINT == 0)
 
@@ -169,16 +170,22 @@ class _CachedRows:
         base_margins = [learner.model.base_margin for learner in lesson.learners]
         return packed.rdd.map(partial(blocks.unpack_block, lesson_no, binning, base_margins))
 
-    def _combined(self, sums: RDD) -> list:
-        """Add up each learner's histograms in a tree of reducers, until only a few are left."""
-        if max(self._n_tasks) <= _SUMS_PER_REDUCER:
+    def _combined(self, sums: RDD, requests: Sequence[Sequence[Request]]) -> list:
+        """Add up each learner's histograms in a tree of reducers, unless they are few and small."""
+        n_bytes = sum(
+            n_tasks * request.n_histograms * binning.n_slots * blocks.BYTES_PER_SLOT
+            for own, n_tasks, binning in zip(requests, self._n_tasks, self._cohort.binnings)
+            for request in own
+        )
+        if max(self._n_tasks) <= _SUMS_PER_REDUCER and n_bytes <= _MAX_UNREDUCED_BYTES:
             return sums.collect()
         n_parts = sums.getNumPartitions()
+        min_reducers = min(n_parts, sum(map(len, requests)))
         sums = sums.mapPartitionsWithIndex(lambda no, own: (((key, no), s) for key, s in own))
-        while n_parts > _SUMS_PER_REDUCER:
+        while n_parts > 1:
             n_parts = math.ceil(n_parts / _SUMS_PER_REDUCER)
             nearer = sums.map(lambda pair: ((pair[0][0], pair[0][1] // _SUMS_PER_REDUCER), pair[1]))
-            sums = nearer.reduceByKey(operator.add, n_parts)
+            sums = nearer.reduceByKey(operator.add, max(n_parts, min_reducers))
         return [(key, own) for (key, _), own in sums.collect()]
 
     def _refresh(self, checkpoint: bool) -> None:

@@ -155,6 +155,24 @@ def test_a_model_depends_neither_on_the_layout_nor_on_its_company(training, monk
     assert accompanied == alone
 
 
+def test_large_histograms_come_back_as_one_sum_per_learner(training, in_several_tasks, monkeypatch):
+    settings = [Boosting(n_trees=2, max_depth=2, rate=rate) for rate in (0.1, 0.5)]
+    returned, advance = [], passes._Cohort.advance
+
+    def counting_advance(cohort, sums):
+        returned.append(len(sums))
+        advance(cohort, sums)
+
+    monkeypatch.setattr(passes._Cohort, "advance", counting_advance)
+    unreduced = training.train(*(own.learner() for own in settings))
+    assert min(returned) > len(settings)
+
+    returned.clear()
+    monkeypatch.setattr(passes, "_MAX_UNREDUCED_BYTES", 100)
+    assert training.train(*(own.learner() for own in settings)) == unreduced
+    assert set(returned) == {len(settings)}
+
+
 def test_training_survives_the_loss_of_everything_cached(
     spark, training, in_several_tasks, monkeypatch
 ):
