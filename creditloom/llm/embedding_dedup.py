@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.batches import as_matrix, as_vectors
-from creditloom.llm.linking import Items, confirm, screen
+from creditloom.llm.linking import Items, confirm, random_block, screen
 from creditloom.llm.relations import lookup
 
 VECTORS_PER_BLOCK = 4096
@@ -117,7 +117,8 @@ def near_duplicate_vectors(
     n_blocks = F.ceil(F.count("*") / vectors_per_block).alias("n_blocks")
     buckets = codes.groupBy("bucket").agg(n_blocks)
     members = lookup(codes, buckets, "bucket", buckets.count(), spread_by="id")
-    screened = screen(members, partial(_may_reach, threshold))
+    dealt = members.withColumn("block", random_block("n_blocks"))
+    screened = screen(dealt, partial(_may_reach, threshold))
     full = screened.join(items.distinct.select("id", "copies", "vector"), "id")
     return items.classes(confirm(full, partial(_cosine_judge, threshold))).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id = class_id AS kept"

@@ -6,8 +6,9 @@ token that they have there, so a similar pair is expected to stay together in at
 Children are split again until they are small, and are then compared by brute force. The chance that
 a pair survives a run follows from the depth reached, and runs are added until it meets the target.
 
-Sets that are nearly all alike cannot be split apart, so such a crowd is compared in tiles, once
-for all the runs that find it. Counting its links exactly takes time in proportion to their number.
+Sets that are nearly all alike cannot be split apart. Such a crowd is handled once for all the runs
+that find it. Its sets near the centre form a clique, whose links are counted in linear time, and
+only the others are compared with the whole crowd, in tiles.
 """
 
 import math
@@ -22,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import seeded_hash, seeded_uniform
-from creditloom.llm.linking import Items, confirm, screen
+from creditloom.llm.cliques import clique_links, find_cliques
+from creditloom.llm.linking import Items, confirm, random_block, screen
 from creditloom.llm.relations import join_side, lookup, store_compactly
 from creditloom.llm.shingles import (
     SIGNATURE_TOKENS,
@@ -106,7 +108,7 @@ def _jaccard_judge(threshold: float, tile: pa.RecordBatch):
 class ChosenPathJoin:
     """Links documents whose sets of `shingle_words`-word shingles are similar.
 
-    Every link is verified on the whole sets. A pair right at `threshold` is found with a
+    Every link is proven on the whole sets. A pair right at `threshold` is found with a
     probability of `recall` at least, and more similar pairs, or shorter paths, more surely.
     """
 
@@ -137,9 +139,7 @@ class ChosenPathJoin:
         texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
         sketched = per_text("text", lambda: self._sketch, _SKETCHED, max_bytes=256 << 10)
         items = Items.of(texts.select("id", sketched.alias("set")).select("id", "set.*"))
-        screened = self._brute_force(self._small_buckets(items.distinct), items.distinct)
-        full = screened.join(self._whole_sets(texts, items.distinct, screened), "id")
-        return items.classes(confirm(full, partial(_jaccard_judge, self.threshold))).selectExpr(
+        return items.classes(self._links(texts, items.distinct)).selectExpr(
             "id AS doc_id", "class_id", "n_links", "id = class_id AS kept"
         )
 
@@ -196,8 +196,52 @@ class ChosenPathJoin:
         shingles = as_lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
         return [digests(sets), shingles]
 
-    def _small_buckets(self, sets: DataFrame) -> DataFrame:
-        """The (bucket, n_blocks, id) in which paths end, from as many runs as the recall needs."""
+    def _links(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
+        """Rows of (id, n_links, root) that together count every link between `sets` once."""
+        small, crowds = self._final_buckets(sets)
+        if crowds is None:
+            return self._brute_force(texts, sets, small)
+        tiled = crowds.where("n_blocks > 1")
+        small = small.union(crowds.where("n_blocks = 1"))
+        n_members, n_crowds = tiled.agg(F.count("*"), F.count_distinct("bucket")).first()
+        if not n_crowds:
+            return self._brute_force(texts, sets, small)
+
+        # A set tries only its largest crowd, so no pair is in two cliques.
+        largest = F.max(F.struct("n_blocks", "bucket")).alias("crowd")
+        own = tiled.groupBy("id").agg(largest).select("id", "crowd.*")
+        members = store(self._whole_sets(texts, sets, own).join(own.hint("shuffle_hash"), "id"))
+        cliques = store_compactly(find_cliques(members, self.threshold), n_members)
+        buckets = stack([small, self._around_cliques(tiled, cliques, n_crowds)])
+        compared = self._brute_force(texts, sets, buckets, cliques)
+        return compared.union(clique_links(cliques, n_crowds))
+
+    def _n_blocks(self, n_sets: Column, n_shingles: Column) -> Column:
+        return F.ceil(F.greatest(n_sets / self.sets_per_block, n_shingles / _SHINGLES_PER_BLOCK))
+
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        """Deal each bucket into blocks that all meet each other."""
+        n_blocks = self._n_blocks(F.col("n"), F.col("total")).alias("n_blocks")
+        sized = members.select("bucket", "id", "size", n_blocks)
+        return sized.withColumn("block", random_block("n_blocks"))
+
+    def _around_cliques(self, crowds: DataFrame, cliques: DataFrame, n_crowds: int) -> DataFrame:
+        """Deal crowds anew. A clique gets the last blocks, which meet only those before them."""
+        members = crowds.join(cliques, "id", "left")
+        is_settled = F.col("clique").eqNullSafe(F.col("bucket"))
+        needed = (
+            self._n_blocks(F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))).alias(name)
+            for name, chosen in (("n_open", ~is_settled), ("n_settled", is_settled))
+        )
+        layouts = members.groupBy("bucket").agg(*needed)
+        n_open, n_settled = F.col("n_open"), F.col("n_settled")
+        block = F.when(is_settled, n_open + random_block(n_settled)).otherwise(random_block(n_open))
+        n_blocks = F.when(is_settled, n_open).otherwise(n_open + n_settled)
+        placed = lookup(members, layouts, "bucket", n_crowds, spread_by="id").where(n_open > 0)
+        return placed.select("bucket", "id", n_blocks.alias("n_blocks"), block.alias("block"))
+
+    def _final_buckets(self, sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The members of the small buckets and the crowds, from as many runs as recall needs."""
         depths, small, crowds = [], [], []
         while self.miss_probability(depths) > 1 - self.recall:
             runs = range(len(depths), len(depths) + self._runs_wanted(depths))
@@ -205,10 +249,8 @@ class ChosenPathJoin:
             depths += len(runs) * [len(levels)]
             small += [own for own, _ in levels]
             crowds += [own for _, own in levels if own is not None]
-        ended = [*small, _merge_crowds(stack(crowds))] if crowds else small
-        by_rows, by_size = F.col("n") / self.sets_per_block, F.col("total") / _SHINGLES_PER_BLOCK
-        n_blocks = F.ceil(F.greatest(by_rows, by_size)).alias("n_blocks")
-        return stack(ended).select("bucket", n_blocks, "id")
+        merged = self._in_blocks(_merge_crowds(stack(crowds))) if crowds else None
+        return self._in_blocks(stack(small)), merged
 
     def _runs_wanted(self, depths: list[int]) -> int:
         """How many more runs reach the recall, if none of them goes deeper than expected."""
@@ -265,17 +307,32 @@ class ChosenPathJoin:
         alike = sampled.where(_mean_agreement(names) >= _ALIKE * self.threshold)
         return alike.select("bucket", F.lit(True).alias("is_alike"))
 
-    def _brute_force(self, buckets: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare the sketches in each bucket. A set ends in a few buckets per run."""
-        own = buckets.groupBy("id").agg(F.collect_list(F.struct("bucket", "n_blocks")).alias("own"))
-        members = own.join(sets.select("id", "sketch"), "id").select("*", F.inline("own"))
-        earlier = F.filter("own.bucket", lambda other: other < F.col("bucket"))
-        may_link = partial(_may_link, self._min_agreeing())
-        return screen(members.withColumn("earlier", earlier).drop("own"), may_link)
+    def _brute_force(
+        self,
+        texts: DataFrame,
+        sets: DataFrame,
+        buckets: DataFrame,
+        cliques: DataFrame | None = None,
+    ) -> DataFrame:
+        """Compare sketches, then whole sets, in each bucket. A set ends in a few buckets per run.
 
-    def _whole_sets(self, texts: DataFrame, sets: DataFrame, screened: DataFrame) -> DataFrame:
-        """The shingles of the sets with a possible partner. Storing all would outweigh the text."""
-        paired = sets.select("id", "digest", "copies").join(screened, "id", "semi")
+        A clique counts as earlier than every bucket, so its pairs are left out.
+        """
+        places = F.collect_list(F.struct("bucket", "block", "n_blocks")).alias("own")
+        members = buckets.groupBy("id").agg(places).join(sets.select("id", "sketch"), "id")
+        earlier = F.filter("own.bucket", lambda other: other < F.col("bucket"))
+        if cliques is not None:
+            keys = cliques.select("id", seeded_hash(self.seed, "clique", "clique").alias("clique"))
+            members = members.join(keys, "id", "left")
+            earlier = F.array_compact(F.array_append(earlier, F.col("clique")))
+        members = members.select("*", F.inline("own")).withColumn("earlier", earlier)
+        screened = screen(members.drop("own", "clique"), partial(_may_link, self._min_agreeing()))
+        full = screened.join(self._whole_sets(texts, sets, screened), "id")
+        return confirm(full, partial(_jaccard_judge, self.threshold))
+
+    def _whole_sets(self, texts: DataFrame, sets: DataFrame, chosen: DataFrame) -> DataFrame:
+        """The shingles of the sets whose `id` is `chosen`. Storing all would outweigh the text."""
+        paired = sets.select("id", "digest", "copies").join(chosen, "id", "semi")
         wanted = store_compactly(paired, sets.count())
         shingled = per_text("text", lambda: self._shingle, "digest binary, shingles array<long>")
         found = texts.join(join_side(wanted, wanted.count()), "id").withColumn("set", shingled)

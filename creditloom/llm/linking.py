@@ -18,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,21 +84,26 @@ def _screen_tile(may_link: Screen, tile: pa.RecordBatch) -> Iterator[tuple]:
         yield *key, place, int(ids[row]), np.packbits(partners[is_needed]).tobytes()
 
 
+def random_block(n_blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("id"), n_blocks)
+
+
 def screen(members: DataFrame, may_link: Screen) -> DataFrame:
     """The items that have a possible partner in a tile, with a bit mask of these partners.
 
-    `members` has `bucket`, its `n_blocks`, `id`, and the codes that `may_link` reads.
+    `members` has `bucket`, `id`, the codes that `may_link` reads, and the item's `block`, which
+    meets the first `n_blocks` blocks of the bucket.
     """
-    block, other = F.pmod(F.xxhash64("id"), "n_blocks"), F.col("other")
+    block, other = F.col("block"), F.col("other")
     tiled = members.withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)"))).withColumns(
         {
-            "tile_no": F.least(block, other) * F.col("n_blocks") + F.greatest(block, other),
+            "tile_no": F.shiftleft(F.least(block, other), 32) + F.greatest(block, other),
             "side": F.signum(block - other).cast("byte"),
         }
     )
     returns = "bucket long, tile_no long, place int, id long, partners binary"
     work = partial(_screen_tile, may_link)
-    return store(_per_tile(tiled.drop("n_blocks", "other"), ["side", "id"], work, returns))
+    return store(_per_tile(tiled.drop("block", "n_blocks", "other"), ["side", "id"], work, returns))
 
 
 def _confirm_tile(judge: Judge, tile: pa.RecordBatch) -> Iterator[tuple]:
