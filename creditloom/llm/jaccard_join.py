@@ -7,8 +7,8 @@ Children are split again until they are small, and are then compared by brute fo
 a pair survives a run follows from the depth reached, and runs are added until it meets the target.
 
 Sets that are nearly all alike cannot be split apart. Such a crowd is handled once for all the runs
-that find it. Its sets near the centre form a clique, whose links are counted in linear time, and
-only the others are compared with the whole crowd, in tiles.
+that find it. In a large one, the sets near the centre form a clique, whose links are counted in
+linear time. Every other set is compared with the whole crowd, in tiles.
 """
 
 import math
@@ -41,6 +41,8 @@ from creditloom.sources.tables import stack
 
 _SHINGLES_PER_BLOCK = 1_000_000
 _ROWS_PER_STRIP = 32
+# Finding a clique moves each set about as often as tiles do in a crowd of this many blocks.
+_CLIQUE_COST_IN_BLOCKS = 4
 # Runs are made several at a time, at first as many as paths of this length need.
 _EXPECTED_DEPTH = 6
 # A bucket is not split if some of its sets agree, on average, on this share of the threshold.
@@ -201,18 +203,18 @@ class ChosenPathJoin:
         small, crowds = self._final_buckets(sets)
         if crowds is None:
             return self._brute_force(texts, sets, small)
-        tiled = crowds.where("n_blocks > 1")
-        small = small.union(crowds.where("n_blocks = 1"))
-        n_members, n_crowds = tiled.agg(F.count("*"), F.count_distinct("bucket")).first()
+        is_large = F.col("n_blocks") > _CLIQUE_COST_IN_BLOCKS
+        large, small = crowds.where(is_large), small.union(crowds.where(~is_large))
+        n_members, n_crowds = large.agg(F.count("*"), F.count_distinct("bucket")).first()
         if not n_crowds:
             return self._brute_force(texts, sets, small)
 
         # A set tries only its largest crowd, so no pair is in two cliques.
         largest = F.max(F.struct("n_blocks", "bucket")).alias("crowd")
-        own = tiled.groupBy("id").agg(largest).select("id", "crowd.*")
+        own = large.groupBy("id").agg(largest).select("id", "crowd.*")
         members = store(self._whole_sets(texts, sets, own).join(own.hint("shuffle_hash"), "id"))
         cliques = store_compactly(find_cliques(members, self.threshold), n_members)
-        buckets = stack([small, self._around_cliques(tiled, cliques, n_crowds)])
+        buckets = stack([small, self._around_cliques(large, cliques, n_crowds)])
         compared = self._brute_force(texts, sets, buckets, cliques)
         return compared.union(clique_links(cliques, n_crowds))
 

@@ -103,7 +103,8 @@ def screen(members: DataFrame, may_link: Screen) -> DataFrame:
     )
     returns = "bucket long, tile_no long, place int, id long, partners binary"
     work = partial(_screen_tile, may_link)
-    return store(_per_tile(tiled.drop("block", "n_blocks", "other"), ["side", "id"], work, returns))
+    tiles = tiled.drop("block", "n_blocks", "other")
+    return store(_per_tile(tiles, ["side", "id"], work, returns))
 
 
 def _confirm_tile(judge: Judge, tile: pa.RecordBatch) -> Iterator[tuple]:

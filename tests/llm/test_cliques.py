@@ -27,7 +27,7 @@ def tile_rows(monkeypatch) -> list[int]:
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_every_pair_of_a_clique_is_similar(spark, threshold):
+def test_every_pair_of_a_clique_is_similar(spark, as_if_large, threshold):
     chance = random.Random(1)
     sets = [
         {item for item in range(60) if chance.random() > noise} | {-no}
@@ -49,13 +49,13 @@ def test_every_pair_of_a_clique_is_similar(spark, threshold):
 def test_a_crowd_costs_tiles_in_proportion_to_its_size(spark, tile_rows):
     chance = random.Random(2)
     original = prose(chance, 300)
-    texts = [edited(chance, original, 1) for _ in range(600)]
+    texts = [edited(chance, original, 1) for _ in range(300)]
     # Copies within the clique, and sets outside it that link with only some of its members.
     texts += texts[:30] + [edited(chance, original, n_edits) for n_edits in (4, 5, 6, 6, 6, 7)]
     rows = list(enumerate(texts))
     join = ChosenPathJoin(recall=0.9999, bucket_limit=25, sets_per_block=10)
     expected = by_all_pairs(rows)
     assert classes_of(join.classes(documents(spark, rows))) == expected
-    assert any(0 < n_links < 600 for _, n_links in expected.values())
-    # All pairs of blocks would take 60 rows per set.
+    assert any(0 < n_links < 300 for _, n_links in expected.values())
+    # All pairs of blocks would take 30 rows per set.
     assert tile_rows[0] < 4 * len(rows)
