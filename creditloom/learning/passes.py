@@ -30,10 +30,10 @@ from creditloom.operators.roc import class_counts
 from creditloom.sources.scratch import shared_folder
 from creditloom.sources.tables import stack
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 16_000, 200_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 16_000, 1_000_000
 # Up to this many tasks of a lesson return their histograms as they are, if those of all lessons
 # stay within the size. Otherwise they are added up first, and one sum per learner is returned.
-_SUMS_PER_REDUCER, _MAX_UNREDUCED_BYTES = 16, 128 << 20
+_SUMS_PER_REDUCER, _MAX_UNREDUCED_BYTES = 64, 128 << 20
 
 # Tasks apply recent trees on the fly. Every so often these are folded into the cached margins, and
 # less often the margins are checkpointed, which limits what a lost executor has to redo.
@@ -126,11 +126,20 @@ class _Cohort:
         return learner.model.trees[self._n_applied[learner] :]
 
 
-def _n_tasks(n_rows: int, n_learners: int, cores: int) -> int:
-    if n_rows <= _MIN_ROWS_PER_TASK:
-        return 1
-    worthwhile = min(cores, math.ceil(n_rows * n_learners / _MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK), 2)
+def _task_counts(sizes: Sequence[int], n_learners: Sequence[int], cores: int) -> list[int]:
+    """The number of tasks of each lesson, in proportion to its work.
+
+    Every task costs a round trip and returns histograms, and a pass waits for the last. So all
+    lessons together fill as few whole waves of tasks as their rows allow.
+    """
+    work = list(map(operator.mul, sizes, n_learners))
+    n_tasks = cores * math.ceil(max(sum(sizes) / _MAX_ROWS_PER_TASK, 2 * len(sizes)) / cores)
+    return [
+        max(2, min(n_tasks * own // sum(work), math.ceil(own / _MIN_ROWS_PER_TASK)))
+        if size > _MIN_ROWS_PER_TASK
+        else 1
+        for size, own in zip(sizes, work)
+    ]
 
 
 class _CachedRows:
@@ -140,10 +149,8 @@ class _CachedRows:
         spark = lessons[0].rows.sparkSession
         shared_folder(spark)
         self._cohort = _Cohort(lessons)
-        # Every task returns histograms, so several lessons share the cores, in two waves at most.
-        n_cores = spark.sparkContext.defaultParallelism
-        cores = min(n_cores, 2 * n_cores // len(lessons))
-        self._n_tasks = [_n_tasks(n, len(own.learners), cores) for own, n in zip(lessons, sizes)]
+        n_learners = [len(lesson.learners) for lesson in lessons]
+        self._n_tasks = _task_counts(sizes, n_learners, spark.sparkContext.defaultParallelism)
         loaded = [self._load(no, lesson) for no, lesson in enumerate(lessons)]
         self._blocks = spark.sparkContext.union(loaded)
 
