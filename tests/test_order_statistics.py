@@ -53,6 +53,14 @@ def test_the_number_of_splitters_is_bounded(skewed, monkeypatch):
     assert Slicer(skewed, ["key"], ["day", "id"], rows_per_slice=2).n_splitters == 25
 
 
+def test_finding_a_slice_takes_no_longer_for_there_being_many_groups(spark):
+    rows = spark.range(1500).selectExpr("id % 100 AS key", "nullif(double(id DIV 100), 3) AS value")
+    assert Slicer(rows, ["key"], ["value"], rows_per_slice=1).n_steps == 4
+    found = running_totals(rows, ["key"], ["value"], {"n": F.lit(1)}, rows_per_slice=1)
+    place = F.count("*").over(Window.partitionBy("key").orderBy("value"))
+    assert_same_rows(found.drop("n_total"), rows.withColumn("n_so_far", place))
+
+
 def test_equal_values_have_exactly_no_spread(spark):
     values = small_table(spark, [("same", 0.1)] * 7 + [("one", 3.0)], "key string, value double")
     one, same = rows_of(describe(values, ["key"]), "key")
