@@ -283,7 +283,9 @@ class ChosenPathJoin:
             large = store(tokens.join(join_side(members.where(is_large), n_active), "id"))
             alike = keep(self._alike_buckets(large))
             judged = lookup(large, alike, "bucket", n_alike := alike.count(), spread_by="id")
-            yield members.where(~is_large), judged.where("is_alike") if n_alike else None
+            # Merging reads the crowds several times, which must not repeat this join.
+            crowds = keep(judged.where("is_alike").select(members.columns)) if n_alike else None
+            yield members.where(~is_large), crowds
             if n_alike == n_large:
                 return
             active = judged.where("is_alike IS NULL")

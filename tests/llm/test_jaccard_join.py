@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from creditloom.llm import jobs
+from creditloom.llm import jaccard_join, jobs
 from creditloom.llm.jaccard_join import ChosenPathJoin
 from creditloom.llm.shingles import overlaps, shingle_sets, signatures
 from tests.llm.corpora import (
@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import stored_rows
+from tests.support import physical_plan, stored_rows
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -65,6 +65,20 @@ def test_crowds_chains_and_shared_passages_with_tiny_buckets(spark, as_if_large)
     assert classes_of(join.classes(documents(spark, rows))) == by_all_pairs(rows)
 
 
+def test_the_members_of_a_crowd_are_looked_up_once(spark, monkeypatch):
+    plans, merge = [], jaccard_join._merge_crowds
+
+    def watched_merge(members):
+        plans.append(physical_plan(members))
+        return merge(members)
+
+    monkeypatch.setattr(jaccard_join, "_merge_crowds", watched_merge)
+    rows = [(no, f"{numbered(0, 200)} end{no}") for no in range(40)]
+    found = ChosenPathJoin(bucket_limit=10).classes(documents(spark, rows))
+    assert classes_of(found) == by_all_pairs(rows)
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_odd_rows_and_ties_at_the_threshold(spark):
     # 40 of 50 shingles are a similarity of exactly 0.8, and 39 of 50 just miss it.
     rows = [(1, numbered(0, 54)), (2, numbered(0, 44)), (3, numbered(11, 54))]
