@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.kinds import ACCOUNTS, NUMERIC_FEATURES
+from creditloom.operators.applicants import pick_features
 from creditloom.operators.encoding import TypeCensus
 from creditloom.operators.imputation import measure_gaps
 from creditloom.operators.scaling import Scaler
@@ -176,3 +177,11 @@ def test_a_label_in_the_test_split_stops_training(spark, tmp_path):
     (tmp_path / "test_flags.parquet").write_bytes((tmp_path / "train_flags.parquet").read_bytes())
     with pytest.raises(ValueError, match=r"train_only=\[\]"):
         training.train_and_evaluate(spark, data_dir)
+
+
+def test_a_vector_is_built_once_however_many_features_are_picked(spark):
+    rows = spark.range(1).selectExpr("transform(sequence(id, id + 2), x -> double(x)) AS features")
+    picked = pick_features(rows, ["a", "b", "c"], ["c", "a"])
+    assert picked.first().features == [2.0, 0.0]
+    once_per_row, once_per_entry = physical_plan(picked).split("transform([2,0]")
+    assert "sequence" in once_per_row and "sequence" not in once_per_entry
