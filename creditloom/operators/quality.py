@@ -46,21 +46,25 @@ def incomplete_rows(table: DataFrame) -> DataFrame:
 
 
 def summarize_columns(table: DataFrame) -> DataFrame:
-    """One row per column: its place and type, and its exact numbers of values and distinct ones."""
+    """One row per column: its place and type, and its exact numbers of values and distinct ones.
+
+    Each column is scanned and counted by itself, so a task holds the values of only one.
+    """
     numeric = numeric_columns(table)
-    summaries = [
-        F.struct(
+    columns = stack(
+        table.groupBy(_present(field).alias("value"))
+        .count()
+        .select(
             F.lit(field.name).alias("column_name"),
             F.lit(number).alias("column_no"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
             F.lit(field.name in numeric).alias("is_numeric"),
-            F.count("*").alias("n_rows"),
-            F.count(_present(field)).alias("n_filled"),
-            F.count_distinct(_present(field)).alias("n_distinct"),
+            F.expr("coalesce(sum(count), 0) AS n_rows"),
+            F.expr("coalesce(sum(IF(value IS NULL, 0, count)), 0) AS n_filled"),
+            F.count("value").alias("n_distinct"),
         )
         for number, field in enumerate(table.schema, start=1)
-    ]
-    columns = table.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    )
     return columns.withColumn("two_valued", F.col("n_distinct") == 2)
 
 

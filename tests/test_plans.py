@@ -71,3 +71,9 @@ def test_expensive_expressions_are_evaluated_once(as_if_large, small_dir):
     delays = physical_plan(exploration.delay_by_history_month(as_if_large, small_dir))
     assert delays.count("regexp_extract_all") == 1
     assert physical_plan(ingest.input_file_audit(as_if_large, small_dir)).count("from_json") == 2
+
+
+def test_a_task_counts_the_distinct_values_of_only_one_column(as_if_large, small_dir):
+    plan = physical_plan(quality.table_summary(as_if_large, small_dir))
+    scans = re.findall("ReadSchema: struct<(.*)>", plan)
+    assert scans and not any("," in columns for columns in scans) and "Expand" not in plan
