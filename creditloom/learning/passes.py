@@ -33,7 +33,7 @@ from creditloom.sources.tables import stack
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 16_000, 1_000_000
 # Up to this many tasks of a lesson return their histograms as they are, if those of all lessons
 # stay within the size. Otherwise they are added up first, and one sum per learner is returned.
-_SUMS_PER_REDUCER, _MAX_UNREDUCED_BYTES = 64, 128 << 20
+_SUMS_PER_REDUCER, _MAX_UNREDUCED_BYTES = 64, 2 << 20
 
 # Tasks apply recent trees on the fly. Every so often these are folded into the cached margins, and
 # less often the margins are checkpointed, which limits what a lost executor has to redo.

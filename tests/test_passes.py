@@ -1,8 +1,11 @@
 """How training passes are divided among tasks."""
 
+import numpy as np
 import pytest
 
 from creditloom.learning import passes
+from creditloom.learning.boosting import Boosting
+from creditloom.learning.cuts import Cuts
 
 
 @pytest.mark.parametrize(
@@ -18,3 +21,19 @@ from creditloom.learning import passes
 )
 def test_lessons_share_whole_waves_of_tasks_by_their_work(sizes, expected):
     assert passes._task_counts(sizes, [1] * len(sizes), cores=12) == expected
+
+
+def test_a_few_megabytes_of_histograms_are_added_up_before_the_driver(spark, monkeypatch):
+    returned, advance = [], passes._Cohort.advance
+
+    def counting_advance(cohort, sums):
+        returned.append(len(sums))
+        advance(cohort, sums)
+
+    monkeypatch.setattr(passes._Cohort, "advance", counting_advance)
+    monkeypatch.setattr(passes, "_MIN_ROWS_PER_TASK", 100)
+    columns = ("array_repeat(double(id), 300) AS features", "id % 2 AS target", "id AS chance")
+    cuts = Cuts([0, *np.repeat(range(300), 255)], [np.finfo(float).max, *[*range(255)] * 300])
+    learner = Boosting(n_trees=1, max_depth=1, rate=0.1).learner()
+    passes.train([passes.Lesson(spark.range(400).selectExpr(*columns), cuts, [learner])])
+    assert returned == [1]
