@@ -37,3 +37,26 @@ def test_a_few_megabytes_of_histograms_are_added_up_before_the_driver(spark, mon
     learner = Boosting(n_trees=1, max_depth=1, rate=0.1).learner()
     passes.train([passes.Lesson(spark.range(400).selectExpr(*columns), cuts, [learner])])
     assert returned == [1]
+
+
+def short_lesson(spark, *settings: Boosting) -> passes.Lesson:
+    """Rows whose best split is in the middle, but for three at one end."""
+    target = "int(id >= 200 OR id < 3) AS target"
+    rows = spark.range(400).selectExpr("array(double(id)) AS features", target, "id AS chance")
+    cuts = Cuts([0] * 256, [np.finfo(float).max, *range(255)])
+    return passes.Lesson(rows, cuts, [own.learner() for own in settings])
+
+
+def test_learners_share_their_sums_until_their_settings_part_them(spark, monkeypatch):
+    settings = [Boosting(n_trees=3, max_depth=2, rate=0.3, min_child_weight=w) for w in (0, 4)]
+    alone = [passes.train([short_lesson(spark, own)])[0] for own in settings]
+    n_summed, advance = [], passes._Cohort.advance
+
+    def counting_advance(cohort, sums):
+        n_summed.append(len(dict(sums)))
+        advance(cohort, sums)
+
+    monkeypatch.setattr(passes._Cohort, "advance", counting_advance)
+    monkeypatch.setattr(passes, "_MIN_ROWS_PER_TASK", 200)
+    assert passes.train([short_lesson(spark, *settings)]) == alone
+    assert n_summed == [1, 1, 2, 2, 2, 2]
