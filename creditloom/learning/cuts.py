@@ -1,18 +1,23 @@
-"""The candidate splits `feature <= value` that trees choose from."""
+"""The candidate splits `feature <= value` that trees choose from.
+
+Cuts follow the exact ranks of the values, yet a value never becomes a row. Tasks count values in
+packed arrays, one per span of numbers with the same leading bits. A span has at most a million
+different values however many rows there are, and only the spans' totals are put in order.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.operators.applicants import feature_values
-from creditloom.operators.ordering import running_totals
-from creditloom.sources.scratch import materialize
-from creditloom.sources.small import broadcast_if_small
+from creditloom.functions.batches import as_binary, as_matrix, in_batches_of, joined_bytes
+from creditloom.sources.scratch import store
 from creditloom.sources.tables import stack
 
 MAX_BINS = 256
@@ -26,24 +31,94 @@ NO_CUT = 0
 _INTO_THE_GAP = math.sqrt(2) - 1
 
 _FEATURE = ["table_no", "feature_no"]
+_SPAN = [*_FEATURE, "span_no"]
+# The values of a span differ only in so many trailing bits.
+_SPAN_BITS = 20
+_ROWS_AT_A_TIME = 40_000
+
+_KEYS = "table_no long, feature_no long"
+_COUNTED = f"{_KEYS}, span_no long, values binary, counts binary"
+_MERGED = f"{_COUNTED}, n long, commonest array<long>"
+_PLACED = f"{_KEYS}, span_no long, bin_size long, weight_before long, weight_total long"
+_EXTENTS = f"{_KEYS}, bin_no long, low double, high double"
 
 
-def _bin_sizes(counts: DataFrame, max_bins: int) -> DataFrame:
-    """Per feature, how many rows a bin should hold once the commonest values have one each.
+def _count_values(table_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per feature and span of some rows: their known values, and how often each occurs."""
+    for batch in in_batches_of(_ROWS_AT_A_TIME, batches):
+        # Single precision merges sums that differ only by the order in which they were added.
+        columns = as_matrix(batch["features"]).T.astype(np.float32, order="C")
+        counted = []
+        for feature_no, column in enumerate(columns):
+            # Adding zero makes one value of its two signs.
+            values, counts = np.unique(column[~np.isnan(column)] + 0, return_counts=True)
+            magnitudes = np.abs(values).view(np.int32) >> _SPAN_BITS
+            spans = np.where(values < 0, ~magnitudes, magnitudes).astype(np.int64)
+            span_nos, starts = np.unique(spans, return_index=True)
+            keys = [np.full_like(span_nos, table_no), np.full_like(span_nos, feature_no), span_nos]
+            packed = [as_binary(own, np.append(starts, len(values))) for own in (values, counts)]
+            counted.append(pa.record_batch(keys + packed, [*_SPAN, "values", "counts"]))
+        if counted:
+            yield pa.concat_batches(counted)
+
+
+def _merge_span(max_bins: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    """All counts of one span as one row, with their sum `n` and the `commonest` of them."""
+    values, counts = np.empty(0, np.float32), np.empty(0, np.int64)
+    for batch in batches:
+        values = np.append(values, np.frombuffer(joined_bytes(batch["values"]), np.float32))
+        counts = np.append(counts, np.frombuffer(joined_bytes(batch["counts"]), np.int64))
+        values, places = np.unique(values, return_inverse=True)
+        counts = np.bincount(places, counts).astype(np.int64)
+    merged = {
+        "values": [values.tobytes()],
+        "counts": [counts.tobytes()],
+        "n": [counts.sum()],
+        "commonest": [np.sort(counts)[-max_bins - 1 :]],
+    }
+    return pa.record_batch({name: batch[name][:1] for name in _SPAN} | merged)
+
+
+def _bin_size(counts: np.ndarray, n_rows: int, max_bins: int) -> int:
+    """How many rows a bin should hold once the commonest values have one each.
 
     Leaving out the k commonest, the other rows share the other bins. The least such size is right.
     """
-    commonest = Window.partitionBy(*_FEATURE).orderBy(F.desc("n"))
-    before = commonest.rowsBetween(Window.unboundedPreceding, -1)
-    leaders = (
-        counts.withColumn("place", F.row_number().over(commonest))
-        .where(F.col("place") <= max_bins + 1)
-        .withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
-        .join(counts.groupBy(*_FEATURE).agg(F.sum("n").alias("n_all")), _FEATURE)
-    )
-    share = F.ceil(F.expr(f"try_divide(n_all - n_before, {max_bins + 1} - place)"))
-    size = F.when(F.max("place") > max_bins, F.min(share)).otherwise(1)
-    return leaders.groupBy(*_FEATURE).agg(size.alias("bin_size"))
+    if len(counts) <= max_bins:
+        return 1
+    leaders = np.sort(counts)[::-1][:max_bins]
+    others = n_rows - (np.cumsum(leaders) - leaders)
+    return int(-(-others // np.arange(max_bins, 0, -1)).max())
+
+
+def _place_spans(max_bins: int, spans: pa.Table) -> pa.Table:
+    """Where each span of one feature begins, if no value weighs more than a bin holds.
+
+    At most `max_bins` values have more rows than that, so they are among the `commonest`.
+    """
+    spans = spans.sort_by("span_no")
+    sizes, commonest = spans["n"].to_numpy(), spans["commonest"].to_numpy()
+    bin_size = _bin_size(np.concatenate(commonest), sizes.sum(), max_bins)
+    weights = sizes - [np.maximum(own - bin_size, 0).sum() for own in commonest]
+    placed = {
+        "bin_size": np.full_like(weights, bin_size),
+        "weight_before": np.cumsum(weights) - weights,
+        "weight_total": np.full_like(weights, weights.sum()),
+    }
+    return pa.table({name: spans[name] for name in _SPAN} | placed)
+
+
+def _bin_extents(max_bins: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per span and bin: the lowest and the highest value."""
+    for span in (row for batch in batches for row in batch.to_pylist()):
+        values = np.frombuffer(span["values"], np.float32).astype(float)
+        weights = np.minimum(np.frombuffer(span["counts"], np.int64), span["bin_size"])
+        so_far = span["weight_before"] + np.cumsum(weights)
+        bin_nos = (2 * so_far - weights) * max_bins // (2 * span["weight_total"])
+        firsts = np.flatnonzero(np.diff(bin_nos, prepend=-1))
+        keys = [np.full(len(firsts), span[name]) for name in _FEATURE]
+        extents = [bin_nos[firsts], values[firsts], np.maximum.reduceat(values, firsts)]
+        yield pa.record_batch(keys + extents, [*_FEATURE, "bin_no", "low", "high"])
 
 
 @dataclass(frozen=True)
@@ -65,21 +140,21 @@ class Cuts:
     @classmethod
     def fit_each(cls, tables: Sequence[DataFrame], max_bins: int = MAX_BINS) -> list["Cuts"]:
         """`fit` for several tables, each on its own rows alone, in one go."""
-        numbered = stack(
-            rows.selectExpr(f"{no} AS table_no", "features") for no, rows in enumerate(tables)
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _merge_span(max_bins, batches)
+
+        counted = stack(
+            rows.select("features").mapInArrow(partial(_count_values, no), _COUNTED)
+            for no, rows in enumerate(tables)
         )
-        # Single precision merges sums that differ only by the order in which they were added.
-        value = F.expr("double(float(value))")
-        values = feature_values(numbered, "table_no").withColumn("value", value)
-        by_value = values.where("value IS NOT NULL").groupBy(*_FEATURE, "value")
-        counts = materialize(by_value.agg(F.count("*").alias("n")))
-
-        sized = counts.join(broadcast_if_small(_bin_sizes(counts, max_bins)), _FEATURE)
-        weighed = sized.withColumn("weight", F.least("n", "bin_size"))
-        ranked = running_totals(weighed, _FEATURE, ["value"], {"weight": F.col("weight")})
-        bin_no = F.expr(f"(2 * weight_so_far - weight) * {max_bins} DIV (2 * weight_total)")
-        bins = ranked.groupBy(*_FEATURE, bin_no)
-        extents = bins.agg(F.min("value").alias("low"), F.max("value").alias("high")).collect()
+        spans = store(counted.groupBy(*_SPAN).applyInArrow(merge, _MERGED))
+        by_feature = spans.drop("values", "counts").groupBy(*_FEATURE)
+        places = by_feature.applyInArrow(lambda own: _place_spans(max_bins, own), _PLACED)
+        placed = spans.drop("n", "commonest").join(places.hint("shuffle_hash"), _SPAN)
+        pieces = placed.mapInArrow(partial(_bin_extents, max_bins), _EXTENTS)
+        bins = pieces.groupBy(*_FEATURE, "bin_no")
+        extents = bins.agg(F.min("low").alias("low"), F.max("high").alias("high")).collect()
 
         fitted = [cls([0], [float(np.finfo(float).max)]) for _ in tables]
         for lower, upper in pairwise(sorted(extents)):
