@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from creditloom.learning import blocks, passes, presets
+from creditloom.learning import blocks, passes, presets, rebalancing
 from creditloom.learning.boosting import Boosting, BoostingLearner
 from creditloom.learning.cuts import NO_CUT, Cuts
 from creditloom.learning.forest import Forest, with_forest_probability
@@ -297,3 +297,12 @@ def test_a_forest_without_defaulters_gives_no_chance_of_default(spark):
     training = prepare(spark, [[float(no), None, 0.0, 0.0, 0.0] for no in range(20)], [0] * 20)
     scored = with_forest_probability(training.rows, Forest(3, 1, 2).fit(training.fit_part))
     assert {row["probability"] for row in rows_of(scored)} == {0.0}
+
+
+def test_rebalanced_rows_are_codes_that_teach_what_their_features_do(training):
+    cuts = Cuts.fit(training.fit_part)
+    methods = rebalancing._rebalanced(training.fit_part, cuts)
+    assert all(rows.columns == ["codes", "target", "chance"] for rows in methods.values())
+    forms = (methods["none"], training_rows(training.fit_part))
+    from_codes, from_features = train([Lesson(rows, cuts, [SMALL.learner()]) for rows in forms])
+    assert from_codes == from_features
