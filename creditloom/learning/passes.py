@@ -40,6 +40,9 @@ _SUMS_PER_REDUCER, _MAX_UNREDUCED_BYTES = 64, 2 << 20
 _PASSES_PER_REFRESH = 24
 _PASSES_PER_CHECKPOINT = 96
 
+# PySpark compresses what it caches in serialized form, and every pass would unpack all of it again.
+_CACHE_LEVEL = StorageLevel.MEMORY_AND_DISK_DESER
+
 
 class Learner(ABC):
     """A model in the making. `settings` has at least `max_bins` and `rate`."""
@@ -191,7 +194,7 @@ class _CachedRows:
                 for learner, outcome in zip(self._cohort.learners[no], outcomes):
                     learner.adopt(*outcome)
             return
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._blocks.persist(_CACHE_LEVEL).checkpoint()
         n_passes = 0
         while any(requests := list(map(self._cohort.requests, range(len(self._n_tasks))))):
             add_up = partial(blocks.task_sums, dict(enumerate(requests)))
@@ -229,7 +232,7 @@ class _CachedRows:
     def _refresh(self, checkpoint: bool) -> None:
         before, recent = self._blocks, self._cohort.take_recent_trees()
         self._blocks = before.map(partial(blocks.with_trees_added, recent))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks.persist(_CACHE_LEVEL)
         if checkpoint:
             self._blocks.checkpoint()
         try:

@@ -60,3 +60,17 @@ def test_learners_share_their_sums_until_their_settings_part_them(spark, monkeyp
     monkeypatch.setattr(passes, "_MIN_ROWS_PER_TASK", 200)
     assert passes.train([short_lesson(spark, *settings)]) == alone
     assert n_summed == [1, 1, 2, 2, 2, 2]
+
+
+def test_passes_find_their_rows_uncompressed(spark, monkeypatch):
+    levels, combined = [], passes._CachedRows._combined
+
+    def watched_combined(rows, *arguments):
+        levels.append(rows._blocks.getStorageLevel())
+        return combined(rows, *arguments)
+
+    monkeypatch.setattr(passes._CachedRows, "_combined", watched_combined)
+    monkeypatch.setattr(passes, "_MIN_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(passes, "_PASSES_PER_REFRESH", 2)
+    passes.train([short_lesson(spark, Boosting(n_trees=3, max_depth=1, rate=0.3))])
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 3
