@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from creditloom.functions.batches import as_matrix, as_vectors
 from creditloom.learning.cuts import Cuts
 
+# The first levels have so few nodes that comparing whole columns beats picking each row's value.
+_NARROW_LEVELS = 3
+
 
 class Tree(NamedTuple):
     """A full binary tree. Of the n nodes of a level, node i has children i (low) and n + i."""
@@ -26,16 +29,24 @@ class Tree(NamedTuple):
 class Router(NamedTuple):
     """Some rows, as values or as bins, and per cut the column and the limit that it compares."""
 
+    # Best laid out column by column: a level then reads only the few columns that it compares.
     matrix: np.ndarray
     columns: np.ndarray
     limits: np.ndarray
 
     def nodes(self, levels: Sequence[Sequence[int]]) -> np.ndarray:
         """The node that each row reaches under the last of `levels`. A missing value goes low."""
-        row_starts = np.arange(0, self.matrix.size, self.matrix.shape[1])
-        nodes = np.zeros(len(self.matrix), np.intp)
-        for cuts in levels:
-            compared = self.matrix.take(row_starts + self.columns[cuts].take(nodes))
+        n_rows, cells = len(self.matrix), self.matrix.ravel("F")
+        nodes = np.zeros(n_rows, np.uint8)
+        for cuts in levels[:_NARROW_LEVELS]:
+            goes_high = np.zeros(n_rows, bool)
+            for node, cut in enumerate(cuts):
+                is_high = self.matrix[:, self.columns[cut]] > self.limits[cut]
+                goes_high |= is_high & (nodes == node)
+            nodes += goes_high.view(np.uint8) * len(cuts)
+        rows, nodes = np.arange(n_rows), nodes.astype(np.intp)
+        for cuts in levels[_NARROW_LEVELS:]:
+            compared = cells.take((self.columns[cuts] * n_rows).take(nodes) + rows)
             nodes += len(cuts) * (compared > self.limits[cuts].take(nodes))
         return nodes
 
@@ -80,7 +91,7 @@ def probabilities(models: Sequence[TreeModel], stages: Sequence[int | None] = (N
 
     @F.arrow_udf("array<double>")
     def score(vectors: pa.Array) -> pa.Array:
-        matrix, staged = as_matrix(vectors), []
+        matrix, staged = np.asfortranarray(as_matrix(vectors)), []
         for features, values, base_margin, trees in ensembles:
             router = Router(matrix, np.array(features), np.array(values))
             margins = np.full(len(vectors), base_margin)
