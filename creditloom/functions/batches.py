@@ -1,10 +1,13 @@
 """Glue for code that runs NumPy on Arrow batches inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
+# Given a column of vectors in some stored form: their matrix, and which of its entries are null.
+Unpacker = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix. Null entries become NaN."""
@@ -13,10 +16,11 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def as_vectors(matrix: np.ndarray) -> pa.Array:
+def as_vectors(matrix: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
     """The rows of a matrix as a column of arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    mask = is_null.ravel() if np.any(is_null) else None
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), mask=mask))
 
 
 def as_binary(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:

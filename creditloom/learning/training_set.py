@@ -59,10 +59,14 @@ class TrainingSet:
         cls, applicants: ApplicantTable, features: Sequence[str] | None = None, seed: int = SEED
     ) -> "TrainingSet":
         """From the train split of an applicant table, with the named features or all of them."""
-        rows, names = applicants.filled.where(F.col("split") == TRAIN), applicants.feature_names
+        is_train, names = F.col("split") == TRAIN, applicants.feature_names
         if features is not None:
-            rows, names = pick_features(rows, names, features), features
-        return cls.prepare(rows, names, seed)
+            picked = pick_features(applicants.filled.where(is_train), names, features)
+            return cls.prepare(picked, features, seed)
+        rows = with_parts(labelled(applicants.compact.where(is_train)).drop("split"), seed=seed)
+        filled = with_parts(labelled(applicants.filled.where(is_train)), seed=seed)
+        scaler = Scaler.fit(filled.where(F.col("part") == FIT), len(names))
+        return cls(materialize(scaler.transform_compact(rows, applicants.unpacker)), names, scaler)
 
     @classmethod
     def prepare(

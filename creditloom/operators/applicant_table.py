@@ -2,16 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.batches import Unpacker
 from creditloom.kinds import DATE_EXTREMES
 from creditloom.operators.applicants import (
     DESCRIPTIVE_COLUMNS,
     packed_applicants,
     source_profiles,
+    unpack_vectors,
+    with_compact_vectors,
     with_feature_vectors,
 )
 from creditloom.operators.encoding import TypeCensus, Vocabulary
@@ -28,7 +31,8 @@ from creditloom.sources.tables import CreditData
 class ApplicantTable:
     """The applicants of the train split, and optionally of test, encoded with the train types."""
 
-    unfilled: DataFrame
+    # Stored `packed_applicants`.
+    packed: DataFrame
     vocabulary: Vocabulary
     splits: Sequence[str]
 
@@ -40,7 +44,11 @@ class ApplicantTable:
         encoders = fit_encoders(cleaned.histories, census)
         vocabulary = Vocabulary({kind.name: encoder.kept for kind, encoder in encoders.items()})
         packed = packed_applicants(source_profiles(cleaned.histories, encoders), cleaned.flags)
-        return cls(with_feature_vectors(store(packed, ["split"]), vocabulary), vocabulary, splits)
+        return cls(store(packed, ["split"]), vocabulary, splits)
+
+    @cached_property
+    def unfilled(self) -> DataFrame:
+        return with_feature_vectors(self.packed, self.vocabulary)
 
     @property
     def feature_names(self) -> list[str]:
@@ -66,6 +74,19 @@ class ApplicantTable:
         """The applicants with their gaps filled, each split by its own statistics."""
         return self.fill(self.unfilled)
 
+    @property
+    def compact(self) -> DataFrame:
+        """(split, uid, target, features) for tasks that get the `filled` vectors from `unpacker`.
+
+        Spark interprets the lambdas behind `filled` entry by entry, which costs several times more.
+        """
+        return with_compact_vectors(self.packed)
+
+    @property
+    def unpacker(self) -> Unpacker:
+        fill_values = {split: self.fill_values(split) for split in self.splits}
+        return partial(unpack_vectors, self.vocabulary, fill_values)
+
     def check(self, rows: DataFrame, flag_columns: Mapping[str, Sequence[str]]) -> FeatureCheck:
         """Compare the splits of `unfilled` or `filled`, given the columns of each flag table."""
         shared = [*self.feature_names, *DATE_EXTREMES]

@@ -2,9 +2,11 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.batches import Unpacker, as_vectors
 from creditloom.functions.numbers import constant_array
 from creditloom.operators.applicants import feature_values
 
@@ -36,6 +38,16 @@ class Scaler:
         scaled = F.transform("features", lambda value, at: (value - means[at]) / deviations[at])
         return rows.withColumn("features", scaled)
 
+    def transform_compact(self, rows: DataFrame, unpack: Unpacker) -> DataFrame:
+        """The same for `features` that `unpack` reads, a batch of rows at a time."""
+
+        @F.arrow_udf("array<double>")
+        def scaled(compact: pa.Array) -> pa.Array:
+            matrix, is_null = unpack(compact)
+            return as_vectors((matrix - self.means) / self.deviations, is_null)
+
+        return rows.withColumn("features", scaled("features"))
+
     def unscale(self, feature_no: int, scaled: float) -> float:
         """A scaled value in the feature's own units."""
         return scaled * self.deviations[feature_no] + self.means[feature_no]
