@@ -38,7 +38,7 @@ def files_to_model_report(
     data = accept_staged(staged, folder / "rejected_enquiries")
     table = ApplicantTable.build(data, TypeCensus.take(data.histories), SPLITS)
     flag_columns = {TRAIN: schemas.FLAG.names, TEST: schemas.APPLICATION.names}
-    table.check(table.filled, flag_columns).require()
+    table.check_filled(flag_columns).require()
 
     scorer, quality = Scorer.fit(table, TrainingSet.of(table), settings)
     if scorer.threshold is not None:

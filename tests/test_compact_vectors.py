@@ -7,6 +7,7 @@ from creditloom.learning.training_set import TrainingSet
 from creditloom.operators.applicant_table import ApplicantTable
 from creditloom.operators.scaling import Scaler
 from creditloom.plans.inputs import applicant_table
+from creditloom.plans.training import verified_applicants
 from creditloom.settings import RUN_DATE, SPLITS
 from tests import odd_rows
 from tests.support import physical_plan, rows_of, write_tables
@@ -32,3 +33,11 @@ def test_compact_vectors_scale_to_the_same_values_and_nulls(table):
 def test_training_vectors_are_not_built_entry_by_entry(table, monkeypatch):
     monkeypatch.setattr(training_set, "materialize", lambda rows: rows)
     assert "lambdafunction" not in physical_plan(TrainingSet.of(table).rows)
+
+
+def test_verification_counts_the_same_nulls_in_compact_vectors(spark, table, odd_dir, monkeypatch):
+    columns = dict.fromkeys(SPLITS, ["uid"])
+    expected = table.check(table.filled, columns)
+    monkeypatch.delattr(ApplicantTable, "filled")
+    assert table.check_filled(columns) == expected and expected.test_nulls > 0
+    assert verified_applicants(spark, odd_dir, RUN_DATE).splits == SPLITS
