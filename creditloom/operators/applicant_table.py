@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.batches import Unpacker
-from creditloom.kinds import DATE_EXTREMES
+from creditloom.kinds import DATE_EXTREMES, KINDS, NUMERIC_FEATURES
 from creditloom.operators.applicants import (
     DESCRIPTIVE_COLUMNS,
     packed_applicants,
@@ -17,9 +17,10 @@ from creditloom.operators.applicants import (
     unpack_vectors,
     with_compact_vectors,
     with_feature_vectors,
+    with_numeric_vectors,
 )
 from creditloom.operators.encoding import TypeCensus, Vocabulary
-from creditloom.operators.imputation import Gaps, fill_gaps, measure_gaps
+from creditloom.operators.imputation import Gaps, fill_gaps, measure_gaps, measure_indicator_gaps
 from creditloom.operators.quality import FeatureCheck, null_features_by_split, only_in
 from creditloom.operators.type_sets import fit_encoders
 from creditloom.settings import SPLITS, TEST, TRAIN
@@ -57,7 +58,11 @@ class ApplicantTable:
 
     @cached_property
     def gaps(self) -> dict[str, list[Gaps]]:
-        return measure_gaps(self.unfilled, self.splits, len(self.feature_names))
+        vectors = with_numeric_vectors(self.packed)
+        numbers = measure_gaps(vectors, self.splits, len(NUMERIC_FEATURES))
+        widths = {kind.types_column: len(self.vocabulary.kept[kind.name]) for kind in KINDS}
+        indicators = measure_indicator_gaps(self.packed, self.splits, widths)
+        return {split: numbers[split] + indicators[split] for split in self.splits}
 
     def size(self, split: str) -> int:
         """The number of applicants in a split."""

@@ -1,5 +1,6 @@
 """Fill the gaps in applicant features: with 0 if a feature has two values, else with its mean."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,9 @@ from creditloom.functions.numbers import constant_array
 from creditloom.operators.applicants import feature_values
 from creditloom.sources.small import small_table
 
+# Counted along with the places of indicators: the rows that have such a list, and those that don't.
+_KNOWN, _MISSING = -1, -2
+
 
 @dataclass(frozen=True)
 class Gaps:
@@ -57,6 +61,26 @@ def measure_gaps(rows: DataFrame, splits: Sequence[str], n_features: int) -> dic
     return gaps
 
 
+def measure_indicator_gaps(
+    rows: DataFrame, splits: Sequence[str], widths: Mapping[str, int]
+) -> dict[str, list[Gaps]]:
+    """The same for 0/1 features, without spelling out their zeros.
+
+    Each column of `widths` lists the places of the ones among so many features, or is null.
+    """
+    marks = (f"coalesce(array_append({name}, {_KNOWN}), array({_MISSING}))" for name in widths)
+    lists = rows.selectExpr("split", f"posexplode(array({', '.join(marks)})) AS (list_no, places)")
+    marked = lists.select("split", "list_no", F.explode("places").alias("place"))
+    counts = Counter({row[:3]: row[3] for row in marked.groupBy(marked.columns).count().collect()})
+
+    def gaps(split: str, list_no: int, place: int) -> Gaps:
+        ones, known, missing = (counts[split, list_no, mark] for mark in (place, _KNOWN, _MISSING))
+        return Gaps(known, missing, 0 < ones < known, ones / known if known else None)
+
+    features = [(no, place) for no, width in enumerate(widths.values()) for place in range(width)]
+    return {split: [gaps(split, *feature) for feature in features] for split in splits}
+
+
 def _two_valued(values: DataFrame, summaries: list[Row]) -> set[tuple[str, int]]:
     """The (split, feature_no) with exactly two distinct values, without shuffling any values.
 

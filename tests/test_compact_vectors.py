@@ -1,10 +1,13 @@
 """Vectors that tasks build in batches, against those that Spark builds entry by entry."""
 
+from dataclasses import replace
+
 import pytest
 
 from creditloom.learning import training_set
 from creditloom.learning.training_set import TrainingSet
 from creditloom.operators.applicant_table import ApplicantTable
+from creditloom.operators.imputation import measure_gaps
 from creditloom.operators.scaling import Scaler
 from creditloom.plans.inputs import applicant_table
 from creditloom.plans.training import verified_applicants
@@ -41,3 +44,9 @@ def test_verification_counts_the_same_nulls_in_compact_vectors(spark, table, odd
     monkeypatch.delattr(ApplicantTable, "filled")
     assert table.check_filled(columns) == expected and expected.test_nulls > 0
     assert verified_applicants(spark, odd_dir, RUN_DATE).splits == SPLITS
+
+
+def test_gaps_are_measured_without_spelling_out_the_indicators(table, monkeypatch):
+    expected = measure_gaps(table.unfilled, SPLITS, len(table.feature_names))
+    monkeypatch.delattr(ApplicantTable, "unfilled")
+    assert replace(table).gaps == expected
