@@ -16,6 +16,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def with_nulls_marked(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `Unpacker` of plain arrays."""
+    matrix = as_matrix(vectors).astype(float, copy=False)
+    return matrix, np.asarray(vectors.flatten().is_null()).reshape(matrix.shape)
+
+
 def as_vectors(matrix: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
     """The rows of a matrix as a column of arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -64,8 +64,7 @@ class TrainingSet:
             picked = pick_features(applicants.filled.where(is_train), names, features)
             return cls.prepare(picked, features, seed)
         rows = with_parts(labelled(applicants.compact.where(is_train)).drop("split"), seed=seed)
-        filled = with_parts(labelled(applicants.filled.where(is_train)), seed=seed)
-        scaler = Scaler.fit(filled.where(F.col("part") == FIT), len(names))
+        scaler = Scaler.fit(rows.where(F.col("part") == FIT), len(names), applicants.unpacker)
         return cls(materialize(scaler.transform_compact(rows, applicants.unpacker)), names, scaler)
 
     @classmethod

@@ -1,14 +1,35 @@
 """Standardise feature vectors to mean 0 and population deviation 1."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.batches import Unpacker, as_vectors
+from creditloom.functions.batches import Unpacker, as_vectors, with_nulls_marked
 from creditloom.functions.numbers import constant_array
-from creditloom.operators.applicants import feature_values
+
+_MOMENTS = "feature_no long, n long, total double, squares double, low double, high double"
+
+
+def _moments(unpack: Unpacker, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and feature with values: their count, sum, squared deviations and extremes."""
+    for batch in filter(len, batches):
+        matrix, is_null = unpack(batch["features"])
+        known = {"axis": 0, "where": ~is_null if is_null.any() else True}
+        n, total = len(matrix) - is_null.sum(axis=0), matrix.sum(**known)
+        moments = {
+            "feature_no": np.arange(len(n)),
+            "n": n,
+            "total": total,
+            "squares": ((matrix - total / n.clip(1)) ** 2).sum(**known),
+            "low": matrix.min(initial=np.inf, **known),
+            "high": matrix.max(initial=-np.inf, **known),
+        }
+        yield pa.record_batch(moments).filter(n > 0)
 
 
 @dataclass(frozen=True)
@@ -19,12 +40,18 @@ class Scaler:
     deviations: list[float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, n_features: int) -> "Scaler":
+    def fit(
+        cls, rows: DataFrame, n_features: int, unpack: Unpacker = with_nulls_marked
+    ) -> "Scaler":
+        """Learn from `features`: arrays, or any other form that `unpack` reads."""
+        parts = rows.select("features").mapInArrow(partial(_moments, unpack), _MOMENTS)
+        feature = Window.partitionBy("feature_no")
+        overall = F.sum("total").over(feature) / F.sum("n").over(feature)
+        spread = F.expr("sqrt(sum(squares + n * pow(total / n - mean, 2)) / sum(n))")
         moments = (
-            feature_values(rows)
-            .where(F.col("value").isNotNull())
+            parts.withColumn("mean", overall)
             .groupBy("feature_no")
-            .agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
+            .agg(F.first("mean"), spread, F.min("low"), F.max("high"))
         )
         means, deviations = [0.0] * n_features, [1.0] * n_features
         for place, mean, deviation, low, high in moments.collect():

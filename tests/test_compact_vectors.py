@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditloom.learning import training_set
 from creditloom.learning.training_set import TrainingSet
 from creditloom.operators.applicant_table import ApplicantTable
+from creditloom.operators.applicants import feature_values
 from creditloom.operators.imputation import measure_gaps
 from creditloom.operators.scaling import Scaler
 from creditloom.plans.inputs import applicant_table
@@ -50,3 +52,11 @@ def test_gaps_are_measured_without_spelling_out_the_indicators(table, monkeypatc
     expected = measure_gaps(table.unfilled, SPLITS, len(table.feature_names))
     monkeypatch.delattr(ApplicantTable, "unfilled")
     assert replace(table).gaps == expected
+
+
+def test_scaling_is_learned_from_compact_vectors(table):
+    scaler = Scaler.fit(table.compact.repartition(3), len(table.feature_names), table.unpacker)
+    by_feature = feature_values(table.filled).groupBy("feature_no")
+    for no, mean, deviation in by_feature.agg(F.avg("value"), F.stddev_pop("value")).collect():
+        expected = pytest.approx((mean, deviation or 1), rel=1e-12)
+        assert (scaler.means[no], scaler.deviations[no]) == expected
