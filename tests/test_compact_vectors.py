@@ -11,7 +11,7 @@ from creditloom.operators.applicant_table import ApplicantTable
 from creditloom.operators.applicants import feature_values
 from creditloom.operators.imputation import measure_gaps
 from creditloom.operators.scaling import Scaler
-from creditloom.plans.inputs import applicant_table
+from creditloom.plans.inputs import applicant_table, scaled_applicants
 from creditloom.plans.training import verified_applicants
 from creditloom.settings import RUN_DATE, SPLITS
 from tests import odd_rows
@@ -60,3 +60,9 @@ def test_scaling_is_learned_from_compact_vectors(table):
     for no, mean, deviation in by_feature.agg(F.avg("value"), F.stddev_pop("value")).collect():
         expected = pytest.approx((mean, deviation or 1), rel=1e-12)
         assert (scaler.means[no], scaler.deviations[no]) == expected
+
+
+def test_only_the_defaulters_are_unpacked_as_points(spark, odd_dir):
+    scaled, _ = scaled_applicants(spark, odd_dir, RUN_DATE)
+    after, before = physical_plan(scaled.where("target = 1")).split("ArrowEvalPython")
+    assert "EqualTo(target,1)" in before and "lambdafunction" not in before + after
