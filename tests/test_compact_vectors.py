@@ -66,3 +66,11 @@ def test_only_the_defaulters_are_unpacked_as_points(spark, odd_dir):
     scaled, _ = scaled_applicants(spark, odd_dir, RUN_DATE)
     after, before = physical_plan(scaled.where("target = 1")).split("ArrowEvalPython")
     assert "EqualTo(target,1)" in before and "lambdafunction" not in before + after
+
+
+def test_the_scores_of_all_stages_are_kept_as_one_row_per_applicant(spark):
+    rows = spark.range(5).selectExpr("id", "id % 2 AS target")
+    scores = training_set.long_scores(rows, F.expr("sequence(id, id + 99)"), "id")
+    assert scores.where("score = id + score_no").count() == 500
+    plan = physical_plan(scores)
+    assert "Generate" in plan and "sequence" not in plan
