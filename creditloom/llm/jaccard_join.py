@@ -71,11 +71,17 @@ def _bucket_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
 
 
+def _by_set(members: DataFrame) -> DataFrame:
+    """One row per `id`, with its other columns listed as `places`. It has a few in each run."""
+    place = F.struct(*members.drop("id").columns)
+    return members.groupBy("id").agg(F.collect_list(place).alias("places"))
+
+
 def _merge_crowds(members: DataFrame) -> DataFrame:
     """Runs find much the same crowds, so a bucket joins the first that has most of its sets."""
     keep = partial(store_compactly, n_rows=members.count())
-    firsts = members.groupBy("id").agg(F.min("bucket").alias("first"))
-    votes = members.join(firsts, "id").groupBy("bucket", "n", "first").count()
+    firsts = _by_set(members).select(F.array_min("places.bucket").alias("first"), "places")
+    votes = firsts.select("first", F.inline("places")).groupBy("bucket", "n", "first").count()
     moves = keep(votes.where("2 * count > n").select("bucket", "first"))
     moved = lookup(members, moves, "bucket", moves.count(), spread_by="id")
     merged = keep(moved.selectExpr("coalesce(first, bucket) AS bucket", "id", "size").distinct())
@@ -280,7 +286,9 @@ class ChosenPathJoin:
                 yield members, None
                 return
 
-            large = store(tokens.join(join_side(members.where(is_large), n_active), "id"))
+            # A set looks up its signature once, however many runs have it in a large bucket.
+            signed = tokens.join(join_side(_by_set(members.where(is_large)), n_active), "id")
+            large = store(signed.select("id", "signature", F.inline("places")))
             alike = keep(self._alike_buckets(large))
             judged = lookup(large, alike, "bucket", n_alike := alike.count(), spread_by="id")
             # Merging reads the crowds several times, which must not repeat this join.

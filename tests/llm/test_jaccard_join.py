@@ -144,3 +144,20 @@ def test_an_empty_table(spark):
 def test_the_job_on_sample_documents(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(small_dir, "documents")]
     assert classes_of(jobs.similar_documents(spark, small_dir)) == by_all_pairs(rows)
+
+
+def test_a_crowded_set_is_joined_once_however_many_runs_find_it(spark, monkeypatch):
+    columns = ("id", "10L AS size", "binary(repeat('alike', 1000)) AS signature")
+    sets = spark.range(40).selectExpr(*columns)
+    n_joined, join = [], type(sets).join
+
+    def counting_join(left, right, on=None, how=None):
+        joined = join(left, right, on, how)
+        if on == "id":
+            n_joined.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(type(sets), "join", counting_join)
+    _, crowds = ChosenPathJoin(bucket_limit=10)._final_buckets(sets)
+    assert sorted(row.id for row in crowds.collect()) == list(range(40))
+    assert n_joined == [40]
